@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         "local[8]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            # The tests are many and tiny, so quick compilation beats optimised code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # Far from UTC and off the hour, so that any use of the session's zone shows.

@@ -8,18 +8,32 @@ type, and tells an explicit null from a missing key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.exact import column
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def parse_object(text: Column | str, schema: str) -> Column:
-    """Parse text that is exactly one JSON object into a struct or map; null otherwise."""
-    # The parser stops after the first value. Making that value the first of a two-element array
-    # forces it to read to the end, so trailing text is an error too.
-    wrapped = F.concat(F.lit("["), column(text), F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{schema}>", _STRICT)
-    return F.when(F.array_size(parsed) == 2, F.get(parsed, 0))
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+# The kind of JSON value for the first letters of each variant type.
+_KINDS = {
+    "STR": "string",
+    "BIG": "integer",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "OBJ": "object",
+    "ARR": "array",
+}
+
+
+def with_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add `text` parsed as a struct or map; null unless it is exactly one JSON object."""
+    # The parser stops after the first value, and it skips a field that it cannot read. Wrapped like
+    # this, the text has to be read to its end, and any fault in it fills the `fault` column.
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"pair array<{schema}>, fault string", _STRICT)
+    whole = f"IF({name}.fault IS NULL AND array_size({name}.pair) = 2, {name}.pair[0], NULL)"
+    return rows.withColumn(name, parsed).withColumn(name, F.expr(whole))
 
 
 def variant_struct(*names: str) -> str:
@@ -27,28 +41,7 @@ def variant_struct(*names: str) -> str:
     return "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">"
 
 
-def json_kind(value: Column) -> Column:
-    """`string`, `integer` (64 bits), `number`, `boolean`, `object`, `array` or `null`."""
-    kinds = {
-        "STR": "string",
-        "BIG": "integer",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "OBJ": "object",
-        "ARR": "array",
-        "VOI": "null",
-    }
-    lookup = F.expr("map(" + ", ".join(f"'{key}', '{kind}'" for key, kind in kinds.items()) + ")")
-    return F.coalesce(lookup[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("null"))
-
-
-def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters must not copy.
-
-    Catalyst pushes a filter below a projection by pasting in the expressions it names, which
-    would parse each payload once per condition. It cannot push a filter through a generator.
-    """
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline_outer(F.array(record)))
+def kind_sql(variant: str) -> str:
+    """SQL for `string`, `integer` (64 bits), `number`, `boolean`, `object`, `array` or `null`."""
+    kinds = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _KINDS.items())
+    return f"coalesce(map({kinds})[left(schema_of_variant({variant}), 3)], 'null')"

@@ -10,6 +10,7 @@ from tickflow.operators.messages import message_ticks, parse_messages, rejected
 from tickflow.operators.text_ticks import convert_text, converted, unconverted
 from tickflow.operators.ticks import unseen_ticks
 from tickflow.plans.scratch import materialize, scratch_scope
+from tickflow.sources.bus import read_archive
 from tickflow.sources.loads import LoadTable, SchemaMismatch
 from tickflow.sources.raw import append_ticks
 from tickflow.sources.tables import overwrite_table, read_table, require_apart, small_frame
@@ -53,7 +54,7 @@ def load_text_ticks(
 def quarantine_messages(spark: SparkSession, message_path: str, quarantine_path: str) -> int:
     """Replace the quarantine table with the captured messages that ingest drops."""
     require_apart(spark, message_path, quarantine_path)
-    messages = read_table(spark, message_path, schemas.MESSAGE)
+    messages = read_archive(spark, message_path)
     return overwrite_table(rejected(parse_messages(messages)), quarantine_path)
 
 
@@ -72,7 +73,7 @@ def merge_replayed_messages(spark: SparkSession, message_path: str, raw_path: st
 
     Stored rows are not touched, and a second merge inserts nothing.
     """
-    ticks = message_ticks(read_table(spark, message_path, schemas.MESSAGE))
+    ticks = message_ticks(read_archive(spark, message_path))
     inserted = insert_unseen(LoadTable(spark, raw_path), ticks)
     log.info("inserted %d ticks into %s", inserted, raw_path)
     return inserted

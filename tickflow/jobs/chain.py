@@ -7,7 +7,8 @@ from tickflow.jobs.rebuild import rebuild_vwap
 from tickflow.sources.bus import stream_folder
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import append_ticks
-from tickflow.sources.tables import small_frame, stream_table
+from tickflow.sources.responses import stream_responses
+from tickflow.sources.tables import small_frame
 from tickflow.streaming.ingest import ingest, publish
 from tickflow.streaming.runner import UNTIL_DRAINED
 
@@ -19,9 +20,8 @@ def quotes_to_vwap(spark: SparkSession, response_path: str, work_dir: str) -> in
     remember what they have read, so a retry or a later call counts no response twice.
     """
     messages, raw = f"{work_dir}/messages", f"{work_dir}/stock_prices"
-    responses = stream_table(spark, response_path, schemas.QUOTE_RESPONSE)
     publish(
-        responses,
+        stream_responses(spark, response_path),
         messages,
         f"{work_dir}/quote_errors",
         f"{work_dir}/checkpoints/publish",

@@ -32,6 +32,10 @@ class DailyRun:
     summary: DataFrame
 
 
+def today() -> dt.date:
+    return dt.datetime.now(dt.UTC).date()
+
+
 def log_summary(raw: DataFrame, spikes: DataFrame, run_date: dt.date) -> DataFrame:
     """Compute the summary row once, log it and return it."""
     summary = run_summary(raw, spikes)

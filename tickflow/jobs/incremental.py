@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.exact import LONG_MAX, from_units
 from tickflow.functions.utc import utc_date
-from tickflow.operators.averages import FAST, SLOW, with_averages
+from tickflow.operators.averages import FAST, SLOW, trailing_means, with_averages
 from tickflow.operators.ticks import TICK_ORDER, in_units, timed, valid_ticks
 from tickflow.operators.vwap import DAY_KEYS, daily_sums, measures, merged_sums
 from tickflow.plans.lookups import lookup_table
@@ -134,14 +134,14 @@ def _average_changes(new: DataFrame, stored: DataFrame | None) -> DataFrame:
             .otherwise("revised")
         )
     series = Series.of(rows, ["symbol"], [*TICK_ORDER, "sequence"], behind=SLOW - 1)
-    averaged = with_averages(series.rows, series.window).withColumn("place", series.position)
+    averaged = with_averages(trailing_means(series, (FAST, SLOW), position=series.position))
     return (
         series.owned(averaged)
         .where("rewrite")
         .select(
             *DAY_KEYS,
             *TICK_ORDER,
-            F.col("place").alias("sequence"),
+            F.col("position").alias("sequence"),
             *_AVERAGES,
             status.alias("status"),
         )

@@ -5,13 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow import schemas
 from tickflow.operators.messages import encode_events
 from tickflow.operators.quotes import parse_responses, quote_errors, quote_events
 from tickflow.plans.scratch import cached
 from tickflow.sources.bus import publish_to_folder
 from tickflow.sources.loads import LoadTable
-from tickflow.sources.tables import read_table
+from tickflow.sources.responses import read_responses
 
 log = logging.getLogger(__name__)
 
@@ -40,5 +39,5 @@ def publish_quotes(
     tag: str | None = None,
 ) -> Published:
     """Publish a table of responses. Under the same `tag`, a second call publishes nothing."""
-    responses = read_table(spark, response_path, schemas.QUOTE_RESPONSE)
-    return publish_parsed(parse_responses(responses), message_path, error_path, tag)
+    parsed = parse_responses(read_responses(spark, response_path))
+    return publish_parsed(parsed, message_path, error_path, tag)

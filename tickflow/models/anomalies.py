@@ -50,7 +50,7 @@ def observations(ticks: DataFrame) -> DataFrame:
         F.least(*moves).alias("move"),
         F.when(in_session, F.log(seconds)).alias("pause"),
         # A running total that falls gives a negative pace, far from any usual one.
-        F.when(in_session, F.asinh(per_second)).alias("pace"),
+        F.when(in_session, F.signum(per_second) * F.log1p(F.abs(per_second))).alias("pace"),
     )
 
 

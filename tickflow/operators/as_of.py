@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tickflow.functions.exact import from_units, percent
 from tickflow.operators.ticks import in_units, valid_ticks
 from tickflow.plans.scratch import materialize
-from tickflow.plans.series import Reach, Series, highest, total
+from tickflow.plans.series import Reach, Series, highest, latest, total
 
 
 def as_of(probes: DataFrame, ticks: DataFrame, at: str) -> DataFrame:
     """Add to each probe what its symbol's `ticks` (in units) showed up to the time `at`.
 
-    `last_tick` is the newest of them, or null, and `ticks_so_far` counts them. Probes are sorted in
-    among the ticks instead of being joined to them, so repeats on either side multiply nothing.
+    `last_timestamp` and `last_units` are the newest one's, and `ticks_so_far` counts them. Probes
+    are sorted in among the ticks, not joined to them, so repeats on either side multiply nothing.
     """
     asked = probes.select("symbol", F.col(at).alias("timestamp"), F.struct("*").alias("probe"))
     merged = ticks.unionByName(asked, allowMissingColumns=True).withColumn(
@@ -21,14 +21,15 @@ def as_of(probes: DataFrame, ticks: DataFrame, at: str) -> DataFrame:
     )
     is_tick = ~F.col("is_probe")
     return (
-        Series.of(merged, ["symbol"], ["timestamp", "is_probe"])
+        Series.of(merged, ["symbol"], ["timestamp", "is_probe", "units"])
         .running(
             Reach.CURRENT,
-            last_tick=highest(F.when(is_tick, F.struct("timestamp", "units"))),
+            last_timestamp=highest(F.when(is_tick, F.col("timestamp"))),
+            last_units=latest("units"),
             ticks_so_far=total(is_tick.cast("long")),
         )
         .where("is_probe")
-        .select("probe.*", "last_tick", "ticks_so_far")
+        .select("probe.*", "last_timestamp", "last_units", "ticks_so_far")
     )
 
 
@@ -51,13 +52,13 @@ def backfill_price_check(feed: DataFrame, raw: DataFrame) -> DataFrame:
     relevant = stored.where(F.col("timestamp").between(start, end)).unionByName(
         materialize(opening, "opening-prices")
     )
-    matched = F.col("last_tick.units")
+    matched = F.col("last_units")
     return as_of(offered, relevant, "timestamp").select(
         "symbol",
         "timestamp",
         "venue",
         from_units("units").alias("price"),
-        F.col("last_tick.timestamp").alias("stored_timestamp"),
+        F.col("last_timestamp").alias("stored_timestamp"),
         from_units(matched).alias("stored_price"),
         percent(F.col("units") - matched, matched, 4).alias("diff_pct"),
     )

@@ -1,11 +1,11 @@
 """Moving averages of a symbol's price: over ticks, over time, and exponential."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -31,27 +31,34 @@ SLOW = 7
 _NEGLIGIBLE_WEIGHT = 1e-35
 
 
-def trailing_mean(window: WindowSpec, length: int) -> Column:
-    """Mean price in cents of a tick and up to `length - 1` before it."""
-    frame = window.rowsBetween(1 - length, 0)
-    return mean_cents(F.sum("units").over(frame), F.count("*").over(frame))
+def trailing_means(series: Series, lengths: Iterable[int], **beside: Column) -> DataFrame:
+    """The rows of a tick series, overlaps included, with the windows that the metrics build on.
 
+    `cents_N` is the mean price of a tick and up to `N - 1` before it, for each length;
+    `prev_units` is the previous price. `beside` holds other window columns for the same pass.
+    """
+    window = series.window
+    totals = {n: F.sum("units").over(window.rowsBetween(1 - n, 0)) for n in lengths}
+    # Window results get names before they are used, as Spark computes one again for each use.
+    summed = series.rows.withColumns(
+        {f"total_{n}": value for n, value in totals.items()}
+        | {"place": F.row_number().over(window), "prev_units": F.lag("units").over(window)}
+        | beside
+    )
+    return summed.withColumns(
+        {f"cents_{n}": mean_cents(F.col(f"total_{n}"), F.expr(f"least(place, {n})")) for n in totals}
+    )
 
-def with_averages(
-    rows: DataFrame, window: WindowSpec, fast: int = FAST, slow: int = SLOW
-) -> DataFrame:
-    """Add the price, both averages and the step from the previous tick to the rows of a series."""
-    return rows.withColumns(
-        {
-            "prev_units": F.lag("units").over(window),
-            f"ma_{fast}": from_cents(trailing_mean(window, fast)),
-            f"ma_{slow}": from_cents(trailing_mean(window, slow)),
-        }
-    ).withColumns(
+
+def with_averages(means: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
+    """Add the price, both averages and the step from the previous tick to `trailing_means`."""
+    return means.withColumns(
         {
             "price": from_units("units"),
             "prev_price": from_units("prev_units"),
-            "price_change": round_units(F.col("units") - F.col("prev_units")),
+            "price_change": round_units(F.expr("units - prev_units")),
+            f"ma_{fast}": from_cents(f"cents_{fast}"),
+            f"ma_{slow}": from_cents(f"cents_{slow}"),
         }
     )
 
@@ -67,7 +74,7 @@ def moving_averages(ticks: DataFrame, fast: int = FAST, slow: int = SLOW) -> Dat
     Averages count ticks, not time, use fewer at the start of a series and run across midnight.
     """
     series = tick_series(ticks, behind=max(fast, slow, 2) - 1)
-    rows = with_averages(series.rows, series.window, fast, slow)
+    rows = with_averages(trailing_means(series, (fast, slow)), fast, slow)
     return series.owned(rows).select(*average_columns(fast, slow))
 
 

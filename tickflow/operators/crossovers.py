@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import from_units, percent
-from tickflow.operators.averages import FAST, SLOW, with_averages
+from tickflow.operators.averages import FAST, SLOW, trailing_means, with_averages
 from tickflow.operators.ticks import tick_series, valid_ticks
-from tickflow.plans.series import POSITION, Reach, Series, highest, total
+from tickflow.plans.series import Reach, Series, latest, total
 
 
 def turning_points(
-    series: Series, *keep: str, fast: int = FAST, slow: int = SLOW, known_side: str | None = None
+    series: Series,
+    *keep: str,
+    fast: int = FAST,
+    slow: int = SLOW,
+    known_side: str | None = None,
+    store: bool = False,
 ) -> Series:
     """Narrow a series to the ticks where the fast average may have changed sides.
 
@@ -19,30 +24,26 @@ def turning_points(
     so its first candidate may be none; `crossings` settles that. Where column `known_side` is not
     null, it overrides the computed side.
     """
-    side = F.signum(F.col(f"ma_{fast}") - F.col(f"ma_{slow}")).cast("int")
-    averaged = with_averages(series.rows, series.window, fast, slow)
+    side = F.expr(f"int(signum(cents_{fast} - cents_{slow}))")
+    means = trailing_means(series, (fast, slow), position=series.position)
     sided = (
-        series.owned(averaged.withColumn(POSITION, series.position))
+        series.owned(means)
         .withColumn("side", F.coalesce(known_side, side) if known_side else side)
         .where(F.col("side") != 0)
     )
     turns = sided.withColumn("was", F.lag("side").over(series.window)).where(
         ~F.col("side").eqNullSafe(F.col("was"))
     )
-    return series.narrowed(turns, "timestamp", "units", f"ma_{fast}", f"ma_{slow}", "side", *keep)
+    columns = ("timestamp", "price", "units", f"ma_{fast}", f"ma_{slow}", "side", *keep)
+    return series.narrowed(with_averages(turns, fast, slow), *columns, store=store)
 
 
 def crossings(turns: Series) -> DataFrame:
     """The turning points whose side differs from the last one, however long ago that was."""
     return (
-        turns.running(Reach.PRECEDING, before=highest(F.struct(POSITION, "side")))
-        .where(F.col("side") != F.col("before.side"))
-        .withColumns(
-            {
-                "price": from_units("units"),
-                "signal": F.when(F.col("side") > 0, "BUY").otherwise("SELL"),
-            }
-        )
+        turns.running(Reach.PRECEDING, before=latest("side"))
+        .where(F.col("side") != F.col("before"))
+        .withColumn("signal", F.expr("IF(side > 0, 'BUY', 'SELL')"))
     )
 
 

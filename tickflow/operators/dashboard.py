@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.signals import quoted_change
 from tickflow.functions.utc import utc_date
-from tickflow.operators.averages import FAST, SLOW, with_averages
+from tickflow.operators.averages import FAST, SLOW, trailing_means, with_averages
 from tickflow.operators.spikes import ROLLING_TICKS, is_spike, with_grades
 from tickflow.operators.ticks import tick_series, timed
 from tickflow.operators.vwap import DAY_KEYS, daily_vwap
@@ -17,8 +17,9 @@ def rolling_metrics(ticks: DataFrame) -> DataFrame:
     `is_latest` marks each symbol's last tick.
     """
     series = tick_series(ticks, behind=max(SLOW, ROLLING_TICKS) - 1, ahead=1)
-    rows = series.rows.withColumn("is_latest", F.lead("units").over(series.window).isNull())
-    return series.owned(with_grades(with_averages(rows, series.window), series.window))
+    is_latest = F.lead("units").over(series.window).isNull()
+    means = trailing_means(series, (FAST, SLOW, ROLLING_TICKS), is_latest=is_latest)
+    return series.owned(with_grades(with_averages(means)))
 
 
 def market_snapshot(ticks: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tickflow.functions.exact import from_units, int_div
 from tickflow.functions.utc import MINUTE, SECOND, micros_between, period_start, utc_date
 from tickflow.operators.ticks import TICK_ORDER, in_units, timed
 from tickflow.plans.scratch import materialize
-from tickflow.plans.series import POSITION, Reach, Series, total
+from tickflow.plans.series import Reach, Series, total
 
 POLL_INTERVAL = MINUTE
 
@@ -51,7 +51,7 @@ def stale_quote_runs(ticks: DataFrame, min_ticks: int = 5) -> DataFrame:
 
     continues = same("units", 1) & same("volume", 1)
     flagged = series.annotate(
-        **{POSITION: series.position},
+        position=series.position,
         starts=~continues,
         is_copy=continues & same("timestamp", 1),
         goes_on=same("units", -1) & same("volume", -1),

@@ -3,13 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.strict_json import (
-    json_kind,
-    parse_object,
-    variant_struct,
-    with_computed_once,
-)
+from tickflow.functions.strict_json import kind_sql, variant_struct, with_object
 from tickflow.functions.utc import SECOND, parse_iso, utc_date
+from tickflow.plans.fence import computed_once
 from tickflow.schemas import BUS_POSITION, TICK, TICK_COLUMNS
 
 # The kinds of JSON value that each field of an event may have, besides null.
@@ -21,6 +17,23 @@ EVENT_KINDS = {
     "timestamp": ("string",),
 }
 
+# Nearly all messages have the publisher's own layout: these five keys in this order, no escapes.
+# Such a text is valid JSON, and splitting it at its quotes is three times as fast as parsing it.
+_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_WHOLE = r"-?(?:0|[1-9]\d{0,17})"
+_PLAIN_LAYOUT = (
+    rf'\A\{{"symbol": ?{_TEXT}, ?"price": ?{_WHOLE}(?:\.\d{{1,18}})?, ?"volume": ?{_WHOLE},'
+    rf' ?"change_percent": ?{_TEXT}, ?"timestamp": ?{_TEXT}\}}\z'
+)
+_PLAIN_FIELDS = {
+    "symbol": "parts[3]",
+    "price": "btrim(parts[6], ': ,')",
+    "volume": "btrim(parts[8], ': ,')",
+    "change_percent": "parts[11]",
+    "timestamp": "parts[15]",
+}
+_PLAIN_EXAMPLE = '{"symbol":"","price":0,"volume":0,"change_percent":"","timestamp":""}'
+
 
 def encode_events(events: DataFrame) -> DataFrame:
     """One JSON message per event, as `value`. Times are UTC without a zone or an empty fraction."""
@@ -50,26 +63,31 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Unknown fields are ignored. A bad message never fails the job. Works on streams too.
     """
-    event = F.col("event")
-    typed = F.lit(True)
-    for name, kinds in EVENT_KINDS.items():
-        typed &= json_kind(event[name]).isin("null", *kinds)
-    fields = {
-        field.name: F.try_variant_get(event[field.name], "$", field.dataType.simpleString())
-        for field in TICK
-    }
-    fields["timestamp"] = parse_iso(F.try_variant_get(event["timestamp"], "$", "string"))
-
-    parsed = with_computed_once(messages, event=parse_object("value", variant_struct(*EVENT_KINDS)))
-    decoded = with_computed_once(parsed, is_object=event.isNotNull(), is_typed=typed, **fields)
-    reason = (
-        F.when(~F.col("is_object"), "malformed")
-        .when(~F.col("is_typed"), "wrong_type")
-        .when(F.isnull("symbol"), "no_symbol")
-        .when(F.isnull("price") | (F.col("price") <= 0), "bad_price")
-        .when(F.isnull("timestamp"), "bad_timestamp")
+    value = F.col("value")
+    split = messages.withColumn("parts", F.when(value.rlike(_PLAIN_LAYOUT), F.split(value, '"')))
+    other = F.when(F.isnull("parts"), value)
+    parsed = with_object(split, "event", other, variant_struct(*EVENT_KINDS))
+
+    types = {field.name: field.dataType.simpleString() for field in TICK} | {"timestamp": "string"}
+    well_typed = " AND ".join(
+        f"{kind_sql(f'event.{name}')} IN {('null', *kinds)}" for name, kinds in EVENT_KINDS.items()
     )
-    return decoded.select(*messages.columns, *TICK_COLUMNS, reason.alias("reason"))
+    decoded = parsed.selectExpr(
+        *messages.columns,
+        *(
+            f"IF(parts IS NULL, try_variant_get(event.{name}, '$', '{types[name]}'),"
+            f" try_cast({plain} AS {types[name]})) AS {name}"
+            for name, plain in _PLAIN_FIELDS.items()
+        ),
+        f"""CASE WHEN parts IS NOT NULL THEN NULL WHEN event IS NULL THEN 'malformed'
+                 WHEN NOT ({well_typed}) THEN 'wrong_type' END AS reason""",
+    ).withColumn("timestamp", parse_iso("timestamp"))
+    reason = F.expr(
+        """CASE WHEN reason IS NOT NULL THEN reason WHEN symbol IS NULL THEN 'no_symbol'
+                WHEN price IS NULL OR price <= 0 THEN 'bad_price'
+                WHEN timestamp IS NULL THEN 'bad_timestamp' END"""
+    )
+    return computed_once(decoded.withColumn("reason", reason), *TICK_COLUMNS, "reason")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -89,21 +107,26 @@ def message_ticks(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Which top-level fields came with which JSON type on each day, and whether that is expected."""
-    parsed = with_computed_once(messages, fields=parse_object("value", "map<string, variant>"))
-    # Messages come in a handful of layouts, so they are counted by layout before being taken apart.
-    layouts = parsed.groupBy(
-        utc_date("enqueued_at").alias("date"),
-        F.map_keys("fields").alias("names"),
-        F.transform(F.map_values("fields"), json_kind).alias("kinds"),
-    ).agg(F.count("*").alias("messages"), F.min("enqueued_at").alias("first_seen"))
-
+    # Messages in the plain layout all have the same fields and types, so one stands for them all.
+    text = F.when(F.col("value").rlike(_PLAIN_LAYOUT), _PLAIN_EXAMPLE).otherwise(F.col("value"))
+    texts = messages.groupBy(utc_date("enqueued_at").alias("date"), text.alias("text")).agg(
+        F.count("*").alias("messages"), F.min("enqueued_at").alias("first_seen")
+    )
+    layouts = with_object(texts, "fields", F.col("text"), "map<string, variant>").selectExpr(
+        "date",
+        "messages",
+        "first_seen",
+        "map_keys(fields) AS names",
+        f"transform(map_values(fields), value -> {kind_sql('value')}) AS kinds",
+    )
     kind = F.col("kinds")[F.col("index")]
     from_end = F.array_position(F.reverse("names"), F.col("field"))
     expected = [
         f"{name} {'string' if 'string' in kinds else 'number'}" for name, kinds in EVENT_KINDS.items()
     ]
     return (
-        layouts.select("*", F.posexplode("names").alias("index", "field"))
+        computed_once(layouts, "names", "kinds")
+        .select("*", F.posexplode("names").alias("index", "field"))
         # Of a name that is repeated, the last value counts.
         .where(F.col("index") + from_end == F.array_size("names"))
         .groupBy(

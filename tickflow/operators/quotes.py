@@ -3,13 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.strict_json import (
-    json_kind,
-    parse_object,
-    variant_struct,
-    with_computed_once,
-)
+from tickflow.functions.strict_json import kind_sql, variant_struct, with_object
 from tickflow.functions.utc import HOUR, period_start
+from tickflow.plans.fence import computed_once
 from tickflow.schemas import PRICE, TICK_COLUMNS
 
 # The quote service's names for the quote object and for its price, volume and change.
@@ -18,8 +14,8 @@ PRICE_KEY = "05. price"
 VOLUME_KEY = "06. volume"
 CHANGE_KEY = "10. change percent"
 # What an event holds where the response has no such key.
-DEFAULT_PRICE = 0
-DEFAULT_VOLUME = 0
+DEFAULT_PRICE = "0"
+DEFAULT_VOLUME = "0"
 DEFAULT_CHANGE = "0%"
 
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
@@ -33,37 +29,37 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     but unreadable, null included, is an error.
     """
     layout = f"struct<`{QUOTE_KEY}`: {variant_struct(PRICE_KEY, VOLUME_KEY, CHANGE_KEY)}>"
-    quote = F.col("quote")
+    quote = F.col("response")[QUOTE_KEY]
+    parsed = with_object(responses, "response", F.col("body"), layout)
     # Only a response without a quote is parsed again, to tell a missing quote from a broken one.
-    names_quote = F.map_contains_key(parse_object("body", "map<string, string>"), QUOTE_KEY)
-    is_broken = quote.isNull() & F.coalesce(names_quote, F.lit(True))
-
-    def text(key: str) -> Column:
-        return F.try_variant_get(quote[key], "$", "string")
-
-    def or_default(key: str, value: Column, default: int | str) -> Column:
-        return F.when(quote[key].isNotNull(), value).otherwise(default)
-
-    price = F.when(text(PRICE_KEY).rlike(_NUMBER), text(PRICE_KEY)).try_cast(PRICE)
-    whole = json_kind(quote[VOLUME_KEY]).isin("string", "integer")
-    volume = F.when(whole, text(VOLUME_KEY)).try_cast("long")
-
-    parsed = with_computed_once(responses, quote=parse_object("body", layout)[QUOTE_KEY])
-    decoded = with_computed_once(
-        parsed,
-        is_broken=is_broken,
-        price=or_default(PRICE_KEY, price, DEFAULT_PRICE).cast(PRICE),
-        volume=or_default(VOLUME_KEY, volume, DEFAULT_VOLUME),
-        change_percent=or_default(CHANGE_KEY, text(CHANGE_KEY), DEFAULT_CHANGE),
+    parsed = with_object(parsed, "keys", F.when(quote.isNull(), F.col("body")), "map<string, string>")
+    is_broken = quote.isNull() & F.coalesce(F.map_contains_key("keys", QUOTE_KEY), F.lit(True))
+
+    def text(key: str, default: str) -> Column:
+        given = F.try_variant_get(quote[key], "$", "string")
+        return F.when(quote[key].isNull(), default).otherwise(given)
+
+    volume_kind = F.expr(kind_sql(f"response.`{QUOTE_KEY}`.`{VOLUME_KEY}`"))
+    texts = parsed.select(
+        "symbol",
+        text(PRICE_KEY, DEFAULT_PRICE).alias("price"),
+        # As text, an unquoted 12.0 would pass for a whole number.
+        F.when(volume_kind != "number", text(VOLUME_KEY, DEFAULT_VOLUME)).alias("volume"),
+        text(CHANGE_KEY, DEFAULT_CHANGE).alias("change_percent"),
+        F.col("fetched_at").alias("timestamp"),
+        is_broken.alias("is_broken"),
     )
-    reason = (
-        F.when(F.col("is_broken"), "bad_response")
-        .when(F.isnull("price"), "bad_price")
-        .when(F.isnull("volume"), "bad_volume")
+    typed = texts.withColumns(
+        {
+            "price": F.when(F.col("price").rlike(_NUMBER), F.col("price")).try_cast(PRICE),
+            "volume": F.col("volume").try_cast("long"),
+        }
     )
-    return decoded.withColumnRenamed("fetched_at", "timestamp").select(
-        *TICK_COLUMNS, reason.alias("reason")
+    reason = F.expr(
+        """CASE WHEN is_broken THEN 'bad_response' WHEN price IS NULL THEN 'bad_price'
+                WHEN volume IS NULL THEN 'bad_volume' END AS reason"""
     )
+    return computed_once(typed.select(*TICK_COLUMNS, reason), *TICK_COLUMNS, "reason")
 
 
 def quote_events(parsed: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Price spikes: grading ticks against their rolling average, and reports on the result."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import UNITS_PER_CENT, from_cents, from_units, percent
 from tickflow.functions.signals import SEVERITIES, SPIKE_THRESHOLD, spike_flag, spike_severity
 from tickflow.functions.utc import MINUTE, period_start, shifted
 from tickflow.operators.as_of import as_of
-from tickflow.operators.averages import trailing_mean
+from tickflow.operators.averages import trailing_means
 from tickflow.operators.bars import BAR_LENGTH
 from tickflow.operators.ticks import in_units, tick_series, valid_ticks
+from tickflow.plans.fence import computed_once
 from tickflow.plans.lookups import lookup_table
 from tickflow.plans.medians import histogram, weighted_median
 from tickflow.plans.scratch import materialize
@@ -33,34 +34,32 @@ def is_spike() -> Column:
     return F.col("deviation_pct") > SPIKE_THRESHOLD
 
 
-def with_grades(rows: DataFrame, window: WindowSpec, length: int = ROLLING_TICKS) -> DataFrame:
-    """Add the price, rolling average, deviation and both spike labels to the rows of a series.
+def spikes_only(graded: DataFrame) -> DataFrame:
+    return computed_once(graded, "deviation_pct").where(is_spike())
+
+
+def with_grades(means: DataFrame, length: int = ROLLING_TICKS) -> DataFrame:
+    """Add the price, rolling average, deviation and both spike labels to `trailing_means`.
 
     The deviation is measured from the rounded average, and is null where that rounds to 0.
     """
-    average = F.col("rolling_cents") * UNITS_PER_CENT
-    return (
-        rows.withColumn("rolling_cents", trailing_mean(window, length))
-        .withColumns(
-            {
-                "price": from_units("units"),
-                "rolling_avg": from_cents("rolling_cents"),
-                "deviation_pct": percent(F.abs(F.col("units") - average), average, 4),
-            }
-        )
-        .withColumns(
-            {
-                "is_spike": spike_flag("deviation_pct"),
-                "spike_severity": spike_severity("deviation_pct"),
-            }
-        )
+    average = F.col(f"cents_{length}") * UNITS_PER_CENT
+    return means.withColumns(
+        {
+            "price": from_units("units"),
+            "rolling_avg": from_cents(f"cents_{length}"),
+            "deviation_pct": percent(F.abs(F.col("units") - average), average, 4),
+        }
+    ).withColumns(
+        {"is_spike": spike_flag("deviation_pct"), "spike_severity": spike_severity("deviation_pct")}
     )
 
 
 def detect_spikes(ticks: DataFrame, length: int = ROLLING_TICKS) -> DataFrame:
     """Grade every tick, spike or not, by its distance from the mean of the last `length` ticks."""
     series = tick_series(ticks, behind=length - 1)
-    return series.owned(with_grades(series.rows, series.window, length)).select(*SPIKE_COLUMNS)
+    graded = with_grades(trailing_means(series, [length]), length)
+    return series.owned(graded).select(*SPIKE_COLUMNS)
 
 
 def spike_summary(spikes: DataFrame) -> DataFrame:
@@ -120,10 +119,8 @@ def spike_episodes(ticks: DataFrame, length: int = ROLLING_TICKS) -> DataFrame:
     # One row more than the average needs: the tick before a slice has to be graded too.
     series = tick_series(valid_ticks(ticks), behind=length)
     starts = F.lag("is_spike", default="NO").over(series.window) == "NO"
-    graded = with_grades(series.rows, series.window, length).withColumns(
-        {POSITION: series.position, "starts": starts.cast("long")}
-    )
-    spikes = series.owned(graded).where(is_spike())
+    graded = with_grades(trailing_means(series, [length], position=series.position), length)
+    spikes = series.owned(graded.withColumn("starts", starts.cast("long"))).where(is_spike())
     return (
         series.narrowed(spikes, "timestamp", "deviation_pct", "starts")
         .running(Reach.CURRENT, episode_no=total("starts"))
@@ -146,9 +143,9 @@ def spike_follow_through(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     """
     ticks = valid_ticks(ticks)
     series = tick_series(ticks, behind=ROLLING_TICKS - 1)
-    graded = with_grades(series.rows, series.window).withColumn(POSITION, series.position)
+    graded = with_grades(trailing_means(series, [ROLLING_TICKS], position=series.position))
     spike = ["symbol", POSITION, "timestamp", "units", "deviation_pct"]
-    spikes = materialize(series.owned(graded).where(is_spike()).select(*spike), "spikes")
+    spikes = materialize(spikes_only(series.owned(graded)).select(*spike), "spikes")
     ends = F.array("timestamp", shifted("timestamp", minutes * MINUTE))
     at_end = F.col("at") > F.col("timestamp")
     later = F.when(F.col("followers") > 0, F.col("last_units"))
@@ -157,7 +154,7 @@ def spike_follow_through(ticks: DataFrame, minutes: int = 5) -> DataFrame:
         .groupBy(*spike)
         .agg(
             (F.max("ticks_so_far") - F.min("ticks_so_far")).alias("followers"),
-            F.max(F.when(at_end, F.col("last_tick.units"))).alias("last_units"),
+            F.max(F.when(at_end, F.col("last_units"))).alias("last_units"),
         )
         .select(
             "symbol",

@@ -1,8 +1,11 @@
-"""Cutting rows into equal ranges of a sort key, with an overlap between neighbours.
+"""Cutting grouped, ordered rows into slices of about equal size.
 
-Cut points come from a sample, as in Spark's range partitioning. The sample decides only how even
-the slices are, never what a window sees: sampled rows are real rows, so a slice that reaches back
-`n` sampled keys before its cut holds at least the `n` rows that precede it.
+Cut points come from a sample, as in Spark's range partitioning. A cut falls between two groups
+where that is close enough, so mostly only hot groups are split. There, the two slices overlap.
+
+The sample decides only how even the slices are, never what a window sees: sampled rows are real
+rows, so a slice that reaches back `n` sampled keys before its cut holds at least the `n` rows that
+precede it.
 """
 
 import json
@@ -22,22 +25,24 @@ OWNED = "_owned"
 
 # Session setting: the fewest rows worth a slice of their own.
 MIN_ROWS_SETTING = "spark.tickflow.slice.minRows"
-DEFAULT_MIN_ROWS = 32_768
+DEFAULT_MIN_ROWS = 200_000
 TARGET_ROWS = 8_000_000
 
-SAMPLE_PER_SLICE = 128
-# Keeps the overlap to about an eighth of a slice.
-SAMPLE_PER_OVERLAP_ROW = 8
+# The share of a slice that a cut may move to spare a group, and that an overlap should stay within.
+SLACK = 1 / 8
+SAMPLE_PER_SLICE = 512
+MIN_SAMPLE_PER_SLICE = 64
 MAX_SAMPLE_ROWS = 4_000_000
 
+_ZONES = ArrayType(ArrayType(StructType().add(SLICE, "integer").add(OWNED, "boolean")))
+
 
 def sort_key(rows: DataFrame, names: Sequence[str]) -> Column:
     """The named columns as one comparable struct, with times as plain numbers."""
-    as_number = {TimestampType(): F.unix_micros, DateType(): F.unix_date}
-    schema = rows.schema
-    return F.struct(
-        *(as_number.get(schema[name].dataType, F.col)(name).alias(name) for name in names)
-    )
+    as_number = {TimestampType(): "unix_micros", DateType(): "unix_date"}
+    types = {field.name: field.dataType for field in rows.schema}
+    fields = (f"{as_number.get(types[name], '')}(`{name}`) AS `{name}`" for name in names)
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def _constant(value: list, data_type: DataType) -> Column:
@@ -47,84 +52,125 @@ def _constant(value: list, data_type: DataType) -> Column:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where each slice but the first begins, as indexes into the sorted, distinct sampled keys."""
+    """Sorted `edges` divide the keys into zones; `zones` lists the slices that each one goes to."""
 
-    keys: pa.Table
     key_type: StructType
-    indexes: list[int]
+    edges: list[dict]
+    zones: list[list[dict]]
+    # For each cut, its key if it splits a group, else None.
+    splits: list[dict | None]
     # One key fills so much of a slice that equal rows have to be told apart to get even slices.
     has_heavy_key: bool
 
     @property
     def slice_count(self) -> int:
-        return len(self.indexes) + 1
-
-    def _keys_at(self, indexes: list[int], names: Sequence[str]) -> Column:
-        values = self.keys.select(list(names)).take(pa.array(indexes, pa.int64())).to_pylist()
-        return _constant(values, ArrayType(StructType([self.key_type[name] for name in names])))
-
-    def borders_cut(self, rows: DataFrame, names: Sequence[str]) -> Column:
-        """Whether a row shares the leading key columns `names` with a cut of its slice."""
-        cuts, key = self._keys_at(self.indexes, names), sort_key(rows, names)
-        return (key == F.get(cuts, F.col(SLICE))) | (key == F.get(cuts, F.col(SLICE) - 1))
-
-    def assign(self, rows: DataFrame, behind: int, ahead: int) -> DataFrame:
-        """Add each row's slice, and copy rows near a cut into the neighbouring slice, unowned."""
-        starts = [index - behind for index in self.indexes]
-        ends = [index + ahead for index in self.indexes]
-        edges = sorted({i for i in starts + self.indexes + ends if 0 <= i < len(self.keys)})
-        # Between two edges, all rows go to the same slices.
-        zones = [
-            [
-                {SLICE: number, OWNED: number == bisect_right(self.indexes, edge)}
-                for number in range(bisect_right(ends, edge), bisect_right(starts, edge) + 1)
-            ]
-            for edge in [-1, *edges]
-        ]
-        zone_type = ArrayType(ArrayType(StructType().add(SLICE, "integer").add(OWNED, "boolean")))
-
-        names = self.key_type.names
-        search = rows.withColumns(
-            {
-                "_key": sort_key(rows, names),
-                "_edges": self._keys_at(edges, names),
-                "_zone": F.lit(0),
-            }
+        return len(self.splits) + 1
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, and copy the rows of an overlap into its other slice, unowned."""
+        search = rows.select(
+            "*",
+            sort_key(rows, self.key_type.names).alias("_key"),
+            _constant(self.edges, ArrayType(self.key_type)).alias("_edges"),
+            _constant(self.zones, _ZONES).alias("_zones"),
         )
-        # A binary search with one projection per step, which stays inside generated code.
-        for step in (2**power for power in reversed(range(len(edges).bit_length()))):
-            further = f"IF(get(_edges, _zone + {step - 1}) <= _key, _zone + {step}, _zone)"
-            search = search.withColumn("_zone", F.expr(further))
-        targets = F.get(_constant(zones, zone_type), F.col("_zone"))
-        return search.select(*rows.columns, F.inline_outer(targets))
-
-
-def choose_cuts(rows: DataFrame, names: Sequence[str], overlap: int) -> Cuts | None:
-    """Cut points for `rows` in the order of `names`; None if one task can sort them all."""
+        # A binary search. Each step names the one before, which keeps it all in generated code.
+        steps, zone = [], "0"
+        for power in reversed(range(len(self.edges).bit_length())):
+            further = f"{zone} + {2**power}"
+            steps.append(f"IF(get(_edges, {further} - 1) <= _key, {further}, {zone}) AS _at{power}")
+            zone = f"_at{power}"
+        found = search.selectExpr("*", *steps)
+        return found.select(*rows.columns, F.expr(f"inline_outer(get(_zones, {zone}))"))
+
+    def split_groups(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The assigned rows that share the leading key columns `names` with a cut of their slice."""
+        if not names:
+            return rows
+        prefix = ArrayType(StructType([self.key_type[name] for name in names]))
+        cuts, key = _constant(self.splits, prefix), sort_key(rows, names)
+        # Implied by the test below, but cheap enough to run before the search for the slice.
+        leading = {split[names[0]] for split in self.splits if split}
+        if all(isinstance(value, str) for value in leading):
+            rows = rows.where(F.col(names[0]).isin(sorted(leading)))
+        return rows.where((key == F.get(cuts, SLICE)) | (key == F.get(cuts, F.col(SLICE) - 1)))
+
+
+def _group_starts(keys: pa.Table, by: Sequence[str]) -> np.ndarray:
+    """The indexes of the sorted keys at which a group begins, and the index past the last key."""
+    changes = np.zeros(len(keys) - 1, dtype=bool)
+    for name in by:
+        codes = keys[name].combine_chunks().dictionary_encode(null_encoding="encode").indices
+        changes |= np.diff(codes.to_numpy()) != 0
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(keys)]])
+
+
+def _place_cuts(
+    rows_before: np.ndarray, groups: np.ndarray, slice_count: int, behind: int, ahead: int
+) -> list[tuple[float, float, float]]:
+    """Each cut as (start of its overlap, itself, end of its overlap), in indexes of sampled keys.
+
+    Index `i - 0.5` stands for the very beginning of the group whose first sampled key is `i`.
+    """
+    share, key_count = rows_before[-1] / slice_count, len(rows_before) - 1
+    cuts = set()
+    for target in share * np.arange(1, slice_count):
+        index = int(np.searchsorted(rows_before, target, side="right")) - 1
+        following = int(np.searchsorted(groups, index, side="right"))
+        first, end = int(groups[following - 1]), int(groups[following])
+        distance, nearest = min((abs(rows_before[i] - target), i) for i in (first, end))
+        if distance <= share * SLACK and nearest < key_count:
+            cuts.add((nearest - 0.5,) * 3)
+        else:
+            cuts.add((max(index - behind, first - 0.5), index, min(index + ahead, end - 0.5)))
+    return sorted(cuts)
+
+
+def choose_cuts(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], behind: int, ahead: int
+) -> Cuts | None:
+    """Cuts for `rows` with overlaps of `behind` and `ahead` rows; None if they are too few."""
     spark = rows.sparkSession
     row_count = rows.count()
-    per_slice = max(SAMPLE_PER_SLICE, SAMPLE_PER_OVERLAP_ROW * overlap)
+    least_per_slice = max(MIN_SAMPLE_PER_SLICE, math.ceil((behind + ahead) / SLACK))
     slice_count = min(
         row_count // int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),
         max(spark.sparkContext.defaultParallelism, math.ceil(row_count / TARGET_ROWS)),
-        MAX_SAMPLE_ROWS // per_slice,
+        MAX_SAMPLE_ROWS // least_per_slice,
     )
     if slice_count < 2:
         return None
 
-    keys = rows.select(sort_key(rows, names).alias("key")).select("key.*")
-    sample = keys.sample(min(1.0, slice_count * per_slice / row_count), seed=0).toArrow()
-    counted = (
-        sample.group_by(list(names))
+    names = [*by, *order]
+    sample_size = min(slice_count * max(SAMPLE_PER_SLICE, least_per_slice), MAX_SAMPLE_ROWS)
+    sampled = rows.sample(min(1.0, sample_size / row_count), seed=0)
+    sampled = sampled.select(sort_key(rows, names).alias("key")).select("key.*")
+    keys = (
+        sampled.toArrow()
+        .group_by(names)
         .aggregate([([], "count_all")])
         .sort_by([(name, "ascending") for name in names], null_placement="at_start")
     )
-    counts = counted["count_all"].to_numpy()
-    share = len(sample) / slice_count
-    indexes = np.searchsorted(np.cumsum(counts), share * np.arange(1, slice_count), side="right")
+    counts = keys["count_all"].to_numpy()
+    rows_before = np.append(0, np.cumsum(counts))
+    placed = _place_cuts(rows_before, _group_starts(keys, by), slice_count, behind, ahead)
+    starts, cuts, ends = zip(*placed, strict=True)
+
+    def key_at(index: float) -> dict:
+        known = names if index == int(index) else list(by)
+        return {name: keys[name][math.ceil(index)].as_py() for name in known}
+
+    edges = sorted(index for index in {*starts, *cuts, *ends} if index <= len(keys) - 1)
     return Cuts(
-        keys=counted.select(list(names)),
-        key_type=keys.schema,
-        indexes=np.unique(indexes).tolist(),
-        has_heavy_key=bool(counts.max() > max(1, share / 2)),
+        key_type=sampled.schema,
+        edges=[key_at(edge) for edge in edges],
+        zones=[
+            [
+                {SLICE: number, OWNED: number == bisect_right(cuts, edge)}
+                for number in range(bisect_right(ends, edge), bisect_right(starts, edge) + 1)
+            ]
+            for edge in [-1, *edges]
+        ],
+        splits=[key_at(cut) if cut == int(cut) else None for cut in cuts],
+        has_heavy_key=bool(counts.max() > max(1, rows_before[-1] / slice_count / 2)),
     )

@@ -4,7 +4,7 @@
 the rows into equal slices of `(symbol, time)`, one task each, and gives exactly the same answers:
 
 * frames of a few rows work because neighbouring slices overlap by that many rows;
-* running totals and maxima work because each slice is handed the totals of those before it.
+* running totals and the like work because each slice is handed the totals of those before it.
 
 Either way the rows are shuffled once. Small inputs are not cut and get the plain window.
 """
@@ -12,6 +12,7 @@ Either way the rows are shuffled once. Small inputs are not cut and get the plai
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,24 +23,37 @@ from tickflow.plans.cuts import OWNED, SLICE, Cuts, choose_cuts
 from tickflow.plans.lookups import join_null_safe
 from tickflow.plans.scratch import materialize
 
-POSITION = "_position"
+POSITION = "position"
 _TIE = "_tie"
 
 
 class Fold(NamedTuple):
-    """An aggregate of `value` whose partial results can be aggregated again."""
+    """An aggregate of the non-null `value`s that can be taken slice by slice."""
 
     value: Column
-    aggregate: Callable[[Column | str], Column]
+    # Over rows in order, and again over the results of whole slices in order.
+    aggregate: Callable[[Column], Column]
+    # Over a slice's rows in no order, given their sort key.
+    summarise: Callable[[Column, Column], Column]
+    # Of a slice's own result and that of the other slices; either may be null.
     combine: Callable[[Column, Column], Column]
 
 
 def total(value: Column | str) -> Fold:
-    return Fold(column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return Fold(column(value), F.sum, lambda v, _: F.sum(v), lambda a, b: F.coalesce(a + b, a, b))
 
 
 def highest(value: Column | str) -> Fold:
-    return Fold(column(value), F.max, F.greatest)
+    return Fold(column(value), F.max, lambda v, _: F.max(v), F.greatest)
+
+
+def latest(value: Column | str) -> Fold:
+    return Fold(
+        column(value),
+        lambda v: F.last(v, ignorenulls=True),
+        lambda v, key: F.max_by(v, F.when(v.isNotNull(), key)),
+        F.coalesce,
+    )
 
 
 class Reach(Enum):
@@ -75,22 +89,23 @@ class Series:
     ) -> Self:
         """Slice `rows` for frames that read up to `behind` rows back and `ahead` rows forward.
 
-        The rows are read three times (count, sample, shuffle), so store costly ones first.
+        The rows are counted and sampled before they are shuffled, so store costly ones first.
         """
-        cuts = choose_cuts(rows, [*by, *order], behind + ahead)
+        cuts = choose_cuts(rows, by, order, behind, ahead)
         if cuts and cuts.has_heavy_key:
             # Numbers are stored, so that the sample, the shuffle and any retry agree on them.
             rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()), "numbered")
-            cuts = choose_cuts(rows, [*by, *order, _TIE], behind + ahead)
-        if cuts:
-            source = cuts.assign(rows, behind, ahead)
-        else:
-            source = rows.withColumns({SLICE: F.lit(0), OWNED: F.lit(True)})
+            cuts = choose_cuts(rows, by, [*order, _TIE], behind, ahead)
+        source = cuts.assign(rows) if cuts else rows.selectExpr("*", f"0 {SLICE}", f"true {OWNED}")
         return cls(source, tuple(by), tuple(order), cuts)
 
     @property
-    def _splits_ties(self) -> bool:
-        return _TIE in self.source.columns
+    def _splits_groups(self) -> bool:
+        return self.cuts is not None and any(self.cuts.splits)
+
+    @property
+    def _full_order(self) -> tuple[str, ...]:
+        return (*self.order, _TIE) if _TIE in self.source.columns else self.order
 
     @property
     def rows(self) -> DataFrame:
@@ -99,18 +114,14 @@ class Series:
             return self.source
         return self.source.repartitionById(self.cuts.slice_count, SLICE)
 
-    @property
-    def _full_order(self) -> tuple[str, ...]:
-        return (*self.order, _TIE) if self._splits_ties else self.order
-
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self._full_order)
 
     @property
     def position(self) -> Column:
         """A number that rises strictly along each group, across its slices."""
-        return F.shiftleft(F.col(SLICE).cast("long"), 32) + F.row_number().over(self.window)
+        return F.expr(f"shiftleft(bigint({SLICE}), 32)") + F.row_number().over(self.window)
 
     def in_order(self) -> DataFrame:
         """`rows` sorted within their partitions, for a pass that is not a window."""
@@ -126,12 +137,16 @@ class Series:
         """The input rows with window `columns` added."""
         return self.owned(self.rows.withColumns(columns))
 
-    def narrowed(self, rows: DataFrame, *columns: str) -> Self:
-        """Go on with a few owned `rows` that carry a POSITION, keeping the slices."""
-        kept = rows.select(*self.by, SLICE, POSITION, *columns)
-        if self.cuts:
-            kept = materialize(kept, "narrowed")
-        return replace(self, source=kept.withColumn(OWNED, F.lit(True)), order=(POSITION,))
+    def narrowed(self, rows: DataFrame, *columns: str, store: bool = False) -> Self:
+        """Go on with a few owned `rows` that carry their `position`, keeping the slices.
+
+        They are stored if a split group needs its totals handed on, or if `store` asks for it.
+        Otherwise they stay in the partitions they are in.
+        """
+        kept = rows.select(*self.by, SLICE, OWNED, POSITION, *columns)
+        if store or self._splits_groups:
+            return replace(self, source=materialize(kept, "narrowed"), order=(POSITION,))
+        return replace(self, source=kept, order=(POSITION,), cuts=None)
 
     def running(
         self, reach: Reach, beside: dict[str, Column] | None = None, **folds: Fold
@@ -145,33 +160,34 @@ class Series:
             frame = self.window.orderBy(*self.order).rangeBetween(start, current)
         else:
             frame = self.window.rowsBetween(start, -1 if reach is Reach.PRECEDING else current)
+        owned = F.col(OWNED)
         in_slice = {
-            name: fold.aggregate(F.when(F.col(OWNED), fold.value)).over(frame)
+            name: fold.aggregate(F.when(owned, fold.value)).over(frame)
             for name, fold in folds.items()
         }
         rows = self.rows.withColumns(in_slice | (beside or {}))
-        if self.cuts:
+        if self._splits_groups:
             rows = self._with_other_slices(rows, folds, self.by, (start, -1))
-        if reach is Reach.TIES and self._splits_ties:
-            later = (1, Window.unboundedFollowing)
-            rows = self._with_other_slices(rows, folds, self.by + self.order, later)
+            if reach is Reach.TIES and self._full_order != self.order:
+                later = (1, Window.unboundedFollowing)
+                rows = self._with_other_slices(rows, folds, self.by + self.order, later)
         return rows
 
     def _with_other_slices(
         self, rows: DataFrame, folds: dict[str, Fold], group: tuple[str, ...], span: tuple[int, int]
     ) -> DataFrame:
         """Fold in what the same `group` holds in the `span` of slices around a row's own."""
-        shared = self.owned(self.source)
-        if group:
-            shared = shared.where(self.cuts.borders_cut(shared, group))
-        totals = shared.groupBy(*group, SLICE).agg(
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+        key = F.struct(*self._full_order)
+        totals = (
+            self.cuts.split_groups(self.owned(self.source), group)
+            .groupBy(*group, SLICE)
+            .agg(*(fold.summarise(fold.value, key).alias(name) for name, fold in folds.items()))
         )
         others = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*span)
         carried = totals.select(
             *group,
             SLICE,
-            *(fold.aggregate(name).over(others).alias(f"_{name}") for name, fold in folds.items()),
+            *(fold.aggregate(F.col(n)).over(others).alias(f"_{n}") for n, fold in folds.items()),
         )
         # Only groups that touch a cut are left: at most two rows per slice, whatever the data.
         joined = join_null_safe(rows, F.broadcast(carried), [*group, SLICE], "left")

@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
-from tickflow.sources.bus import stream_archive
+from tickflow.sources.bus import read_archive, stream_archive
 from tickflow.sources.raw import read_raw
+from tickflow.sources.responses import read_responses
 from tickflow.sources.tables import read_table
 
 # The default moment at which history is split into what was known and what came later.
@@ -34,7 +35,7 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, message_path(data_dir), schemas.MESSAGE)
+    return read_archive(spark, message_path(data_dir))
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, response_path(data_dir), schemas.QUOTE_RESPONSE)
+    return read_responses(spark, response_path(data_dir))
 
 
 def text_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

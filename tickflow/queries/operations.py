@@ -15,15 +15,11 @@ from tickflow.queries import inputs
 from tickflow.sources.raw import import_raw
 
 
-def _today() -> dt.date:
-    return dt.datetime.now(dt.UTC).date()
-
-
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Do the daily run on a working copy of the raw table; returns control totals per symbol."""
     work = scratch_path(spark, "daily")
     raw = import_raw(spark, inputs.raw_path(data_dir), f"{work}/stock_prices")
-    daily.daily_refresh(spark, raw.folder.path, work, run_date or _today())
+    daily.daily_refresh(spark, raw.folder.path, work, run_date or daily.today())
 
     def exact_sum(name: str):
         return (F.sum(to_cents(name).cast(WIDE)) / 100).cast("double").alias(f"{name}_sum")
@@ -59,7 +55,7 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Log and return the counts of events, days, symbols, windows, spikes and loads."""
     raw = inputs.raw(spark, data_dir)
-    return daily.log_summary(raw, detect_spikes(raw), run_date or _today())
+    return daily.log_summary(raw, detect_spikes(raw), run_date or daily.today())
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.sources.loads import LoadTable
-from tickflow.sources.tables import stream_table
+from tickflow.sources.tables import read_table, spread, stream_table
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All messages that were captured from the bus as Parquet."""
+    return spread(read_table(spark, path, schemas.MESSAGE), path)
 
 
 def stream_archive(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow messages that were captured from the bus as Parquet, with their place on it."""
-    return stream_table(spark, path, schemas.MESSAGE, files_per_batch)
+    return spread(stream_table(spark, path, schemas.MESSAGE, files_per_batch), path)
 
 
 def _from_lines(lines: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ class Folder:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._store.isFile(self._path)
+
     def is_folder(self) -> bool:
         return self._store.isDirectory(self._path)
 

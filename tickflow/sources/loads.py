@@ -28,6 +28,9 @@ MAX_FILE_BYTES = 256 * 2**20
 
 _LOAD = re.compile(r"load-(?P<first>(?P<last>\d+))(-(?P<tag>.+))?")
 _MERGED = re.compile(r"merged-(?P<first>\d+)-(?P<last>\d+)(-(?P<tag>.+))?")
+_HISTORY = (
+    "first_load long, last_load long, merged boolean, tag string, written_at timestamp, live boolean"
+)
 
 
 class SchemaMismatch(ValueError):
@@ -190,6 +193,15 @@ class LoadTable:
             if segment != newest_tagged and any(merged.covers(segment) for merged in settled)
         ]
 
+    def history(self) -> DataFrame:
+        """The audit trail: every committed folder, when it was written and whether it is live."""
+        live = self.live()
+        lines = [
+            (s.first, s.last, s.merged, s.tag, self.folder.modified_at(s.name), s in live)
+            for s in self.segments()
+        ]
+        return small_frame(self.spark, lines, _HISTORY)
+
     def _file_count(self, segments: list[Segment], current: int) -> int:
         """Files as large as possible, but enough of them for a short rewrite to use the cluster."""
         size = sum(self.folder.size(segment.name) for segment in segments)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +40,11 @@ def lookup_ticks(
     # Spark escapes some characters in folder names. A wildcard stands in for those that it might,
     # and the partition filter below settles the exact match.
     symbols = re.sub(r"[^A-Za-z0-9]+", "*", symbol) if symbol else "*"
-    dates = f"date={date or '*'}"
-    folders = Folder(spark, path).glob(f"{dates}/symbol={symbols}" if symbol else dates)
-    if not folders:
+    pattern = f"date={date or '*'}/symbol={symbols}"
+    if not Folder(spark, path).glob(pattern):
         return small_frame(spark, [], schemas.RAW)
-    roots = [path] if date is None and not symbol else [_literal(folder) for folder in folders]
-    rows = spark.read.schema(schemas.RAW).option("basePath", path).parquet(*roots)
+    with _few_listing_tasks(spark):
+        rows = spark.read.schema(schemas.RAW).option("basePath", path).parquet(f"{path}/{pattern}")
     if date is not None:
         rows = rows.where(F.col("date") == date)
     if symbol is not None:
@@ -51,6 +52,13 @@ def lookup_ticks(
     return rows.select(*schemas.RAW.names)
 
 
-def _literal(path: str) -> str:
-    """Keep Spark from reading a listed path as a pattern."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """By default Spark lists each folder in a task of its own, which costs more than the listing."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tickflow.sources.folders import Folder
 
+SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
@@ -29,6 +31,16 @@ def stream_table(
     return reader.parquet(path)
 
 
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows that are costly to parse out to all cores, if their files alone would not.
+
+    Compressed JSON is small for the work it takes. A large table has splits enough and is left be.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = Folder(rows.sparkSession, path).size() < cores * SPREAD_BELOW_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
 def write_counted(
     rows: DataFrame, path: str, mode: str = "errorifexists", file_format: str = "parquet"
 ) -> int:

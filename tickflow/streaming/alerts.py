@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.operators.averages import FAST, SLOW
+from tickflow.operators.averages import FAST, SLOW, trailing_means
 from tickflow.operators.crossovers import crossings, turning_points
-from tickflow.operators.spikes import ROLLING_TICKS, is_spike, with_grades
+from tickflow.operators.spikes import ROLLING_TICKS, spikes_only, with_grades
 from tickflow.operators.ticks import TICK_ORDER, in_units, last_rows, valid_ticks
 from tickflow.plans.scratch import materialize
 from tickflow.plans.series import POSITION, Reach, Series, highest
@@ -52,18 +52,9 @@ def _spike_step(ticks: DataFrame, history: DataFrame | None) -> tuple[DataFrame,
         rows = rows.unionByName(history.withColumn("is_new", F.lit(False)))
     behind = ROLLING_TICKS - 1
     series = Series.of(rows, ["symbol"], ARRIVAL_ORDER, behind)
-    alerts = (
-        series.owned(with_grades(series.rows, series.window))
-        .where(F.col("is_new") & is_spike())
-        .select(
-            "symbol",
-            "batch_id",
-            "timestamp",
-            "price",
-            "rolling_avg",
-            "deviation_pct",
-            "spike_severity",
-        )
+    graded = series.owned(with_grades(trailing_means(series, [ROLLING_TICKS]))).where("is_new")
+    alerts = spikes_only(graded).select(
+        "symbol", "batch_id", "timestamp", "price", "rolling_avg", "deviation_pct", "spike_severity"
     )
     return alerts, last_rows(rows.select(*_TICK), ARRIVAL_ORDER, behind)
 
@@ -94,7 +85,7 @@ def _crossover_step(ticks: DataFrame, history: DataFrame | None) -> tuple[DataFr
     rows = materialize(_in_date(rows), "in-date")
     behind = SLOW - 1
     series = Series.of(rows, ["symbol"], TICK_ORDER, behind)
-    turns = turning_points(series, "batch_id", known_side="known_side")
+    turns = turning_points(series, "batch_id", known_side="known_side", store=True)
     signals = crossings(turns).select(
         "symbol", "batch_id", "timestamp", "price", f"ma_{FAST}", f"ma_{SLOW}", "signal"
     )
