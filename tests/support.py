@@ -71,9 +71,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, inexact=()) ->
     got, wanted = rows_of(frame, *order), _plain(expected.select(order))
     assert len(got) == len(wanted)
     for row, other in zip(got, wanted, strict=True):
-        for name, value, reference in zip(order, row, other, strict=True):
-            if name in inexact and None not in (value, reference):
-                same = math.isclose(value, reference, rel_tol=1e-9, abs_tol=1e-9)
+        for name, value, wanted_value in zip(order, row, other, strict=True):
+            if name in inexact and None not in (value, wanted_value):
+                same = math.isclose(value, wanted_value, rel_tol=1e-9, abs_tol=1e-9)
             else:
-                same = value == reference
+                same = value == wanted_value
             assert same, f"{name} differs: {row} != {other}"

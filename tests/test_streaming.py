@@ -14,6 +14,7 @@ from tickflow.functions.exact import decimals_as_doubles
 from tickflow.jobs.backfill import merge_replayed_messages
 from tickflow.jobs.chain import quotes_to_vwap
 from tickflow.jobs.publish import publish_quotes
+from tickflow.operators.audit import reconcile
 from tickflow.operators.messages import message_ticks
 from tickflow.operators.vwap import DAY_KEYS
 from tickflow.queries import inputs, streams_sql
@@ -94,6 +95,14 @@ def test_a_replayed_batch_adds_no_rows(spark, feed, tmp_path, monkeypatch, commi
     assert rows_of(LoadTable(spark, quarantine).read(), "reason") == [("wrong_type",)]
 
 
+def test_reconciliation_counts_lost_and_repeated_messages(spark):
+    def positions(*offsets):
+        return small_frame(spark, [(0, offset) for offset in offsets], schemas.BUS_POSITION)
+
+    report = reconcile(positions(1, 2, 3, 4, 5), positions(1, 2, 2, 3), positions(3, 4))
+    assert rows_of(report) == [(0, 5, 4, 2, 1, 2)]
+
+
 def test_a_new_checkpoint_is_not_taken_for_a_replay(feed):
     feed.send(1)
     feed.drain(ingest.ingest)

@@ -137,6 +137,19 @@ def test_replacing_hides_all_earlier_loads(spark, table):
     assert rows_of(table.read()) == [(7,), (8,)]
 
 
+def test_replacing_discards_only_what_the_same_object_wrote(spark, table):
+    LoadTable(spark, table.folder.path).replace(numbers(spark, 0))
+    for value in (1, 2, 3):
+        table.replace(numbers(spark, value), discard_own=True)
+    assert [segment.name for segment in table.segments()] == ["merged-0-0", "merged-0-3"]
+    assert rows_of(table.read()) == [(3,)]
+
+
+def test_a_tag_cannot_name_another_folder(spark, table):
+    with pytest.raises(ValueError, match="tag"):
+        table.append(numbers(spark, 1), tag="../elsewhere")
+
+
 def test_an_imported_raw_table_counts_loads_on(spark, tmp_path):
     raw_frame(spark, series([1, 2], load=41)).write.parquet(str(tmp_path / "plain"))
     table = import_raw(spark, str(tmp_path / "plain"), str(tmp_path / "raw"))
@@ -159,6 +172,15 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, monkeypatch):
     assert len(table.live()) == 2
 
 
+def test_plain_compaction_of_a_keyed_table_brings_back_no_replaced_row(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    for value in (1, 2):
+        table.upsert(small_frame(spark, [("a", value)], "key string, value long"))
+    compact_tables(spark, {"keyed": str(tmp_path)})
+    assert len(table.live()) == 1
+    assert rows_of(table.read(), "key", "value") == [("a", 2)]
+
+
 @pytest.fixture
 def laid_out(spark, tmp_path) -> str:
     symbols = ["0700", "700", "A/B", "A-B", "Ö=1 ", "{a,b}", "A*"]

@@ -1,22 +1,25 @@
 """Auditing the raw table: its loads, its past states, its quality and its size."""
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import percent
 from tickflow.functions.signals import is_quoted_change
-from tickflow.functions.utc import MINUTE, SECOND, micros_between, period_start, utc_date
+from tickflow.functions.utc import MINUTE, SECOND, micros_between, period_start, shifted, utc_date
 from tickflow.operators.bars import BAR_LENGTH
 from tickflow.operators.spikes import PERCENTILE_ACCURACY, is_spike
 from tickflow.operators.ticks import timed
 from tickflow.plans.scratch import materialize
-from tickflow.plans.series import Reach, Series, total
-from tickflow.schemas import TICK_COLUMNS
+from tickflow.plans.series import Reach, Series, highest, total
+from tickflow.schemas import BUS_POSITION, TICK_COLUMNS
 
 LATE_AFTER = 10 * MINUTE
 LATENCY_GOAL_SECONDS = 30
+WATERMARK_MINUTES = (1, 5, 10, 30, 60)
 # 2**15 registers give a standard error of about 0.6% in 16 KB.
 SKETCH_BITS = 15
 _SKETCHES = ("symbols", "windows", "ticks")
@@ -99,6 +102,54 @@ def ingest_latency(raw: DataFrame) -> DataFrame:
     )
 
 
+def watermark_loss(raw: DataFrame, delays: Sequence[int] = WATERMARK_MINUTES) -> DataFrame:
+    """Per load date, the ticks that streamed bars would miss under each watermark delay in minutes.
+
+    A tick is missed if an earlier load held a tick that much past the end of its bar. A longer
+    delay misses fewer ticks but holds every bar back longer.
+    """
+    bar_end = shifted(period_start("timestamp", BAR_LENGTH), BAR_LENGTH).alias("bar_end")
+    cells = materialize(
+        timed(raw)
+        .groupBy("batch_id", utc_date("loaded_at").alias("load_date"), bar_end)
+        .agg(F.count("*").alias("ticks"), F.max("timestamp").alias("newest")),
+        "load-bars",
+    )
+    loads = Series.of(cells.groupBy("batch_id").agg(F.max("newest").alias("newest")), [], ["batch_id"])
+    seen = loads.running(Reach.PRECEDING, seen=highest("newest")).select("batch_id", "seen")
+    closed = micros_between("bar_end", "seen") >= F.col("delay_minutes").cast("long") * MINUTE
+    return (
+        cells.join(seen, "batch_id")
+        .withColumn("delay_minutes", F.explode(F.lit(list(delays))))
+        .groupBy("load_date", "delay_minutes")
+        .agg(
+            F.sum("ticks").alias("tick_count"),
+            F.sum(F.when(closed, F.col("ticks")).otherwise(0)).alias("missed"),
+        )
+        .withColumn("missed_pct", percent(F.col("missed"), F.col("tick_count"), 2))
+    )
+
+
+def reconcile(messages: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per bus partition, whether each message ended up exactly once: stored or quarantined."""
+    tables = {"messages": messages, "stored": stored, "quarantined": quarantined}
+    sightings = (
+        rows.select(*BUS_POSITION.names, F.lit(name).alias("seen_in")) for name, rows in tables.items()
+    )
+    surplus = F.col("stored") + F.col("quarantined") - F.col("messages")
+    return (
+        reduce(DataFrame.union, sightings)
+        .groupBy(*BUS_POSITION.names)
+        .agg(*(F.count_if(F.col("seen_in") == name).alias(name) for name in tables))
+        .groupBy("bus_partition")
+        .agg(
+            *(F.sum(name).alias(name) for name in tables),
+            F.count_if(surplus < 0).alias("lost"),
+            F.count_if(surplus > 0).alias("repeated"),
+        )
+    )
+
+
 def daily_sketches(ticks: DataFrame) -> DataFrame:
     """One small row per day: its tick count and HyperLogLog sketches of what was distinct."""
     identities = (

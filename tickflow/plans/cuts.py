@@ -127,11 +127,15 @@ def _place_cuts(
 
 
 def choose_cuts(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], behind: int, ahead: int
+    rows: DataFrame,
+    row_count: int,
+    by: Sequence[str],
+    order: Sequence[str],
+    behind: int,
+    ahead: int,
 ) -> Cuts | None:
     """Cuts for `rows` with overlaps of `behind` and `ahead` rows; None if they are too few."""
     spark = rows.sparkSession
-    row_count = rows.count()
     least_per_slice = max(MIN_SAMPLE_PER_SLICE, math.ceil((behind + ahead) / SLACK))
     slice_count = min(
         row_count // int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),

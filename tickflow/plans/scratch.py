@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.sources.folders import ScratchFolder
+from tickflow.sources.folders import OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -37,7 +37,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built inside the block must be written or collected inside it. Outside any scope,
     scratch data stays, because a lazy result may still need it.
     """
-    folder = ScratchFolder(spark, _shared_folder(spark), "tickflow")
+    folder = OwnFolder(spark, _shared_folder(spark), "tickflow")
     token = _scope.set(folder.path)
     try:
         yield

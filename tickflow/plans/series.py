@@ -91,11 +91,12 @@ class Series:
 
         The rows are counted and sampled before they are shuffled, so store costly ones first.
         """
-        cuts = choose_cuts(rows, by, order, behind, ahead)
+        row_count = rows.count()
+        cuts = choose_cuts(rows, row_count, by, order, behind, ahead)
         if cuts and cuts.has_heavy_key:
             # Numbers are stored, so that the sample, the shuffle and any retry agree on them.
             rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()), "numbered")
-            cuts = choose_cuts(rows, by, [*order, _TIE], behind, ahead)
+            cuts = choose_cuts(rows, row_count, by, [*order, _TIE], behind, ahead)
         source = cuts.assign(rows) if cuts else rows.selectExpr("*", f"0 {SLICE}", f"true {OWNED}")
         return cls(source, tuple(by), tuple(order), cuts)
 

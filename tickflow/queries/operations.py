@@ -68,6 +68,11 @@ def approx_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.ingest_latency(inputs.raw(spark, data_dir))
 
 
+def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks that streamed bars would miss under shorter and longer watermarks."""
+    return audit.watermark_loss(inputs.raw(spark, data_dir))
+
+
 def approx_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per day, and estimate distinct counts per day, week and overall from them."""
     sketches = materialize(audit.daily_sketches(inputs.raw(spark, data_dir)), "daily-sketches")

@@ -61,6 +61,21 @@ SELECT {utc_date("loaded_at")} AS load_date, count(*) AS row_count,
 FROM numbered GROUP BY load_date
 """
 
+WATERMARK_LOSS = f"""
+WITH {_TIMED},
+judged AS (
+    SELECT loaded_at, {period("timestamp", 5)} + INTERVAL 5 MINUTE AS bar_end,
+           max(timestamp) OVER (
+               ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM ticks
+)
+SELECT {utc_date("loaded_at")} AS load_date, delay_minutes, count(*) AS tick_count,
+       count(*) FILTER (bar_end + to_minutes(delay_minutes) <= seen) AS missed,
+       {percent("missed", "tick_count", 2)} AS missed_pct
+FROM (SELECT *, unnest([1, 5, 10, 30, 60]) AS delay_minutes FROM judged)
+GROUP BY load_date, delay_minutes
+"""
+
 FEED_GAPS = f"""
 WITH steps AS (
     SELECT symbol, lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS gap_start,

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import schemas
 from tickflow.functions.exact import decimals_as_doubles
+from tickflow.operators.audit import reconcile
 from tickflow.operators.messages import message_ticks
 from tickflow.operators.ticks import timed
 from tickflow.operators.vwap import DAY_KEYS, daily_vwap
@@ -16,6 +17,7 @@ from tickflow.plans.scratch import scratch_path
 from tickflow.queries import inputs
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import stream_raw
+from tickflow.sources.tables import read_table
 from tickflow.sources.upserts import VERSION, UpsertTable
 from tickflow.streaming import alerts, bars, ingest, live
 from tickflow.streaming.replay import replay
@@ -24,11 +26,12 @@ from tickflow.streaming.runner import UNTIL_DRAINED
 Job = Callable[..., StreamingQuery]
 
 
-def _drain(job: Job, rows: DataFrame, *more: DataFrame) -> str:
+def _drain(job: Job, rows: DataFrame, *more: DataFrame, **options) -> str:
     """Run a job over all of its input, and return the path of the table it wrote."""
     work = scratch_path(rows.sparkSession, job.__name__)
-    job(rows, *more, f"{work}/table", f"{work}/checkpoint", UNTIL_DRAINED).awaitTermination()
-    return f"{work}/table"
+    table = f"{work}/table"
+    job(rows, *more, table, f"{work}/checkpoint", UNTIL_DRAINED, **options).awaitTermination()
+    return table
 
 
 def _replay(job: Job, deliveries: Sequence[DataFrame], number: str) -> DataFrame:
@@ -61,6 +64,16 @@ def stream_ingest_restart(
     return decimals_as_doubles(raw.select(*schemas.BUS_POSITION.names, "run", *schemas.TICK_COLUMNS))
 
 
+def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with a quarantine, and check that every message reached exactly one of the tables."""
+    quarantine = scratch_path(spark, "quarantine")
+    raw = _drain(ingest.ingest, inputs.message_stream(spark, data_dir), quarantine_path=quarantine)
+    messages = read_table(spark, inputs.message_path(data_dir), schemas.BUS_POSITION)
+    return reconcile(
+        messages, *(LoadTable(spark, path).read(messages.schema) for path in (raw, quarantine))
+    )
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the messages so that a tick sent more than once is stored once."""
     raw = LoadTable(spark, _drain(ingest.ingest_distinct, inputs.message_stream(spark, data_dir)))

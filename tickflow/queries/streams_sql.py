@@ -30,6 +30,13 @@ SELECT bus_partition, bus_offset,
 FROM sent
 """
 
+INGEST_RECONCILIATION = f"""
+WITH {MESSAGES}
+SELECT bus_partition, count(*) AS messages, count(*) - count(reason) AS stored,
+       count(reason) AS quarantined, 0::BIGINT AS lost, 0::BIGINT AS repeated
+FROM checked GROUP BY bus_partition
+"""
+
 STREAM_DEDUP = f"WITH {MESSAGES} SELECT DISTINCT {TICK_COLUMNS} FROM sent"
 
 STREAM_WINDOW_BARS = f"""

@@ -12,61 +12,61 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(self.path)
-        self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._store = self._entry().getFileSystem(settings)
 
-    def _child(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}")
+    def _entry(self, name: str = "."):
+        return self._to_path(f"{self.path}/{name}")
 
     def qualified(self) -> str:
         """The absolute path with its scheme, for comparing one location with another."""
-        return self._store.makeQualified(self._path).toString()
+        return self._store.makeQualified(self._entry()).toString().rstrip("/")
 
     def exists(self) -> bool:
-        return self._store.exists(self._path)
+        return self._store.exists(self._entry())
 
     def is_file(self) -> bool:
-        return self._store.isFile(self._path)
+        return self._store.isFile(self._entry())
 
     def is_folder(self) -> bool:
-        return self._store.isDirectory(self._path)
+        return self._store.isDirectory(self._entry())
 
-    def glob(self, pattern: str) -> list[str]:
-        """Full paths of the entries that match a pattern relative to this folder."""
-        found = self._store.globStatus(self._child(pattern))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a pattern relative to this folder."""
+        found = self._store.globStatus(self._entry(pattern))
         if not found:
             return []
-        # Joined on the JVM, as fetching entries one by one takes a round trip each.
-        paths = self._hadoop.FileUtil.stat2Paths(found)
-        return self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
-
-    def names(self, pattern: str = "*") -> list[str]:
-        return [path.rsplit("/", 1)[1] for path in self.glob(pattern)]
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # Joined on the JVM, as fetching entries one by one takes a call each.
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rsplit("/", 1)[1] for path in listing.split("\0")]
 
     def size(self, name: str = ".") -> int:
         """Bytes stored under an entry."""
-        return self._store.getContentSummary(self._child(name)).getLength()
+        return self._store.getContentSummary(self._entry(name)).getLength()
 
     def modified_at(self, name: str) -> datetime:
-        millis = self._store.getFileStatus(self._child(name)).getModificationTime()
+        millis = self._store.getFileStatus(self._entry(name)).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename an entry in one step; never onto an existing one."""
-        target = self._child(new_name)
-        if self._store.exists(target):
-            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
-        if not self._store.rename(self._child(name), target):
-            raise OSError(f"could not rename {self.path}/{name} to {new_name}")
-
 
-class ScratchFolder(Folder):
-    """A folder under a new random name. Only its maker knows it, so only this kind is removed."""
+class OwnFolder(Folder):
+    """A folder that this run makes under a new random name. No other kind can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid4().hex}"
-        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self._parent = parent.rstrip("/")
+        super().__init__(spark, f"{self._parent}/{prefix}-{uuid4().hex}")
+
+    def rename(self, name: str) -> None:
+        """Give the folder its final name in one step, never that of an existing one."""
+        target = f"{self._parent}/{name}"
+        if self._store.exists(self._to_path(target)):
+            raise FileExistsError(f"{target} was written by another job")
+        if not self._store.rename(self._entry(), self._to_path(target)):
+            raise OSError(f"could not rename {self.path} to {target}")
+        self.path = target
 
     def remove(self) -> None:
-        self._store.delete(self._path, True)
+        self._store.delete(self._entry(), True)

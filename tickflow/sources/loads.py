@@ -1,4 +1,4 @@
-"""Append-only Parquet tables with one folder per load.
+"""Append-only tables with one folder per load.
 
     ticks/
         merged-0-143/           loads 0 to 143, compacted
@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickflow.sources.folders import Folder, ScratchFolder
+from tickflow.sources.folders import Folder, OwnFolder
 from tickflow.sources.tables import small_frame, stream_table, write_counted
 
 RETENTION = timedelta(hours=168)
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 
-_LOAD = re.compile(r"load-(?P<first>(?P<last>\d+))(-(?P<tag>.+))?")
-_MERGED = re.compile(r"merged-(?P<first>\d+)-(?P<last>\d+)(-(?P<tag>.+))?")
+_TAG = r"[\w.-]+"
+_LOAD = re.compile(rf"load-(?P<first>(?P<last>\d+))(-(?P<tag>{_TAG}))?")
+_MERGED = re.compile(rf"merged-(?P<first>\d+)-(?P<last>\d+)(-(?P<tag>{_TAG}))?")
 _HISTORY = (
-    "first_load long, last_load long, merged boolean, tag string, written_at timestamp, live boolean"
+    "first_load long, last_load long, merged boolean, tag string, written_at timestamp,"
+    " live boolean"
 )
 
 
@@ -48,7 +50,8 @@ class Segment:
     merged: bool
 
     def covers(self, other: "Segment") -> bool:
-        return self.merged and self != other and self.first <= other.first <= other.last <= self.last
+        within = self.first <= other.first and other.last <= self.last
+        return self.merged and within and self != other
 
 
 def conform(rows: DataFrame, stored: StructType, evolve: bool) -> DataFrame:
@@ -59,21 +62,19 @@ def conform(rows: DataFrame, stored: StructType, evolve: bool) -> DataFrame:
     offered = dict(rows.dtypes)
     expected = {field.name: field.dataType.simpleString() for field in stored}
     new = [name for name in offered if name not in expected]
+    missing = [name for name in expected if name not in offered]
     problems = [
         f"column {name} is {offered[name]}, not {data_type}"
         for name, data_type in expected.items()
         if offered.get(name, data_type) != data_type
     ]
     if not evolve:
-        problems += [f"column {name} is missing" for name in expected if name not in offered]
+        problems += [f"column {name} is missing" for name in missing]
         problems += [f"column {name} is not in the table" for name in new]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    old = [
-        rows[field.name] if field.name in offered else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in stored
-    ]
-    return rows.select(*old, *new)
+    nulls = {name: F.lit(None).cast(stored[name].dataType) for name in missing}
+    return rows.withColumns(nulls).select(*expected, *new)
 
 
 class LoadTable:
@@ -83,6 +84,8 @@ class LoadTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.file_format = file_format
+        # The last folder that this object wrote and its schema, which saves reading a footer.
+        self._written: tuple[OwnFolder, StructType] | None = None
 
     def segments(self) -> list[Segment]:
         """Every committed folder, replaced or not, oldest first."""
@@ -111,12 +114,7 @@ class LoadTable:
 
     def has(self, tag: str) -> bool:
         """Whether the write that `tag` names was committed, so that a retry can skip it."""
-        return bool(self.folder.glob(f"*-{tag}"))
-
-    def schema(self) -> StructType | None:
-        """The newest load's columns, which include those of every earlier one."""
-        live = self.live()
-        return self.spark.read.load(self._path(live[-1]), self.file_format).schema if live else None
+        return any(segment.tag == tag for segment in self.segments())
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows. Given a `schema`, a table without loads reads as empty instead of failing."""
@@ -124,8 +122,8 @@ class LoadTable:
 
     def read_since(self, load: int, schema: StructType | None = None) -> DataFrame:
         """The rows of `load` and later loads, which must not have expired yet."""
-        added = [segment for segment in self.segments() if not segment.merged]
-        return self._read([segment for segment in added if segment.first >= load], schema)
+        loads = [s for s in self.segments() if not s.merged and s.first >= load]
+        return self._read(loads, schema or self._schema(self.live()))
 
     def follow(self, schema: StructType) -> DataFrame:
         """New loads as a stream: whole, in order, and not repeated by compaction."""
@@ -145,19 +143,27 @@ class LoadTable:
         A batch that does not fit raises SchemaMismatch before anything is written. A `tag` that
         is already in the table makes this a retry, which adds nothing.
         """
-        if tag and self.has(tag):
+        segments = self.segments()
+        if tag and any(segment.tag == tag for segment in segments):
             return 0
-        earliest = self.next_load()
+        earliest = segments[-1].last + 1 if segments else 0
         load = earliest if load is None else load
         if load < earliest:
             raise ValueError(f"load {load} is not after the table's last load, {earliest - 1}")
-        stored = self.schema()
-        rows = conform(rows, stored, evolve) if stored else rows
+        if segments:
+            rows = conform(rows, self._schema(segments), evolve)
         return self._commit(rows, f"load-{load}", tag, keep_empty)
 
-    def replace(self, rows: DataFrame, *, tag: str | None = None) -> int:
-        """Commit `rows` in the place of everything the table holds; returns their number."""
-        return self._commit(rows, f"merged-0-{self.next_load()}", tag)
+    def replace(self, rows: DataFrame, *, tag: str | None = None, discard_own: bool = False) -> int:
+        """Commit `rows` in the place of everything the table holds; returns their number.
+
+        For a table that nobody else reads, `discard_own` removes what this object wrote before.
+        """
+        previous = self._written
+        row_count = self._commit(rows, f"merged-0-{self.next_load()}", tag)
+        if discard_own and previous:
+            previous[0].remove()
+        return row_count
 
     def compact(self) -> bool:
         """Rewrite the loads since the last compaction as fewer files; false if nothing is gained.
@@ -195,7 +201,7 @@ class LoadTable:
 
     def history(self) -> DataFrame:
         """The audit trail: every committed folder, when it was written and whether it is live."""
-        live = self.live()
+        live = set(self.live())
         lines = [
             (s.first, s.last, s.merged, s.tag, self.folder.modified_at(s.name), s in live)
             for s in self.segments()
@@ -212,10 +218,17 @@ class LoadTable:
     def _path(self, segment: Segment) -> str:
         return f"{self.folder.path}/{segment.name}"
 
-    def _read(self, segments: list[Segment], schema: StructType | str | None = None) -> DataFrame:
-        schema = schema or self.schema()
-        if schema is None:
+    def _schema(self, segments: list[Segment]) -> StructType:
+        """The newest folder's columns, which include those of every earlier one."""
+        if not segments:
             raise FileNotFoundError(f"{self.folder.path} holds no load")
+        newest = self._path(segments[-1])
+        if self._written and self._written[0].path == newest:
+            return self._written[1]
+        return self.spark.read.load(newest, self.file_format).schema
+
+    def _read(self, segments: list[Segment], schema: StructType | str | None = None) -> DataFrame:
+        schema = schema or self._schema(segments)
         if not segments:
             return small_frame(self.spark, [], schema)
         return self.spark.read.load(list(map(self._path, segments)), self.file_format, schema)
@@ -223,11 +236,17 @@ class LoadTable:
     def _commit(
         self, rows: DataFrame, name: str, tag: str | None = None, keep_empty: bool = True
     ) -> int:
-        staging = ScratchFolder(self.spark, self.folder.path, "_writing")
+        if tag and not re.fullmatch(_TAG, tag):
+            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
+        staging = OwnFolder(self.spark, self.folder.path, "_writing")
         try:
             row_count = write_counted(rows, staging.path, file_format=self.file_format)
-            if row_count or keep_empty:
-                self.folder.rename(staging.name, f"{name}-{tag}" if tag else name)
-        finally:
+        except Exception:
+            staging.remove()
+            raise
+        if row_count or keep_empty:
+            staging.rename(f"{name}-{tag}" if tag else name)
+            self._written = staging, rows.schema
+        else:
             staging.remove()
         return row_count

@@ -41,7 +41,7 @@ def lookup_ticks(
     # and the partition filter below settles the exact match.
     symbols = re.sub(r"[^A-Za-z0-9]+", "*", symbol) if symbol else "*"
     pattern = f"date={date or '*'}/symbol={symbols}"
-    if not Folder(spark, path).glob(pattern):
+    if not Folder(spark, path).names(pattern):
         return small_frame(spark, [], schemas.RAW)
     with _few_listing_tasks(spark):
         rows = spark.read.schema(schemas.RAW).option("basePath", path).parquet(f"{path}/{pattern}")

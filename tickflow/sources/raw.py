@@ -20,7 +20,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 def stream_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw table as a stream of whole loads in order; it may still be waiting for its first."""
     table = LoadTable(spark, path)
-    if table.segments() or not (table.folder.is_file() or table.folder.glob("[^_.]*")):
+    if table.segments() or not (table.folder.is_file() or table.folder.names("[^_.]*")):
         return table.follow(schemas.RAW)
     return stream_table(spark, path, schemas.RAW)
 

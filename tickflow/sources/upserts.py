@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickflow.plans.lookups import join_null_safe
+from tickflow.plans.lookups import join_null_safe, lookup_table
 from tickflow.sources.loads import LoadTable
 
 VERSION = "version"
@@ -31,27 +31,26 @@ class UpsertTable(LoadTable):
         Column `version` records the load that wrote each row.
         """
         load = self.next_load() if load is None else load
-        written = self.append(rows.withColumn(VERSION, F.lit(load).cast("long")), load=load, tag=tag)
+        versioned = rows.withColumn(VERSION, F.lit(load).cast("long"))
+        written = self.append(versioned, load=load, tag=tag)
         if len(self.live()) > MAX_LIVE_LOADS:
             self.compact()
         return written
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows. Only their keys are shuffled to find them."""
         live = self.live()
-        schema = schema or self.schema()
-        newest = self._read(live[-1:], schema)
-        if len(live) <= 1:
-            return newest
-        # The oldest folder, usually by far the largest, replaces nothing and stays out of this.
-        replacing = self._read(live[1:], schema).groupBy(*self.keys).agg(F.max(VERSION).alias("_by"))
-        older = join_null_safe(self._read(live[:-1], schema), replacing, self.keys, "left")
-        current = older.where(F.col("_by").isNull() | (F.col("_by") == F.col(VERSION)))
-        return current.select(*schema.names).unionByName(newest)
+        rows = self._read(live, schema)
+        if not live or live[0].first == live[-1].last:
+            return rows
+        newest = lookup_table(rows.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION)), "newest")
+        return join_null_safe(rows, newest, [*self.keys, VERSION], "left_semi")
 
     def compact(self) -> bool:
         """Rewrite the current rows as one folder, leaving the replaced ones behind."""
         live = self.live()
         if len(live) <= 1:
             return False
-        self._commit(self.read().hint("rebalance"), f"merged-{live[0].first}-{live[-1].last}")
+        current = self.read().where(F.col(VERSION) <= live[-1].last)
+        self._commit(current.hint("rebalance"), f"merged-{live[0].first}-{live[-1].last}")
         return True

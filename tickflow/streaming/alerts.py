@@ -40,7 +40,7 @@ def _start_with_history(
         found, remembered = step(ticks, history.read() if history.segments() else None)
         # History goes last: after a crash between the two, the step is redone from the old one.
         output.append(found, tag=tag)
-        history.replace(remembered, tag=tag)
+        history.replace(remembered, tag=tag, discard_own=True)
 
     ticks = in_units(valid_ticks(raw), "batch_id")
     return start(ticks, write, history, f"{checkpoint}/stream", trigger)

@@ -53,11 +53,11 @@ def stream_vwap_signals(
     new figures.
     """
     table = LoadTable(ticks.sparkSession, path)
-    reference = lookup_table(last_vwap(vwap), "last-vwap")
+    last = lookup_table(last_vwap(vwap), "last-vwap")
     tick = [*BUS_POSITION.names, "symbol", "timestamp", "price"]
 
     def write(batch: DataFrame, tag: str) -> None:
-        labelled = batch.join(reference, "symbol", "left").select(
+        labelled = batch.join(last, "symbol", "left").select(
             *tick, "vwap_date", "vwap", vwap_signal("price", "vwap").alias("signal")
         )
         table.append(labelled, tag=tag)
