@@ -7,6 +7,9 @@ from tests.hostile_data import write_tables
 from tickflow.plans.cuts import MIN_ROWS_SETTING
 from tickflow.session import build_session
 
+# The tests are many and tiny, so quick compilation beats optimised code.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # The tests are many and tiny, so quick compilation beats optimised code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.defaultJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # Far from UTC and off the hour, so that any use of the session's zone shows.

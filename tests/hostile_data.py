@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tests.support import at
 from tickflow import schemas
 
-SYMBOLS = ["ZUMAQ", "zumaq", "ZUMAQ ", "0482", "482", "A/B", "X=1", "Ö😀", "Ö\uffff", "a,b", "*", ""]
-SESSIONS = ["03-13T23:50", "03-17T13:30", "03-18T13:20", "03-19T08:00", "03-20T08:00", "03-25T08:00"]
+SYMBOLS = ["ZUMAQ", "zumaq", "ZUMAQ ", "0482", "482", "A/B", "X=1", "Ö😀", "Ö\uffff", "%41", "*", ""]
+SESSIONS = "03-13T23:50 03-17T13:30 03-18T13:20 03-19T08:00 03-20T08:00 03-25T08:00".split()
 CHANGES = ["1.5%", "-0.25%", "+2%", "0%", "-0.0%", "7.125%", "1%\n", "1.%", "n/a", "", None]
 EPOCH = at("2025-03-01T00:00")
 
@@ -63,7 +63,8 @@ def raw_rows(seed: int) -> list[tuple]:
         load = int(((time or at("2025-03-18T13:30")) - EPOCH).total_seconds() + delay) // 30 + 1
         date = rng.choices([time and time.date(), None, dt.date(2025, 1, 1)], [96, 2, 2])[0]
         loaded_at = EPOCH + dt.timedelta(seconds=30 * load)
-        rows.append((symbol, Decimal(units).scaleb(-4), volume, change, time, date, load, loaded_at))
+        price = Decimal(units).scaleb(-4)
+        rows.append((symbol, price, volume, change, time, date, load, loaded_at))
     rng.shuffle(rows)
     return rows
 
@@ -96,12 +97,13 @@ def tables(seed: int) -> dict[str, tuple]:
     values = ["null", "true", "0", "-3", "12", "1.5", "0.00005", "0.00004", '"12"', '"1.25"', '""']
     values += ['"1,2"', "NaN", "[1]", '{"a": 1}', "99999999999999999999", '"2025-02-30T10:00:00"']
     values += ['"2025-04-02T23:30:00-05:00"', '"2025-04-02T10:00:00.1234567Z"', '"2025-04-02"']
+    fields = schemas.TICK.names
     messages = [
         (
             i % 2,
             i,
             at("2025-04-02T13:35") + dt.timedelta(minutes=3 * (i - 400)),
-            _damaged(rng, _message(row, dt.timedelta(rng.choice([0, 14]))), values, schemas.TICK.names),
+            _damaged(rng, _message(row, dt.timedelta(rng.choice([0, 14]))), values, fields),
         )
         for i, row in enumerate(some)
     ]

@@ -37,7 +37,8 @@ def test_from_responses_to_the_daily_run(spark, run, tmp_path, capsys):
 
     raw = LoadTable(spark, str(tmp_path / "raw"))
     assert raw.read().count() == spark.read.parquet(str(tmp_path / "out/moving_avg")).count() > 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "history")).where("live"), "merged") == [(True,)]
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert rows_of(history.where("live"), "merged") == [(True,)]
     assert capsys.readouterr().out.split() == [f"{raw.folder.path}/load-1"]
 
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from tests.support import assert_matches_sql, connect, raw_frame, rows_of, series
-from tickflow.operators import averages, risk
+from tickflow.operators import averages, clipping
 from tickflow.queries import inputs, operations, prices_sql, spikes, trends
 from tickflow.queries.shared_sql import IS_VALID, rolling, ticks
 
@@ -88,17 +88,18 @@ def test_exponential_averages(spark, any_slicing, data_dir):
 def test_exponential_averages_carry_the_widest_price_range_across_slices_and_batches(spark, sliced):
     rng = random.Random(0)
     prices = rng.choices(["0.0001", "90000000000000"], [400, 1], k=25_000)
-    assert assert_exponential(averages.exponential_averages(raw_frame(spark, series(prices)))) == 25_000
+    result = averages.exponential_averages(raw_frame(spark, series(prices)))
+    assert assert_exponential(result) == len(prices)
 
 
 @pytest.mark.parametrize("max_prices_in_task", [0, 20])
 def test_clipping_in_spark_passes_gives_the_same_days(spark, hostile_dir, max_prices_in_task):
-    result = risk.clipped_daily_price(inputs.raw(spark, hostile_dir), 3, max_prices_in_task)
+    result = clipping.clipped_daily_price(inputs.raw(spark, hostile_dir), 3, max_prices_in_task)
     assert_matches_sql(result, prices_sql.CLIPPED_DAILY_PRICE, hostile_dir, {"clean_mean"})
 
 
 def test_clipping_keeps_a_price_at_exactly_three_deviations_and_has_no_limit_on_passes(spark):
     borderline = series([1] * 9 + [11], "A")
     staircase = series([1] * 100 + [5**power for power in range(1, 20)], "B")
-    result = risk.clipped_daily_price(raw_frame(spark, borderline + staircase))
+    result = clipping.clipped_daily_price(raw_frame(spark, borderline + staircase))
     assert rows_of(result, "symbol", "kept_count", "rounds") == [("A", 10, 0), ("B", 100, 19)]

@@ -34,7 +34,8 @@ def test_each_refresh_equals_a_rebuild_and_repeats_change_nothing(
         assert rows_of(read(spark, path), *expected.columns) == rows_of(expected)
 
     before = UpsertTable(spark, path, DAY_KEYS).segments()
-    assert [refresh(spark, raw_path, path, moment) for moment in (None, moments[1])] == [version] * 2
+    for moment in (None, moments[1]):
+        assert refresh(spark, raw_path, path, moment) == version
     assert UpsertTable(spark, path, DAY_KEYS).segments() == before
 
 
@@ -54,7 +55,7 @@ def test_a_late_tick_rewrites_only_the_days_it_can_change(spark, tmp_path, job,
 
     first = refresh(spark, raw_path, path, loaded)
     refresh(spark, raw_path, path)
-    rewritten = UpsertTable(spark, path, DAY_KEYS).read_since(first + 1).select(*DAY_KEYS).distinct()
-    assert rows_of(rewritten) == [(dt.date(2025, 3, day), "A") for day in days]
+    rewritten = UpsertTable(spark, path, DAY_KEYS).read_since(first + 1)
+    assert set(rows_of(rewritten, *DAY_KEYS)) == {(dt.date(2025, 3, day), "A") for day in days}
     expected = rebuild(raw_frame(spark, rows))
     assert rows_of(read(spark, path), *expected.columns) == rows_of(expected)

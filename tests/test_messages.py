@@ -103,15 +103,16 @@ def expected_outcome(text: str):
     except (TypeError, ValueError):
         return "bad_timestamp"
     rounded = Decimal(price).quantize(Decimal("0.0001"), ROUND_HALF_UP)
-    return symbol, rounded, volume, change, moment if moment.tzinfo else moment.replace(tzinfo=dt.UTC)
+    return symbol, rounded, volume, change, moment.replace(tzinfo=moment.tzinfo or dt.UTC)
 
 
 def test_randomly_damaged_messages_agree_with_pythons_parser(spark):
     rng = random.Random(0)
     pieces = [*'{}[]",:\\ \t\n0195.eE-+ZTé', "null", "true", "", "", '"x":1,', '\\"']
+    layouts = [PLAIN, PLAIN.replace(": ", ":"), PLAIN.replace("{", '{"b": {"c": [1]},')]
 
     def damaged() -> str:
-        text = rng.choice([PLAIN, PLAIN.replace(": ", ":"), PLAIN.replace("{", '{"b": {"c": [1]},')])
+        text = rng.choice(layouts)
         for _ in range(rng.randrange(1, 4)):
             spot = rng.randrange(len(text) + 1)
             text = text[:spot] + rng.choice(pieces) + text[spot + rng.randrange(3) :]
@@ -139,7 +140,8 @@ def test_events_survive_encoding(spark):
 
 
 def test_drift_counts_a_repeated_name_by_its_last_value(spark):
-    drift = messages.schema_drift(as_messages(spark, ['{"price": 1, "price": "1", "x": {}}', "[1]"]))
+    values = ['{"price": 1, "price": "1", "x": {}}', "[1]"]
+    drift = messages.schema_drift(as_messages(spark, values))
     assert rows_of(drift, "field", "json_type", "messages", "expected") == [
         ("price", "string", 1, False),
         ("x", "object", 1, False),

@@ -18,7 +18,8 @@ def held_out_auc(spark, data_dir, scores) -> float:
     later = inputs.reviews(spark, data_dir).where(F.col("timestamp") >= learning.HELD_OUT_FROM)
     judged = later.dropna().join(scores, ["symbol", "timestamp"]).groupBy("review_id", "is_bad")
     rows = rows_of(judged.agg(F.max("score")).drop("review_id"))
-    bad, real = (np.array([s for is_bad, s in rows if is_bad is verdict]) for verdict in (True, False))
+    bad = np.array([score for is_bad, score in rows if is_bad])
+    real = np.array([score for is_bad, score in rows if not is_bad])
     assert min(len(bad), len(real)) >= 20
     return (np.sign(bad[:, None] - real[None, :]).mean() + 1) / 2
 
@@ -40,7 +41,8 @@ def test_later_reviews_and_slicing_do_not_change_the_scores(spark, sample_dir, r
 @pytest.mark.parametrize("data", ["hostile_dir", "empty_dir"])
 def test_each_distinct_later_tick_gets_one_score(spark, sliced, request, data):
     data_dir = request.getfixturevalue(data)
-    later = inputs.raw(spark, data_dir).where(IS_VALID).where(F.col("timestamp") >= learning.HELD_OUT_FROM)
+    valid = inputs.raw(spark, data_dir).where(IS_VALID)
+    later = valid.where(F.col("timestamp") >= learning.HELD_OUT_FROM)
     expected = later.select("symbol", "timestamp", F.col("price").cast("double")).distinct()
     result = rows_of(learning.bad_print_classifier(spark, data_dir))
     assert [row[:3] for row in result] == rows_of(expected)
@@ -91,20 +93,22 @@ def test_every_tick_gets_a_finite_anomaly_score(spark, sliced, request, data):
 
 
 def cost(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(((points[labels == c] - points[labels == c].mean(0)) ** 2).sum() for c in set(labels))
+    groups = (points[labels == cluster] for cluster in set(labels))
+    return sum(((group - group.mean(0)) ** 2).sum() for group in groups)
 
 
 def standardised(rows) -> tuple[np.ndarray, np.ndarray]:
     points = np.array([row[1:4] for row in rows])
-    spread = points.std(0)
-    return (points - points.mean(0)) / np.where(spread, spread, 1), np.array([row[4] for row in rows])
+    spread, labels = points.std(0), np.array([row[4] for row in rows])
+    return (points - points.mean(0)) / np.where(spread, spread, 1), labels
 
 
 def test_cluster_features(spark, sliced, hostile_dir):
     sql = f"""WITH {ticks(IS_VALID)}, {rolling()}
         SELECT symbol, avg(least(abs(u - prev_u) * 100 / prev_u, 3)),
                avg((abs(u - prev_u) * 100 > prev_u)::INT), avg((u = prev_u)::INT)
-        FROM rolling WHERE prev_u IS NOT NULL GROUP BY symbol HAVING count(*) >= 20 ORDER BY symbol"""
+        FROM rolling WHERE prev_u IS NOT NULL GROUP BY symbol HAVING count(*) >= 20
+        ORDER BY symbol"""
     expected = connect(hostile_dir).sql(sql).fetchall()
     result = rows_of(learning.symbol_clusters(spark, hostile_dir).drop("cluster"))
     assert result == [pytest.approx(row) for row in expected]
@@ -113,7 +117,8 @@ def test_cluster_features(spark, sliced, hostile_dir):
 def test_clusters_are_the_best_of_all_groupings_of_a_few_symbols(spark, sample_dir):
     raw = inputs.raw(spark, sample_dir)
     few = [symbol for _, symbol in rows_of(raw.groupBy("symbol").count(), "count", "symbol")[-8:]]
-    points, labels = standardised(rows_of(clusters.symbol_clusters(raw.where(raw.symbol.isin(few)))))
+    result = clusters.symbol_clusters(raw.where(raw.symbol.isin(few)))
+    points, labels = standardised(rows_of(result))
     groupings = itertools.product(range(4), repeat=len(few) - 1)
     best = min(cost(points, np.array((0, *grouping))) for grouping in groupings)
     assert cost(points, labels) == pytest.approx(best)

@@ -25,16 +25,19 @@ def test_pair_sums_match_a_loop_over_all_pairs(spark, block_size, chunk_size):
 
     result = pair_sums(values, block_size, chunk_size).collect()
     overlapping = {
-        frozenset(pair) for pair in itertools.combinations(series, 2)
+        frozenset(pair)
+        for pair in itertools.combinations(series, 2)
         if series[pair[0]].keys() & series[pair[1]].keys()
     }
     assert sorted(sorted((row.a, row.b)) for row in result) == sorted(map(sorted, overlapping))
     for row in result:
         slots = series[row.a].keys() & series[row.b].keys()
         a, b = ([series[symbol][slot] for slot in slots] for symbol in (row.a, row.b))
-        assert (row.shared, row.varies_a, row.varies_b) == (len(a), len(set(a)) > 1, len(set(b)) > 1)
+        assert row.shared == len(slots)
+        assert (row.varies_a, row.varies_b) == (len(set(a)) > 1, len(set(b)) > 1)
         sums = [sum(a), sum(b), *(sum(x * y for x, y in zip(*p)) for p in ((a, a), (b, b), (a, b)))]
-        assert [row.sum_a, row.sum_b, row.squares_a, row.squares_b, row.products] == pytest.approx(sums)
+        found = [row.sum_a, row.sum_b, row.squares_a, row.squares_b, row.products]
+        assert found == pytest.approx(sums)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_clique(spark):
@@ -43,6 +46,6 @@ def test_components_of_a_long_chain_a_hub_and_a_clique(spark):
     chain, hub, clique = nodes[:300], nodes[300:380], nodes[380:]
     links = [*itertools.pairwise(chain), *itertools.combinations(clique, 2)]
     links += [(max(hub), node) for node in hub] + links[:5]
-    expected = [(node, min(part)) for part in (chain, hub, clique) for node in part if node != min(part)]
+    expected = [(node, min(part)) for part in (chain, hub, clique) for node in sorted(part)[1:]]
     roots = connected_components(small_frame(spark, links, "a long, b long"), "a", "b")
     assert rows_of(roots) == sorted(expected)

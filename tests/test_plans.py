@@ -28,8 +28,9 @@ def test_rolling_metrics_take_one_shuffle_one_sort_and_three_columns(
 ):
     result = operator(inputs.raw(spark, sample_dir))
     assert [count(node, result) for node in ("Exchange", "Sort", "Window")] == [1, 1, 1]
-    assert "ReadSchema: struct<symbol:string,price:decimal(18,4),timestamp:timestamp>" in plan_of(result)
-    assert "Python" not in plan_of(result)
+    plan = plan_of(result)
+    assert "ReadSchema: struct<symbol:string,price:decimal(18,4),timestamp:timestamp>" in plan
+    assert "Python" not in plan
 
 
 def test_slices_follow_the_session_setting(spark, sample_dir):
@@ -51,7 +52,8 @@ def test_filters_reach_the_scan(spark, sample_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
         assert "LessThanOrEqual(batch_id" in plan_of(storage.ticks_as_of(spark, sample_dir))
-        assert "GreaterThanOrEqual(timestamp" in plan_of(prices.vwap_date_comparison(spark, sample_dir))
+        two_days = prices.vwap_date_comparison(spark, sample_dir)
+        assert "GreaterThanOrEqual(timestamp" in plan_of(two_days)
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
 

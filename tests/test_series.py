@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tickflow.plans import cuts
 from tickflow.plans.cuts import MIN_ROWS_SETTING, SLICE
 from tickflow.plans.scratch import materialize
 from tickflow.plans.series import Reach, Series, highest, latest, total
@@ -104,6 +105,14 @@ def test_a_hot_third_is_split_evenly_and_exactly(spark, sliced, shape):
         assert_running_matches(frame, reach)
 
 
+def test_hundreds_of_slices(spark, sliced, monkeypatch):
+    monkeypatch.setattr(cuts, "TARGET_ROWS", 5)
+    monkeypatch.setattr(cuts, "_MAX_INLINE_VALUES", 100)
+    frame = materialize(small_frame(spark, skewed("key", 900), SCHEMA), "skewed")
+    assert assert_frames_match(frame).cuts.slice_count > 150
+    assert_running_matches(frame, Reach.TIES)
+
+
 def test_light_groups_are_not_split(spark, sliced):
     rows = [(f"k{i % 500}", i, i) for i in range(20_000)]
     series = Series.of(small_frame(spark, rows, SCHEMA), ["key"], ["time"], behind=6)

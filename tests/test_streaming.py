@@ -45,7 +45,8 @@ class Bus:
         return bus.stream_folder(self.spark, str(self.inbox))
 
     def drain(self, job, **options):
-        job(self.messages(), self.table, self.checkpoint, UNTIL_DRAINED, **options).awaitTermination()
+        query = job(self.messages(), self.table, self.checkpoint, UNTIL_DRAINED, **options)
+        query.awaitTermination()
 
     def stored(self, *columns):
         return rows_of(LoadTable(self.spark, self.table).read(), *columns)
@@ -149,7 +150,8 @@ def test_a_replayed_batch_counts_once_in_the_live_vwap(spark, feed, monkeypatch)
         feed.drain(job)
     feed.send(6)
     feed.drain(job)
-    assert rows_of(UpsertTable(spark, feed.table, DAY_KEYS).read(), "vwap", "trade_count") == [(3, 3)]
+    table = UpsertTable(spark, feed.table, DAY_KEYS)
+    assert rows_of(table.read(), "vwap", "trade_count") == [(3, 3)]
 
 
 @pytest.mark.parametrize(
@@ -220,10 +222,10 @@ def test_a_second_merge_inserts_nothing(spark, tmp_path):
     table.append(raw_frame(spark, [tick(1, change=None)] * 2))
     event = '{"symbol": "A", "price": %d, "volume": 1, "timestamp": "2025-03-03T10:00:00"}'
     rows = [(0, i, START, event % price) for i, price in enumerate([1, 2, 2])]
-    small_frame(spark, rows, schemas.MESSAGE).write.parquet(str(tmp_path / "bus"))
-    merges = [merge_replayed_messages(spark, str(tmp_path / "bus"), table.folder.path) for _ in "ab"]
-    assert merges == [1, 0]
-    assert rows_of(read_raw(spark, table.folder.path), "batch_id", "price") == [(0, 1), (0, 1), (1, 2)]
+    archive, raw = str(tmp_path / "bus"), table.folder.path
+    small_frame(spark, rows, schemas.MESSAGE).write.parquet(archive)
+    assert [merge_replayed_messages(spark, archive, raw) for _ in range(2)] == [1, 0]
+    assert rows_of(read_raw(spark, raw), "batch_id", "price") == [(0, 1), (0, 1), (1, 2)]
 
 
 def land(spark, folder, *bodies):
@@ -241,7 +243,7 @@ def test_publishing_sends_nothing_without_events_or_on_a_retry(spark, tmp_path):
     assert publish_quotes(spark, *paths) == (0, 1)
     assert not LoadTable(spark, paths[1]).segments()
     land(spark, paths[0], quote(5))
-    assert [publish_quotes(spark, *paths, tag="monday") for _ in "ab"] == [(1, 1), (0, 0)]
+    assert [publish_quotes(spark, *paths, tag="monday") for _ in range(2)] == [(1, 1), (0, 0)]
     assert bus.read_folder(spark, paths[1]).count() == 1
 
 

@@ -52,7 +52,12 @@ def test_a_tag_is_written_once_even_after_compaction(spark, table):
 
 @pytest.mark.parametrize(
     "schema, problem",
-    [("n string", "n is string"), ("n int", "n is int"), ("n long, m long", "m is not"), ("N long", "n is")],
+    [
+        ("n string", "n is string"),
+        ("n int", "n is int"),
+        ("n long, m long", "m is not in the table"),
+        ("N long", "n is missing"),
+    ],
 )
 def test_a_batch_of_another_schema_is_refused_whole(spark, table, schema, problem):
     before = fill(table, 1)
@@ -162,8 +167,8 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MAX_LIVE_LOADS", 3)
     table = UpsertTable(spark, str(tmp_path), ["key"])
     current: dict = {}
-    batches = [{"a": [1, 1], "b": [2], None: [3]}, {"a": [4]}, {None: [5, 6]}, {"c": [7]}, {"a": [8]}]
-    for batch in batches:
+    first = {"a": [1, 1], "b": [2], None: [3]}
+    for batch in [first, {"a": [4]}, {None: [5, 6]}, {"c": [7]}, {"a": [8]}]:
         rows = [(key, value) for key, values in batch.items() for value in values]
         table.upsert(small_frame(spark, rows, "key string, value long"))
         current |= batch
@@ -197,10 +202,13 @@ def laid_out(spark, tmp_path) -> str:
 def test_a_lookup_opens_only_its_folder(spark, laid_out):
     found = partitioned.lookup_ticks(spark, laid_out, dt.date(2025, 3, 4), "0700")
     assert rows_of(found, "symbol", "price") == [("0700", Decimal(1))]
-    assert [path.split("/")[-3:-1] for path in found.inputFiles()] == [["date=2025-03-04", "symbol=0700"]]
+    (only_file,) = found.inputFiles()
+    assert "/date=2025-03-04/symbol=0700/" in only_file
 
 
-@pytest.mark.parametrize("symbol, count", [("A/B", 3), ("Ö=1 ", 3), ("{a,b}", 3), ("A*", 3), ("A", 0)])
+@pytest.mark.parametrize(
+    "symbol, count", [("A/B", 3), ("Ö=1 ", 3), ("{a,b}", 3), ("A*", 3), ("A", 0)]
+)
 def test_symbols_match_as_exact_text(spark, laid_out, symbol, count):
     found = partitioned.lookup_ticks(spark, laid_out, symbol=symbol)
     assert rows_of(found, "symbol") == [(symbol,)] * count

@@ -9,7 +9,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.jobs import backfill, chain, daily, incremental, maintenance, publish, quality, rebuild
+from tickflow import schemas
+from tickflow.jobs import (
+    backfill,
+    chain,
+    daily,
+    incremental,
+    maintenance,
+    publish,
+    quality,
+    rebuild,
+)
 from tickflow.operators.messages import message_ticks
 from tickflow.plans.scratch import scratch_scope
 from tickflow.queries import MODULES
@@ -17,6 +27,7 @@ from tickflow.session import build_session
 from tickflow.sources import bus, partitioned
 from tickflow.sources.loads import RETENTION, LoadTable
 from tickflow.sources.raw import stream_raw
+from tickflow.sources.tables import read_table
 from tickflow.streaming import alerts, bars, ingest, live
 from tickflow.streaming.runner import DEFAULT_TRIGGER, UNTIL_DRAINED
 
@@ -86,7 +97,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _signals(spark: SparkSession, args: argparse.Namespace) -> None:
-    ticks, vwap = message_ticks(_messages(spark, args)), spark.read.parquet(args.vwap)
+    ticks, vwap = message_ticks(_messages(spark, args)), read_table(spark, args.vwap, schemas.VWAP)
     query = live.stream_vwap_signals(ticks, vwap, args.table, args.checkpoint, args.trigger)
     query.awaitTermination()
 
@@ -107,6 +118,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickflow", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default spark-submit's, or local")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, summary: str, *paths: str) -> argparse.ArgumentParser:
@@ -241,11 +255,16 @@ def _parser() -> argparse.ArgumentParser:
         "data-dir",
     )
     sub.add_argument("name", choices=sorted(queries), metavar="name", help="%(choices)s")
-    sub.add_argument("--out", metavar="PATH", help="write Parquet to a new folder instead of showing")
+    sub.add_argument("--out", metavar="PATH", help="write to this new folder, not the screen")
     return parser
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tickflow").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = spark or build_session(master=args.master, settings=settings)
     try:
         with scratch_scope(spark):
             args.run(spark, args)
@@ -253,10 +272,3 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
         log.error("%s", failure)
         return 1
     return 0
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tickflow").setLevel(logging.INFO)
-    return run(spark or build_session(master=args.master), args)

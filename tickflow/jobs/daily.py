@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow import schemas
 from tickflow.jobs.maintenance import compact_tables
 from tickflow.jobs.quality import require_quality
 from tickflow.jobs.rebuild import rebuild_rolling_tables, rebuild_vwap
-from tickflow.operators.audit import run_summary
+from tickflow.operators.activity import run_summary
 from tickflow.sources.raw import read_raw
-from tickflow.sources.tables import small_frame
+from tickflow.sources.tables import read_table, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,8 @@ def daily_refresh(spark: SparkSession, raw_path: str, out_dir: str, run_date: dt
         f"{out_dir}/{name}" for name in (VWAP_TABLE, AVERAGES_TABLE, SPIKES_TABLE, BARS_TABLE)
     )
     with ThreadPoolExecutor(1) as pool:
-        vwap_job = pool.submit(inheritable_thread_target(spark)(rebuild_vwap), spark, raw_path, vwap)
+        in_this_session = inheritable_thread_target(spark)
+        vwap_job = pool.submit(in_this_session(rebuild_vwap), spark, raw_path, vwap)
         average_rows, spike_rows = rebuild_rolling_tables(spark, raw_path, averages, spikes)
         written = {
             VWAP_TABLE: vwap_job.result(),
@@ -63,5 +65,5 @@ def daily_refresh(spark: SparkSession, raw_path: str, out_dir: str, run_date: dt
         }
     maintenance = compact_tables(spark, {"raw": raw_path, BARS_TABLE: bars})
     require_quality(spark, raw_path, vwap, spikes)
-    summary = log_summary(read_raw(spark, raw_path), spark.read.parquet(spikes), run_date)
-    return DailyRun(written, maintenance, summary)
+    graded = read_table(spark, spikes, schemas.PRICE_SPIKES)
+    return DailyRun(written, maintenance, log_summary(read_raw(spark, raw_path), graded, run_date))

@@ -1,6 +1,6 @@
 """Bringing derived tables up to date from new loads only.
 
-A refresh is one upsert, numbered by the `loaded_at`, in microseconds, that it goes up to. The
+A refresh is one upsert, numbered by the last `loaded_at` that it took in, in microseconds. The
 table's last number is therefore also the mark from which the next refresh starts: the rows and the
 mark are committed together, and loads that were applied cannot be applied again.
 """
@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import LONG_MAX, from_units
-from tickflow.functions.utc import utc_date
 from tickflow.operators.averages import FAST, SLOW, trailing_means, with_averages
-from tickflow.operators.ticks import TICK_ORDER, in_units, timed, valid_ticks
+from tickflow.operators.ticks import TICK_ORDER, dated_units, timed
 from tickflow.operators.vwap import DAY_KEYS, daily_sums, measures, merged_sums
 from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import scratch_scope
@@ -25,7 +24,6 @@ from tickflow.sources.upserts import VERSION, UpsertTable
 
 log = logging.getLogger(__name__)
 
-_EPOCH = dt.datetime.fromtimestamp(0, dt.UTC)
 _AVERAGES = ("prev_price", f"ma_{FAST}", f"ma_{SLOW}")
 
 # Takes the new raw rows and the stored table, if any; gives all rows of the days that change.
@@ -39,15 +37,15 @@ def _refresh(
     mark = table.last_load()
     if mark is not None:
         raw = raw.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
-    if through is None:
-        new_mark = raw.agg(F.max(F.unix_micros("loaded_at"))).first()[0] or mark or 0
-    else:
-        new_mark = (through - _EPOCH) // dt.timedelta(microseconds=1)
-    if mark is not None and new_mark <= mark:
+    if through is not None:
+        raw = raw.where(F.col("loaded_at") <= through)
+    # The mark is a load that was seen, not the time of day, so a load in flight is never skipped.
+    newest = raw.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    if newest is None and mark is not None:
         return mark
-    new = raw.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(new_mark)))
+    new_mark = max(0, newest or 0)
     with scratch_scope(spark):
-        written = table.upsert(changes(new, None if mark is None else table.read()), load=new_mark)
+        written = table.upsert(changes(raw, None if mark is None else table.read()), load=new_mark)
     log.info("upserted %d rows into %s", written, path)
     return new_mark
 
@@ -115,12 +113,7 @@ def _days_to_read(new: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _average_changes(new: DataFrame, stored: DataFrame | None) -> DataFrame:
     # `sequence` keeps equal ticks in the order that their stored averages assume, new ones last.
-    rows = in_units(
-        valid_ticks(new),
-        utc_date("timestamp").alias("date"),
-        F.lit(LONG_MAX).alias("sequence"),
-        F.lit(True).alias("rewrite"),
-    )
+    rows = dated_units(new).withColumns({"sequence": F.lit(LONG_MAX), "rewrite": F.lit(True)})
     status = F.lit("new")
     if stored is not None:
         days = lookup_table(_days_to_read(rows, stored), "days")

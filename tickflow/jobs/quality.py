@@ -1,9 +1,11 @@
 """The checks that gate a daily run."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow import schemas
 from tickflow.sources.folders import Folder
 from tickflow.sources.raw import read_raw
 from tickflow.sources.tables import read_table, small_frame
@@ -17,14 +19,14 @@ class QualityCheckFailed(RuntimeError):
 
 def run_checks(spark: SparkSession, raw_path: str, vwap_path: str, spikes_path: str) -> DataFrame:
     """Count the stored tables and report every check. A missing table counts as an empty one."""
-    readers = {
-        "raw_row_count": (raw_path, lambda: read_raw(spark, raw_path)),
-        "vwap_row_count": (vwap_path, lambda: read_table(spark, vwap_path, "symbol string")),
-        "spike_row_count": (spikes_path, lambda: read_table(spark, spikes_path, "symbol string")),
+    checks = {
+        "raw_row_count": (raw_path, read_raw),
+        "vwap_row_count": (vwap_path, partial(read_table, schema=schemas.VWAP)),
+        "spike_row_count": (spikes_path, partial(read_table, schema=schemas.PRICE_SPIKES)),
     }
     results = []
-    for name, (path, read) in readers.items():
-        row_count = read().count() if Folder(spark, path).exists() else 0
+    for name, (path, read) in checks.items():
+        row_count = read(spark, path).count() if Folder(spark, path).exists() else 0
         log.log(logging.INFO if row_count else logging.ERROR, "%s: %d rows", name, row_count)
         results.append((name, row_count, row_count > 0))
     return small_frame(spark, results, "check_name string, row_count long, passed boolean")

@@ -5,10 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators.averages import average_columns, moving_averages
+from tickflow import schemas
+from tickflow.operators.averages import moving_averages
 from tickflow.operators.bars import window_bars
 from tickflow.operators.dashboard import rolling_metrics
-from tickflow.operators.spikes import SPIKE_COLUMNS, detect_spikes
+from tickflow.operators.spikes import detect_spikes
 from tickflow.operators.vwap import daily_vwap
 from tickflow.plans.scratch import cached, scratch_scope
 from tickflow.sources.loads import LoadTable
@@ -51,7 +52,7 @@ def rebuild_rolling_tables(
     spark: SparkSession, raw_path: str, averages_path: str, spikes_path: str
 ) -> tuple[int, int]:
     """Replace the moving averages and the graded ticks from one shared shuffle and sort."""
-    tables = {averages_path: average_columns(), spikes_path: SPIKE_COLUMNS}
+    tables = {averages_path: schemas.MOVING_AVG.names, spikes_path: schemas.PRICE_SPIKES.names}
     for path in tables:
         require_apart(spark, raw_path, path)
     needed = dict.fromkeys(name for columns in tables.values() for name in columns)

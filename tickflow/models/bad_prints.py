@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.exact import from_units
 from tickflow.operators.ticks import tick_series, valid_ticks
 from tickflow.plans.lookups import lookup_table
-from tickflow.plans.scratch import cached, materialize
+from tickflow.plans.scratch import materialize
 
 NEIGHBOURS = 3
 # Relative moves below this are ordinary noise; larger ones count by their logarithm.
@@ -88,14 +88,16 @@ def fit(reviewed: DataFrame) -> BadPrintModel:
         .groupBy("symbol", "timestamp", "bad", "good")
         .agg(F.max(F.array(*FEATURES)).alias("features"))
     )
-    examples = oddest.select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.posexplode(F.array("good", "bad")).alias("label", "weight"),
+    verdicts = oddest.select(
+        "features", F.posexplode(F.array("good", "bad")).alias("label", "weight")
     ).where(F.col("weight") > 0)
-    with cached(examples):
-        if examples.select("label").distinct().count() < 2:
-            return UNTRAINED
-        model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5).fit(examples)
+    # The solver passes over the examples many times, so they are packed into few files.
+    examples = materialize(verdicts.hint("rebalance"), "examples")
+    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
+        return UNTRAINED
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5).fit(
+        examples.withColumn("features", array_to_vector(F.col("features")))
+    )
     # Rounding hides the order in which tasks finished, so that reruns flag the same ticks.
     return BadPrintModel(round(model.intercept, 5), tuple(model.coefficients.round(5).tolist()))
 
@@ -117,6 +119,7 @@ def score_bad_prints(ticks: DataFrame, reviews: DataFrame, score_from: dt.dateti
     model = fit(needed.where(~is_later))
     return (
         with_features(needed.where(is_later))
-        .select("symbol", "timestamp", from_units("units").alias("price"), model.score().alias("score"))
+        .withColumns({"price": from_units("units"), "score": model.score()})
+        .select("symbol", "timestamp", "price", "score")
         .withColumn("flagged", F.col("score") >= FLAG_FROM)
     )

@@ -1,28 +1,18 @@
-"""Auditing the raw table: its loads, its past states, its quality and its size."""
+"""Auditing the raw table: its loads, its past states, its quality and its completeness."""
 
 import datetime as dt
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.exact import percent
 from tickflow.functions.signals import is_quoted_change
-from tickflow.functions.utc import MINUTE, SECOND, micros_between, period_start, shifted, utc_date
-from tickflow.operators.bars import BAR_LENGTH
-from tickflow.operators.spikes import PERCENTILE_ACCURACY, is_spike
-from tickflow.operators.ticks import timed
+from tickflow.functions.utc import MINUTE, micros_between, utc_date
 from tickflow.plans.scratch import materialize
-from tickflow.plans.series import Reach, Series, highest, total
+from tickflow.plans.series import Reach, Series, total
 from tickflow.schemas import BUS_POSITION, TICK_COLUMNS
 
 LATE_AFTER = 10 * MINUTE
-LATENCY_GOAL_SECONDS = 30
-WATERMARK_MINUTES = (1, 5, 10, 30, 60)
-# 2**15 registers give a standard error of about 0.6% in 16 KB.
-SKETCH_BITS = 15
-_SKETCHES = ("symbols", "windows", "ticks")
 
 
 def version_at(raw: DataFrame, moment: dt.datetime) -> int | None:
@@ -77,64 +67,12 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_latency(raw: DataFrame) -> DataFrame:
-    """Approximate percentiles of the seconds from poll to commit, per load date and overall."""
-    levels = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    latency = F.col("latency")
-    return (
-        timed(raw)
-        .select(
-            utc_date("loaded_at").alias("load_date"),
-            (micros_between("timestamp", "loaded_at") / SECOND).alias("latency"),
-        )
-        .rollup("load_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(latency <= LATENCY_GOAL_SECONDS).alias(f"within_{LATENCY_GOAL_SECONDS}s"),
-            F.percentile_approx(latency, list(levels.values()), PERCENTILE_ACCURACY).alias("at"),
-        )
-        .select(
-            F.coalesce(F.col("load_date").cast("string"), F.lit("all")).alias("scope"),
-            "row_count",
-            f"within_{LATENCY_GOAL_SECONDS}s",
-            *(F.col("at")[i].alias(name) for i, name in enumerate(levels)),
-        )
-    )
-
-
-def watermark_loss(raw: DataFrame, delays: Sequence[int] = WATERMARK_MINUTES) -> DataFrame:
-    """Per load date, the ticks that streamed bars would miss under each watermark delay in minutes.
-
-    A tick is missed if an earlier load held a tick that much past the end of its bar. A longer
-    delay misses fewer ticks but holds every bar back longer.
-    """
-    bar_end = shifted(period_start("timestamp", BAR_LENGTH), BAR_LENGTH).alias("bar_end")
-    cells = materialize(
-        timed(raw)
-        .groupBy("batch_id", utc_date("loaded_at").alias("load_date"), bar_end)
-        .agg(F.count("*").alias("ticks"), F.max("timestamp").alias("newest")),
-        "load-bars",
-    )
-    loads = Series.of(cells.groupBy("batch_id").agg(F.max("newest").alias("newest")), [], ["batch_id"])
-    seen = loads.running(Reach.PRECEDING, seen=highest("newest")).select("batch_id", "seen")
-    closed = micros_between("bar_end", "seen") >= F.col("delay_minutes").cast("long") * MINUTE
-    return (
-        cells.join(seen, "batch_id")
-        .withColumn("delay_minutes", F.explode(F.lit(list(delays))))
-        .groupBy("load_date", "delay_minutes")
-        .agg(
-            F.sum("ticks").alias("tick_count"),
-            F.sum(F.when(closed, F.col("ticks")).otherwise(0)).alias("missed"),
-        )
-        .withColumn("missed_pct", percent(F.col("missed"), F.col("tick_count"), 2))
-    )
-
-
 def reconcile(messages: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per bus partition, whether each message ended up exactly once: stored or quarantined."""
     tables = {"messages": messages, "stored": stored, "quarantined": quarantined}
     sightings = (
-        rows.select(*BUS_POSITION.names, F.lit(name).alias("seen_in")) for name, rows in tables.items()
+        rows.select(*BUS_POSITION.names, F.lit(name).alias("seen_in"))
+        for name, rows in tables.items()
     )
     surplus = F.col("stored") + F.col("quarantined") - F.col("messages")
     return (
@@ -148,70 +86,3 @@ def reconcile(messages: DataFrame, stored: DataFrame, quarantined: DataFrame) ->
             F.count_if(surplus > 0).alias("repeated"),
         )
     )
-
-
-def daily_sketches(ticks: DataFrame) -> DataFrame:
-    """One small row per day: its tick count and HyperLogLog sketches of what was distinct."""
-    identities = (
-        F.xxhash64("symbol"),
-        F.xxhash64("symbol", period_start("timestamp", BAR_LENGTH)),
-        F.xxhash64("symbol", "timestamp"),
-    )
-    return (
-        timed(ticks)
-        .groupBy(utc_date("timestamp").alias("date"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(
-                F.hll_sketch_agg(identity, SKETCH_BITS).alias(name)
-                for name, identity in zip(_SKETCHES, identities, strict=True)
-            ),
-        )
-    )
-
-
-def activity_counts(sketches: DataFrame) -> DataFrame:
-    """Distinct symbols, windows and ticks per day, week and overall, from `daily_sketches` alone."""
-    starts = {
-        "day": F.col("date"),
-        "week": F.date_sub("date", F.weekday("date")),
-        "all": F.lit(None).cast("date"),
-    }
-    periods = F.create_map(*(part for name, start in starts.items() for part in (F.lit(name), start)))
-    return (
-        sketches.select("*", F.explode(periods).alias("period", "start"))
-        .groupBy("period", "start")
-        .agg(
-            F.coalesce("start", F.min("date")).alias("period_start"),
-            F.sum("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHES),
-        )
-        .drop("start")
-    )
-
-
-def run_summary(raw: DataFrame, spikes: DataFrame) -> DataFrame:
-    """One row of exact counts: events, trading days, symbols, windows, spikes and loads."""
-    windows = spikes.groupBy(
-        "symbol", period_start("timestamp", BAR_LENGTH).alias("window_start")
-    ).agg(F.count("*").alias("events"), F.count_if(is_spike()).alias("spikes"))
-    # Symbol-days and loads are stacked, so one final aggregate over few rows counts them all.
-    days = windows.groupBy("symbol", utc_date("window_start").alias("date")).agg(
-        F.sum("events").alias("events"),
-        F.count("window_start").alias("windows"),
-        F.sum("spikes").alias("spikes"),
-    )
-    parts = days.unionByName(raw.select("batch_id").distinct(), allowMissingColumns=True)
-
-    def added(name: str):
-        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
-
-    return parts.agg(
-        added("events"),
-        F.count_distinct("date").alias("trading_days"),
-        F.count_distinct("symbol").alias("symbols"),
-        added("windows"),
-        added("spikes"),
-        percent(F.sum("spikes"), F.sum("events"), 1).alias("spike_pct"),
-        F.count("batch_id").alias("loads"),
-    )

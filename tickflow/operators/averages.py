@@ -45,9 +45,8 @@ def trailing_means(series: Series, lengths: Iterable[int], **beside: Column) ->
         | {"place": F.row_number().over(window), "prev_units": F.lag("units").over(window)}
         | beside
     )
-    return summed.withColumns(
-        {f"cents_{n}": mean_cents(F.col(f"total_{n}"), F.expr(f"least(place, {n})")) for n in totals}
-    )
+    means = {n: mean_cents(F.col(f"total_{n}"), F.expr(f"least(place, {n})")) for n in totals}
+    return summed.withColumns({f"cents_{n}": mean for n, mean in means.items()})
 
 
 def with_averages(means: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
@@ -63,11 +62,6 @@ def with_averages(means: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataF
     )
 
 
-def average_columns(fast: int = FAST, slow: int = SLOW) -> list[str]:
-    """The columns of the moving-average table."""
-    return ["symbol", "price", "prev_price", "price_change", f"ma_{fast}", f"ma_{slow}", "timestamp"]
-
-
 def moving_averages(ticks: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
     """Every tick with its fast and slow average, the previous price and the change from it.
 
@@ -75,7 +69,9 @@ def moving_averages(ticks: DataFrame, fast: int = FAST, slow: int = SLOW) -> Dat
     """
     series = tick_series(ticks, behind=max(fast, slow, 2) - 1)
     rows = with_averages(trailing_means(series, (fast, slow)), fast, slow)
-    return series.owned(rows).select(*average_columns(fast, slow))
+    return series.owned(rows).select(
+        "symbol", "price", "prev_price", "price_change", f"ma_{fast}", f"ma_{slow}", "timestamp"
+    )
 
 
 def trend_summary(moving_avg: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
@@ -129,7 +125,8 @@ def exponential_averages(ticks: DataFrame, spans: Sequence[int] = (FAST, SLOW))
     weights = {f"ema_{span}": 2 / (span + 1) for span in spans}
     warm_up = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, 1 - min(weights.values())))
     series = tick_series(valid_ticks(ticks), behind=warm_up)
-    rows = series.in_order().select("symbol", "timestamp", from_units("units").alias("price"), OWNED)
+    price = from_units("units").alias("price")
+    rows = series.in_order().select("symbol", "timestamp", price, OWNED)
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_symbol, last = None, {}

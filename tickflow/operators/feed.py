@@ -1,6 +1,6 @@
 """The health of the feed as the stored ticks show it: silences, frozen quotes and coverage."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import from_units, int_div
@@ -46,7 +46,7 @@ def stale_quote_runs(ticks: DataFrame, min_ticks: int = 5) -> DataFrame:
         in_units(timed(ticks), "volume"), ["symbol"], [*TICK_ORDER, "volume"], behind=1, ahead=1
     )
 
-    def same(name: str, offset: int):
+    def same(name: str, offset: int) -> Column:
         return F.col(name).eqNullSafe(F.lag(name, offset).over(series.window))
 
     continues = same("units", 1) & same("volume", 1)

@@ -106,7 +106,7 @@ def message_ticks(messages: DataFrame) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Which top-level fields came with which JSON type on each day, and whether that is expected."""
+    """Which top-level fields came with which JSON type each day, and whether that is expected."""
     # Messages in the plain layout all have the same fields and types, so one stands for them all.
     text = F.when(F.col("value").rlike(_PLAIN_LAYOUT), _PLAIN_EXAMPLE).otherwise(F.col("value"))
     texts = messages.groupBy(utc_date("enqueued_at").alias("date"), text.alias("text")).agg(
@@ -122,7 +122,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     kind = F.col("kinds")[F.col("index")]
     from_end = F.array_position(F.reverse("names"), F.col("field"))
     expected = [
-        f"{name} {'string' if 'string' in kinds else 'number'}" for name, kinds in EVENT_KINDS.items()
+        f"{name} {'string' if 'string' in kinds else 'number'}"
+        for name, kinds in EVENT_KINDS.items()
     ]
     return (
         computed_once(layouts, "names", "kinds")

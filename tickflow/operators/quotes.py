@@ -32,7 +32,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     quote = F.col("response")[QUOTE_KEY]
     parsed = with_object(responses, "response", F.col("body"), layout)
     # Only a response without a quote is parsed again, to tell a missing quote from a broken one.
-    parsed = with_object(parsed, "keys", F.when(quote.isNull(), F.col("body")), "map<string, string>")
+    quoteless = F.when(quote.isNull(), F.col("body"))
+    parsed = with_object(parsed, "keys", quoteless, "map<string, string>")
     is_broken = quote.isNull() & F.coalesce(F.map_contains_key("keys", QUOTE_KEY), F.lit(True))
 
     def text(key: str, default: str) -> Column:

@@ -15,17 +15,9 @@ from tickflow.plans.lookups import lookup_table
 from tickflow.plans.medians import histogram, weighted_median
 from tickflow.plans.scratch import materialize
 from tickflow.plans.series import POSITION, Reach, total
+from tickflow.schemas import PRICE_SPIKES
 
 ROLLING_TICKS = 5
-SPIKE_COLUMNS = (
-    "symbol",
-    "price",
-    "rolling_avg",
-    "deviation_pct",
-    "is_spike",
-    "spike_severity",
-    "timestamp",
-)
 # An approximate percentile is off by at most one part in this many of the rows.
 PERCENTILE_ACCURACY = 10_000
 
@@ -59,7 +51,7 @@ def detect_spikes(ticks: DataFrame, length: int = ROLLING_TICKS) -> DataFrame:
     """Grade every tick, spike or not, by its distance from the mean of the last `length` ticks."""
     series = tick_series(ticks, behind=length - 1)
     graded = with_grades(trailing_means(series, [length]), length)
-    return series.owned(graded).select(*SPIKE_COLUMNS)
+    return series.owned(graded).select(*PRICE_SPIKES.names)
 
 
 def spike_summary(spikes: DataFrame) -> DataFrame:
@@ -71,14 +63,14 @@ def spike_summary(spikes: DataFrame) -> DataFrame:
 
 def most_volatile(spikes: DataFrame, count: int = 10) -> DataFrame:
     """The `count` symbols with the most high, then medium, then low spikes."""
-    ranking = F.struct(-F.col("high"), -F.col("medium"), -F.col("low"), "symbol").alias("rank")
-    top = spike_summary(spikes).select(ranking, "high", "medium", "low").orderBy("rank").limit(count)
+    levels = ("high", "medium", "low")
+    rank = F.struct(*(-F.col(level) for level in levels), "symbol").alias("rank")
+    top = spike_summary(spikes).select(rank, "symbol", *levels).orderBy("rank").limit(count)
     return (
         top.agg(F.array_sort(F.collect_list(F.struct("*"))).alias("top"))
         .select(F.posexplode("top"))
-        .select(
-            (F.col("pos") + 1).alias("position"), "col.rank.symbol", "col.high", "col.medium", "col.low"
-        )
+        .select((F.col("pos") + 1).alias("position"), "col.*")
+        .drop("rank")
     )
 
 
@@ -115,7 +107,7 @@ def spike_thresholds(spikes: DataFrame) -> DataFrame:
 
 
 def spike_episodes(ticks: DataFrame, length: int = ROLLING_TICKS) -> DataFrame:
-    """Merge consecutive spikes, so that one jump, which spikes for several ticks, is one incident."""
+    """Merge consecutive spikes: one jump spikes for several ticks, but is one incident."""
     # One row more than the average needs: the tick before a slice has to be graded too.
     series = tick_series(valid_ticks(ticks), behind=length)
     starts = F.lag("is_spike", default="NO").over(series.window) == "NO"
@@ -172,7 +164,7 @@ def robust_spike_scores(ticks: DataFrame, cutoff: int = 10) -> DataFrame:
     """Moves over `cutoff` median absolute deviations from their symbol's median move.
 
     Unlike a fixed percent, this adapts to each symbol, and outliers do not raise the bar. A symbol
-    whose moves are mostly identical has no spread to judge by and gives no rows.
+    whose moves are mostly identical has no spread to measure by and gives no rows.
     """
     series = tick_series(valid_ticks(ticks), behind=1)
     before = F.col("prev_units")

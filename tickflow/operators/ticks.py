@@ -1,21 +1,20 @@
 """Selecting, ordering and de-duplicating ticks."""
 
 import datetime as dt
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import to_units
 from tickflow.functions.utc import utc_date
-from tickflow.plans.lookups import lookup_table
 from tickflow.plans.series import Series
 from tickflow.schemas import TICK_COLUMNS
 
 # Price breaks ties in time, so that no result depends on the order in which rows were read.
 TICK_ORDER = ("timestamp", "units")
+# The most offered ticks whose 8-byte keys are broadcast.
+MAX_BROADCAST_TICKS = 500_000
 
 
 def timed(rows: DataFrame) -> DataFrame:
@@ -28,11 +27,14 @@ def valid_ticks(rows: DataFrame) -> DataFrame:
     return timed(rows).where(F.col("symbol").isNotNull() & (F.col("price") > 0))
 
 
-def on_dates(ticks: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-    """The ticks of some UTC dates, as time ranges that a Parquet scan can skip by."""
-    starts = (dt.datetime.combine(date, dt.time(), dt.UTC) for date in dates)
+def on_dates(ticks: DataFrame, dates: Collection[dt.date]) -> DataFrame:
+    """The ticks of some UTC dates. The span around them lets a Parquet scan skip row groups."""
+    if not dates:
+        return ticks.where(F.lit(False))
+    start = dt.datetime.combine(min(dates), dt.time.min, dt.UTC)
+    end = dt.datetime.combine(max(dates), dt.time.max, dt.UTC)
     time = F.col("timestamp")
-    return ticks.where(reduce(or_, ((time >= s) & (time < s + dt.timedelta(1)) for s in starts)))
+    return ticks.where(time.between(start, end) & utc_date(time).isin(list(dates)))
 
 
 def in_units(ticks: DataFrame, *extra: Column | str) -> DataFrame:
@@ -40,6 +42,11 @@ def in_units(ticks: DataFrame, *extra: Column | str) -> DataFrame:
     return ticks.select("symbol", "timestamp", to_units("price").alias("units"), *extra)
 
 
+def dated_units(ticks: DataFrame) -> DataFrame:
+    """The valid ticks in units, with their UTC `date`."""
+    return in_units(valid_ticks(ticks), utc_date("timestamp").alias("date"))
+
+
 def tick_series(ticks: DataFrame, *extra: str, behind: int = 0, ahead: int = 0) -> Series:
     """Each symbol's ticks in order, across days."""
     return Series.of(in_units(ticks, *extra), ["symbol"], TICK_ORDER, behind, ahead)
@@ -88,12 +95,16 @@ def dedup_ticks(raw: DataFrame) -> DataFrame:
 def unseen_ticks(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct `offered` ticks that equal no `stored` tick, where null equals null.
 
-    Only stored ticks of the offered dates are shuffled. One aggregate does the work of a distinct
-    and an anti join, and collapses a heavily repeated tick of either side before the shuffle.
-    `offered` is read twice.
+    One aggregate does the work of a distinct and an anti join, and collapses a heavily repeated
+    tick of either side before the shuffle. `offered` is read several times.
     """
-    dates = lookup_table(offered.select(utc_date("timestamp").alias("day")).distinct(), "dates")
-    relevant = stored.withColumn("day", utc_date("timestamp")).join(dates, "day", "left_semi")
+    count, dates = offered.agg(F.count("*"), F.collect_set(utc_date("timestamp"))).first()
+    relevant = on_dates(stored, dates)
+    if count <= MAX_BROADCAST_TICKS:
+        # A micro-batch is small beside its day, so most stored ticks can stay out of the shuffle.
+        key = F.xxhash64("symbol", "timestamp").alias("key")
+        keys = F.broadcast(offered.select(key))
+        relevant = relevant.select("*", key).join(keys, "key", "left_semi")
     return (
         offered.select(*TICK_COLUMNS, F.lit(False).alias("stored"))
         .unionByName(relevant.select(*TICK_COLUMNS, F.lit(True).alias("stored")))

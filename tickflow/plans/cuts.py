@@ -34,6 +34,7 @@ SAMPLE_PER_SLICE = 512
 MIN_SAMPLE_PER_SLICE = 64
 MAX_SAMPLE_ROWS = 4_000_000
 
+_MAX_INLINE_VALUES = 512
 _ZONES = ArrayType(ArrayType(StructType().add(SLICE, "integer").add(OWNED, "boolean")))
 
 
@@ -45,9 +46,13 @@ def sort_key(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def _constant(value: list, data_type: DataType) -> Column:
-    """A nested literal in one call; Catalyst folds it before the plan runs."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), data_type.json())
+def _constant(rows: DataFrame, values: list, data_type: DataType) -> Column:
+    """A nested array literal in one call; Catalyst folds it before the plan runs."""
+    literal = F.from_json(F.lit(json.dumps(values, default=str)), data_type.json())
+    if len(values) <= _MAX_INLINE_VALUES:
+        return literal
+    # A literal is copied to each place that uses it; the result of a subquery is not.
+    return rows.sparkSession.range(1, numPartitions=1).select(literal).scalar()
 
 
 @dataclass(frozen=True)
@@ -71,8 +76,8 @@ class Cuts:
         search = rows.select(
             "*",
             sort_key(rows, self.key_type.names).alias("_key"),
-            _constant(self.edges, ArrayType(self.key_type)).alias("_edges"),
-            _constant(self.zones, _ZONES).alias("_zones"),
+            _constant(rows, self.edges, ArrayType(self.key_type)).alias("_edges"),
+            _constant(rows, self.zones, _ZONES).alias("_zones"),
         )
         # A binary search. Each step names the one before, which keeps it all in generated code.
         steps, zone = [], "0"
@@ -84,16 +89,19 @@ class Cuts:
         return found.select(*rows.columns, F.expr(f"inline_outer(get(_zones, {zone}))"))
 
     def split_groups(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """The assigned rows that share the leading key columns `names` with a cut of their slice."""
+        """The assigned rows whose leading key columns `names` equal those of an adjacent cut."""
         if not names:
             return rows
         prefix = ArrayType(StructType([self.key_type[name] for name in names]))
-        cuts, key = _constant(self.splits, prefix), sort_key(rows, names)
         # Implied by the test below, but cheap enough to run before the search for the slice.
         leading = {split[names[0]] for split in self.splits if split}
         if all(isinstance(value, str) for value in leading):
             rows = rows.where(F.col(names[0]).isin(sorted(leading)))
-        return rows.where((key == F.get(cuts, SLICE)) | (key == F.get(cuts, F.col(SLICE) - 1)))
+        keyed = rows.withColumns(
+            {"_key": sort_key(rows, names), "_cuts": _constant(rows, self.splits, prefix)}
+        )
+        at_cut = f"_key = get(_cuts, {SLICE}) OR _key = get(_cuts, {SLICE} - 1)"
+        return keyed.where(at_cut).select(*rows.columns)
 
 
 def _group_starts(keys: pa.Table, by: Sequence[str]) -> np.ndarray:
@@ -136,18 +144,18 @@ def choose_cuts(
 ) -> Cuts | None:
     """Cuts for `rows` with overlaps of `behind` and `ahead` rows; None if they are too few."""
     spark = rows.sparkSession
-    least_per_slice = max(MIN_SAMPLE_PER_SLICE, math.ceil((behind + ahead) / SLACK))
+    overlap = behind + ahead
     slice_count = min(
         row_count // int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),
         max(spark.sparkContext.defaultParallelism, math.ceil(row_count / TARGET_ROWS)),
-        MAX_SAMPLE_ROWS // least_per_slice,
+        MAX_SAMPLE_ROWS // max(MIN_SAMPLE_PER_SLICE, 2 * overlap),
     )
     if slice_count < 2:
         return None
 
     names = [*by, *order]
-    sample_size = min(slice_count * max(SAMPLE_PER_SLICE, least_per_slice), MAX_SAMPLE_ROWS)
-    sampled = rows.sample(min(1.0, sample_size / row_count), seed=0)
+    sample_size = min(slice_count * max(SAMPLE_PER_SLICE, overlap / SLACK), MAX_SAMPLE_ROWS)
+    sampled = rows.sample(fraction=min(1.0, sample_size / row_count), seed=0)
     sampled = sampled.select(sort_key(rows, names).alias("key")).select("key.*")
     keys = (
         sampled.toArrow()
@@ -156,18 +164,21 @@ def choose_cuts(
         .sort_by([(name, "ascending") for name in names], null_placement="at_start")
     )
     counts = keys["count_all"].to_numpy()
-    rows_before = np.append(0, np.cumsum(counts))
+    rows_before = np.append(0.0, np.cumsum(counts))
     placed = _place_cuts(rows_before, _group_starts(keys, by), slice_count, behind, ahead)
     starts, cuts, ends = zip(*placed, strict=True)
 
-    def key_at(index: float) -> dict:
-        known = names if index == int(index) else list(by)
-        return {name: keys[name][math.ceil(index)].as_py() for name in known}
+    def keys_at(indexes: Sequence[float]) -> list[dict]:
+        found = keys.take([math.ceil(index) for index in indexes]).to_pylist()
+        return [
+            {name: key[name] for name in (names if index == int(index) else by)}
+            for index, key in zip(indexes, found, strict=True)
+        ]
 
     edges = sorted(index for index in {*starts, *cuts, *ends} if index <= len(keys) - 1)
     return Cuts(
         key_type=sampled.schema,
-        edges=[key_at(edge) for edge in edges],
+        edges=keys_at(edges),
         zones=[
             [
                 {SLICE: number, OWNED: number == bisect_right(cuts, edge)}
@@ -175,6 +186,6 @@ def choose_cuts(
             ]
             for edge in [-1, *edges]
         ],
-        splits=[key_at(cut) if cut == int(cut) else None for cut in cuts],
+        splits=[key if cut == int(cut) else None for cut, key in zip(cuts, keys_at(cuts))],
         has_heavy_key=bool(counts.max() > max(1, rows_before[-1] / slice_count / 2)),
     )

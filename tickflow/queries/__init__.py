@@ -5,4 +5,13 @@ so in a new folder under `spark.checkpoint.dir` and return what they wrote. Besi
 `_sql` module states the same results in plain DuckDB SQL, which the tests compare them with.
 """
 
-MODULES = ("ingestion", "streams", "storage", "prices", "trends", "spikes", "operations", "learning")
+MODULES = (
+    "ingestion",
+    "streams",
+    "storage",
+    "prices",
+    "trends",
+    "spikes",
+    "operations",
+    "learning",
+)

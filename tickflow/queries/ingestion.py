@@ -37,7 +37,7 @@ def quotes_to_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take responses through messages and the raw table to the VWAP table."""
     work = scratch_path(spark, "chain")
     chain.quotes_to_vwap(spark, inputs.response_path(data_dir), work)
-    return spark.read.parquet(f"{work}/vwap")
+    return read_table(spark, f"{work}/vwap", schemas.VWAP)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +64,6 @@ def merge_replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_text_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the text export to typed ticks, and quarantine the rows that do not convert."""
     work = scratch_path(spark, "text")
-    backfill.load_text_ticks(spark, inputs.text_path(data_dir), f"{work}/ticks", f"{work}/quarantine")
-    return decimals_as_doubles(read_table(spark, f"{work}/ticks", schemas.TICK))
+    ticks, quarantine = f"{work}/ticks", f"{work}/quarantine"
+    backfill.load_text_ticks(spark, inputs.text_path(data_dir), ticks, quarantine)
+    return decimals_as_doubles(read_table(spark, ticks, schemas.TICK))

@@ -52,7 +52,8 @@ SELECT day AS date, symbol, {measures("day_")} FROM ticks GROUP BY day, symbol
 """
 
 REJECTED_MESSAGES = f"""
-WITH {MESSAGES} SELECT bus_partition, bus_offset, value, reason FROM checked WHERE reason IS NOT NULL
+WITH {MESSAGES}
+SELECT bus_partition, bus_offset, value, reason FROM checked WHERE reason IS NOT NULL
 """
 
 MESSAGE_SCHEMA_DRIFT = f"""
@@ -86,7 +87,8 @@ typed AS (
     WHERE regexp_full_match(price, '[+-]?\d+(\.\d+)?')
       AND (volume IS NULL
            OR regexp_full_match(volume, '[+-]?\d+') AND try_cast(volume AS BIGINT) IS NOT NULL)
-      AND regexp_full_match(timestamp, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?')
+      AND regexp_full_match(
+          timestamp, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?')
 )
 SELECT {TICK_COLUMNS} FROM typed WHERE symbol IS NOT NULL AND price > 0 AND timestamp IS NOT NULL
 """

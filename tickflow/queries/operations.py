@@ -1,18 +1,20 @@
 """The daily run, and reports on the health of the feed and the raw table."""
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickflow import schemas
 from tickflow.functions.exact import WIDE, to_cents
 from tickflow.jobs import daily, quality, rebuild
-from tickflow.operators import as_of, audit, feed
+from tickflow.operators import activity, as_of, audit, feed, lateness
 from tickflow.operators.spikes import detect_spikes, is_spike
 from tickflow.plans.scratch import materialize, scratch_path
 from tickflow.queries import inputs
 from tickflow.sources.raw import import_raw
+from tickflow.sources.tables import read_table
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -21,26 +23,22 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None =
     raw = import_raw(spark, inputs.raw_path(data_dir), f"{work}/stock_prices")
     daily.daily_refresh(spark, raw.folder.path, work, run_date or daily.today())
 
-    def exact_sum(name: str):
+    def per_symbol(table: str, schema: StructType, *figures: Column) -> DataFrame:
+        return read_table(spark, f"{work}/{table}", schema).groupBy("symbol").agg(*figures)
+
+    def rows(name: str) -> Column:
+        return F.count("*").alias(f"{name}_rows")
+
+    def added(name: str) -> Column:
         return (F.sum(to_cents(name).cast(WIDE)) / 100).cast("double").alias(f"{name}_sum")
 
-    totals = {
-        daily.VWAP_TABLE: [F.count("*").alias("vwap_rows"), exact_sum("vwap")],
-        daily.AVERAGES_TABLE: [
-            F.count("*").alias("moving_avg_rows"),
-            exact_sum("ma_3"),
-            exact_sum("ma_7"),
-        ],
-        daily.SPIKES_TABLE: [
-            F.count("*").alias("spike_rows"),
-            F.count_if(is_spike()).alias("spikes"),
-        ],
-    }
-    per_table = (
-        spark.read.parquet(f"{work}/{table}").groupBy("symbol").agg(*figures)
-        for table, figures in totals.items()
+    averages = [rows("moving_avg"), added("ma_3"), added("ma_7")]
+    spikes = [rows("spike"), F.count_if(is_spike()).alias("spikes")]
+    return (
+        per_symbol(daily.VWAP_TABLE, schemas.VWAP, rows("vwap"), added("vwap"))
+        .join(per_symbol(daily.AVERAGES_TABLE, schemas.MOVING_AVG, *averages), "symbol", "full")
+        .join(per_symbol(daily.SPIKES_TABLE, schemas.PRICE_SPIKES, *spikes), "symbol", "full")
     )
-    return reduce(lambda left, right: left.join(right, "symbol", "full"), per_table)
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +63,18 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the delay from poll to commit."""
-    return audit.ingest_latency(inputs.raw(spark, data_dir))
+    return lateness.ingest_latency(inputs.raw(spark, data_dir))
 
 
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that streamed bars would miss under shorter and longer watermarks."""
-    return audit.watermark_loss(inputs.raw(spark, data_dir))
+    return lateness.watermark_loss(inputs.raw(spark, data_dir))
 
 
 def approx_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per day, and estimate distinct counts per day, week and overall from them."""
-    sketches = materialize(audit.daily_sketches(inputs.raw(spark, data_dir)), "daily-sketches")
-    return audit.activity_counts(sketches)
+    """Store a sketch per day, and estimate daily, weekly and overall distinct counts from them."""
+    sketches = materialize(activity.daily_sketches(inputs.raw(spark, data_dir)), "daily-sketches")
+    return activity.activity_counts(sketches)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,5 +131,6 @@ stored AS (SELECT symbol, timestamp, max(u) AS u FROM ticks GROUP BY ALL)
 SELECT feed.symbol, feed.timestamp, venue, price::DOUBLE AS price,
        stored.timestamp AS stored_timestamp, stored.u / 10000 AS stored_price,
        {percent("feed.u - stored.u", "stored.u", 4)} AS diff_pct
-FROM feed ASOF LEFT JOIN stored ON feed.symbol = stored.symbol AND feed.timestamp >= stored.timestamp
+FROM feed ASOF LEFT JOIN stored
+  ON feed.symbol = stored.symbol AND feed.timestamp >= stored.timestamp
 """

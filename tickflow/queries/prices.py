@@ -4,19 +4,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow import schemas
 from tickflow.functions.exact import decimals_as_doubles
 from tickflow.jobs import incremental, rebuild
-from tickflow.operators import bars, dashboard, risk, ticks, vwap
+from tickflow.operators import bars, clipping, dashboard, risk, ticks, vwap
 from tickflow.plans.scratch import scratch_path
 from tickflow.queries import inputs
 from tickflow.sources.loads import LoadTable
+from tickflow.sources.tables import read_table
 
 
 def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of each symbol's daily VWAP, volume, tick count, low and high."""
     path = scratch_path(spark, "vwap")
     rebuild.rebuild_vwap(spark, inputs.raw_path(data_dir), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path, schemas.VWAP)
 
 
 def incremental_vwap_refresh(
@@ -70,7 +72,7 @@ def window_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the aggregate table of five-minute bars."""
     path = scratch_path(spark, "bars")
     rebuild.rebuild_bars(spark, inputs.raw_path(data_dir), path)
-    return LoadTable(spark, path).read()
+    return LoadTable(spark, path).read(schemas.BARS)
 
 
 def ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +107,4 @@ def daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily mean, low and high without its outliers."""
-    return risk.clipped_daily_price(inputs.raw(spark, data_dir))
+    return clipping.clipped_daily_price(inputs.raw(spark, data_dir))

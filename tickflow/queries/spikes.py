@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow import schemas
 from tickflow.jobs import rebuild
 from tickflow.operators import spikes
 from tickflow.operators.ticks import valid_ticks
 from tickflow.plans.scratch import scratch_path
 from tickflow.queries import inputs
+from tickflow.sources.tables import read_table
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table that grades every tick against its 5-tick average."""
     path = scratch_path(spark, "price-spikes")
     rebuild.rebuild_spikes(spark, inputs.raw_path(data_dir), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path, schemas.PRICE_SPIKES)
 
 
 def spike_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def stream_ingest_restart(
     """Ingest with a stop at `stopped_at`, a restart, and another restart with nothing to read."""
     deliveries = _split(inputs.messages(spark, data_dir), F.col("enqueued_at") < stopped_at)
     raw = _replay(ingest.ingest, [*deliveries, None], "run")
-    return decimals_as_doubles(raw.select(*schemas.BUS_POSITION.names, "run", *schemas.TICK_COLUMNS))
+    columns = (*schemas.BUS_POSITION.names, "run", *schemas.TICK_COLUMNS)
+    return decimals_as_doubles(raw.select(*columns))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute bars of the messages that the watermark has closed."""
-    return LoadTable(spark, _drain(bars.stream_bars, _ticks(spark, data_dir))).read()
+    return LoadTable(spark, _drain(bars.stream_bars, _ticks(spark, data_dir))).read(schemas.BARS)
 
 
 def stream_late_bars(

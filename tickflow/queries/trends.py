@@ -4,17 +4,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow import schemas
 from tickflow.jobs import incremental, rebuild
 from tickflow.operators import averages, comovement, crossovers
 from tickflow.plans.scratch import scratch_path
 from tickflow.queries import inputs
+from tickflow.sources.tables import read_table
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of every tick's 3-tick and 7-tick average."""
     path = scratch_path(spark, "moving-avg")
     rebuild.rebuild_moving_averages(spark, inputs.raw_path(data_dir), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path, schemas.MOVING_AVG)
 
 
 def incremental_moving_averages(

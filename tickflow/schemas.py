@@ -1,9 +1,10 @@
-"""Schemas of the input tables. Every job reads with one of these; nothing is inferred."""
+"""Schemas of the input tables and of the derived tables that the daily run keeps."""
 
 from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -16,6 +17,10 @@ def _fields(**types) -> list[StructField]:
     return [StructField(name, data_type) for name, data_type in types.items()]
 
 
+def _doubles(*names: str) -> list[StructField]:
+    return [StructField(name, DoubleType()) for name in names]
+
+
 PRICE = DecimalType(18, 4)
 
 # One observation of a symbol. `volume` is the session's running total; `timestamp` is poll time.
@@ -38,7 +43,6 @@ RAW = StructType(
 # Where a message stands on the bus. Ingest keeps it, so a stored tick can be traced back.
 BUS_POSITION = StructType(_fields(bus_partition=LongType(), bus_offset=LongType()))
 MESSAGE = StructType(BUS_POSITION.fields + _fields(enqueued_at=TimestampType(), value=StringType()))
-INGESTED = StructType(RAW.fields + BUS_POSITION.fields)
 
 QUOTE_RESPONSE = StructType(
     _fields(symbol=StringType(), fetched_at=TimestampType(), body=StringType())
@@ -57,3 +61,27 @@ TICK_REVIEW = StructType(
 )
 
 WATCHLIST = StructType(_fields(symbol=StringType(), added_on=DateType(), note=StringType()))
+
+_SYMBOL = _fields(symbol=StringType())
+_TIME = _fields(timestamp=TimestampType())
+_TRADED = _fields(vwap=DoubleType(), total_volume=LongType(), trade_count=LongType())
+
+VWAP = StructType(_fields(date=DateType()) + _SYMBOL + _TRADED + _doubles("day_low", "day_high"))
+
+MOVING_AVG = StructType(
+    _SYMBOL + _doubles("price", "prev_price", "price_change", "ma_3", "ma_7") + _TIME
+)
+
+PRICE_SPIKES = StructType(
+    _SYMBOL
+    + _doubles("price", "rolling_avg", "deviation_pct")
+    + _fields(is_spike=StringType(), spike_severity=StringType())
+    + _TIME
+)
+
+BARS = StructType(
+    _SYMBOL
+    + _fields(window_start=TimestampType(), window_end=TimestampType())
+    + _TRADED
+    + _doubles("low", "high")
+)

@@ -14,6 +14,12 @@ from tickflow.sources.folders import Folder
 from tickflow.sources.tables import small_frame
 
 PARTITION_COLUMNS = ("date", "symbol")
+# On `file:` paths Hadoop puts a checksum file beside each of the thousands of data files, which
+# takes a third of the time. Parquet pages carry checksums of their own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def write_partitioned(raw: DataFrame, path: str) -> None:
@@ -24,7 +30,7 @@ def write_partitioned(raw: DataFrame, path: str) -> None:
     dated = raw.withColumn("date", utc_date("timestamp")).hint("rebalance", *PARTITION_COLUMNS)
     (
         dated.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
@@ -54,7 +60,7 @@ def lookup_ticks(
 
 @contextmanager
 def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """By default Spark lists each folder in a task of its own, which costs more than the listing."""
+    """By default Spark starts a task for each folder, which costs more than listing it."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(setting)
     spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))

@@ -13,18 +13,18 @@ from tickflow.sources.folders import Folder
 SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet folder, a glob of folders or a single file as a stream, oldest file first."""
+    """Follow a Parquet folder, a glob of folders or one file as a stream, oldest file first."""
     if not Folder(spark, path).is_folder():
         # The file source insists on a folder, unless it is given a pattern.
-        parent, _, name = path.rstrip("/").rpartition("/")
-        path = f"{parent or '.'}/{{{name}}}"
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -37,7 +37,8 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     Compressed JSON is small for the work it takes. A large table has splits enough and is left be.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = Folder(rows.sparkSession, path).size() < cores * SPREAD_BELOW_BYTES_PER_CORE
+    folder = Folder(rows.sparkSession, path)
+    is_small = folder.exists() and folder.size() < cores * SPREAD_BELOW_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows
 
 
