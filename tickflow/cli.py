@@ -38,6 +38,7 @@ REBUILDS = {
     "moving-averages": rebuild.rebuild_moving_averages,
     "spikes": rebuild.rebuild_spikes,
     "bars": rebuild.rebuild_bars,
+    "sketches": rebuild.rebuild_sketches,
     "partitioned": rebuild.rebuild_partitioned,
 }
 REFRESHES = {

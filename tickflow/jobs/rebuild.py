@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
+from tickflow.operators.activity import daily_sketches
 from tickflow.operators.averages import moving_averages
 from tickflow.operators.bars import window_bars
 from tickflow.operators.dashboard import rolling_metrics
@@ -48,6 +49,11 @@ def rebuild_spikes(spark: SparkSession, raw_path: str, out_path: str) -> int:
     return _rebuild(spark, detect_spikes, raw_path, out_path)
 
 
+def rebuild_sketches(spark: SparkSession, raw_path: str, out_path: str) -> int:
+    """Replace the table of daily sketches, from which distinct counts of any period follow."""
+    return _rebuild(spark, daily_sketches, raw_path, out_path)
+
+
 def rebuild_rolling_tables(
     spark: SparkSession, raw_path: str, averages_path: str, spikes_path: str
 ) -> tuple[int, int]:
@@ -68,7 +74,11 @@ def rebuild_rolling_tables(
 
 
 def rebuild_bars(spark: SparkSession, raw_path: str, bars_path: str) -> int:
-    """Replace the aggregate table, taking in the late ticks that its stream had to drop."""
+    """Replace the aggregate table, taking in the late ticks that a stream had to drop.
+
+    The rebuild includes bars that a stream still holds open, so a stream that is to go on needs a
+    table of its own.
+    """
     require_apart(spark, raw_path, bars_path)
     bars = window_bars(read_raw(spark, raw_path))
     return _logged(LoadTable(spark, bars_path).replace(bars), bars_path)

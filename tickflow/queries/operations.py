@@ -11,7 +11,7 @@ from tickflow.functions.exact import WIDE, to_cents
 from tickflow.jobs import daily, quality, rebuild
 from tickflow.operators import activity, as_of, audit, feed, lateness
 from tickflow.operators.spikes import detect_spikes, is_spike
-from tickflow.plans.scratch import materialize, scratch_path
+from tickflow.plans.scratch import scratch_path
 from tickflow.queries import inputs
 from tickflow.sources.raw import import_raw
 from tickflow.sources.tables import read_table
@@ -73,8 +73,9 @@ def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, and estimate daily, weekly and overall distinct counts from them."""
-    sketches = materialize(activity.daily_sketches(inputs.raw(spark, data_dir)), "daily-sketches")
-    return activity.activity_counts(sketches)
+    path = scratch_path(spark, "daily-sketches")
+    rebuild.rebuild_sketches(spark, inputs.raw_path(data_dir), path)
+    return activity.activity_counts(read_table(spark, path, schemas.DAILY_SKETCH))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,11 +139,14 @@ QUALIFY row_number() OVER (
 """
 
 MARKET_SNAPSHOT = f"""
-WITH {ticks()}, {_DAYS}, {rolling()}
+WITH {ticks()}, {_DAYS}, {rolling()},
+symbols AS (
+    SELECT symbol, max(n) AS n, count(*) FILTER (deviation_pct > 1) AS spike_count
+    FROM rolling GROUP BY symbol
+)
 SELECT symbol, price::DOUBLE AS price, timestamp, cents::DOUBLE / 100 AS vwap, {AVERAGES},
-       count(*) FILTER (deviation_pct > 1) OVER (PARTITION BY symbol) AS spike_count
-FROM rolling LEFT JOIN days USING (day, symbol)
-QUALIFY n = max(n) OVER (PARTITION BY symbol)
+       spike_count
+FROM rolling JOIN symbols USING (symbol, n) LEFT JOIN days USING (day, symbol)
 """
 
 DAILY_TOP_MOVERS = f"""

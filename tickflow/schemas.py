@@ -1,6 +1,7 @@
-"""Schemas of the input tables and of the derived tables that the daily run keeps."""
+"""Schemas of the input tables and of the tables that are derived from them."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -85,3 +86,8 @@ BARS = StructType(
     + _TRADED
     + _doubles("low", "high")
 )
+
+DAILY_SKETCH = StructType(
+    _fields(date=DateType(), row_count=LongType())
+    + _fields(symbols=BinaryType(), windows=BinaryType(), ticks=BinaryType())
+)

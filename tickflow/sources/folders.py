@@ -16,7 +16,7 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._store = self._entry().getFileSystem(settings)
 
-    def _entry(self, name: str = "."):
+    def _entry(self, name: str = ""):
         return self._to_path(f"{self.path}/{name}")
 
     def qualified(self) -> str:
@@ -43,8 +43,8 @@ class Folder:
         listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.rsplit("/", 1)[1] for path in listing.split("\0")]
 
-    def size(self, name: str = ".") -> int:
-        """Bytes stored under an entry."""
+    def size(self, name: str = "") -> int:
+        """Bytes stored under an entry, or under the whole folder."""
         return self._store.getContentSummary(self._entry(name)).getLength()
 
     def modified_at(self, name: str) -> datetime:
