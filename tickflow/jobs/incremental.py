@@ -117,7 +117,9 @@ def _average_changes(new: DataFrame, stored: DataFrame | None) -> DataFrame:
     status = F.lit("new")
     if stored is not None:
         days = lookup_table(_days_to_read(rows, stored), "days")
-        old = stored.join(days, list(DAY_KEYS)).select(
+        # Implied by the join, but only a plain filter lets the scan skip older files.
+        recent = stored.where(F.col("date") >= F.lit(days.agg(F.min("date")).first()[0]))
+        old = recent.join(days, list(DAY_KEYS)).select(
             *rows.columns, F.struct(*_AVERAGES).alias("was")
         )
         rows = rows.unionByName(old, allowMissingColumns=True)

@@ -87,7 +87,8 @@ def pair_sums(
     `values` has one `value` per `symbol` and whole-numbered `slot`, and is read twice. The result
     has `a`, `b`, `shared`, `products`, and for each side its `sum_`, `squares_` and `varies_`.
     """
-    symbols = values.agg(F.approx_count_distinct("symbol")).first()[0]
+    chunk = int_div(F.col("slot"), chunk_size).alias("chunk")
+    symbols, chunks = values.agg(*map(F.approx_count_distinct, ("symbol", chunk))).first()
     blocks = max(1, math.ceil(symbols / block_size))
     placed = values.select(
         "symbol",
@@ -102,10 +103,13 @@ def pair_sums(
         "block",
         F.least("block", "partner").alias("first_block"),
         F.greatest("block", "partner").alias("second_block"),
-        int_div(F.col("slot"), chunk_size).alias("chunk"),
+        chunk,
     )
+    # A tile is much work for its bytes, so adaptive execution would put too many in one task.
+    tile = ("first_block", "second_block", "chunk")
     return (
-        placed.groupBy("first_block", "second_block", "chunk")
+        placed.repartition(max(1, chunks) * math.comb(blocks + 1, 2), *tile)
+        .groupBy(*tile)
         .applyInArrow(_tile_function(), _TILE_SCHEMA)
         .groupBy("a", "b")
         .agg(
