@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import START, at, raw_frame, rows_of, series, tick
 from tickflow import schemas
 from tickflow.jobs.maintenance import compact_tables
-from tickflow.jobs.rebuild import rebuild_vwap
+from tickflow.jobs.rebuild import rebuild_partitioned, rebuild_vwap
 from tickflow.sources import partitioned, upserts
 from tickflow.sources.loads import RETENTION, LoadTable, SchemaMismatch
 from tickflow.sources.raw import append_ticks, import_raw, read_raw
@@ -221,3 +221,15 @@ def test_a_rebuild_refuses_to_replace_its_input(spark, tmp_path):
         with pytest.raises(ValueError, match="overlaps"):
             rebuild_vwap(spark, str(raw), str(out))
     assert rebuild_vwap(spark, str(raw), str(tmp_path / "raw-vwap")) == 1
+
+
+@pytest.mark.parametrize("job", [rebuild_vwap, rebuild_partitioned])
+def test_a_rebuild_refuses_to_replace_what_is_not_a_table(spark, tmp_path, job):
+    raw, notes = tmp_path / "raw", tmp_path / "home" / "notes.txt"
+    raw_frame(spark, series([1])).write.parquet(str(raw))
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    for out in (notes, notes.parent):
+        with pytest.raises(FileExistsError):
+            job(spark, str(raw), str(out))
+    assert notes.read_text() == "keep me"

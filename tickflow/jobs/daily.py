@@ -18,6 +18,7 @@ from tickflow.sources.tables import read_table, small_frame
 
 log = logging.getLogger(__name__)
 
+# The tables under the output folder.
 VWAP_TABLE = "vwap"
 AVERAGES_TABLE = "moving_avg"
 SPIKES_TABLE = "price_spikes"

@@ -24,6 +24,7 @@ from tickflow.operators.ticks import tick_series, valid_ticks
 from tickflow.plans.cuts import OWNED
 from tickflow.plans.series import Reach, Series, total
 
+# Ticks in the fast and in the slow moving average.
 FAST = 3
 SLOW = 7
 

@@ -9,6 +9,7 @@ from tickflow.functions.utc import MINUTE, period_start, shifted, utc_date
 from tickflow.operators.ticks import valid_ticks
 from tickflow.operators.vwap import measures, tick_sums
 
+# The length of a bar in the aggregate table, and the sizes of the dashboard's candles.
 BAR_MINUTES = 5
 BAR_LENGTH = BAR_MINUTES * MINUTE
 CANDLE_MINUTES = (5, 60, 1440)

@@ -9,6 +9,7 @@ from tickflow.operators.ticks import TICK_ORDER, in_units, timed
 from tickflow.plans.scratch import materialize
 from tickflow.plans.series import Reach, Series, total
 
+# How often a symbol is polled.
 POLL_INTERVAL = MINUTE
 
 

@@ -17,6 +17,7 @@ from tickflow.plans.scratch import materialize
 from tickflow.plans.series import POSITION, Reach, total
 from tickflow.schemas import PRICE_SPIKES
 
+# Ticks in the average that a spike is measured against.
 ROLLING_TICKS = 5
 # An approximate percentile is off by at most one part in this many of the rows.
 PERCENTILE_ACCURACY = 10_000

@@ -28,8 +28,10 @@ MIN_ROWS_SETTING = "spark.tickflow.slice.minRows"
 DEFAULT_MIN_ROWS = 200_000
 TARGET_ROWS = 8_000_000
 
-# The share of a slice that a cut may move to spare a group, and that an overlap should stay within.
-SLACK = 1 / 8
+# The share of a slice by which a cut may move to spare a group.
+SLACK = 1 / 4
+# The share of a slice that an overlap should stay within.
+OVERLAP_SHARE = 1 / 8
 SAMPLE_PER_SLICE = 512
 MIN_SAMPLE_PER_SLICE = 64
 MAX_SAMPLE_ROWS = 4_000_000
@@ -154,7 +156,8 @@ def choose_cuts(
         return None
 
     names = [*by, *order]
-    sample_size = min(slice_count * max(SAMPLE_PER_SLICE, overlap / SLACK), MAX_SAMPLE_ROWS)
+    per_slice = max(SAMPLE_PER_SLICE, overlap / OVERLAP_SHARE)
+    sample_size = min(slice_count * per_slice, MAX_SAMPLE_ROWS)
     sampled = rows.sample(fraction=min(1.0, sample_size / row_count), seed=0)
     sampled = sampled.select(sort_key(rows, names).alias("key")).select("key.*")
     keys = (

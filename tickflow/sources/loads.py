@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tickflow.sources.folders import Folder, OwnFolder
 from tickflow.sources.tables import small_frame, stream_table, write_counted
 
+# How long replaced folders are kept for readers.
 RETENTION = timedelta(hours=168)
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
 from tickflow.sources.folders import Folder
-from tickflow.sources.tables import small_frame
+from tickflow.sources.tables import require_table_or_nothing, small_frame
 
 PARTITION_COLUMNS = ("date", "symbol")
 # On `file:` paths Hadoop puts a checksum file beside each of the thousands of data files, which
@@ -27,6 +27,7 @@ def write_partitioned(raw: DataFrame, path: str) -> None:
 
     Rebalancing gives each folder a single file, except that a hot one is split over several tasks.
     """
+    require_table_or_nothing(raw.sparkSession, path)
     dated = raw.withColumn("date", utc_date("timestamp")).hint("rebalance", *PARTITION_COLUMNS)
     (
         dated.write.mode("overwrite")

@@ -1,5 +1,6 @@
 """Plain Parquet tables."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from tickflow.sources.folders import Folder
 
 SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
 
+_WRITER_FILE = re.compile(r"part-\d+-.+|date=.+|_SUCCESS|_temporary|\..+\.crc")
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
@@ -51,8 +54,17 @@ def write_counted(
     return written.get["rows"]
 
 
+def require_table_or_nothing(spark: SparkSession, path: str) -> None:
+    """Refuse to go on if `path` holds anything that Spark's table writer did not put there."""
+    folder = Folder(spark, path)
+    foreign = [name for name in folder.names() if not _WRITER_FILE.fullmatch(name)]
+    if foreign or folder.is_file():
+        raise FileExistsError(f"{path} holds something other than a table; not replacing it")
+
+
 def overwrite_table(rows: DataFrame, path: str) -> int:
     """Replace a derived table whole, so that a rerun leaves the same rows; returns their number."""
+    require_table_or_nothing(rows.sparkSession, path)
     return write_counted(rows, path, mode="overwrite")
 
 

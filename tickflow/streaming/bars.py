@@ -7,6 +7,7 @@ from tickflow.operators.bars import BAR_MINUTES, window_bars
 from tickflow.sources.loads import LoadTable
 from tickflow.streaming.runner import DEFAULT_TRIGGER, start
 
+# How late a tick may be and still count in its bar.
 WATERMARK_DELAY = "10 minutes"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.plans.scratch import scratch_scope
 from tickflow.sources.loads import LoadTable
 
+# The time between micro-batches.
 DEFAULT_TRIGGER = "30 seconds"
 # In place of an interval: process what is there now, then stop.
 UNTIL_DRAINED = "drain"
