@@ -5,6 +5,7 @@ import pytest
 
 from tests.hostile_data import write_tables
 from tickflow.plans.cuts import MIN_ROWS_SETTING
+from tickflow.plans.scratch import scratch_scope
 from tickflow.session import build_session
 
 # The tests are many and tiny, so quick compilation beats optimised code.
@@ -12,7 +13,7 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "tickflow-tests",
         "local[8]",
@@ -21,13 +22,13 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.defaultJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # Far from UTC and off the hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with scratch_scope(session):
+        yield session
     session.stop()
 
 

@@ -2,6 +2,10 @@
 
 import os
 import re
+import tempfile
+from contextvars import Context
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,11 +81,35 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, sample_dir, monkey
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_scratch_data_lives_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+def test_a_scope_removes_only_its_own_scratch_data(spark):
     outside = scratch.materialize(spark.range(3), "outside")
     with scratch.scratch_scope(spark):
-        (inside, *_) = scratch.materialize(spark.range(3), "inside").inputFiles()
-        assert inside.startswith(f"file://{shared}/")
-    assert not os.path.exists(inside.removeprefix("file://"))
+        inside = scratch.materialize(spark.range(3), "inside").inputFiles()[0]
+        assert os.path.exists(urlparse(inside).path)
+    assert not os.path.exists(urlparse(inside).path)
     assert outside.count() == 3
+
+
+def stand_in(master: str, settings: dict) -> SimpleNamespace:
+    """As much of a session as choosing the scratch folder looks at."""
+    chosen = []
+    context = SimpleNamespace(
+        master=master,
+        getCheckpointDir=lambda: next(iter(chosen), None),
+        setCheckpointDir=chosen.append,
+    )
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_scratch_data_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster(
+    monkeypatch, tmp_path
+):
+    def path_for(master: str, settings: dict) -> str:
+        return Context().run(scratch.scratch_path, stand_in(master, settings), "rows")
+
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    shared = {"spark.checkpoint.dir": "hdfs://shared/"}
+    assert path_for("yarn", shared).startswith("hdfs://shared/rows-")
+    assert path_for("local[2]", {}).startswith(str(tmp_path))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        path_for("yarn", {})

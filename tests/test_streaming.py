@@ -143,6 +143,17 @@ def test_bars_close_once_and_drop_what_comes_too_late(feed):
         assert feed.stored("window_start", "trade_count") == expected
 
 
+def test_state_has_one_partition_per_core_and_the_session_is_left_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    feed = Bus(session, tmp_path)
+    feed.send(1)
+    feed.drain(on_ticks(live.stream_latest_prices))
+    partitions = list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_a_replayed_batch_counts_once_in_the_live_vwap(spark, feed, monkeypatch):
     job = on_ticks(live.stream_daily_vwap)
     feed.send(1, 2)

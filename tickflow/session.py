@@ -1,4 +1,7 @@
-"""The Spark session of the command line. The library works with any session it is given."""
+"""Session settings. The library works with any session; the command line builds this one."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +24,20 @@ def build_session(
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def capped(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Hold a numeric setting at or below `limit` for a block, then leave it as it was."""
+    if int(spark.conf.get(setting)) <= limit:
+        yield
+        return
+    explicit = spark.conf.get(setting, None)
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        if explicit is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, explicit)

@@ -2,18 +2,18 @@
 
 import datetime as dt
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
+from tickflow.session import capped
 from tickflow.sources.folders import Folder
 from tickflow.sources.tables import require_table_or_nothing, small_frame
 
 PARTITION_COLUMNS = ("date", "symbol")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # On `file:` paths Hadoop puts a checksum file beside each of the thousands of data files, which
 # takes a third of the time. Parquet pages carry checksums of their own.
 _NO_CHECKSUM_FILES = {
@@ -50,22 +50,11 @@ def lookup_ticks(
     pattern = f"date={date or '*'}/symbol={symbols}"
     if not Folder(spark, path).names(pattern):
         return small_frame(spark, [], schemas.RAW)
-    with _few_listing_tasks(spark):
+    # By default Spark starts a task for each folder, which costs more than listing it.
+    with capped(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
         rows = spark.read.schema(schemas.RAW).option("basePath", path).parquet(f"{path}/{pattern}")
     if date is not None:
         rows = rows.where(F.col("date") == date)
     if symbol is not None:
         rows = rows.where(F.col("symbol") == symbol)
     return rows.select(*schemas.RAW.names)
-
-
-@contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """By default Spark starts a task for each folder, which costs more than listing it."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

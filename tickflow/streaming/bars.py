@@ -29,4 +29,4 @@ def stream_bars(
         table.append(closed, tag=tag)
 
     bars = window_bars(ticks.withWatermark("timestamp", delay), minutes)
-    return start(bars, write, table, checkpoint, trigger)
+    return start(bars, write, table, checkpoint, trigger, keeps_state=True)

@@ -27,7 +27,7 @@ def _keep_current(
     def write(changed: DataFrame, tag: str) -> None:
         table.upsert(changed, tag=tag)
 
-    return start(aggregate, write, table, checkpoint, trigger, output_mode="update")
+    return start(aggregate, write, table, checkpoint, trigger, "update", keeps_state=True)
 
 
 def stream_latest_prices(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.plans.scratch import scratch_scope
+from tickflow.session import capped
 from tickflow.sources.loads import LoadTable
 
 # The time between micro-batches.
@@ -21,6 +22,7 @@ def start(
     checkpoint: str,
     trigger: str,
     output_mode: str = "append",
+    keeps_state: bool = False,
 ) -> StreamingQuery:
     """Call `write(batch, tag)` for each micro-batch whose tag `last_written` does not hold yet.
 
@@ -31,18 +33,20 @@ def start(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{batch_id}"
-        if last_written.has(tag):
-            # Stateful operators store their state only when the batch is computed.
+        if not last_written.has(tag):
+            with scratch_scope(spark):
+                write(batch, tag)
+        elif keeps_state:
+            # State is stored only when the batch is computed, so a retry computes it all the same.
             batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(spark):
-            write(batch, tag)
 
     timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**timing)
-        .foreachBatch(handle)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**timing).foreachBatch(handle)
+    if not keeps_state:
+        return writer.start()
+    # Each state partition is committed in every micro-batch, however empty, and the checkpoint
+    # fixes their number for good. The state is a few aggregates per symbol: one per core is ample.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    with capped(rows.sparkSession, "spark.sql.shuffle.partitions", cores):
+        return writer.start()
