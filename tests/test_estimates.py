@@ -1,4 +1,4 @@
-"""Approximate results against exact ones, and recurrences against plain loops."""
+"""Approximate results against exact ones, and operators that have more than one way to run."""
 
 import datetime as dt
 import math
@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_matches_sql, connect, raw_frame, rows_of, series
 from tickflow.operators import averages, clipping
-from tickflow.queries import inputs, operations, prices_sql, spikes, trends
+from tickflow.queries import inputs, operations, prices_sql, spikes, spikes_sql, trends, trends_sql
 from tickflow.queries.shared_sql import IS_VALID, rolling, ticks
 
 
@@ -103,3 +103,15 @@ def test_clipping_keeps_a_price_at_exactly_three_deviations_and_has_no_limit_on_
     staircase = series([1] * 100 + [5**power for power in range(1, 20)], "B")
     result = clipping.clipped_daily_price(raw_frame(spark, borderline + staircase))
     assert rows_of(result, "symbol", "kept_count", "rounds") == [("A", 10, 0), ("B", 100, 19)]
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (trends.time_moving_averages, trends_sql.TIME_MOVING_AVERAGES),
+        (spikes.spike_follow_through, spikes_sql.SPIKE_FOLLOW_THROUGH),
+    ],
+    ids=["time averages", "follow-through"],
+)
+def test_time_spans_on_hostile_data_that_is_not_split(spark, hostile_dir, query, sql):
+    assert_matches_sql(query(spark, hostile_dir), sql, hostile_dir)

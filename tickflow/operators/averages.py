@@ -20,7 +20,7 @@ from tickflow.functions.exact import (
 )
 from tickflow.functions.signals import trend_signal
 from tickflow.functions.utc import MINUTE, shifted
-from tickflow.operators.ticks import tick_series, valid_ticks
+from tickflow.operators.ticks import tick_series, up_to, valid_ticks
 from tickflow.plans.cuts import OWNED
 from tickflow.plans.series import Reach, Series, total
 
@@ -86,34 +86,54 @@ def trend_summary(moving_avg: DataFrame, fast: int = FAST, slow: int = SLOW) ->
     return means.withColumn("signal", trend_signal(f"mean_ma_{fast}", f"mean_ma_{slow}"))
 
 
-def time_moving_averages(ticks: DataFrame, minutes: Sequence[int] = (FAST, SLOW)) -> DataFrame:
-    """Every tick with the mean price and the number of ticks in the last `minutes` up to it.
+def _span_totals_in_slices(series: Series, minutes: Sequence[int]) -> DataFrame:
+    """A span's totals as the difference between two running totals; no symbol may be split."""
+    figures = {"total": F.sum("price"), "ticks": F.count("*")}
+    so_far = {
+        f"{name}_{age}": figure.over(up_to(series, -age * MINUTE))
+        for name, figure in figures.items()
+        for age in (0, *minutes)
+    }
+    return series.annotate(**so_far).withColumns(
+        {
+            f"{name}_{span}m": F.expr(f"{name}_0 - coalesce({name}_{span}, 0)")
+            for name in figures
+            for span in minutes
+        }
+    )
 
-    A sliding time frame adds up all its rows again for each row, which is quadratic for a busy
-    symbol. Here a tick enters a running total at its time and leaves it one span later instead.
-    """
-    events = (
-        valid_ticks(ticks)
-        .select("symbol", "timestamp", "price", F.explode(F.lit([0, *minutes])).alias("leaves"))
-        .withColumn("timestamp", shifted("timestamp", F.col("leaves").cast("long") * MINUTE))
+
+def _span_totals_across_slices(ticks: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """A span's totals as one running total, which a tick enters at its time and leaves later."""
+    events = ticks.withColumn("leaves", F.explode(F.lit([0, *minutes]))).withColumn(
+        "timestamp", shifted("timestamp", F.col("leaves").cast("long") * MINUTE)
     )
     enters = F.col("leaves") == 0
+    folds = {
+        f"{name}_{span}m": total(F.when(enters, value).when(F.col("leaves") == span, -value))
+        for name, value in {"total": F.col("price"), "ticks": F.lit(1)}.items()
+        for span in minutes
+    }
+    return Series.of(events, ["symbol"], ["timestamp"]).running(Reach.TIES, **folds).where(enters)
+
 
-    def net(value: Column, span: int) -> Column:
-        return F.when(enters, value).when(F.col("leaves") == span, -value)
+def time_moving_averages(ticks: DataFrame, minutes: Sequence[int] = (FAST, SLOW)) -> DataFrame:
+    """Every tick with the mean price and the number of ticks in the last `minutes` up to it.
 
-    folds, results = {}, []
+    The work per tick does not depend on how many ticks a span holds. Where a symbol is hot enough
+    to be split, a span may cover any number of slices, which takes one more row per tick and span.
+    """
+    ticks = valid_ticks(ticks).select("symbol", "timestamp", "price")
+    series = Series.of(ticks, ["symbol"], ["timestamp"])
+    if series.splits_groups:
+        totals = _span_totals_across_slices(ticks, minutes)
+    else:
+        totals = _span_totals_in_slices(series, minutes)
+    results = []
     for span in minutes:
-        folds[f"total_{span}m"] = total(net(F.col("price"), span))
-        folds[f"ticks_{span}m"] = total(net(F.lit(1), span))
         mean = ratio(F.col(f"total_{span}m"), F.col(f"ticks_{span}m"), places=2)
         results += [mean.alias(f"ma_{span}m"), f"ticks_{span}m"]
-    return (
-        Series.of(events, ["symbol"], ["timestamp"])
-        .running(Reach.TIES, **folds)
-        .where(enters)
-        .select("symbol", "timestamp", F.col("price").cast("double"), *results)
-    )
+    return totals.select("symbol", "timestamp", F.col("price").cast("double"), *results)
 
 
 def exponential_averages(ticks: DataFrame, spans: Sequence[int] = (FAST, SLOW)) -> DataFrame:

@@ -9,12 +9,12 @@ from tickflow.functions.utc import MINUTE, period_start, shifted
 from tickflow.operators.as_of import as_of
 from tickflow.operators.averages import trailing_means
 from tickflow.operators.bars import BAR_LENGTH
-from tickflow.operators.ticks import in_units, tick_series, valid_ticks
+from tickflow.operators.ticks import TICK_ORDER, in_units, tick_series, up_to, valid_ticks
 from tickflow.plans.fence import computed_once
 from tickflow.plans.lookups import lookup_table
 from tickflow.plans.medians import histogram, weighted_median
 from tickflow.plans.scratch import materialize
-from tickflow.plans.series import POSITION, Reach, total
+from tickflow.plans.series import POSITION, Reach, Series, total
 from tickflow.schemas import PRICE_SPIKES
 
 # Ticks in the average that a spike is measured against.
@@ -128,36 +128,55 @@ def spike_episodes(ticks: DataFrame, length: int = ROLLING_TICKS) -> DataFrame:
     )
 
 
-def spike_follow_through(ticks: DataFrame, minutes: int = 5) -> DataFrame:
-    """What the price did in the `minutes` after each spike, to tell lasting moves from blips.
+def _followers_in_slices(series: Series, span: int) -> DataFrame:
+    """Spikes with their `followers` and `last_units`, in one pass; no symbol may be split."""
+    start, end = up_to(series, 0), up_to(series, span)
+    means = trailing_means(series, [ROLLING_TICKS]).withColumns(
+        {
+            "followers": F.count("*").over(end) - F.count("*").over(start),
+            "last_units": F.max(F.struct(*TICK_ORDER)).over(end)["units"],
+        }
+    )
+    return spikes_only(series.owned(with_grades(means)))
 
-    Each spike looks up the series twice, at its time and at the end of the span. The difference
-    counts its followers, without pairing it with each of them.
-    """
-    ticks = valid_ticks(ticks)
-    series = tick_series(ticks, behind=ROLLING_TICKS - 1)
+
+def _followers_across_slices(series: Series, ticks: DataFrame, span: int) -> DataFrame:
+    """The same from two as-of lookups per spike, at its time and at the end of the span."""
     graded = with_grades(trailing_means(series, [ROLLING_TICKS], position=series.position))
     spike = ["symbol", POSITION, "timestamp", "units", "deviation_pct"]
     spikes = materialize(spikes_only(series.owned(graded)).select(*spike), "spikes")
-    ends = F.array("timestamp", shifted("timestamp", minutes * MINUTE))
+    probes = spikes.withColumn("at", F.explode(F.array("timestamp", shifted("timestamp", span))))
     at_end = F.col("at") > F.col("timestamp")
-    later = F.when(F.col("followers") > 0, F.col("last_units"))
     return (
-        as_of(spikes.withColumn("at", F.explode(ends)), in_units(ticks), "at")
+        as_of(probes, in_units(ticks), "at")
         .groupBy(*spike)
         .agg(
             (F.max("ticks_so_far") - F.min("ticks_so_far")).alias("followers"),
             F.max(F.when(at_end, F.col("last_units"))).alias("last_units"),
         )
-        .select(
-            "symbol",
-            "timestamp",
-            from_units("units").alias("price"),
-            "deviation_pct",
-            "followers",
-            from_units(later).alias("later_price"),
-            percent(later - F.col("units"), F.col("units"), 4).alias("later_change_pct"),
-        )
+    )
+
+
+def spike_follow_through(ticks: DataFrame, minutes: int = 5) -> DataFrame:
+    """What the price did in the `minutes` after each spike, to tell lasting moves from blips.
+
+    Followers are counted as the difference of two running counts, not by pairing a spike with each.
+    """
+    ticks, span = valid_ticks(ticks), minutes * MINUTE
+    series = tick_series(ticks, behind=ROLLING_TICKS - 1)
+    if series.splits_groups:
+        spikes = _followers_across_slices(series, ticks, span)
+    else:
+        spikes = _followers_in_slices(series, span)
+    later = F.when(F.col("followers") > 0, F.col("last_units"))
+    return spikes.select(
+        "symbol",
+        "timestamp",
+        from_units("units").alias("price"),
+        "deviation_pct",
+        "followers",
+        from_units(later).alias("later_price"),
+        percent(later - F.col("units"), F.col("units"), 4).alias("later_change_pct"),
     )
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import to_units
@@ -52,6 +52,15 @@ def tick_series(ticks: DataFrame, *extra: str, behind: int = 0, ahead: int = 0)
     return Series.of(in_units(ticks, *extra), ["symbol"], TICK_ORDER, behind, ahead)
 
 
+def up_to(series: Series, offset: int) -> WindowSpec:
+    """The frame of a slice's ticks up to `offset` microseconds after the current one.
+
+    It only ever grows, so Spark adds each tick once; a sliding frame is added up anew for each row.
+    """
+    by_time = series.window.orderBy(F.unix_micros("timestamp"))
+    return by_time.rangeBetween(Window.unboundedPreceding, offset)
+
+
 def last_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Each symbol's last `count` rows. Spark applies the limit in every task before shuffling."""
     newest_first = Window.partitionBy("symbol").orderBy(*map(F.desc, order))

@@ -101,7 +101,8 @@ class Series:
         return cls(source, tuple(by), tuple(order), cuts)
 
     @property
-    def _splits_groups(self) -> bool:
+    def splits_groups(self) -> bool:
+        """Whether any group lies in more than one slice."""
         return self.cuts is not None and any(self.cuts.splits)
 
     @property
@@ -145,7 +146,7 @@ class Series:
         Otherwise they stay in the partitions they are in.
         """
         kept = rows.select(*self.by, SLICE, OWNED, POSITION, *columns)
-        if store or self._splits_groups:
+        if store or self.splits_groups:
             return replace(self, source=materialize(kept, "narrowed"), order=(POSITION,))
         return replace(self, source=kept, order=(POSITION,), cuts=None)
 
@@ -167,7 +168,7 @@ class Series:
             for name, fold in folds.items()
         }
         rows = self.rows.withColumns(in_slice | (beside or {}))
-        if self._splits_groups:
+        if self.splits_groups:
             rows = self._with_other_slices(rows, folds, self.by, (start, -1))
             if reach is Reach.TIES and self._full_order != self.order:
                 later = (1, Window.unboundedFollowing)

@@ -13,7 +13,8 @@ from tickflow.sources.folders import Folder
 
 SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
 
-_WRITER_FILE = re.compile(r"part-\d+-.+|date=.+|_SUCCESS|_temporary|\..+\.crc")
+# Data files, partition folders, the markers of output committers, and checksums.
+_WRITER_FILE = re.compile(r"part-\d+-.+|date=.+|_.+|\.spark-staging-.+|\..+\.crc")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
