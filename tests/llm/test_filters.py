@@ -13,6 +13,7 @@ from tickflow.llm.url_filter import filter_urls, rule_table
 from tickflow.llm.url_model import MarkovPair
 
 ITEMS, LABELS, PAGES = "item_id long, text string", "doc_id long, quality int", "n long, url string"
+EXAMPLES = "url string, rejected boolean"
 
 
 def uses_python(result) -> bool:
@@ -32,7 +33,7 @@ def test_shards_are_averaged_whatever_the_partitioning(spark, odd_docs):
     ignored = [(None, 1), (0, None), (2, 7), (500, 0), (4, 1)]
     labels = frame(spark, [(n, n % 2) for n in range(80)] + ignored, LABELS)
     weights = train_quality_model(docs, labels, shard_examples=30)
-    again = train_quality_model(docs.union(docs.limit(0)).repartition(5), labels, shard_examples=30)
+    again = train_quality_model(docs.repartition(5), labels, shard_examples=30)
     assert np.array_equal(weights, again)
     unseen = score_quality(docs.where("doc_id >= 80"), weights, threshold=0.5)
     assert bag(unseen, "doc_id", "predicted") == Counter((n, n % 2) for n in range(80, 120))
@@ -97,7 +98,7 @@ def test_leaks_with_an_empty_side(spark, odd_docs, no_docs):
 
 # All URLs here are made up for the tests.
 RULED = [
-    ("HTTP://WWW.Example.NET/en/Page?q=/x#y", "www.example.net", "/en/Page", "example.net/en/", "allow"),
+    ("HTTP://M.Example.NET/en/P?q=/x#y", "m.example.net", "/en/P", "example.net/en/", "allow"),
     ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
     ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
     ("http://net/", "net", "/", "net/", "block"),
@@ -132,7 +133,7 @@ def test_the_model_judges_what_no_rule_fits(spark):
         topic = ("news", "science")[number % 4 // 2] if number % 2 else "win-cash-now"
         return f"https://site{number}.{domain}/{topic}/{number * 37 % 101}"
 
-    known = frame(spark, [(url(n, "org"), n % 2 == 0) for n in range(200)], "url string, rejected boolean")
+    known = frame(spark, [(url(n, "org"), n % 2 == 0) for n in range(200)], EXAMPLES)
     pages = frame(spark, [(n, url(n, "com")) for n in range(300, 340)], PAGES)
     verdicts = bag(filter_urls(pages, rule_table(spark, []), known), "n", "verdict")
     assert verdicts == Counter((n, "allow" if n % 2 else "block") for n in range(300, 340))
@@ -154,7 +155,7 @@ def test_likelihoods_equal_a_plain_witten_bell_model(spark):
                 estimate = (own.count(gram[2]) + kinds * estimate) / (len(own) + kinds)
         return estimate
 
-    model = MarkovPair.fit(frame(spark, examples, "url string, rejected boolean"), 2, 2)
+    model = MarkovPair.fit(frame(spark, examples, EXAMPLES), 2, 2)
     for url, ratio in model.score(frame(spark, zip(["abca", "zc", ""]), "url string")).collect():
         ratios = [math.log(probability(g, True) / probability(g, False)) for g in grams(url)]
         assert ratio == pytest.approx(np.mean(ratios), abs=1e-5)

@@ -59,7 +59,8 @@ NOTICES = [
 
 
 def test_mandatory_wording_must_match_exactly(spark):
-    scanned = scan_licenses(frame(spark, [(n, text) for n, (text, _) in enumerate(NOTICES)]).coalesce(1))
+    docs = frame(spark, [(n, text) for n, (text, _) in enumerate(NOTICES)])
+    scanned = scan_licenses(docs.coalesce(1).sortWithinPartitions("doc_id"))
     rows = sorted(scanned.select("doc_id", "labels", "score").collect())
     assert [row.labels for row in rows] == [labels for _, labels in NOTICES]
     assert 1 >= rows[0].score > rows[3].score > rows[1].score == 0
@@ -69,8 +70,9 @@ def test_mentions_of_licence_families(spark, odd_docs, tmp_path):
     rows = [(1, "x MIT license: cc-by CC  BY, mit license."), (2, "gnu general public licence")]
     odd_docs.unionByName(frame(spark, rows), True).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.license_mentions(spark, str(tmp_path))
-    sizes = [(n, len(re.findall(WORD, (text or "").encode().lower().decode()))) for n, text in ODD_ROWS]
-    wanted = [(*row, 0, None, None, "") for row in [*sizes, (2, 4)]] + [(1, 9, 4, 1, 7, "cc-by,mit")]
+    lowered = [(n, (text or "").encode().lower().decode()) for n, text in [*ODD_ROWS, rows[1]]]
+    wanted = [(n, len(re.findall(WORD, text)), 0, None, None, "") for n, text in lowered]
+    wanted.append((1, 9, 4, 1, 7, "cc-by,mit"))
     assert bag(result, *result.columns[:6]) == Counter(wanted)
 
 

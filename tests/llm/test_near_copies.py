@@ -62,7 +62,8 @@ def test_dense_clusters_lose_no_link(spark, distance, segments):
         values.append(chance.choice(values) ^ flipped)
     values = list(set(values))
     signed = [value - (value >> 63 << 64) for value in values]
-    wanted = smallest_reachable(signed, lambda i, j: (values[i] ^ values[j]).bit_count() <= distance)
+    close = [[(one ^ other).bit_count() <= distance for other in values] for one in values]
+    wanted = smallest_reachable(signed, lambda i, j: close[i][j])
     nodes = frame(spark, zip(signed), "bits long")
     links = simhash.close_fingerprints(nodes, distance, segments, row_size=2)
     roots = bag(connected_components(links, "one", "other"), "node", "root")

@@ -55,8 +55,8 @@ def test_stages_hand_on_odd_rows_with_their_columns(spark, data_dir, name, stage
     kept = stage(spark, docs, data_dir)
     assert kept.dtypes == docs.dtypes
     # No label is for these rows. Copies and texts without words fold; repeated texts go whole.
-    sizes = {"near_copies": len(ODD_ROWS) - 6, "repeated_passages": len(ODD_ROWS) - 6}
-    assert bag(kept, "score", "spans", "document") == {("mine",) * 3: sizes.get(name, len(ODD_ROWS))}
+    dropped = {"near_copies": 6, "repeated_passages": 6}.get(name, 0)
+    assert bag(kept, "score", "spans", "document") == {("mine",) * 3: len(ODD_ROWS) - dropped}
 
 
 def test_an_empty_table_passes_through(spark, no_docs, data_dir):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, bag, frame, prose
 from tickflow.llm import suffix_dedup
-from tickflow.llm.rows import utf8
+from tickflow.llm.rows import ROW_KEY, utf8
 from tickflow.llm.suffix_runs import Run, merge_runs
 from tickflow.llm.suffix_sampling import Sampler
 from tickflow.llm.suffix_tasks import core_census, repeated_in_bucket, sorted_runs
@@ -59,18 +59,19 @@ def test_the_loser_tree_sorts_and_reports_common_prefixes(lists):
 
 
 PIECES = [prose(seed, 14).encode()[:size] for seed, size in enumerate([3, 9, 20, 35, 47, 70, 90])]
+PIECES += [b"\0" * 30, b"ab" * 9, b"x"]
 
 
 @settings(max_examples=120, deadline=None)
 @given(
-    st.lists(st.lists(st.sampled_from([*PIECES, b"\0" * 30, b"ab" * 9, b"x"]), max_size=8), max_size=7),
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=8), max_size=7),
     st.sampled_from([8, 33, 60, 100]),
     st.booleans(),
 )
 def test_tasks_find_exactly_the_repeated_windows(parts, length, split_cores):
     texts = list(map(b"".join, parts))
     keys = pa.array(range(len(texts)), pa.int64())
-    whole = pa.record_batch({"key_id": keys, "key_text": keys, "text": pa.array(texts, pa.binary())})
+    whole = pa.record_batch([keys, keys, pa.array(texts, pa.binary())], [*ROW_KEY, "text"])
     batches, sampler = [whole[:2], whole[2:3], whole[3:]], Sampler(length)
     for _ in sampler.cores[1:] if split_cores else ():
         cores = [core for b in core_census(sampler, batches) for core in b["core"].to_pylist()]

@@ -26,7 +26,8 @@ FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,!'sathe1é日\u2581🙂\0",
     *["  ", " " * 17, "'ll", "ing", " the", "<|endoftext|>"],
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=6)
+TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
+TEXTS = st.lists(TRICKY | st.text(), max_size=6)
 
 
 @pytest.fixture(scope="module")
@@ -111,15 +112,17 @@ def test_pieces_of_odd_rows_and_back(spark, odd_docs, no_docs):
     texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
     wanted = [(n, tuple(library.encode(text)), "\u2581" not in text) for n, text in texts]
     assert bag(encoded, "doc_id", "ids", "round_trip") == Counter(wanted)
-    decoded = decode_pieces(encoded, PIECES)
-    assert bag(decoded, "doc_id", "text") == Counter((n, t.replace("\u2581", " ")) for n, t in texts)
+    decoded = bag(decode_pieces(encoded, PIECES), "doc_id", "text")
+    assert decoded == Counter((n, text.replace("\u2581", " ")) for n, text in texts)
     broken = frame(spark, [(None,), ([1, 2],), ([None, 10**6],), ([3 + 0xC3],)], "ids array<int>")
-    assert bag(decode_pieces(broken, PIECES), "text") == {("",): 2, ("⁇  ⁇ ",): 1, ("\ufffd",): 1}
+    unreadable = bag(decode_pieces(broken, PIECES), "text")
+    assert unreadable == {("",): 2, ("⁇  ⁇ ",): 1, ("\ufffd",): 1}
     assert not bag(encode_pieces(no_docs, PIECES), "ids")
 
 
 def test_token_counts(odd_docs, no_docs, byte_bpe):
-    counted = bag(count_tokens(odd_docs, BYTE_BPE, 1), "doc_id", "n_bytes", "n_tokens", "over_limit")
+    columns = "doc_id", "n_bytes", "n_tokens", "over_limit"
+    counted = bag(count_tokens(odd_docs, BYTE_BPE, limit=1), *columns)
     sizes = [(n, len((text or "").encode()), len(byte_bpe(text))) for n, text in ODD_ROWS]
     assert counted == Counter((*row, row[2] > 1) for row in sizes)
     library = SentencePieceProcessor(model_file=PIECES)

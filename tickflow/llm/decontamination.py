@@ -63,10 +63,10 @@ def _indexed_items(items: DataFrame, shingle_words: int, threshold: float) -> Da
     )
 
     def shingle_at(place: Column) -> Column:
-        return F.slice("words", place, F.col("width"))
+        return F.array_join(F.slice("words", place, F.col("width")), " ")
 
-    def hashed(shingle: Column) -> Column:
-        return F.xxhash64(*(F.get(shingle, index) for index in range(shingle_words)))
+    def hashed(words: Column) -> Column:
+        return F.xxhash64(*(F.get(words, index) for index in range(shingle_words)))
 
     places = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
     size = F.size("shingles")
@@ -74,12 +74,13 @@ def _indexed_items(items: DataFrame, shingle_words: int, threshold: float) -> Da
     upper = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("int")
     length = F.least(size, upper - _needed(upper, threshold) + _SPARE_HASHES)
     shingled = wordings.withColumn("shingles", F.array_distinct(F.transform(places, shingle_at)))
+    hashes = F.transform(F.transform("shingles", lambda shingle: F.split(shingle, " ")), hashed)
     return shingled.select(
         "item",
         "item_ids",
         "width",
-        F.transform("shingles", lambda words: F.array_join(words, " ")).alias("shingles"),
-        F.slice(F.sort_array(F.transform("shingles", hashed)), 1, length).alias("signature"),
+        "shingles",
+        F.slice(F.sort_array(hashes), 1, length).alias("signature"),
         (length - (size - _needed(size, threshold))).alias("hits"),
     )
 

@@ -2,10 +2,13 @@
 
 import numpy as np
 
+from tickflow.llm.batches import balanced
+
 # The multipliers of the SplitMix64 generator.
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _ODD_INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
+_BLOCK_BYTES = 2**16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -31,7 +34,13 @@ def hash_rows(rows: np.ndarray) -> np.ndarray:
 
 
 def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each slice of a byte buffer, from the running sums of a polynomial."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_powers(ODD, len(data)) * data, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_ODD_INVERSE, len(data) + 1)[starts])
+    """A hash of each of a buffer's slices, which are in order, from a polynomial's running sums."""
+    hashes = np.empty(len(starts), np.uint64)
+    for part in balanced(np.append(starts, len(data)), _BLOCK_BYTES):
+        offset = starts[part.start]
+        block = data[offset : ends[part.stop - 1]]
+        low, high = starts[part] - offset, ends[part] - offset
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(_powers(ODD, len(block)) * block, out=sums[1:])
+        hashes[part] = (sums[high] - sums[low]) * _powers(_ODD_INVERSE, low[-1] + 1)[low]
+    return mix(hashes)

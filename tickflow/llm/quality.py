@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.batches import BATCH_BYTES, balanced, flat_bytes, text_function
-from tickflow.llm.quality_features import FEATURES, vectorize
+from tickflow.llm.quality_features import BIAS, FEATURES, vectorize
 from tickflow.llm.rows import utf8
 from tickflow.plans.lookups import lookup_table
 
+# What one task trains on, on average.
 SHARD_EXAMPLES = 2500
+SHARD_BYTES = 2**24
 THRESHOLD = 0.3
 _SCORED_BYTES = 2**18
 
@@ -73,8 +75,9 @@ def train_quality_model(
     votes = labels.where(F.col(label).cast("int").isin(0, 1)).groupBy("doc_id")
     share = votes.agg(F.avg(F.col(label).cast("int")).alias("share")).where("share != 0.5")
     verdicts = lookup_table(share.selectExpr("doc_id", "share > 0.5 AS good"), "verdicts")
-    count = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi").count()
-    shards = max(1, math.ceil(count / shard_examples))
+    labelled = docs.select("doc_id", utf8().alias("text")).join(verdicts, "doc_id")
+    count, size = labelled.agg(F.count("*"), F.sum(F.length("text"))).first()
+    shards = max(1, math.ceil(count / shard_examples), math.ceil((size or 0) / SHARD_BYTES))
 
     def train(shard: pa.Table) -> pa.Table:
         examples = []
@@ -85,25 +88,25 @@ def train_quality_model(
                 goods = batch["good"][part].to_pylist()
                 examples += [(slots[row], values[row], good) for row, good in zip(rows, goods)]
         weights = optimizer.fit(examples)
-        used = np.flatnonzero(weights)
+        used = np.union1d(BIAS, np.flatnonzero(weights))
         return pa.table({"slot": used, "weight": weights[used]})
 
     # Decimals add up to the same total in any order.
     total = F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("weight")
     learnt = (
-        docs.select("doc_id", utf8().alias("text"))
-        .join(verdicts, "doc_id")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+        labelled.distinct()
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
         .repartition(shards, "shard")
-        .distinct()
         .groupBy("shard")
         .applyInArrow(train, "slot long, weight float")
         .groupBy("slot")
-        .agg(total)
+        .agg(total, F.count("*").alias("shards"))
         .toArrow()
     )
     weights = np.zeros(FEATURES, np.float32)
-    weights[learnt["slot"].to_numpy()] = learnt["weight"].to_numpy() / shards
+    # Every shard that got examples reports the constant feature.
+    trained = learnt["shards"].to_numpy().max(initial=1)
+    weights[learnt["slot"].to_numpy()] = learnt["weight"].to_numpy() / trained
     return weights
 
 
