@@ -187,3 +187,46 @@ def test_quote_responses(spark, cases):
     results = [reason or tuple(fields) for _, reason, *fields in found]
     assert dict(zip(cases, results, strict=True)) == cases
     assert quotes.quote_events(parsed).count() + quotes.quote_errors(parsed).count() == len(cases)
+
+
+# Endings that close whatever a parser has wrapped around the text, and go on after it.
+BREAKOUTS = [
+    ",null]} junk",
+    ',null],"x":[1',
+    ',{}],"x":[1',
+    "]}",
+    '],"items":[{},{}',
+    ',{"_seal":null}]}',
+]
+
+
+def test_a_payload_cannot_pass_by_closing_brackets_it_did_not_open(spark):
+    values = [PLAIN + ending for ending in BREAKOUTS]
+    assert outcomes(spark, values) == ["malformed"] * len(values)
+    assert messages.schema_drift(as_messages(spark, values)).isEmpty()
+    bodies = ['{"Global Quote": {"05. price": "1.5"}}' + ending for ending in ["", *BREAKOUTS]]
+    responses = small_frame(spark, [("A", START, body) for body in bodies], schemas.QUOTE_RESPONSE)
+    reasons = rows_of(quotes.parse_responses(responses), "reason")
+    assert reasons == [(None,)] + [("bad_response",)] * len(BREAKOUTS)
+
+
+def test_drift_looks_at_top_level_fields_only(spark):
+    values = [
+        '{"a":{"k":1,"k":2},"b":1}',
+        r'{"a":"{\"k\\", "b":"1", "b":-1e999, "c":[{"k":1,"k":2}], "":"true", "\u0064":false}',
+        '{"a":null, "_seal":"x", "e":"' + r"\n" * 20_000 + '"}',
+        '{"a":{"k":NaN}}',
+        '{"a":["\\x"]}',
+    ]
+    found = messages.schema_drift(as_messages(spark, values))
+    assert rows_of(found, "field", "json_type", "messages") == [
+        ("", "string", 1),
+        ("_seal", "string", 1),
+        ("a", "null", 1),
+        ("a", "object", 1),
+        ("a", "string", 1),
+        ("b", "number", 2),
+        ("c", "array", 1),
+        ("d", "boolean", 1),
+        ("e", "string", 1),
+    ]

@@ -5,6 +5,8 @@ and turn `"1.5"` into a number and `7` into a string. Parsing fields as variants
 type, and tells an explicit null from a missing key.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,46 @@ _KINDS = {
     "OBJ": "object",
     "ARR": "array",
 }
+# The JSON type for the first letter of a value whose strings are marked.
+_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def with_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add `text` parsed as a struct or map; null unless it is exactly one JSON object."""
     # The parser stops after the first value, and it skips a field that it cannot read. Wrapped like
-    # this, the text has to be read to its end, and any fault in it fills the `fault` column.
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"pair array<{schema}>, fault string", _STRICT)
-    whole = f"IF({name}.fault IS NULL AND array_size({name}.pair) = 2, {name}.pair[0], NULL)"
-    return rows.withColumn(name, parsed).withColumn(name, F.expr(whole))
+    # this, the text has to be read to its end, and any fault in it fills the `fault` column. A text
+    # that closes the array or opens another loses a seal, and it cannot hold its own digest.
+    digest = F.col(f"{name}_digest")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    item = re.sub("^struct<", "struct<_seal: string, ", schema)
+    parsed = F.from_json(wrapped, f"items array<{item}>, fault string", _STRICT)
+    items = F.col(name)["items"]
+    is_whole = F.col(name)["fault"].isNull() & (F.array_size(items) == 3)
+    for end in (0, 2):
+        is_whole &= F.get(items, end)["_seal"] == digest
+    return (
+        rows.withColumn(f"{name}_digest", F.sha2(text, 256))
+        .withColumn(name, parsed)
+        .withColumn(name, F.when(is_whole, F.get(items, 1)))
+        .drop(digest)
+    )
+
+
+def with_field_types(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the `names` of an object's top-level fields, repeats included, and their JSON `types`.
+
+    Values are read as text, so what they hold does not matter. A letter put at the start of every
+    string first keeps `"1"` apart from `1`.
+    """
+    marked = F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')
+    types = ", ".join(f"'{first}', '{kind}'" for first, kind in _TYPES.items())
+    kind = f"IF(value IS NULL, 'null', coalesce(map({types})[left(value, 1)], 'number'))"
+    return with_object(rows, "fields", marked, "map<string, string>").selectExpr(
+        *rows.columns,
+        "transform(map_keys(fields), name -> substring(name, 2)) AS names",
+        f"transform(map_values(fields), value -> {kind}) AS types",
+    )
 
 
 def variant_struct(*names: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.strict_json import kind_sql, variant_struct, with_object
+from tickflow.functions.strict_json import kind_sql, variant_struct, with_field_types, with_object
 from tickflow.functions.utc import SECOND, parse_iso, utc_date
 from tickflow.plans.fence import computed_once
 from tickflow.schemas import BUS_POSITION, TICK, TICK_COLUMNS
@@ -112,27 +112,18 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     texts = messages.groupBy(utc_date("enqueued_at").alias("date"), text.alias("text")).agg(
         F.count("*").alias("messages"), F.min("enqueued_at").alias("first_seen")
     )
-    layouts = with_object(texts, "fields", F.col("text"), "map<string, variant>").selectExpr(
-        "date",
-        "messages",
-        "first_seen",
-        "map_keys(fields) AS names",
-        f"transform(map_values(fields), value -> {kind_sql('value')}) AS kinds",
-    )
-    kind = F.col("kinds")[F.col("index")]
+    layouts = with_field_types(texts, F.col("text")).drop("text")
     from_end = F.array_position(F.reverse("names"), F.col("field"))
     expected = [
         f"{name} {'string' if 'string' in kinds else 'number'}"
         for name, kinds in EVENT_KINDS.items()
     ]
     return (
-        computed_once(layouts, "names", "kinds")
+        computed_once(layouts, "names", "types")
         .select("*", F.posexplode("names").alias("index", "field"))
         # Of a name that is repeated, the last value counts.
         .where(F.col("index") + from_end == F.array_size("names"))
-        .groupBy(
-            "date", "field", F.when(kind == "integer", "number").otherwise(kind).alias("json_type")
-        )
+        .groupBy("date", "field", F.col("types")[F.col("index")].alias("json_type"))
         .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"))
         .withColumn("expected", F.concat_ws(" ", "field", "json_type").isin(expected))
     )
