@@ -124,9 +124,21 @@ def test_clusters_are_the_best_of_all_groupings_of_a_few_symbols(spark, sample_d
     assert cost(points, labels) == pytest.approx(best)
 
 
-@pytest.mark.parametrize("seed_points", [clusters.SEED_POINTS, 6])
-def test_every_symbol_is_nearest_to_its_own_cluster(spark, sample_dir, monkeypatch, seed_points):
-    monkeypatch.setattr(clusters, "SEED_POINTS", seed_points)
+def test_a_few_far_points_among_many_get_their_own_clusters(spark):
+    chance, sizes = np.random.default_rng(0), [3000, 2994, 3, 3]
+    planted = np.repeat(range(4), sizes)
+    places = np.array([[0, 0, 0], [5, 0, 0], [0, 90, 0], [0, 0, 90]])
+    points = places[planted] + chance.normal(size=(len(planted), 3))
+    rows = small_frame(spark, enumerate(points.tolist()), "symbol long, point array<double>")
+    centres = np.array(clusters.fit_centres(rows.repartition(3), 4))
+    assert centres == pytest.approx(np.array(clusters.fit_centres(rows.repartition(5), 4)))
+    labels = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+    assert cost(points, labels) <= cost(points, planted)
+    means = np.array([points[labels == cluster].mean(0) for cluster in range(4)])
+    assert (((points[:, None] - means) ** 2).sum(2).argmin(1) == labels).mean() > 0.999
+
+
+def test_every_symbol_is_nearest_to_its_own_cluster(spark, sample_dir):
     result = rows_of(learning.symbol_clusters(spark, sample_dir))
     assert result == rows_of(learning.symbol_clusters(spark, sample_dir))
     points, labels = standardised(result)

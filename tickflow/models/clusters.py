@@ -1,6 +1,9 @@
 """Symbols clustered by how their prices behave, so that similar ones can share spike thresholds."""
 
-import numpy as np
+import json
+import math
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +14,12 @@ from tickflow.plans.scratch import materialize
 FEATURES = ("mean_move", "jump_rate", "flat_rate")
 # A bad print would otherwise decide a symbol's mean move.
 MOVE_CAP_PCT = 3
-# k-means often settles far from its best, so many starts are tried on a bounded set of points.
-STARTS = 64
-SEED_POINTS = 4096
+# k-means often settles far from its best, so many starts share each pass over the points.
+STARTS = 48
+SEARCH_TOLERANCE = 0.01
+FINAL_TOLERANCE = 1e-6
+
+Centres = list[list[float]]
 
 
 def behaviour(ticks: DataFrame, min_moves: int) -> DataFrame:
@@ -49,65 +55,82 @@ def _standardised(symbols: DataFrame) -> Column:
     )
 
 
-def _one_start(points: np.ndarray, weights: np.ndarray, k: int, rng) -> tuple[float, np.ndarray]:
-    """The cost and centres that k-means reaches from one k-means++ seeding."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres = points[[rng.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < k:
-        odds = weights * distances(centres).min(axis=1)
-        centres = np.vstack([centres, points[rng.choice(len(points), p=odds / odds.sum())]])
-    cost = np.inf
-    while True:
-        to_centres = distances(centres)
-        members = weights[:, None] * (to_centres.argmin(axis=1)[:, None] == np.arange(k))
-        if not members.any(axis=0).all():
-            return np.inf, centres
-        previous, cost = cost, weights @ to_centres.min(axis=1)
-        if cost >= previous:
-            return cost, centres
-        centres = members.T @ points / members.sum(axis=0)[:, None]
-
-
-def _starting_centres(points: DataFrame, k: int) -> np.ndarray:
-    seeds = (
-        points.groupBy("point")
-        .agg(F.count("*").alias("weight"), F.min(F.xxhash64("symbol")).alias("draw"))
-        .orderBy("draw")
-        .limit(SEED_POINTS)
-        .collect()
-    )
-    if not seeds:
-        return np.zeros((1, len(FEATURES)))
-    places, weights = (np.array([seed[name] for seed in seeds]) for name in ("point", "weight"))
-    rng = np.random.default_rng(0)
-    tries = (_one_start(places, weights, min(k, len(seeds)), rng) for _ in range(STARTS))
-    _, best = min(tries, key=lambda found: found[0])
-    return np.array(sorted(best.tolist()))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = ", ".join(
-        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
-        for centre in centres.tolist()
+def _distances() -> Column:
+    """The squared distance from `point` to each of `centres`."""
+
+    def distance(centre: Column) -> Column:
+        return sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(FEATURES)))
+
+    return F.transform("centres", distance)
+
+
+def _assigned(points: DataFrame, starts: dict[int, Centres]) -> DataFrame:
+    """Each point once per `start`, with its nearest centre there as `cluster`, and the `cost`."""
+    listed = json.dumps([{"start": start, "centres": c} for start, c in starts.items()])
+    layout = "array<struct<start: int, centres: array<array<double>>>>"
+    cost = F.array_min("distances")
+    return (
+        points.select("*", F.inline(F.from_json(F.lit(listed), layout)))
+        .withColumn("distances", _distances())
+        .withColumn("cluster", (F.array_position("distances", cost) - 1).cast("int"))
+        .withColumn("cost", cost)
     )
-    to_centres = F.expr(f"array({distances})")
-    return (F.array_position(to_centres, F.array_min(to_centres)) - 1).cast("int").alias("cluster")
+
+
+def _seeds(points: DataFrame, k: int) -> dict[int, Centres]:
+    """k-means++ for all starts at once; fewer than `k` centres if the points offer no more.
+
+    Each pass draws one point per start, with odds in proportion to its cost. The draws are hashes
+    of the symbols, so they do not depend on how the rows are partitioned.
+    """
+    starts: dict[int, Centres] = {start: [] for start in range(STARTS)}
+    for draw in range(k):
+        uniform = (F.pmod(F.xxhash64("symbol", "start", F.lit(draw)), 2**52) + 0.5) / 2**52
+        odds = F.coalesce("cost", F.lit(1.0))
+        drawn = (
+            _assigned(points, starts)
+            .where(odds > 0)
+            .groupBy("start")
+            .agg(F.min_by("point", -F.log(uniform) / odds))
+        )
+        for start, point in drawn.collect():
+            starts[start].append(point)
+    return starts
+
+
+def _descend(points: DataFrame, starts: dict[int, Centres], tolerance: float) -> Centres:
+    """Run Lloyd's passes for all starts together, and give the centres with the lowest cost.
+
+    A start ends when a pass gains no more than `tolerance` of its cost, or empties a cluster.
+    """
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
+    reached: dict[int, tuple[float, Centres]] = {}
+    while starts:
+        clusters = _assigned(points, starts).groupBy("start", "cluster").agg(F.sum("cost"), mean)
+        moved = {}
+        for start, rows in groupby(sorted(clusters.collect()), key=lambda row: row.start):
+            *_, costs, means = zip(*rows)
+            before = reached[start][0] if start in reached else math.inf
+            if len(means) == len(starts[start]):
+                reached[start] = sum(costs), starts[start]
+                if sum(costs) < before * (1 - tolerance):
+                    moved[start] = list(means)
+        starts = moved
+    return min(reached.values(), key=lambda found: round(found[0], 6))[1]
+
+
+def fit_centres(points: DataFrame, k: int) -> Centres:
+    """k-means on all rows of `symbol` and `point`. Only centres and their costs leave Spark."""
+    seeds = _seeds(points, k)
+    if not seeds[0]:
+        return []
+    best = _descend(points, seeds, SEARCH_TOLERANCE)
+    return sorted(_descend(points, {0: best}, FINAL_TOLERANCE))
 
 
 def symbol_clusters(ticks: DataFrame, k: int = 4, min_moves: int = 20) -> DataFrame:
     """Each symbol's behaviour and k-means `cluster`, numbered from the calmest to the wildest."""
     symbols = materialize(behaviour(ticks, min_moves), "behaviour")
     points = symbols.withColumn("point", _standardised(symbols))
-    centres = _starting_centres(points, k)
-    axes = [F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]
-    # The start only saw some of the symbols. These passes move the centres to fit all of them.
-    while True:
-        moved = centres.copy()
-        for cluster, *mean in points.groupBy(_nearest(centres)).agg(*axes).collect():
-            moved[cluster] = mean
-        if np.allclose(moved, centres, rtol=0, atol=1e-9):
-            return points.select("symbol", *FEATURES, _nearest(centres))
-        centres = moved
+    centres = fit_centres(points.select("symbol", "point"), k)
+    return _assigned(points, {0: centres}).select("symbol", *FEATURES, "cluster")
