@@ -10,10 +10,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators import averages, dashboard, messages, quotes, spikes, vwap
+from tests.support import raw_frame, rows_of, series
+from tickflow.models import anomalies
+from tickflow.operators import averages, clipping, dashboard, messages, quotes, spikes, vwap
 from tickflow.plans import lookups, scratch
 from tickflow.plans.cuts import MIN_ROWS_SETTING
+from tickflow.plans.pairs import pair_sums
 from tickflow.queries import inputs, prices, storage
+from tickflow.sources.folders import Folder
 
 
 def plan_of(frame) -> str:
@@ -90,6 +94,48 @@ def test_a_scope_removes_only_its_own_scratch_data(spark):
     assert outside.count() == 3
 
 
+def test_scratch_data_outside_a_scope_goes_when_the_application_ends(spark):
+    first, second = (Context().run(scratch.scratch_path, spark, "rows") for _ in range(2))
+    assert os.path.dirname(first) == os.path.dirname(second)
+    folder = Folder(spark, os.path.dirname(first))
+    assert folder._store.cancelDeleteOnExit(folder._entry())
+    folder._store.deleteOnExit(folder._entry())
+
+
+def test_the_snapshot_reads_volumes_of_the_latest_dates_only(spark, sample_dir):
+    plan = plan_of(dashboard.market_snapshot(inputs.raw(spark, sample_dir)))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(timestamp", plan)
+
+
+def test_anomaly_scores_sort_the_ticks_only_once(spark, sample_dir):
+    assert count("Window", anomalies.anomaly_scores(inputs.raw(spark, sample_dir))) == 0
+
+
+def test_days_without_outliers_never_reach_python(spark, monkeypatch):
+    stored = {}
+
+    def keep(rows, name):
+        return stored.setdefault(name, scratch.materialize(rows, name))
+
+    monkeypatch.setattr(clipping, "materialize", keep)
+    ticks = raw_frame(spark, series([10, 11] * 10, "calm") + series([10] * 19 + [99], "spiky"))
+    days = clipping.clipped_daily_price(ticks)
+    assert rows_of(days, "symbol", "kept_count", "rounds", "clean_mean") == [
+        ("calm", 20, 0, 10.5),
+        ("spiky", 19, 1, 10),
+    ]
+    assert rows_of(stored["price-levels"].select("symbol").distinct()) == [("spiky",)]
+
+
+def test_pair_tiles_are_packed_and_carry_only_the_sums_that_are_wanted(spark):
+    values = spark.range(400).selectExpr("string(id % 40) symbol", "id div 40 slot", "1D value")
+    rare = spark.range(1).selectExpr("'rare' symbol", "0L slot", "1D value")
+    sums = pair_sums(values.union(rare), block_size=4, chunk_size=2, min_shared=2, moments=False)
+    assert sums.columns == ["a", "b", "shared", "products"]
+    assert re.search(r"hashpartitioning\(first_block.*, 4\)", plan_of(sums))
+    assert "squares" not in plan_of(sums) and "LeftSemi" in plan_of(sums)
+
+
 def stand_in(master: str, settings: dict) -> SimpleNamespace:
     """As much of a session as choosing the scratch folder looks at."""
     chosen = []
@@ -107,6 +153,7 @@ def test_scratch_data_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cl
     def path_for(master: str, settings: dict) -> str:
         return Context().run(scratch.scratch_path, stand_in(master, settings), "rows")
 
+    monkeypatch.setattr(scratch, "_application_folder", lambda spark, folder: folder.rstrip("/"))
     monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
     shared = {"spark.checkpoint.dir": "hdfs://shared/"}
     assert path_for("yarn", shared).startswith("hdfs://shared/rows-")

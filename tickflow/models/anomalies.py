@@ -12,6 +12,7 @@ from tickflow.functions.exact import from_units
 from tickflow.functions.utc import SECOND, micros_between, utc_date
 from tickflow.operators.ticks import TICK_ORDER, in_units, valid_ticks
 from tickflow.plans.lookups import lookup_table
+from tickflow.plans.scratch import materialize
 from tickflow.plans.series import Series
 
 ANOMALY_FROM = 6.0
@@ -97,5 +98,5 @@ def score_observations(observed: DataFrame, habits: DataFrame) -> DataFrame:
 
 def anomaly_scores(ticks: DataFrame) -> DataFrame:
     """Learn each symbol's habits from all its ticks, and score each of them."""
-    observed = observations(ticks)
+    observed = materialize(observations(ticks), "observations")
     return score_observations(observed, learn_habits(observed))

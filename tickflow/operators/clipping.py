@@ -42,7 +42,7 @@ def _clipping_functions(sigmas: int) -> tuple[Callable, Callable]:
             low, high = allowed(count, total, squares)
             kept = bisect_left(prices, low, start, end), bisect_right(prices, high, start, end)
             if kept == (start, end):
-                return count, passes, total / count, prices[start], prices[end - 1]
+                return count, passes, float(total) / count, prices[start], prices[end - 1]
             (start, end), passes = kept, passes + 1
 
     return F.udf(allowed, _ALLOWED, useArrow=True), F.udf(clip, _CLIPPED, useArrow=True)
@@ -96,12 +96,33 @@ def clipped_daily_price(
     """Each symbol's daily mean, low and high without bad prints.
 
     Ticks over `sigmas` standard deviations from the mean are removed again and again, until none
-    is left; `rounds` counts the passes that removed some. The work is done on counts per distinct
-    price, which stay few however often a symbol is polled.
+    is left; `rounds` counts the passes that removed some. One aggregate settles the days that
+    plainly lose nothing. The others are clipped exactly, on counts per distinct price, which stay
+    few however often a symbol is polled.
     """
     allowed, clip = _clipping_functions(sigmas)
-    counted = dated_units(ticks).groupBy(*DAY_KEYS, "units").agg(F.count("*").alias("weight"))
-    levels = materialize(counted, "price-levels")
+    priced = dated_units(ticks)
+    mean = F.sum(F.col("units").cast(WIDE)).cast("double") / F.count("*")
+    summary = materialize(
+        priced.groupBy(*DAY_KEYS).agg(
+            F.count("*").alias("tick_count"),
+            mean.alias("mean"),
+            F.stddev_pop("units").alias("spread"),
+            F.min("units").alias("low"),
+            F.max("units").alias("high"),
+        ),
+        "days",
+    )
+    # The margins cover the rounding of doubles, so a day in doubt takes the exact way.
+    reach = F.greatest(F.col("high") - F.col("mean"), F.col("mean") - F.col("low"))
+    is_within = reach + F.col("high") * 1e-12 < 0.999 * sigmas * F.col("spread")
+    is_clean = is_within | (F.col("low") == F.col("high"))
+    clean = summary.where(is_clean).drop("spread")
+    days = clean.withColumns({"kept_count": F.col("tick_count"), "rounds": F.lit(0)})
+
+    doubtful = lookup_table(summary.where(~is_clean).select(*DAY_KEYS), "doubtful-days")
+    counted = priced.join(doubtful, list(DAY_KEYS), "left_semi").groupBy(*DAY_KEYS, "units")
+    levels = materialize(counted.agg(F.count("*").alias("weight")), "price-levels")
     crowded = (
         levels.groupBy(*DAY_KEYS)
         .agg(
@@ -112,12 +133,11 @@ def clipped_daily_price(
         )
         .where(F.col("prices") > max_prices_in_task)
     )
-    if crowded.isEmpty():
-        days = _clip_in_tasks(levels, clip)
-    else:
+    if not crowded.isEmpty():
         crowded = lookup_table(crowded, "crowded-days")
-        others = levels.join(crowded, list(DAY_KEYS), "left_anti")
-        days = _clip_in_tasks(others, clip).unionByName(_clip_in_passes(levels, crowded, allowed))
+        days = days.unionByName(_clip_in_passes(levels, crowded, allowed))
+        levels = levels.join(crowded, list(DAY_KEYS), "left_anti")
+    days = days.unionByName(_clip_in_tasks(levels, clip))
     return days.select(
         *DAY_KEYS,
         "tick_count",

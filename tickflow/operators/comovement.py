@@ -36,7 +36,8 @@ def return_correlations(
 
     It is null where either return is constant there.
     """
-    sums = pair_sums(materialize(window_returns(ticks, max_return_pct), "returns"))
+    returns = materialize(window_returns(ticks, max_return_pct), "returns")
+    sums = pair_sums(returns, min_shared=min_windows)
 
     def centred(products: str, left: str, right: str) -> Column:
         return F.col(products) - F.col(left) * F.col(right) / F.col("shared")
@@ -44,7 +45,7 @@ def return_correlations(
     spread = F.sqrt(centred("squares_a", "sum_a", "sum_a") * centred("squares_b", "sum_b", "sum_b"))
     defined = F.col("varies_a") & F.col("varies_b") & (spread > 0) & ~F.isnan(spread)
     correlation = F.when(defined, F.round(centred("products", "sum_a", "sum_b") / spread, 6))
-    return sums.where(F.col("shared") >= min_windows).select(
+    return sums.select(
         F.least("a", "b").alias("symbol_a"),
         F.greatest("a", "b").alias("symbol_b"),
         F.col("shared").alias("shared_windows"),
@@ -66,8 +67,7 @@ def comoving_groups(
     # A product of directions is 1 where two symbols agree and -1 where they don't.
     agreeing = (F.col("shared") + F.col("products")) / 2
     links = materialize(
-        pair_sums(windows.where(F.col("value") != 0))
-        .where(F.col("shared") >= min_windows)
+        pair_sums(windows.where(F.col("value") != 0), min_shared=min_windows, moments=False)
         .where(agreeing * 100 >= F.col("shared") * min_agreement_pct)
         .select("a", "b"),
         "links",

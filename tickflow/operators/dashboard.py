@@ -7,8 +7,9 @@ from tickflow.functions.signals import quoted_change
 from tickflow.functions.utc import utc_date
 from tickflow.operators.averages import FAST, SLOW, trailing_means, with_averages
 from tickflow.operators.spikes import ROLLING_TICKS, is_spike, with_grades
-from tickflow.operators.ticks import tick_series, timed
+from tickflow.operators.ticks import on_dates, tick_series, timed
 from tickflow.operators.vwap import DAY_KEYS, daily_vwap
+from tickflow.plans.scratch import materialize
 
 
 def rolling_metrics(ticks: DataFrame) -> DataFrame:
@@ -37,7 +38,9 @@ def market_snapshot(ticks: DataFrame) -> DataFrame:
         )
         .withColumn("date", utc_date("timestamp"))
     )
-    return latest.join(daily_vwap(ticks), list(DAY_KEYS), "left").select(
+    latest = materialize(latest, "latest")
+    dates = latest.agg(F.collect_set("date")).first()[0]
+    return latest.join(daily_vwap(on_dates(ticks, dates)), list(DAY_KEYS), "left").select(
         "symbol", "price", "timestamp", "vwap", *averages, "spike_count"
     )
 

@@ -13,17 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import int_div
+from tickflow.plans.lookups import lookup_table
 
 SYMBOLS_PER_BLOCK = 256
 SLOTS_PER_CHUNK = 2048
 
-_SUMS = ("sum_a", "sum_b", "squares_a", "squares_b", "products")
-_TILE_SCHEMA = "a string, b string, shared long, " + ", ".join(
-    f"{name} double" for name in (*_SUMS, "level_a", "level_b")
-)
+_MOMENTS = ("sum_a", "sum_b", "squares_a", "squares_b")
+_LEVELS = ("level_a", "level_b")
 
 
-def _tile_function():
+def _tile_function(moments: bool):
     """The work of one task, as a closure so that executors need not import this package."""
 
     def matrix(rows: pa.Table, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +65,7 @@ def _tile_function():
             "products": (np.nan_to_num(a) @ np.nan_to_num(b).T)[i, j],
         }
         sides = {"a": (a, present_b, shared, (i, j)), "b": (b, present_a, shared.T, (j, i))}
-        for side, (values, other, counts, at) in sides.items():
+        for side, (values, other, counts, at) in sides.items() if moments else ():
             parts = one_side(values, other, counts) if len(i) else [np.empty(counts.shape)] * 3
             for name, part in zip(("sum", "squares", "level"), parts):
                 columns[f"{name}_{side}"] = part[at]
@@ -80,13 +79,20 @@ def _varies(level: str) -> Column:
 
 
 def pair_sums(
-    values: DataFrame, block_size: int = SYMBOLS_PER_BLOCK, chunk_size: int = SLOTS_PER_CHUNK
+    values: DataFrame,
+    block_size: int = SYMBOLS_PER_BLOCK,
+    chunk_size: int = SLOTS_PER_CHUNK,
+    min_shared: int = 1,
+    moments: bool = True,
 ) -> DataFrame:
-    """Sums over the slots that two symbols share, for each pair that shares any.
+    """Sums over the slots that two symbols share, for each pair that shares `min_shared` or more.
 
-    `values` has one `value` per `symbol` and whole-numbered `slot`, and is read twice. The result
-    has `a`, `b`, `shared`, `products`, and for each side its `sum_`, `squares_` and `varies_`.
+    `values` has one `value` per `symbol` and whole-numbered `slot`, and is read several times. The
+    result has `a`, `b`, `shared` and `products`, and with `moments` for each side its `sum_`,
+    `squares_` and `varies_`. Symbols with too few slots of their own are left out at the start.
     """
+    frequent = values.groupBy("symbol").count().where(F.col("count") >= min_shared)
+    values = values.join(lookup_table(frequent, "frequent-symbols"), "symbol", "left_semi")
     chunk = int_div(F.col("slot"), chunk_size).alias("chunk")
     symbols, chunks = values.agg(*map(F.approx_count_distinct, ("symbol", chunk))).first()
     blocks = max(1, math.ceil(symbols / block_size))
@@ -106,15 +112,19 @@ def pair_sums(
         chunk,
     )
     # A tile is much work for its bytes, so adaptive execution would put too many in one task.
-    tile = ("first_block", "second_block", "chunk")
+    tile, spark = ("first_block", "second_block", "chunk"), values.sparkSession
+    tiles = max(1, chunks) * math.comb(blocks + 1, 2)
+    tasks = min(tiles, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sums, levels = (("products", *_MOMENTS), _LEVELS) if moments else (("products",), ())
+    layout = "a string, b string, shared long, " + ", ".join(f"{n} double" for n in sums + levels)
     return (
-        placed.repartition(max(1, chunks) * math.comb(blocks + 1, 2), *tile)
+        placed.repartition(tasks, *tile)
         .groupBy(*tile)
-        .applyInArrow(_tile_function(), _TILE_SCHEMA)
+        .applyInArrow(_tile_function(moments), layout)
         .groupBy("a", "b")
         .agg(
-            *(F.sum(name).alias(name) for name in ("shared", *_SUMS)),
-            _varies("level_a").alias("varies_a"),
-            _varies("level_b").alias("varies_b"),
+            *(F.sum(name).alias(name) for name in ("shared", *sums)),
+            *(_varies(level).alias(level.replace("level", "varies")) for level in levels),
         )
+        .where(F.col("shared") >= min_shared)
     )

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+    folder = OwnFolder(spark, shared_folder, "tickflow")
+    folder.remove_at_exit()
+    return folder.path
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under `spark.checkpoint.dir`; `name` only says what it is for."""
-    parent = _scope.get() or _shared_folder(spark).rstrip("/")
+    parent = _scope.get() or _application_folder(spark, _shared_folder(spark))
     return f"{parent}/{name}-{uuid4().hex[:12]}"
 
 
@@ -35,7 +43,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the scratch data of a block in a folder of its own, and remove that afterwards.
 
     DataFrames built inside the block must be written or collected inside it. Outside any scope,
-    scratch data stays, because a lazy result may still need it.
+    a lazy result may still need its scratch data, which then stays until the application ends.
     """
     folder = OwnFolder(spark, _shared_folder(spark), "tickflow")
     token = _scope.set(folder.path)

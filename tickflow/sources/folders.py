@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Object stores that rename a folder by copying its files one by one.
+_COPYING_STORES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn", "swift"}
+
 
 class Folder:
     """A path on the Hadoop file system that the session's settings give access to."""
@@ -51,6 +54,15 @@ class Folder:
         millis = self._store.getFileStatus(self._entry(name)).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
 
+    def stamp(self, name: str, moment: datetime) -> None:
+        """Make the folder `name` if it is missing, and give it a modification time."""
+        self._store.mkdirs(self._entry(name))
+        self._store.setTimes(self._entry(name), round(moment.timestamp() * 1000), -1)
+
+    def require_atomic_rename(self) -> None:
+        if (scheme := self.qualified().partition(":")[0]) in _COPYING_STORES:
+            raise OSError(f"{self.path}: {scheme} cannot rename a folder in one step")
+
 
 class OwnFolder(Folder):
     """A folder that this run makes under a new random name. No other kind can be removed."""
@@ -70,3 +82,8 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._store.delete(self._entry(), True)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder now, and have it removed when the application ends."""
+        self._store.mkdirs(self._entry())
+        self._store.deleteOnExit(self._entry())
