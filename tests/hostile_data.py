@@ -149,9 +149,12 @@ def tables(seed: int) -> dict[str, tuple]:
         (symbol, rng.choice([None, dt.date(2025, 3, 18), dt.date(2026, 1, 1)]), None)
         for symbol in [*SYMBOLS[2:], *SYMBOLS[4:], "ONE", "LOST", "UNSEEN", "UNSEEN2"]
     ]
+    resumed = [(i // 300, *message[1:]) for i, message in enumerate(messages)]
+    resumed = [message for message in resumed for _ in range(rng.choice([0, 1, 1, 2, 2, 3]))]
     return {
         "stock_prices": (schemas.RAW, raw),
         "tick_messages": (schemas.MESSAGE, messages),
+        "resumed_messages": (schemas.MESSAGE, resumed),
         "quote_responses": (schemas.QUOTE_RESPONSE, responses),
         "venue_ticks": (schemas.VENUE_TICK, venue),
         "text_ticks": (schemas.TEXT_TICK, texts),

@@ -2,6 +2,7 @@
 
 import json
 import time
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -11,16 +12,15 @@ from pyspark.sql import functions as F
 from tests.support import START, assert_matches_sql, at, raw_frame, rows_of, tick
 from tickflow import schemas
 from tickflow.functions.exact import decimals_as_doubles
-from tickflow.jobs.backfill import merge_replayed_messages
+from tickflow.jobs.backfill import insert_unseen, merge_replayed_messages
 from tickflow.jobs.chain import quotes_to_vwap
 from tickflow.jobs.publish import publish_quotes
 from tickflow.operators.audit import reconcile
 from tickflow.operators.messages import message_ticks
-from tickflow.operators.vwap import DAY_KEYS
 from tickflow.queries import inputs, streams_sql
-from tickflow.sources import bus
+from tickflow.sources import bus, totals
 from tickflow.sources.loads import LoadTable
-from tickflow.sources.raw import read_raw, stream_raw
+from tickflow.sources.raw import DateIndex, read_raw, stream_raw
 from tickflow.sources.tables import small_frame
 from tickflow.sources.upserts import VERSION, UpsertTable
 from tickflow.streaming import alerts, bars, ingest, live
@@ -143,15 +143,15 @@ def test_bars_close_once_and_drop_what_comes_too_late(feed):
         assert feed.stored("window_start", "trade_count") == expected
 
 
-def test_state_has_one_partition_per_core_and_the_session_is_left_as_it_was(spark, tmp_path):
+@pytest.mark.parametrize("wanted, expected", [(None, 11), (3, 3)])
+def test_state_partitions_default_to_the_session_setting(spark, tmp_path, wanted, expected):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set("spark.sql.shuffle.partitions", "11")
     feed = Bus(session, tmp_path)
     feed.send(1)
-    feed.drain(on_ticks(live.stream_latest_prices))
-    partitions = list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+    feed.drain(on_ticks(partial(live.stream_latest_prices, state_partitions=wanted)))
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == expected
+    assert session.conf.get("spark.sql.shuffle.partitions") == "11"
 
 
 def test_a_replayed_batch_counts_once_in_the_live_vwap(spark, feed, monkeypatch):
@@ -161,23 +161,57 @@ def test_a_replayed_batch_counts_once_in_the_live_vwap(spark, feed, monkeypatch)
         feed.drain(job)
     feed.send(6)
     feed.drain(job)
-    table = UpsertTable(spark, feed.table, DAY_KEYS)
-    assert rows_of(table.read(), "vwap", "trade_count") == [(3, 3)]
+    assert rows_of(live.read_live_vwap(spark, feed.table), "vwap", "trade_count") == [(3, 3)]
+
+
+def test_the_live_vwap_has_no_state_and_rewrites_no_old_day(spark, feed, monkeypatch, tmp_path):
+    monkeypatch.setattr(totals, "LOADS_PER_FOLD", 2)
+    monkeypatch.setattr(totals, "SEALED_BYTES", 0)
+    for price, day in ((1, 3), (2, 3), (5, 4), (7, 4), (6, 3)):
+        feed.send(price, time=f"2025-03-0{day}T10:00:00")
+        feed.drain(on_ticks(live.stream_daily_vwap))
+    table = LoadTable(spark, feed.table)
+    folders = [rows_of(table.read_segments([segment]), "date") for segment in table.live()]
+    assert [[date.day for (date,) in dates] for dates in folders] == [[3], [4], [3]]
+    current = live.read_live_vwap(spark, feed.table)
+    assert rows_of(current, "vwap", "trade_count") == [(3, 3), (6, 2)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_distinct_insert_opens_only_the_folders_of_its_dates(spark, tmp_path):
+    raw = LoadTable(spark, str(tmp_path))
+    index, days = DateIndex(raw), [tick(1, at(f"2025-03-0{day}T10:00")) for day in (3, 4, 5)]
+    assert [insert_unseen(raw, raw_frame(spark, [row]), index=index) for row in days] == [1, 1, 1]
+    for file in (tmp_path / "load-0").glob("*.parquet"):
+        file.write_text("damaged on purpose for the test")
+    assert insert_unseen(raw, raw_frame(spark, days[1:]), index=index) == 0
+
+
+def test_ingest_can_compact_as_it_goes(spark, feed):
+    for price in (1, 2, 3):
+        feed.send(price)
+        feed.drain(partial(ingest.ingest, compact_every=2))
+    assert [segment.merged for segment in LoadTable(spark, feed.table).live()] == [True, False]
+    assert feed.stored("price") == [(1,), (2,), (3,)]
+
+
+def read_latest_prices(spark, path: str):
+    return UpsertTable(spark, path, live.LATEST_KEYS).read().drop(VERSION)
 
 
 @pytest.mark.parametrize(
-    "job, keys, sql",
+    "job, read, sql",
     [
-        (live.stream_latest_prices, live.LATEST_KEYS, streams_sql.STREAM_LATEST_PRICES),
-        (live.stream_daily_vwap, DAY_KEYS, streams_sql.STREAM_DAILY_VWAP),
+        (live.stream_latest_prices, read_latest_prices, streams_sql.STREAM_LATEST_PRICES),
+        (live.stream_daily_vwap, live.read_live_vwap, streams_sql.STREAM_DAILY_VWAP),
     ],
     ids=["latest prices", "daily vwap"],
 )
-def test_live_tables_do_not_depend_on_batching(spark, hostile_dir, tmp_path, job, keys, sql):
+def test_live_tables_do_not_depend_on_batching(spark, hostile_dir, tmp_path, job, read, sql):
     messages = inputs.messages(spark, hostile_dir)
     deliveries = [messages.where(F.col("bus_offset").between(i, i + 299)) for i in (600, 0, 300)]
     replay(on_ticks(job), deliveries, str(tmp_path))
-    table = UpsertTable(spark, str(tmp_path / "table"), keys).read().drop(VERSION)
+    table = read(spark, str(tmp_path / "table"))
     assert_matches_sql(decimals_as_doubles(table), sql, hostile_dir)
 
 

@@ -13,6 +13,7 @@ from tickflow import schemas
 from tickflow.jobs import (
     backfill,
     chain,
+    corrections,
     daily,
     incremental,
     maintenance,
@@ -86,9 +87,9 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     sink = (args.table, args.checkpoint, args.trigger)
     if args.distinct:
-        query = ingest.ingest_distinct(_messages(spark, args), *sink)
+        query = ingest.ingest_distinct(_messages(spark, args), *sink, args.compact_every)
     else:
-        query = ingest.ingest(_messages(spark, args), *sink, args.quarantine)
+        query = ingest.ingest(_messages(spark, args), *sink, args.quarantine, args.compact_every)
     query.awaitTermination()
 
 
@@ -108,6 +109,17 @@ def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     ALERT_STREAMS[args.job](loads, args.table, args.checkpoint, args.trigger).awaitTermination()
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    venue = read_table(spark, args.venue, schemas.VENUE_TICK)
+    export = read_table(spark, args.export, schemas.TEXT_TICK)
+    corrections.repair_outages(LoadTable(spark, args.raw), venue, export, args.vwap)
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    reviews = read_table(spark, args.reviews, schemas.TICK_REVIEW)
+    corrections.retract_bad_prints(LoadTable(spark, args.raw), reviews, args.audit, args.out)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     retention = dt.timedelta(hours=args.retention_hours)
     report = maintenance.compact_tables(spark, {path: path for path in args.tables}, retention)
@@ -225,6 +237,11 @@ def _parser() -> argparse.ArgumentParser:
         "quarantine",
     )
 
+    summary = "fill silent five-minute windows from a second feed or an export"
+    command("repair", _repair, summary, "raw", "venue", "export", "vwap")
+    summary = "move ticks that reviewers judged bad to an audit table, and rebuild"
+    command("retract", _retract, summary, "raw", "reviews", "audit", "out")
+
     sub = command(
         "lookup",
         lambda spark, a: _deliver(partitioned.lookup_ticks(spark, a.table, a.date, a.symbol), a),
@@ -236,6 +253,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--out", metavar="PATH")
 
     sub = stream("ingest", _ingest, "stream messages into the raw table", "source")
+    sub.add_argument(
+        "--compact-every",
+        type=int,
+        metavar="LOADS",
+        help="compact the table, and remove this run's expired folders, after so many loads",
+    )
     mode = sub.add_mutually_exclusive_group()
     mode.add_argument("--quarantine", metavar="PATH", help="keep invalid messages here")
     mode.add_argument("--distinct", action="store_true", help="store a resent tick only once")

@@ -12,7 +12,7 @@ from tickflow.operators.ticks import unseen_ticks
 from tickflow.plans.scratch import materialize, scratch_scope
 from tickflow.sources.bus import read_archive
 from tickflow.sources.loads import LoadTable, SchemaMismatch
-from tickflow.sources.raw import append_ticks
+from tickflow.sources.raw import DateIndex, append_ticks
 from tickflow.sources.tables import overwrite_table, read_table, require_apart, small_frame
 
 log = logging.getLogger(__name__)
@@ -58,13 +58,19 @@ def quarantine_messages(spark: SparkSession, message_path: str, quarantine_path:
     return overwrite_table(rejected(parse_messages(messages)), quarantine_path)
 
 
-def insert_unseen(raw: LoadTable, ticks: DataFrame, tag: str | None = None) -> int:
-    """Append, once each, the ticks that the raw table does not hold; returns their number."""
+def insert_unseen(
+    raw: LoadTable, ticks: DataFrame, tag: str | None = None, index: DateIndex | None = None
+) -> int:
+    """Append, once each, the ticks that the raw table does not hold; returns their number.
+
+    A job that inserts again and again passes an `index`, which spares it the other dates' folders.
+    """
+    stored = index.ticks_around if index else lambda dates: raw.read(schemas.TICK)
     ticks = ticks.select(*schemas.TICK_COLUMNS)
     if not raw.segments():
         return append_ticks(raw, ticks.distinct(), tag)
     with scratch_scope(raw.spark):
-        unseen = unseen_ticks(materialize(ticks, "offered"), raw.read(schemas.TICK))
+        unseen = unseen_ticks(materialize(ticks, "offered"), stored)
         return append_ticks(raw, unseen, tag)
 
 

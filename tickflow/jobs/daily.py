@@ -13,6 +13,7 @@ from tickflow.jobs.maintenance import compact_tables
 from tickflow.jobs.quality import require_quality
 from tickflow.jobs.rebuild import rebuild_rolling_tables, rebuild_vwap
 from tickflow.operators.activity import run_summary
+from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import read_raw
 from tickflow.sources.tables import read_table, small_frame
 
@@ -46,25 +47,30 @@ def log_summary(raw: DataFrame, spikes: DataFrame, run_date: dt.date) -> DataFra
     return small_frame(raw.sparkSession, [row], summary.schema)
 
 
-def daily_refresh(spark: SparkSession, raw_path: str, out_dir: str, run_date: dt.date) -> DailyRun:
+def rebuild_derived_tables(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str, int]:
+    """Replace the VWAP, moving-average and spike tables side by side; returns their row counts."""
+    names = VWAP_TABLE, AVERAGES_TABLE, SPIKES_TABLE
+    vwap, averages, spikes = (f"{out_dir}/{name}" for name in names)
+    with ThreadPoolExecutor(1) as pool:
+        in_this_session = inheritable_thread_target(spark)
+        vwap_job = pool.submit(in_this_session(rebuild_vwap), spark, raw_path, vwap)
+        rolling_rows = rebuild_rolling_tables(spark, raw_path, averages, spikes)
+        return dict(zip(names, (vwap_job.result(), *rolling_rows), strict=True))
+
+
+def daily_refresh(
+    spark: SparkSession, raw: LoadTable | str, out_dir: str, run_date: dt.date
+) -> DailyRun:
     """Rebuild the three derived tables, then compact, check and summarise, in that order.
 
     Every step replaces its output whole or commits in one step, so a run that was stopped is simply
-    started again. Raises QualityCheckFailed if the raw, VWAP or spike table is empty.
+    started again. Raises QualityCheckFailed if the raw, VWAP or spike table is empty. `raw` is a
+    path, or the LoadTable that wrote the loads, which lets the run remove those that have expired.
     """
-    vwap, averages, spikes, bars = (
-        f"{out_dir}/{name}" for name in (VWAP_TABLE, AVERAGES_TABLE, SPIKES_TABLE, BARS_TABLE)
-    )
-    with ThreadPoolExecutor(1) as pool:
-        in_this_session = inheritable_thread_target(spark)
-        vwap_job = pool.submit(in_this_session(rebuild_vwap), spark, raw_path, vwap)
-        average_rows, spike_rows = rebuild_rolling_tables(spark, raw_path, averages, spikes)
-        written = {
-            VWAP_TABLE: vwap_job.result(),
-            AVERAGES_TABLE: average_rows,
-            SPIKES_TABLE: spike_rows,
-        }
-    maintenance = compact_tables(spark, {"raw": raw_path, BARS_TABLE: bars})
+    raw_path = raw.folder.path if isinstance(raw, LoadTable) else raw
+    written = rebuild_derived_tables(spark, raw_path, out_dir)
+    vwap, spikes, bars = (f"{out_dir}/{name}" for name in (VWAP_TABLE, SPIKES_TABLE, BARS_TABLE))
+    maintenance = compact_tables(spark, {"raw": raw, BARS_TABLE: bars})
     require_quality(spark, raw_path, vwap, spikes)
     graded = read_table(spark, spikes, schemas.PRICE_SPIKES)
     return DailyRun(written, maintenance, log_summary(read_raw(spark, raw_path), graded, run_date))

@@ -1,51 +1,118 @@
 """Daily upkeep of the tables that streams fill with small files."""
 
 import logging
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickflow.sources.loads import RETENTION, LoadTable
+from tickflow import schemas
+from tickflow.functions.utc import utc_date
+from tickflow.sources.loads import RETENTION, LoadTable, Segment
 from tickflow.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
+# The daily run starts this long after midnight UTC.
+COMPACTION_TIME = timedelta(hours=6)
+_EPOCH_ORDINAL = datetime(1970, 1, 1).toordinal()
 _REPORT = (
     "table_name string, rows_before long, rows_after long, files_before long, files_after long,"
-    " expired_folders array<string>"
+    " removed_folders array<string>, expired_folders array<string>"
 )
 
 
-def _size(table: LoadTable) -> tuple[int, int]:
-    rows = table.read()
+def _size(table: LoadTable, segments: Iterable[Segment]) -> tuple[int, int]:
+    """The rows and files of some folders. Counting reads no column, so one will do as a schema."""
+    if not (segments := list(segments)):
+        return 0, 0
+    rows = table.read_segments(segments, "none int")
     return rows.count(), len(rows.inputFiles())
 
 
 def compact_tables(
-    spark: SparkSession, paths: Mapping[str, str], retention: timedelta = RETENTION
+    spark: SparkSession,
+    tables: Mapping[str, LoadTable | str],
+    retention: timedelta = RETENTION,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Compact each named table, and report its rows and live files before and after.
 
-    Replaced folders stay for readers that are still at work. Those that were replaced more than
-    `retention` ago are listed in `expired_folders`, for the store's own clean-up to remove; this
-    library deletes no data of an earlier run. Plain Parquet tables are passed over.
+    Replaced folders stay for readers that are still at work. Once they were replaced more than
+    `retention` ago, those that the given LoadTable wrote are removed. Those of other runs are only
+    listed in `expired_folders`, for the store's own clean-up: this library deletes no data of an
+    earlier run. Plain Parquet tables are passed over.
     """
     lines = []
-    for name, path in paths.items():
-        table = LoadTable(spark, path)
-        if not table.segments():
+    for name, given in tables.items():
+        table = given if isinstance(given, LoadTable) else LoadTable(spark, given)
+        if not (before := set(table.live())):
             log.info("%s has no loads to compact", name)
             continue
-        rows_before, files_before = before = _size(table)
-        rows_after, files_after = _size(table) if table.compact() else before
-        expired = table.expired(retention)
+        table.compact(now)
+        after = set(table.live())
+        (rows, files), (old_rows, old_files), (new_rows, new_files) = (
+            _size(table, part) for part in (before & after, before - after, after - before)
+        )
+        removed, expired = table.remove_expired(retention, now), table.expired(retention, now)
         log.info(
-            "%s: %d files are now %d; %d folders have expired",
-            name,
-            files_before,
-            files_after,
-            len(expired),
+            "%s: %d files became %d; %d expired folders were removed and %d are left",
+            *(name, old_files, new_files, len(removed), len(expired)),
         )
-        lines.append((name, rows_before, rows_after, files_before, files_after, expired))
+        sizes = rows + old_rows, rows + new_rows, files + old_files, files + new_files
+        lines.append((name, *sizes, removed, expired))
     return small_frame(spark, lines, _REPORT)
+
+
+def compact_when_due(table: LoadTable, loads: int) -> None:
+    """For a job that keeps appending: compact every so many loads, and remove what has expired."""
+    if len(table.pending()) >= loads:
+        table.compact(always=True)
+        table.remove_expired()
+
+
+def replay_upkeep(
+    raw: DataFrame, table: LoadTable, now: datetime, retention: timedelta = RETENTION
+) -> None:
+    """Fill a new table as daily upkeep would have left it at `now`.
+
+    Each UTC date of `loaded_at` is one load, numbered by the date's ordinal, which the run at
+    06:00 the next morning compacts. Retention is applied last.
+    """
+    for date in sorted(raw.agg(F.collect_set(utc_date("loaded_at"))).first()[0]):
+        start = datetime.combine(date, time.min, UTC)
+        end = start + timedelta(days=1)
+        of_date = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
+        table.append(raw.where(of_date), load=date.toordinal())
+        if end + COMPACTION_TIME <= now:
+            table.compact(end + COMPACTION_TIME, always=True)
+    table.remove_expired(retention, now)
+
+
+def retention_report(table: LoadTable) -> DataFrame:
+    """Per date of a table from `replay_upkeep`: what became of its original files and its rows."""
+    load_date = utc_date("loaded_at").alias("load_date")
+    originals = table.read_segments([s for s in table.segments() if not s.merged], schemas.RAW)
+    is_original = ~F.col("merged")
+    state = F.when(F.col("live"), "live").when(F.isnull("removed_at"), "retained")
+    fates = (
+        table.history()
+        .withColumn("days", (F.col("first_load") - _EPOCH_ORDINAL).cast("int"))
+        .groupBy(F.date_from_unix_date("days").alias("load_date"))
+        .agg(
+            F.max(F.when(~is_original, F.col("written_at"))).alias("replaced_at"),
+            F.max(F.when(is_original, state.otherwise("removed"))).alias("state"),
+        )
+    )
+    stored = (
+        originals.select(load_date, "volume", F.lit(False).alias("live"))
+        .union(table.read(schemas.RAW).select(load_date, "volume", F.lit(True)))
+        .groupBy("load_date")
+        .agg(
+            F.count_if(~F.col("live")).alias("original_rows"),
+            F.count_if("live").alias("live_rows"),
+            F.sum(F.when(F.col("live"), F.col("volume"))).alias("total_volume"),
+        )
+    )
+    return fates.join(stored, "load_date")

@@ -3,7 +3,7 @@
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.signals import is_quoted_change
@@ -86,3 +86,37 @@ def reconcile(messages: DataFrame, stored: DataFrame, quarantined: DataFrame) ->
             F.count_if(surplus > 0).alias("repeated"),
         )
     )
+
+
+def delivery_faults(deliveries: DataFrame) -> DataFrame:
+    """Stretches of offsets that never came (`missing`), or that came more than once (`repeated`).
+
+    The bus numbers each partition's messages consecutively, so a hole is a lost message, and the
+    stretch is what has to be requested again. Nothing is known outside the offsets that came.
+    """
+    offsets = materialize(deliveries.groupBy(*BUS_POSITION.names).count(), "offsets")
+    series = Series.of(offsets, ["bus_partition"], ["bus_offset"], behind=1, ahead=1)
+    offset, is_repeated = F.col("bus_offset"), F.col("count") > 1
+
+    def continues(step: int) -> Column:
+        neighbour = F.lead(F.when(is_repeated, offset), step).over(series.window)
+        return neighbour.eqNullSafe(offset + step)
+
+    marked = series.annotate(
+        before=F.lag(offset).over(series.window),
+        opens=is_repeated & ~continues(-1),
+        closes=is_repeated & ~continues(1),
+    ).select(*BUS_POSITION.names, "before", "opens", "closes")
+    edges = materialize(marked.where("opens OR closes OR bus_offset > before + 1"), "edges")
+    missing = edges.where(offset > F.col("before") + 1).select(
+        "bus_partition",
+        F.lit("missing").alias("fault"),
+        (F.col("before") + 1).alias("first_offset"),
+        (offset - 1).alias("last_offset"),
+    )
+    ends = Series.of(edges.where("opens OR closes"), ["bus_partition"], ["bus_offset"], ahead=1)
+    last = F.when(F.col("closes"), offset).otherwise(F.lead(offset).over(ends.window))
+    repeated = ends.annotate(last_offset=last).where("opens")
+    return missing.union(
+        repeated.select("bus_partition", F.lit("repeated"), offset, "last_offset")
+    ).withColumn("messages", F.col("last_offset") - F.col("first_offset") + 1)

@@ -1,7 +1,7 @@
 """Selecting, ordering and de-duplicating ticks."""
 
 import datetime as dt
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -101,14 +101,21 @@ def dedup_ticks(raw: DataFrame) -> DataFrame:
     )
 
 
-def unseen_ticks(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct `offered` ticks that equal no `stored` tick, where null equals null.
+def unseen_ticks(
+    offered: DataFrame, stored: Callable[[Collection[dt.date]], DataFrame]
+) -> DataFrame:
+    """The distinct `offered` ticks that equal no stored tick, where null equals null.
+
+    `stored` gives at least the stored ticks of the dates that it is asked for.
 
     One aggregate does the work of a distinct and an anti join, and collapses a heavily repeated
     tick of either side before the shuffle. `offered` is read several times.
     """
-    count, dates = offered.agg(F.count("*"), F.collect_set(utc_date("timestamp"))).first()
-    relevant = on_dates(stored, dates)
+    time = F.unix_micros("timestamp")
+    figures = F.count("*"), F.collect_set(utc_date("timestamp")), F.min(time), F.max(time)
+    count, dates, *span = offered.agg(*figures).first()
+    in_span = F.col("timestamp").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
+    relevant = on_dates(stored(dates), dates).where(in_span)
     if count <= MAX_BROADCAST_TICKS:
         # A micro-batch is small beside its day, so most stored ticks can stay out of the shuffle.
         key = F.xxhash64("symbol", "timestamp").alias("key")

@@ -13,5 +13,6 @@ MODULES = (
     "trends",
     "spikes",
     "operations",
+    "upkeep",
     "learning",
 )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow import schemas
 from tickflow.functions.exact import decimals_as_doubles
 from tickflow.jobs import backfill, chain, publish
-from tickflow.operators import messages, quotes
+from tickflow.operators import audit, messages, quotes
 from tickflow.plans.scratch import scratch_path
 from tickflow.queries import inputs
 from tickflow.sources.loads import LoadTable
@@ -67,3 +67,8 @@ def load_text_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks, quarantine = f"{work}/ticks", f"{work}/quarantine"
     backfill.load_text_ticks(spark, inputs.text_path(data_dir), ticks, quarantine)
     return decimals_as_doubles(read_table(spark, ticks, schemas.TICK))
+
+
+def delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of offsets that a shaky connection to the bus lost or delivered again."""
+    return audit.delivery_faults(inputs.resumed_messages(spark, data_dir))

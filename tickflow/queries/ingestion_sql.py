@@ -92,3 +92,27 @@ typed AS (
 )
 SELECT {TICK_COLUMNS} FROM typed WHERE symbol IS NOT NULL AND price > 0 AND timestamp IS NOT NULL
 """
+
+DELIVERY_FAULTS = """
+WITH offsets AS (
+    SELECT bus_partition, bus_offset, count(*) AS copies FROM resumed_messages GROUP BY ALL
+),
+holes AS (
+    SELECT bus_partition, 'missing' AS fault,
+           lag(bus_offset) OVER (PARTITION BY bus_partition ORDER BY bus_offset) + 1
+               AS first_offset,
+           bus_offset - 1 AS last_offset
+    FROM offsets QUALIFY first_offset <= last_offset
+),
+again AS (
+    SELECT *, bus_offset - row_number() OVER (PARTITION BY bus_partition ORDER BY bus_offset) AS run
+    FROM offsets WHERE copies > 1
+)
+SELECT *, last_offset - first_offset + 1 AS messages
+FROM (
+    FROM holes
+    UNION ALL
+    SELECT bus_partition, 'repeated', min(bus_offset), max(bus_offset)
+    FROM again GROUP BY bus_partition, run
+)
+"""

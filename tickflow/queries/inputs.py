@@ -38,6 +38,10 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, message_path(data_dir))
 
 
+def resumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_archive(spark, f"{data_dir}/resumed_messages.parquet")
+
+
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_archive(spark, message_path(data_dir))
 

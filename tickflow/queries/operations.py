@@ -21,7 +21,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None =
     """Do the daily run on a working copy of the raw table; returns control totals per symbol."""
     work = scratch_path(spark, "daily")
     raw = import_raw(spark, inputs.raw_path(data_dir), f"{work}/stock_prices")
-    daily.daily_refresh(spark, raw.folder.path, work, run_date or daily.today())
+    daily.daily_refresh(spark, raw, work, run_date or daily.today())
 
     def per_symbol(table: str, schema: StructType, *figures: Column) -> DataFrame:
         return read_table(spark, f"{work}/{table}", schema).groupBy("symbol").agg(*figures)

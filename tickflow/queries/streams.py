@@ -12,7 +12,7 @@ from tickflow.functions.exact import decimals_as_doubles
 from tickflow.operators.audit import reconcile
 from tickflow.operators.messages import message_ticks
 from tickflow.operators.ticks import timed
-from tickflow.operators.vwap import DAY_KEYS, daily_vwap
+from tickflow.operators.vwap import daily_vwap
 from tickflow.plans.scratch import scratch_path
 from tickflow.queries import inputs
 from tickflow.sources.loads import LoadTable
@@ -104,8 +104,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each day's VWAP."""
-    path = _drain(live.stream_daily_vwap, _ticks(spark, data_dir))
-    return UpsertTable(spark, path, DAY_KEYS).read().drop(VERSION)
+    return live.read_live_vwap(spark, _drain(live.stream_daily_vwap, _ticks(spark, data_dir)))
 
 
 def stream_prior_vwap_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,13 @@ def build_session(
 
 
 @contextmanager
-def capped(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
-    """Hold a numeric setting at or below `limit` for a block, then leave it as it was."""
-    if int(spark.conf.get(setting)) <= limit:
+def overridden(spark: SparkSession, setting: str, value: int | None) -> Iterator[None]:
+    """Hold a setting at `value`, if there is one, for a block, then leave it as it was."""
+    if value is None:
         yield
         return
     explicit = spark.conf.get(setting, None)
-    spark.conf.set(setting, limit)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:

@@ -4,14 +4,17 @@
         merged-0-143/           loads 0 to 143, compacted
         load-143-<tag>/         replaced by the folder above; kept for readers still at work
         load-144-<tag>/
+        _removed/load-7-<tag>/  an empty record of a folder that expired and was removed
 
 A folder is written under a hidden name and renamed when complete, so a load is there whole or not
 at all, and nothing is ever changed in place. As with Spark's own streaming checkpoints, the store
-must rename atomically, and a table has one appending job at a time. Compaction may run beside it.
+must rename atomically; object stores that do not are refused. A table has one appending job at a
+time. Compaction may run beside it.
 """
 
 import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -27,12 +30,13 @@ RETENTION = timedelta(hours=168)
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 
+_REMOVED = "_removed"
 _TAG = r"[\w.-]+"
 _LOAD = re.compile(rf"load-(?P<first>(?P<last>\d+))(-(?P<tag>{_TAG}))?")
 _MERGED = re.compile(rf"merged-(?P<first>\d+)-(?P<last>\d+)(-(?P<tag>{_TAG}))?")
 _HISTORY = (
     "first_load long, last_load long, merged boolean, tag string, written_at timestamp,"
-    " live boolean"
+    " live boolean, removed_at timestamp"
 )
 
 
@@ -55,6 +59,16 @@ class Segment:
         return self.merged and within and self != other
 
 
+def _in_order(names: Iterable[str]) -> list[Segment]:
+    matches = (_LOAD.fullmatch(name) or _MERGED.fullmatch(name) for name in names)
+    found = [
+        Segment(m.string, int(m["first"]), int(m["last"]), m["tag"], m.re is _MERGED)
+        for m in matches
+        if m
+    ]
+    return sorted(found, key=lambda segment: (segment.last, segment.merged, -segment.first))
+
+
 def conform(rows: DataFrame, stored: StructType, evolve: bool) -> DataFrame:
     """Put a batch's columns in the table's order, or refuse it. No value is ever converted.
 
@@ -87,16 +101,12 @@ class LoadTable:
         self.file_format = file_format
         # The last folder that this object wrote and its schema, which saves reading a footer.
         self._written: tuple[OwnFolder, StructType] | None = None
+        # The folders that this object wrote, by path. It removes no others.
+        self._own: dict[str, OwnFolder] = {}
 
     def segments(self) -> list[Segment]:
         """Every committed folder, replaced or not, oldest first."""
-        matches = (_LOAD.fullmatch(name) or _MERGED.fullmatch(name) for name in self.folder.names())
-        found = [
-            Segment(m.string, int(m["first"]), int(m["last"]), m["tag"], m.re is _MERGED)
-            for m in matches
-            if m
-        ]
-        return sorted(found, key=lambda segment: (segment.last, segment.merged, -segment.first))
+        return _in_order(self.folder.names())
 
     def live(self) -> list[Segment]:
         """The folders that make up the table now, oldest first."""
@@ -119,12 +129,12 @@ class LoadTable:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows. Given a `schema`, a table without loads reads as empty instead of failing."""
-        return self._read(self.live(), schema)
+        return self.read_segments(self.live(), schema)
 
     def read_since(self, load: int, schema: StructType | None = None) -> DataFrame:
         """The rows of `load` and later loads, which must not have expired yet."""
         loads = [s for s in self.segments() if not s.merged and s.first >= load]
-        return self._read(loads, schema or self._schema(self.live()))
+        return self.read_segments(loads, schema or self._schema(self.live()))
 
     def follow(self, schema: StructType) -> DataFrame:
         """New loads as a stream: whole, in order, and not repeated by compaction."""
@@ -163,25 +173,30 @@ class LoadTable:
         previous = self._written
         row_count = self._commit(rows, f"merged-0-{self.next_load()}", tag)
         if discard_own and previous:
-            previous[0].remove()
+            self._own.pop(previous[0].path).remove()
         return row_count
 
-    def compact(self) -> bool:
-        """Rewrite the loads since the last compaction as fewer files; false if nothing is gained.
+    def pending(self) -> list[Segment]:
+        """The loads since the last compaction."""
+        live = self.live()
+        start = max((i + 1 for i, segment in enumerate(live) if segment.merged), default=0)
+        return live[start:]
+
+    def compact(self, now: datetime | None = None, always: bool = False) -> bool:
+        """Rewrite the `pending` loads as fewer files, or `always`; false if nothing was done.
 
         Files are packed in a narrow stage without a shuffle, and older data is not read again.
+        Retention counts from `now`, by default the time of the rewrite.
         """
-        live = self.live()
-        start = max((i + 1 for i, segment in enumerate(live) if segment.merged), default=0)
-        pending = live[start:]
-        if not pending:
+        if not (pending := self.pending()):
             return False
-        rows = self._read(pending)
+        rows = self.read_segments(pending)
         file_count = len(rows.inputFiles())
         wanted = self._file_count(pending, file_count)
-        if wanted >= file_count:
+        if wanted >= file_count and not always:
             return False
-        self._commit(rows.coalesce(wanted), f"merged-{pending[0].first}-{pending[-1].last}")
+        name = f"merged-{pending[0].first}-{pending[-1].last}"
+        self._commit(rows.coalesce(wanted), name, now=now)
         return True
 
     def expired(self, retention: timedelta = RETENTION, now: datetime | None = None) -> list[str]:
@@ -192,7 +207,7 @@ class LoadTable:
         """
         limit = (now or datetime.now(UTC)) - retention
         segments = self.segments()
-        settled = [s for s in segments if s.merged and self.folder.modified_at(s.name) <= limit]
+        settled = [s for s in segments if s.merged and self.folder.modified_at(s.name) < limit]
         newest_tagged = next((segment for segment in reversed(segments) if segment.tag), None)
         return [
             self._path(segment)
@@ -200,14 +215,33 @@ class LoadTable:
             if segment != newest_tagged and any(merged.covers(segment) for merged in settled)
         ]
 
+    def remove_expired(
+        self, retention: timedelta = RETENTION, now: datetime | None = None
+    ) -> list[str]:
+        """Remove those `expired` folders that this object wrote itself; returns their paths.
+
+        Each removal is recorded first. No reader of the table opens a replaced folder, so a stop
+        midway does no harm.
+        """
+        now = now or datetime.now(UTC)
+        removed = [path for path in self.expired(retention, now) if path in self._own]
+        for path in removed:
+            self.folder.stamp(f"{_REMOVED}/{path.rpartition('/')[2]}", now)
+            self._own[path].remove()
+            del self._own[path]
+        return removed
+
     def history(self) -> DataFrame:
-        """The audit trail: every committed folder, when it was written and whether it is live."""
-        live = set(self.live())
-        lines = [
-            (s.first, s.last, s.merged, s.tag, self.folder.modified_at(s.name), s in live)
-            for s in self.segments()
-        ]
-        return small_frame(self.spark, lines, _HISTORY)
+        """The audit trail: every folder, when it was written or removed, and whether it is live."""
+        stored, live = set(self.folder.names()), set(self.live())
+
+        def line(s: Segment) -> tuple:
+            time = self.folder.modified_at(s.name if s.name in stored else f"{_REMOVED}/{s.name}")
+            written_at, removed_at = (time, None) if s.name in stored else (None, time)
+            return s.first, s.last, s.merged, s.tag, written_at, s in live, removed_at
+
+        segments = _in_order(stored.union(self.folder.names(f"{_REMOVED}/*")))
+        return small_frame(self.spark, map(line, segments), _HISTORY)
 
     def _file_count(self, segments: list[Segment], current: int) -> int:
         """Files as large as possible, but enough of them for a short rewrite to use the cluster."""
@@ -228,15 +262,24 @@ class LoadTable:
             return self._written[1]
         return self.spark.read.load(newest, self.file_format).schema
 
-    def _read(self, segments: list[Segment], schema: StructType | str | None = None) -> DataFrame:
+    def read_segments(
+        self, segments: list[Segment], schema: StructType | str | None = None
+    ) -> DataFrame:
+        """The rows of some folders, live or not."""
         schema = schema or self._schema(segments)
         if not segments:
             return small_frame(self.spark, [], schema)
         return self.spark.read.load(list(map(self._path, segments)), self.file_format, schema)
 
     def _commit(
-        self, rows: DataFrame, name: str, tag: str | None = None, keep_empty: bool = True
+        self,
+        rows: DataFrame,
+        name: str,
+        tag: str | None = None,
+        keep_empty: bool = True,
+        now: datetime | None = None,
     ) -> int:
+        self.folder.require_atomic_rename()
         if tag and not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         staging = OwnFolder(self.spark, self.folder.path, "_writing")
@@ -246,8 +289,10 @@ class LoadTable:
             staging.remove()
             raise
         if row_count or keep_empty:
+            if now:
+                staging.stamp("", now)
             staging.rename(f"{name}-{tag}" if tag else name)
-            self._written = staging, rows.schema
+            self._written, self._own[staging.path] = (staging, rows.schema), staging
         else:
             staging.remove()
         return row_count

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
-from tickflow.session import capped
+from tickflow.session import overridden
 from tickflow.sources.folders import Folder
 from tickflow.sources.tables import require_table_or_nothing, small_frame
 
@@ -51,7 +51,8 @@ def lookup_ticks(
     if not Folder(spark, path).names(pattern):
         return small_frame(spark, [], schemas.RAW)
     # By default Spark starts a task for each folder, which costs more than listing it.
-    with capped(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
+    with overridden(spark, _LISTING_TASKS, tasks):
         rows = spark.read.schema(schemas.RAW).option("basePath", path).parquet(f"{path}/{pattern}")
     if date is not None:
         rows = rows.where(F.col("date") == date)

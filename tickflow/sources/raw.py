@@ -1,5 +1,8 @@
 """The raw table: every stored tick, with the load that brought it."""
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,25 @@ def stream_raw(spark: SparkSession, path: str) -> DataFrame:
     return stream_table(spark, path, schemas.RAW)
 
 
+class DateIndex:
+    """Which UTC dates each folder of a raw table holds. Folders never change, so one look does."""
+
+    def __init__(self, table: LoadTable):
+        self._table = table
+        self._dates: dict[str, set[dt.date]] = {}
+
+    def ticks_around(self, dates: Collection[dt.date]) -> DataFrame:
+        """The ticks of the live folders that have any of `dates`; no other folder is opened."""
+        live = self._table.live()
+        if new := [segment for segment in live if segment.name not in self._dates]:
+            folder = F.split("_metadata.file_path", "/")
+            rows = self._table.read_segments(new, schemas.TICK).groupBy(F.element_at(folder, -2))
+            self._dates |= dict(rows.agg(F.collect_set(utc_date("timestamp"))).collect())
+        self._dates = {segment.name: set(self._dates.get(segment.name, ())) for segment in live}
+        wanted = [segment for segment in live if self._dates[segment.name].intersection(dates)]
+        return self._table.read_segments(wanted, schemas.TICK)
+
+
 def append_ticks(table: LoadTable, ticks: DataFrame, tag: str | None = None) -> int:
     """Store ticks as the next load, stamped with its number and time; returns their number."""
     load = table.next_load()

@@ -5,6 +5,7 @@ the newest load that has it. So an upsert costs only what it changes, and is all
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +36,23 @@ class UpsertTable(LoadTable):
         written = self.append(versioned, load=load, tag=tag)
         if len(self.live()) > MAX_LIVE_LOADS:
             self.compact()
+            self.remove_expired()
         return written
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. Only their keys are shuffled to find them."""
         live = self.live()
-        rows = self._read(live, schema)
+        rows = self.read_segments(live, schema)
         if not live or live[0].first == live[-1].last:
             return rows
         newest = lookup_table(rows.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION)), "newest")
         return join_null_safe(rows, newest, [*self.keys, VERSION], "left_semi")
 
-    def compact(self) -> bool:
+    def compact(self, now: datetime | None = None, always: bool = False) -> bool:
         """Rewrite the current rows as one folder, leaving the replaced ones behind."""
         live = self.live()
-        if len(live) <= 1:
+        if len(live) <= 1 and not (always and self.pending()):
             return False
         current = self.read().where(F.col(VERSION) <= live[-1].last)
-        self._commit(current.hint("rebalance"), f"merged-{live[0].first}-{live[-1].last}")
+        self._commit(current.hint("rebalance"), f"merged-{live[0].first}-{live[-1].last}", now=now)
         return True

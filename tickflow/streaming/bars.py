@@ -18,6 +18,7 @@ def stream_bars(
     trigger: str = DEFAULT_TRIGGER,
     delay: str = WATERMARK_DELAY,
     minutes: int = BAR_MINUTES,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a bar once the newest tick is `delay` past its end, and drop later ticks for it.
 
@@ -29,4 +30,6 @@ def stream_bars(
         table.append(closed, tag=tag)
 
     bars = window_bars(ticks.withWatermark("timestamp", delay), minutes)
-    return start(bars, write, table, checkpoint, trigger, keeps_state=True)
+    return start(
+        bars, write, table, checkpoint, trigger, keeps_state=True, state_partitions=state_partitions
+    )

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.jobs.backfill import insert_unseen
+from tickflow.jobs.maintenance import compact_when_due
 from tickflow.jobs.publish import publish_parsed
 from tickflow.operators.messages import accepted, message_ticks, parse_messages, rejected
 from tickflow.operators.quotes import parse_responses
 from tickflow.plans.scratch import cached
 from tickflow.schemas import TICK_COLUMNS
 from tickflow.sources.loads import LoadTable
-from tickflow.sources.raw import append_ticks
+from tickflow.sources.raw import DateIndex, append_ticks
 from tickflow.streaming.runner import DEFAULT_TRIGGER, start
 
 
@@ -36,16 +37,20 @@ def ingest(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     quarantine_path: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Append the valid messages of each micro-batch to the raw table as one load.
 
     There is no watermark: a tick is stored however late it is. Invalid messages are dropped, or
-    kept with their reason under `quarantine_path`.
+    kept with their reason under `quarantine_path`. With `compact_every`, the stream compacts the
+    table after so many loads, and removes its own folders once their retention has passed.
     """
     spark = messages.sparkSession
     raw = LoadTable(spark, raw_path)
 
     def write(parsed: DataFrame, tag: str) -> None:
+        if compact_every:
+            compact_when_due(raw, compact_every)
         if quarantine_path is None:
             append_ticks(raw, accepted(parsed), tag)
             return
@@ -60,16 +65,24 @@ def ingest(
 
 
 def ingest_distinct(
-    messages: DataFrame, raw_path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    messages: DataFrame,
+    raw_path: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Like `ingest`, but a tick that was sent more than once is stored once.
 
     The table itself is the memory of what was seen. Streaming state would have to forget old ticks
-    or grow without end, and would send all copies of a tick to one task.
+    or grow without end, and would send all copies of a tick to one task. A micro-batch opens
+    only the folders that hold one of its dates, and reads only its own span of time from them.
     """
     raw = LoadTable(messages.sparkSession, raw_path)
+    index = DateIndex(raw)
 
     def write(ticks: DataFrame, tag: str) -> None:
-        insert_unseen(raw, ticks, tag)
+        if compact_every:
+            compact_when_due(raw, compact_every)
+        insert_unseen(raw, ticks, tag, index)
 
     return start(message_ticks(messages).select(*TICK_COLUMNS), write, raw, checkpoint, trigger)

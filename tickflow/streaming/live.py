@@ -1,47 +1,61 @@
 """Tables that a dashboard reads while the market is open."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.signals import vwap_signal
 from tickflow.operators.ticks import latest_prices
-from tickflow.operators.vwap import DAY_KEYS, daily_vwap, last_vwap
+from tickflow.operators.vwap import DAY_KEYS, daily_sums, last_vwap, measures, merged_sums
 from tickflow.plans.lookups import lookup_table
 from tickflow.schemas import BUS_POSITION
 from tickflow.sources.loads import LoadTable
+from tickflow.sources.totals import TotalsTable
 from tickflow.sources.upserts import UpsertTable
 from tickflow.streaming.runner import DEFAULT_TRIGGER, start
 
 LATEST_KEYS = ("symbol",)
 
 
-def _keep_current(
-    aggregate: DataFrame, keys: Sequence[str], path: str, checkpoint: str, trigger: str
+def stream_latest_prices(
+    ticks: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Upsert the groups that each micro-batch changed. The state holds one row per group."""
-    table = UpsertTable(aggregate.sparkSession, path, keys)
+    """Keep each symbol's newest tick. A late one never replaces a newer price."""
+    table = UpsertTable(ticks.sparkSession, path, LATEST_KEYS)
 
     def write(changed: DataFrame, tag: str) -> None:
         table.upsert(changed, tag=tag)
 
-    return start(aggregate, write, table, checkpoint, trigger, "update", keeps_state=True)
+    state = {"keeps_state": True, "state_partitions": state_partitions}
+    return start(latest_prices(ticks), write, table, checkpoint, trigger, "update", **state)
 
 
-def stream_latest_prices(
-    ticks: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
-) -> StreamingQuery:
-    """Keep each symbol's newest tick. A late one never replaces a newer price."""
-    return _keep_current(latest_prices(ticks), LATEST_KEYS, path, checkpoint, trigger)
+def _vwap_sums(spark: SparkSession, path: str) -> TotalsTable:
+    return TotalsTable(spark, path, DAY_KEYS, merged_sums())
 
 
 def stream_daily_vwap(
     ticks: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Keep each day's VWAP current. Without a watermark, a tick counts however late it comes."""
-    return _keep_current(daily_vwap(ticks), DAY_KEYS, path, checkpoint, trigger)
+    """Keep each day's VWAP current, for `read_live_vwap`. A tick counts however late it comes.
+
+    A micro-batch adds its sums to the days that it has ticks for, and touches no others.
+    """
+    table = _vwap_sums(ticks.sparkSession, path)
+
+    def write(batch: DataFrame, tag: str) -> None:
+        table.add(daily_sums(batch), tag)
+
+    return start(ticks, write, table, checkpoint, trigger)
+
+
+def read_live_vwap(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `stream_daily_vwap` keeps, with the columns of the batch table."""
+    return _vwap_sums(spark, path).totals().select(*DAY_KEYS, *measures("day_"))
 
 
 def stream_vwap_signals(

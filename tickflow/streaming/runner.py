@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.plans.scratch import scratch_scope
-from tickflow.session import capped
+from tickflow.session import overridden
 from tickflow.sources.loads import LoadTable
 
 # The time between micro-batches.
@@ -23,11 +23,15 @@ def start(
     trigger: str,
     output_mode: str = "append",
     keeps_state: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call `write(batch, tag)` for each micro-batch whose tag `last_written` does not hold yet.
 
     After a crash, Spark offers the last micro-batch again. The tag names the checkpoint as well as
     the batch, so a stream on a new checkpoint, which counts from 0 again, is not taken for a retry.
+
+    State is kept in `state_partitions`, by default the session's shuffle partitions. Each is
+    committed in every micro-batch, and the checkpoint fixes their number at the first start.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -43,10 +47,5 @@ def start(
     timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**timing).foreachBatch(handle)
-    if not keeps_state:
-        return writer.start()
-    # Each state partition is committed in every micro-batch, however empty, and the checkpoint
-    # fixes their number for good. The state is a few aggregates per symbol: one per core is ample.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    with capped(rows.sparkSession, "spark.sql.shuffle.partitions", cores):
+    with overridden(rows.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
         return writer.start()
