@@ -90,7 +90,10 @@ def find_repeats(
     def merge(exchanged: pa.Table) -> pa.Table:
         return repeated_in_bucket(sampler, exchanged)
 
-    runs = texts.mapInArrow(partial(sorted_runs, sampler, buckets), EXCHANGED)
+    # Some buckets may have read a lost task's runs and others read its retry's. They have to be
+    # the same runs, so the task must see its rows in the same order.
+    in_order = texts.sortWithinPartitions(*ROW_KEY)
+    runs = in_order.mapInArrow(partial(sorted_runs, sampler, buckets), EXCHANGED)
     found = lookup_table(_maximal(runs.groupBy("bucket").applyInArrow(merge, SPANS)), "repeats")
     none = F.array().cast(found.schema["spans"].dataType)
     return attach(docs, row_key(), found, {"spans": F.coalesce("spans", none)})
