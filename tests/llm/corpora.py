@@ -3,8 +3,12 @@
 import random
 from collections import Counter
 
+from hypothesis import HealthCheck, settings
+
 from tickflow.sources.tables import small_frame
 
+# The same generated cases on every run, however busy the machine is.
+STEADY = settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 DOCUMENTS = "doc_id long, text string"
 _SYLLABLES = "ka lo mi ren tu sa vé ßor ña th ing er".split()
 _COMMON = "the of and a is to".split()

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, bag, frame
+from tests.llm.corpora import ODD_ROWS, STEADY, bag, frame
 from tickflow.llm import queries
 from tickflow.llm.licenses import scan_licenses
 from tickflow.llm.templates import OTHER, WORD, Automaton
@@ -19,6 +19,7 @@ PATTERNS = {
 }
 
 
+@STEADY
 @given(st.sampled_from(sorted(PATTERNS)), st.lists(st.text("abcde", max_size=9), min_size=1))
 def test_automata_accept_what_a_regular_expression_does(template, texts):
     vocabulary, joined, ends = {}, "".join(texts), np.cumsum(list(map(len, texts)))

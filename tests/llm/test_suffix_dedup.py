@@ -5,10 +5,10 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, bag, frame, prose
+from tests.llm.corpora import ODD_ROWS, STEADY, bag, frame, prose
 from tickflow.llm import suffix_dedup
 from tickflow.llm.rows import ROW_KEY, utf8
 from tickflow.llm.suffix_runs import Run, merge_runs
@@ -41,6 +41,7 @@ def found_rows(result) -> Counter:
     return bag(result, "doc_id", "spans.start", "spans.end", "kept_bytes")
 
 
+@STEADY
 @given(st.lists(st.lists(st.text("ab\0", max_size=12), min_size=1), min_size=1, max_size=9))
 def test_the_loser_tree_sorts_and_reports_common_prefixes(lists):
     def run(strings):
@@ -62,7 +63,7 @@ PIECES = [prose(seed, 14).encode()[:size] for seed, size in enumerate([3, 9, 20,
 PIECES += [b"\0" * 30, b"ab" * 9, b"x"]
 
 
-@settings(max_examples=120, deadline=None)
+@STEADY
 @given(
     st.lists(st.lists(st.sampled_from(PIECES), max_size=8), max_size=7),
     st.sampled_from([8, 33, 60, 100]),

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_ROWS, bag, frame, prose
+from tests.llm.corpora import ODD_ROWS, STEADY, bag, frame, prose
 from tickflow.llm import simple8b, tokenizing, word_memo
 from tickflow.llm.batches import tokenizer_file
 from tickflow.llm.piece_model import PieceModel
@@ -70,7 +70,7 @@ def as_bytes(texts) -> pa.Array:
     return pa.array([text.encode() for text in texts], pa.binary())
 
 
-@settings(max_examples=300, deadline=None)
+@settings(STEADY, max_examples=300)
 @given(TEXTS)
 def test_cutting_texts_changes_no_token(memo, byte_bpe, texts):
     wanted = list(map(byte_bpe, texts))
@@ -88,11 +88,11 @@ def test_a_text_longer_than_a_chunk_with_a_full_memo(memo, byte_bpe, monkeypatch
 
 def test_only_plain_byte_level_tokenizers_are_cut():
     for name, can_cut in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
-        settings = json.loads(Path(tokenizer_file(name)).read_bytes())
-        assert tokenizing._splits_by_byte_level_pattern(settings) == can_cut
+        described = json.loads(Path(tokenizer_file(name)).read_bytes())
+        assert tokenizing._splits_by_byte_level_pattern(described) == can_cut
 
 
-@settings(max_examples=300, deadline=None)
+@settings(STEADY, max_examples=300)
 @given(TEXTS)
 def test_viterbi_gives_the_ids_of_the_library(piece_models, texts):
     model, library, kind = piece_models
@@ -131,7 +131,7 @@ def test_token_counts(odd_docs, no_docs, byte_bpe):
     assert not bag(count_tokens(no_docs, BYTE_BPE), "n_tokens")
 
 
-@settings(deadline=None)
+@STEADY
 @given(st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), max_size=8), st.data())
 def test_any_range_of_a_shard_reads_back(stretches, data):
     chance = np.random.default_rng(0)
