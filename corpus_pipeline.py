@@ -6,6 +6,8 @@ last return the columns that they were given. `sf_dir` holds the tables `documen
 table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tickflow.llm.quality import score_quality
 from tickflow.llm.queries import PIECE_MODEL, documents, quality_model, table
 from tickflow.llm.simhash import drop_near_copies
 from tickflow.llm.suffix_dedup import remove_repeats
-from tickflow.plans.scratch import materialize
+from tickflow.plans.scratch import materialize, scratch_scope
+from tickflow.session import build_session
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -82,3 +85,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("data_dir", help="the folder of the input tables")
+    parser.add_argument("out", help="a new folder for the token ids")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        run(spark, args.data_dir).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
