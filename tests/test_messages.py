@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import random
 import re
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from tests.support import START, at, rows_of
 from tickflow import schemas
 from tickflow.operators import messages, quotes
+from tickflow.queries import inputs
 from tickflow.sources.bus import from_topic_records
 from tickflow.sources.tables import small_frame
 
@@ -230,3 +232,27 @@ def test_drift_looks_at_top_level_fields_only(spark):
         ("d", "boolean", 1),
         ("e", "string", 1),
     ]
+
+
+def test_a_shaky_connection_against_the_standard_parser(spark, sample_dir):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def fields(value) -> dict | None:
+        try:
+            parsed = json.loads(value, parse_constant=refuse)
+        except (TypeError, ValueError):
+            return None
+        return parsed if isinstance(parsed, dict) else None
+
+    deliveries = inputs.resumed_messages(spark, sample_dir)
+    parsed = rows_of(messages.parse_messages(deliveries), "value", "reason")
+    assert [v for v, reason in parsed if (reason == "malformed") != (fields(v) is None)] == []
+    names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    wanted = Counter(
+        (name, names.get(type(content), "number"))
+        for value, _ in parsed
+        for name, content in (fields(value) or {}).items()
+    )
+    drift = messages.schema_drift(deliveries).groupBy("field", "json_type").sum("messages")
+    assert {(name, kind): count for name, kind, count in rows_of(drift)} == wanted

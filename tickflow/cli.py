@@ -239,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
 
     summary = "fill silent five-minute windows from a second feed or an export"
     command("repair", _repair, summary, "raw", "venue", "export", "vwap")
-    summary = "move ticks that reviewers judged bad to an audit table, and rebuild"
+    summary = "move ticks that were judged bad to an audit table, and rebuild"
     command("retract", _retract, summary, "raw", "reviews", "audit", "out")
 
     sub = command(
