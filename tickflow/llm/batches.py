@@ -1,5 +1,6 @@
 """Working on Arrow batches of texts in pieces of bounded size."""
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -12,6 +13,25 @@ from pyspark.sql import functions as F
 from tickflow.llm.rows import utf8
 
 BATCH_BYTES = 2**20
+ARROW_BATCH_BYTES = 2**22
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time, unless the session has chosen a size.
+
+    By default a batch of texts fills 64 MB, in the JVM's own buffers and again in the worker. The
+    setting has to stay, as it is read only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what a reused worker's earlier tasks freed, which its allocators would keep."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bounds_of(sizes) -> np.ndarray:
@@ -58,10 +78,12 @@ def text_function(
     """A column function that hands `function` the texts as bytes, about `batch_bytes` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for texts in batches:
             for part in balanced(flat_bytes(texts)[1], batch_bytes):
                 yield function(texts[part])
 
+    limit_arrow_batches(SparkSession.active())
     udf = F.arrow_udf(apply, result_type)
     return lambda text: udf(utf8(text))
 

@@ -12,8 +12,8 @@ from tickflow.llm.batches import balanced, bounds_of, lists, per_worker, text_fu
 from tickflow.llm.piece_model import PieceModel
 from tickflow.llm.rows import with_fields
 
-# Marking words lengthens a text, and this leaves it within one chunk of the word memo.
-_BATCH_BYTES = 5 * 2**19
+# Two such batches take in one from Spark, with the text that runs over its limit.
+_BATCH_BYTES = 2**21 + 2**17
 _DECODED_AT_ONCE = 2**20
 
 

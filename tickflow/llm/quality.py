@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.batches import BATCH_BYTES, balanced, flat_bytes, text_function
+from tickflow.llm.batches import balanced, flat_bytes, release_memory, text_function
 from tickflow.llm.quality_features import BIAS, FEATURES, vectorize
 from tickflow.llm.rows import utf8
 from tickflow.plans.lookups import lookup_table
@@ -22,7 +22,7 @@ from tickflow.plans.lookups import lookup_table
 SHARD_EXAMPLES = 2500
 SHARD_BYTES = 2**24
 THRESHOLD = 0.3
-_SCORED_BYTES = 2**18
+_VECTORIZED_BYTES = 2**18
 
 
 def _sigmoid(margin):
@@ -80,9 +80,10 @@ def train_quality_model(
     shards = max(1, math.ceil(count / shard_examples), math.ceil((size or 0) / SHARD_BYTES))
 
     def train(shard: pa.Table) -> pa.Table:
+        release_memory()
         examples = []
         for batch in shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches():
-            for part in balanced(flat_bytes(batch["text"])[1], BATCH_BYTES):
+            for part in balanced(flat_bytes(batch["text"])[1], _VECTORIZED_BYTES):
                 slots, values, bounds = vectorize(batch["text"][part])
                 rows = map(slice, bounds[:-1], bounds[1:])
                 goods = batch["good"][part].to_pylist()
@@ -120,5 +121,5 @@ def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = THRES
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(_sigmoid(vectorize(texts).dot(shared.value).astype(np.float64)))
 
-    scored = docs.withColumn("score", text_function(scores, "double", _SCORED_BYTES)("text"))
+    scored = docs.withColumn("score", text_function(scores, "double", _VECTORIZED_BYTES)("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

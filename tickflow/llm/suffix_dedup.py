@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.batches import as_objects
+from tickflow.llm.batches import as_objects, limit_arrow_batches
 from tickflow.llm.rows import ROW_KEY, attach, named, row_key, utf8
 from tickflow.llm.suffix_sampling import Sampler
 from tickflow.llm.suffix_tasks import EXCHANGED, SPANS, core_census, repeated_in_bucket, sorted_runs
@@ -83,6 +83,7 @@ def find_repeats(
     """
     if not 8 <= min_bytes < 2**15:
         raise ValueError("min_bytes must be from 8 to 32767")
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(*named(row_key()), utf8().alias("text"))
     texts = texts.where(F.length("text") >= min_bytes)
     sampler, buckets = _plan(texts, min_bytes, bucket_suffixes)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tickflow.llm.batches import flat_bytes
+from tickflow.llm.batches import flat_bytes, release_memory
 from tickflow.llm.hashing import hash_rows
 from tickflow.llm.suffix_runs import Run, merge_runs, shared_prefixes, sort_rows
 from tickflow.llm.suffix_sampling import Sampler, Stretches
@@ -63,6 +63,7 @@ def sorted_runs(
     Stretches that are equal here are repeats already. One of them travels, as evidence for other
     tasks' suffixes, and their spans ride along with the runs as `settled`, evenly spread.
     """
+    release_memory()
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
         keys = np.column_stack([batch["key_id"].to_numpy(), batch["key_text"].to_numpy()])
@@ -81,9 +82,9 @@ def _runs_of(
     before, suffix = sampler.contexts(data, found)
     bucket = (found.core_hash % np.uint64(buckets)).astype(np.int64)
     length, back = found.end - found.anchor, found.anchor - found.start
-    rows = np.hstack(
-        [_big_endian(bucket, 4), suffix, _big_endian(length, 2), before, _big_endian(back, 2)]
-    )
+    fields = [_big_endian(bucket, 4), suffix, _big_endian(length, 2), before, _big_endian(back, 2)]
+    rows, columns = np.hstack(fields), np.cumsum([field.shape[1] for field in fields[:-1]])
+    del fields, before, suffix
     order = sort_rows(rows)
     rows = rows[order]
     common = shared_prefixes(rows)
@@ -101,10 +102,11 @@ def _runs_of(
 
     present, firsts = np.unique(bucket, return_index=True)
     ahead, behind = np.arange(sampler.length), np.arange(sampler.reach_back, 0, -1)
-    runs = []
+    distinct, runs = np.flatnonzero(is_first), []
     for part in map(slice, firsts, [*firsts[1:], len(sent)]):
+        _, suffix, _, before, _ = np.split(rows[distinct[part]], columns, axis=1)
         in_tail = (ahead >= shared[part, None]) & (ahead < length[part, None])
-        letters = suffix[sent[part]][in_tail], before[sent[part]][behind <= back[part, None]]
+        letters = suffix[in_tail], before[behind <= back[part, None]]
         runs.append(Run(*(column[part] for column in numbers), *letters).to_bytes())
     return pa.record_batch(
         {
@@ -142,6 +144,7 @@ def _repeated_offsets(
 
 def repeated_in_bucket(sampler: Sampler, exchanged: pa.Table) -> pa.Table:
     """Merge a bucket's runs, and report the bytes of each stretch that repeated windows cover."""
+    release_memory()
     coded = zip(exchanged["numbers"].to_pylist(), exchanged["letters"].to_pylist())
     runs = [Run.from_bytes(numbers, letters) for numbers, letters in coded]
     order, shared = merge_runs(runs)

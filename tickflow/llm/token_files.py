@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.batches import balanced, cut_bytes, flat_bytes
+from tickflow.llm.batches import balanced, cut_bytes, flat_bytes, limit_arrow_batches
 from tickflow.llm.rows import utf8
 from tickflow.llm.token_shards import ShardReader, ShardWriter, open_store
 from tickflow.llm.tokenizing import load_tokenizer
@@ -34,6 +34,7 @@ def write_token_files(
     ordered by a hash of their text. A shard is closed once it holds `shard_tokens` ids, never
     inside a document. An empty table gives an empty manifest.
     """
+    limit_arrow_batches(docs.sparkSession)
     folder = Folder(docs.sparkSession, path).qualified()
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
 

@@ -43,7 +43,10 @@ class WordMemo:
         ids = pa.concat_arrays([self._ids, lists(values, bounds_of(list(map(len, encoded))))])
         if self._words.nbytes + new_words.nbytes + ids.nbytes <= MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(rows)
+        found = ids.take(rows)
+        # Each step of the memo's growth leaves a copy behind that is too small to be used again.
+        pa.default_memory_pool().release_unused()
+        return found
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words of the texts, and the bounds of each text among them."""
