@@ -8,13 +8,15 @@ length of its longest chain, and each pass is stored, so lineage stays short.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import materialize
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
     """Add to each edge the lowest of its `node` and that node's neighbours."""
     lowest = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
-    return edges.join(lowest, "node")
+    # A join straight to the aggregate would share its shuffle, and a hub could then not be split.
+    return edges.join(lookup_table(lowest, "lowest"), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
