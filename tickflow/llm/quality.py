@@ -2,7 +2,7 @@
 
 McMahan et al., "Ad click prediction: a view from the trenches" (2013). All labelled rows are used.
 They are dealt into shards of bounded size, each task trains on one, and the weights are averaged
-(Mann et al., 2009), so only the fixed-size weight vector reaches the driver.
+(Mann et al., 2009), so nothing is collected but the fixed-size weight vector.
 """
 
 import math
