@@ -47,6 +47,9 @@ def test_each_fault_has_its_reason(spark):
         PLAIN.replace("1.5", "01.5"): "malformed",
         PLAIN.replace("1.5", '"1.5"'): "wrong_type",
         PLAIN.replace('"A"', "7"): "wrong_type",
+        PLAIN.replace('"A"', '{"k": 1, "k": 2}'): "wrong_type",
+        PLAIN.replace("1.5", '[{"k": 1, "k": 2}]'): "wrong_type",
+        PLAIN.replace("1.5", '{"k": 1, "k": 2,}'): "malformed",
         PLAIN.replace(": 10", ": 10.0"): "wrong_type",
         PLAIN.replace(": 10", ": 1e1"): "wrong_type",
         PLAIN.replace(": 10", f": {2**63}"): "wrong_type",
