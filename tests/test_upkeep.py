@@ -98,3 +98,19 @@ def test_a_retraction_survives_a_stop_and_restates_later_ticks(spark, table, tmp
         assert rows_of(kept, "price", "bad_verdicts", "good_verdicts") == [(100, 2, 1)] * 2
         spikes = spark.read.parquet(f"{out}/{daily.SPIKES_TABLE}")
         assert rows_of(spikes, "rolling_avg", "is_spike") == [(10, "NO")] * 4
+
+
+def test_a_retraction_leaves_older_folders_alone(spark, table, tmp_path):
+    for number, price in enumerate([10, 11, 120, 13]):
+        table.append(raw_frame(spark, [tick(price, minute(number))]))
+    audit, out = str(tmp_path / "audit"), str(tmp_path / "out")
+    for number, folders, prices in [
+        (2, ["load-0", "load-1", "merged-2-4"], [10, 11, 13]),
+        (1, ["load-0", "merged-1-5"], [10, 13]),
+    ]:
+        reviews = small_frame(spark, [(1, "A", minute(number), True)], schemas.TICK_REVIEW)
+        assert corrections.retract_bad_prints(table, reviews, audit, out) == 1
+        assert [segment.name for segment in table.live()] == folders
+        assert rows_of(table.read(), "price") == [(price,) for price in prices]
+    with pytest.raises(ValueError, match="compacted with earlier"):
+        table.replace(table.read(), since=3)

@@ -5,6 +5,7 @@ stored, so a job that was stopped is simply run again.
 """
 
 import logging
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,18 +58,26 @@ def repair_outages(raw: LoadTable, venue: DataFrame, export: DataFrame, vwap_pat
 def retract_bad_prints(raw: LoadTable, reviews: DataFrame, audit_path: str, out_dir: str) -> int:
     """Take out the ticks that most of their reviews call bad; returns how many rows went.
 
-    They are first appended, with their counts of verdicts, to the table at `audit_path`. The three
-    derived tables under `out_dir` are then rebuilt, as a retraction shifts every later window.
+    They are first appended, with their counts of verdicts, to the table at `audit_path`. The raw
+    table is rewritten from the oldest folder that holds one of them; reviews mostly concern recent
+    ticks, so its history stays as it is. The three derived tables under `out_dir` are then rebuilt,
+    as a retraction shifts every later window.
     """
     with scratch_scope(raw.spark):
-        stored, verdicts = raw.read(), lookup_table(condemned(reviews), "condemned")
-        retracted = stored.join(verdicts, TICK_KEY).select(*stored.columns, *verdicts.columns[2:])
+        live, verdicts = raw.live(), lookup_table(condemned(reviews), "condemned")
+        stored = raw.read_segments(live)
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_folder")
+        retracted = stored.select("*", folder).join(verdicts, TICK_KEY)
+        retracted = retracted.select(*stored.columns, *verdicts.columns[2:], "_folder")
         retracted = materialize(retracted, "retracted")
-        if count := retracted.count():
+        count, folders = retracted.agg(F.count("*"), F.collect_set("_folder")).first()
+        if count:
             # The tag names the state that the rows were taken from, so a retry adds none.
             tag = f"{count}-before-{raw.next_load()}"
-            LoadTable(raw.spark, audit_path).append(retracted, tag=tag, evolve=True)
-            raw.replace(stored.join(verdicts, TICK_KEY, "left_anti").select(*stored.columns))
+            LoadTable(raw.spark, audit_path).append(retracted.drop("_folder"), tag=tag, evolve=True)
+            touched = list(dropwhile(lambda segment: segment.name not in folders, live))
+            kept = raw.read_segments(touched).join(verdicts, TICK_KEY, "left_anti")
+            raw.replace(kept.select(*stored.columns), since=touched[0].first)
     rebuild_derived_tables(raw.spark, raw.folder.path, out_dir)
     log.info("retracted %d rows from %s", count, raw.folder.path)
     return count

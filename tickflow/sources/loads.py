@@ -165,13 +165,17 @@ class LoadTable:
             rows = conform(rows, self._schema(segments), evolve)
         return self._commit(rows, f"load-{load}", tag, keep_empty)
 
-    def replace(self, rows: DataFrame, *, tag: str | None = None, discard_own: bool = False) -> int:
-        """Commit `rows` in the place of everything the table holds; returns their number.
+    def replace(
+        self, rows: DataFrame, *, since: int = 0, tag: str | None = None, discard_own: bool = False
+    ) -> int:
+        """Commit `rows` in the place of load `since` and all later ones; returns their number.
 
         For a table that nobody else reads, `discard_own` removes what this object wrote before.
         """
+        if since and any(segment.first < since <= segment.last for segment in self.segments()):
+            raise ValueError(f"load {since} was compacted with earlier ones")
         previous = self._written
-        row_count = self._commit(rows, f"merged-0-{self.next_load()}", tag)
+        row_count = self._commit(rows, f"merged-{since}-{self.next_load()}", tag)
         if discard_own and previous:
             self._own.pop(previous[0].path).remove()
         return row_count
