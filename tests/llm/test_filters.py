@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, bag, frame, prose, with_clashing_columns
 from tickflow.llm import queries
@@ -41,6 +42,23 @@ def test_shards_are_averaged_whatever_the_partitioning(spark, odd_docs):
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for score in scores)
 
 
+def test_repeated_rows_are_one_example(spark):
+    rows = [(n, prose(n, 40)) for n in range(30)]
+    labels = frame(spark, [(n, n % 2) for n in range(30)], LABELS)
+    once = train_quality_model(frame(spark, rows), labels, shard_examples=8)
+    crowded = frame(spark, rows + rows[:3] + rows[5:6] * 200)
+    assert np.array_equal(train_quality_model(crowded, labels, shard_examples=8), once)
+
+
+def test_labels_beyond_the_bound_are_chosen_by_hash(spark):
+    docs = frame(spark, [(n, prose(n, 12)) for n in range(400)])
+    labels = frame(spark, [(n, n % 2) for n in range(400)], LABELS)
+    lowest = labels.orderBy(F.xxhash64("doc_id")).limit(25)
+    bounded = train_quality_model(docs, labels, max_labels=25)
+    assert np.array_equal(bounded, train_quality_model(docs, lowest))
+    assert not np.array_equal(bounded, train_quality_model(docs, labels))
+
+
 def test_without_examples_every_score_is_even(spark, odd_docs, no_docs):
     weights = train_quality_model(no_docs, frame(spark, [(1, 1)], LABELS))
     assert bag(score_quality(odd_docs, weights), "score", "predicted") == {(0.5, 1): len(ODD_ROWS)}

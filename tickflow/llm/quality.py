@@ -1,8 +1,8 @@
 """A quality classifier: logistic regression on hashed n-grams, trained by FTRL-Proximal.
 
-McMahan et al., "Ad click prediction: a view from the trenches" (2013). All labelled rows are used.
-They are dealt into shards of bounded size, each task trains on one, and the weights are averaged
-(Mann et al., 2009), so nothing is collected but the fixed-size weight vector.
+McMahan et al., "Ad click prediction: a view from the trenches" (2013). The labelled rows are dealt
+into shards of bounded size, each task trains on one, and the weights are averaged (Mann et al.,
+2009), so nothing is collected but the fixed-size weight vector.
 """
 
 import math
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.batches import balanced, flat_bytes, release_memory, text_function
 from tickflow.llm.quality_features import BIAS, FEATURES, vectorize
-from tickflow.llm.rows import utf8
+from tickflow.llm.rows import ROW_KEY, named, row_key, utf8
 from tickflow.plans.lookups import lookup_table
+from tickflow.plans.scratch import materialize
 
+# The most labels that are learnt from. So many can be broadcast, and the corpus stays in place.
+MAX_LABELS = 1_000_000
 # What one task trains on, on average.
 SHARD_EXAMPLES = 2500
 SHARD_BYTES = 2**24
@@ -59,25 +62,54 @@ class Ftrl:
         return self._weights(leaders, squares)
 
 
+def _verdicts(labels: DataFrame, label: str, max_labels: int) -> DataFrame:
+    """Whether each `doc_id` is `good`, for the `max_labels` ids that hash lowest."""
+    votes = labels.where(F.col(label).cast("int").isin(0, 1) & F.isnotnull("doc_id"))
+    share = votes.groupBy("doc_id").agg(F.avg(F.col(label).cast("int")).alias("share"))
+    verdicts = share.where("share != 0.5").selectExpr("doc_id", "share > 0.5 AS good")
+    verdicts = materialize(verdicts, "verdicts")
+    if (count := verdicts.count()) > max_labels:
+        # Thinning the ids first spares the one task that applies the limit all but a few of them.
+        draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+        thinned = verdicts.where(draw < (1.1 * max_labels + 100) / count)
+        verdicts = thinned.orderBy(draw, "doc_id").limit(max_labels)
+    return lookup_table(verdicts, "chosen-verdicts")
+
+
+def _examples(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The distinct labelled rows, their number and their bytes.
+
+    Only rows that really are repeated go through a shuffle to be made distinct.
+    """
+    labelled = docs.select("doc_id", utf8().alias("text")).join(verdicts, "doc_id")
+    keyed = labelled.select("*", *named(row_key()))
+    sizes = keyed.groupBy(*ROW_KEY).agg(F.count("*").alias("rows"), F.max(F.length("text")))
+    sizes = materialize(sizes.toDF(*ROW_KEY, "rows", "size"), "example-sizes")
+    count, size, most_rows = sizes.agg(F.count("*"), F.sum("size"), F.max("rows")).first()
+    if not count or most_rows == 1:
+        return labelled, count, size or 0
+    repeated = lookup_table(sizes.where("rows > 1").select(*ROW_KEY), "repeated-examples")
+    single, copies = (keyed.join(repeated, list(ROW_KEY), how) for how in ("anti", "semi"))
+    return single.union(copies.distinct()).select(*labelled.columns), count, size
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
     optimizer: Ftrl = Ftrl(),
     shard_examples: int = SHARD_EXAMPLES,
+    max_labels: int = MAX_LABELS,
 ) -> np.ndarray:
     """The weights learnt from the texts whose `doc_id` has a `label` of 0 or 1.
 
     Other labels, null ids and ids whose labels are evenly divided are ignored; otherwise the
-    majority counts. Repeated rows are one example. Without examples all weights are 0. The result
-    does not depend on the order or partitioning of the rows.
+    majority counts. Of more than `max_labels` ids, so many are chosen by a hash of the id.
+    Repeated rows are one example. Without examples all weights are 0. The result does not depend
+    on the order or partitioning of the rows.
     """
-    votes = labels.where(F.col(label).cast("int").isin(0, 1)).groupBy("doc_id")
-    share = votes.agg(F.avg(F.col(label).cast("int")).alias("share")).where("share != 0.5")
-    verdicts = lookup_table(share.selectExpr("doc_id", "share > 0.5 AS good"), "verdicts")
-    labelled = docs.select("doc_id", utf8().alias("text")).join(verdicts, "doc_id")
-    count, size = labelled.agg(F.count("*"), F.sum(F.length("text"))).first()
-    shards = max(1, math.ceil(count / shard_examples), math.ceil((size or 0) / SHARD_BYTES))
+    labelled, count, size = _examples(docs, _verdicts(labels, label, max_labels))
+    shards = max(1, math.ceil(count / shard_examples), math.ceil(size / SHARD_BYTES))
 
     def train(shard: pa.Table) -> pa.Table:
         release_memory()
@@ -94,10 +126,10 @@ def train_quality_model(
 
     # Decimals add up to the same total in any order.
     total = F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("weight")
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
     learnt = (
-        labelled.distinct()
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-        .repartition(shards, "shard")
+        labelled.withColumn("shard", number)
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(train, "slot long, weight float")
         .groupBy("slot")
