@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, STEADY, bag, frame, prose
 from tickflow.llm import suffix_dedup
+from tickflow.llm.batches import bounds_of
 from tickflow.llm.rows import ROW_KEY, utf8
-from tickflow.llm.suffix_runs import Run, merge_runs
+from tickflow.llm.suffix_runs import SUFFIX, Runs, merge_runs
 from tickflow.llm.suffix_sampling import Sampler
 from tickflow.llm.suffix_tasks import core_census, repeated_in_bucket, sorted_runs
 
@@ -44,16 +45,13 @@ def found_rows(result) -> Counter:
 @STEADY
 @given(st.lists(st.lists(st.text("ab\0", max_size=12), min_size=1), min_size=1, max_size=9))
 def test_the_loser_tree_sorts_and_reports_common_prefixes(lists):
-    def run(strings):
-        shared = [len(commonprefix(pair)) for pair in zip([b"", *strings], strings)]
-        tails = np.frombuffer(b"".join(s[n:] for s, n in zip(strings, shared)), np.uint8)
-        zeros = [np.zeros(len(strings), int)] * 4
-        coded = Run(np.array(shared), np.array(list(map(len, strings))), *zeros, tails, tails[:0])
-        return Run.from_bytes(*coded.to_bytes())
-
     runs = [sorted(text.encode() for text in texts) for texts in lists]
     flat = [text for texts in runs for text in texts]
-    order, prefixes = merge_runs(list(map(run, runs)))
+    shared = [len(commonprefix(pair)) for texts in runs for pair in zip([b"", *texts], texts)]
+    suffixes = np.array([(n, len(text), 1, 0, 0, 0) for text, n in zip(flat, shared)], SUFFIX)
+    letters = np.frombuffer(b"".join(b"<" + text[n:] for text, n in zip(flat, shared)), np.uint8)
+    coded = Runs(suffixes, letters, bounds_of(list(map(len, runs))))
+    order, prefixes = merge_runs(Runs.from_arrow(*coded.to_arrow()))
     merged = [flat[index] for index in order]
     assert merged == sorted(flat) and sorted(order) == list(range(len(flat)))
     assert list(prefixes) == [len(commonprefix(pair)) for pair in zip([b"", *merged], merged)]
@@ -68,8 +66,9 @@ PIECES += [b"\0" * 30, b"ab" * 9, b"x"]
     st.lists(st.lists(st.sampled_from(PIECES), max_size=8), max_size=7),
     st.sampled_from([8, 33, 60, 100]),
     st.booleans(),
+    st.sampled_from([1, 3, 2**25]),
 )
-def test_tasks_find_exactly_the_repeated_windows(parts, length, split_cores):
+def test_tasks_find_exactly_the_repeated_windows(parts, length, split_cores, buckets):
     texts = list(map(b"".join, parts))
     keys = pa.array(range(len(texts)), pa.int64())
     whole = pa.record_batch([keys, keys, pa.array(texts, pa.binary())], [*ROW_KEY, "text"])
@@ -80,7 +79,7 @@ def test_tasks_find_exactly_the_repeated_windows(parts, length, split_cores):
         sampler = Sampler(length, (*sampler.crowded, crowded))
 
     masks = [bytearray(len(text)) for text in texts]
-    if runs := list(sorted_runs(sampler, 3, batches)):
+    if runs := list(sorted_runs(sampler, buckets, batches)):
         exchanged = pa.Table.from_batches(runs)
         for bucket in set(exchanged["bucket"].to_pylist()):
             spans = repeated_in_bucket(sampler, exchanged.filter(pc.field("bucket") == bucket))

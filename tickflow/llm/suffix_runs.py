@@ -4,44 +4,78 @@ Bingmann, Sanders and Schimek, "Communication-efficient string sorting" (2020),
 "Merging string sequences by longest common prefixes" (2008).
 """
 
-from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tickflow.llm.batches import as_objects, bounds_of
+
+# Per suffix: the bytes shared with the one before, its length, and the bytes before it; then the
+# key of its document and its place there, which is -1 if it needs no answer.
+SUFFIX = np.dtype(
+    [
+        ("shared", "<i2"),
+        ("length", "<i2"),
+        ("back", "<i2"),
+        ("key_id", "<i8"),
+        ("key_text", "<i8"),
+        ("place", "<i4"),
+    ]
+)
+_BYTEWISE = 4
 
-from tickflow.llm.batches import bounds_of
 
-_BYTEWISE = 4
+def _compress(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    compress, view = zstandard.ZstdCompressor(1).compress, memoryview(data.view(np.uint8))
+    return pa.array([compress(view[low:high]) for low, high in pairwise(bounds.tolist())])
+
 
+def _decompress(frames: pa.Array) -> list[bytes]:
+    return list(map(zstandard.ZstdDecompressor().decompress, as_objects(frames)))
 
-class Run(NamedTuple):
-    """Suffixes in sorted order. Each holds only its `tail`: what follows the `shared` prefix."""
 
-    # Per suffix: the bytes shared with the one before, its length, and the bytes before it.
-    shared: np.ndarray
-    length: np.ndarray
-    back: np.ndarray
-    # Per suffix: the key of its document and its place there, which is -1 if it needs no answer.
-    key_id: np.ndarray
-    key_text: np.ndarray
-    place: np.ndarray
-    # The tails end to end, and likewise the bytes before the suffixes.
-    tails: np.ndarray
-    before: np.ndarray
+class Runs(NamedTuple):
+    """Sorted runs of suffixes end to end, none of them empty.
+
+    The larger the corpus, the more buckets a task deals its suffixes to and the shorter its runs
+    get, down to one suffix. So runs are handled together, and only compressed one by one.
+    """
 
-    def to_bytes(self) -> tuple[bytes, bytes]:
-        # The numbers' bytes are regrouped by weight, as most of the high ones are zero.
-        numbers = np.stack(self[:6]).astype("<i8").view(np.uint8).reshape(6, -1, 8)
-        parts = numbers.transpose(0, 2, 1).tobytes(), self.tails.tobytes() + self.before.tobytes()
-        return tuple(zstandard.compress(part, 1) for part in parts)
+    suffixes: np.ndarray
+    # Per suffix: the bytes before it, then its tail, which is what follows the `shared` prefix.
+    letters: np.ndarray
+    # Where each run starts among the suffixes, and where the last one ends.
+    bounds: np.ndarray
+
+    def letter_bounds(self) -> np.ndarray:
+        tails = self.suffixes["length"] - self.suffixes["shared"]
+        return bounds_of(tails.astype(np.int64) + self.suffixes["back"])
+
+    def before(self, chosen: np.ndarray, width: int) -> np.ndarray:
+        """A row for each chosen suffix of the bytes before it, with zeros in front."""
+        back = self.suffixes["back"][chosen]
+        windows = sliding_window_view(np.pad(self.letters, (width, 0)), width)
+        rows = windows[self.letter_bounds()[chosen] + back]
+        rows *= np.arange(width, 0, -1) <= back[:, None]
+        return rows
+
+    def to_arrow(self) -> tuple[pa.Array, pa.Array]:
+        """The numbers and the letters of each run."""
+        numbers = _compress(self.suffixes, self.bounds * SUFFIX.itemsize)
+        return numbers, _compress(self.letters, self.letter_bounds()[self.bounds])
 
     @classmethod
-    def from_bytes(cls, numbers: bytes, letters: bytes) -> Self:
-        planes = np.frombuffer(zstandard.decompress(numbers), np.uint8)
-        data = np.frombuffer(zstandard.decompress(letters), np.uint8)
-        columns = planes.reshape(6, 8, -1).transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
-        return cls(*columns, *np.split(data, [len(data) - columns[2].sum()]))
+    def from_arrow(cls, numbers: pa.Array, letters: pa.Array) -> Self:
+        records = _decompress(numbers)
+        return cls(
+            np.frombuffer(b"".join(records), SUFFIX),
+            np.frombuffer(b"".join(_decompress(letters)), np.uint8),
+            bounds_of(list(map(len, records))) // SUFFIX.itemsize,
+        )
 
 
 def sort_rows(rows: np.ndarray) -> np.ndarray:
@@ -67,19 +101,19 @@ def _extend_match(first: bytes, second: bytes, known: int) -> int:
     return end - (difference.bit_length() + 7) // 8
 
 
-def merge_runs(runs: Sequence[Run]) -> tuple[np.ndarray, np.ndarray]:
-    """The merged order of non-empty runs laid end to end, and the prefix each suffix then shares.
+def merge_runs(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """The merged order of the runs' suffixes, and the prefix that each then shares.
 
     Each node of the loser tree keeps how much its loser shares with the winner that passed it.
     The winner's successor brings the same figure from the front coding. Of the two, the one that
     shares more is the smaller, and only a tie needs a look at the bytes after the shared ones.
     """
-    shared = np.concatenate([run.shared for run in runs]).tolist()
-    tails = b"".join(run.tails for run in runs)
-    cuts = bounds_of(np.concatenate([run.length - run.shared for run in runs])).tolist()
-    ends = np.cumsum([len(run.shared) for run in runs]).tolist()
-    places, count = [0, *ends[:-1]], len(runs)
-    heads = [tails[cuts[place] : cuts[place + 1]] for place in places]
+    shared, letters = runs.suffixes["shared"].tolist(), runs.letters.tobytes()
+    cuts = runs.letter_bounds()
+    tail_starts, tail_ends = (cuts[:-1] + runs.suffixes["back"]).tolist(), cuts[1:].tolist()
+    places, ends = runs.bounds[:-1].tolist(), runs.bounds[1:].tolist()
+    heads = [letters[tail_starts[place] : tail_ends[place]] for place in places]
+    count = len(heads)
     losers, known = [None] * count, [0] * count
 
     def climb(run: int, common: int) -> tuple[int, int] | None:
@@ -110,6 +144,7 @@ def merge_runs(runs: Sequence[Run]) -> tuple[np.ndarray, np.ndarray]:
         if place == ends[run]:
             run, common = climb(run, -1)
         else:
-            heads[run] = heads[run][: shared[place]] + tails[cuts[place] : cuts[place + 1]]
+            tail = letters[tail_starts[place] : tail_ends[place]]
+            heads[run] = heads[run][: shared[place]] + tail
             run, common = climb(run, shared[place])
     return np.array(order), np.array(prefixes)

@@ -5,16 +5,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tickflow.llm.batches import flat_bytes, release_memory
+from tickflow.llm.batches import as_objects, cut_bytes, flat_bytes, release_memory
 from tickflow.llm.hashing import hash_rows
-from tickflow.llm.suffix_runs import Run, merge_runs, shared_prefixes, sort_rows
+from tickflow.llm.suffix_runs import SUFFIX, Runs, merge_runs, shared_prefixes, sort_rows
 from tickflow.llm.suffix_sampling import Sampler, Stretches
 
 # Suffixes that a task sorts at once; each takes about twice a window's bytes.
 SORTED_AT_ONCE = 2**16
+_CODED_AT_ONCE = 2**12
 
 EXCHANGED = "bucket long, numbers binary, letters binary, settled binary"
 SPANS = "key_id long, key_text long, start long, end long"
+_SPAN_BYTES = 4 * 8
 
 
 def _gathered(sampler: Sampler, data: np.ndarray, bounds: np.ndarray) -> Iterator[Stretches]:
@@ -71,6 +73,21 @@ def sorted_runs(
             yield _runs_of(sampler, buckets, data, bounds, keys, found)
 
 
+def _front_coded(
+    sampler: Sampler, rows: np.ndarray, chosen: np.ndarray, columns: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """The letters that travel for the chosen rows: the bytes before each suffix, and its tail."""
+    places = np.arange(-sampler.reach_back, sampler.length, dtype=np.int16)
+    letters = []
+    for first in range(0, len(chosen), _CODED_AT_ONCE):
+        part = slice(first, first + _CODED_AT_ONCE)
+        _, suffix, _, before, _ = np.split(rows[chosen[part]], columns, axis=1)
+        shared, length, back = (sizes[name][part, None] for name in ("shared", "length", "back"))
+        travels = (places >= -back) & (places < length) & ((places < 0) | (places >= shared))
+        letters.append(np.hstack([before, suffix])[travels])
+    return np.concatenate(letters)
+
+
 def _runs_of(
     sampler: Sampler,
     buckets: int,
@@ -98,23 +115,18 @@ def _runs_of(
     shared = np.clip(common[is_first] - 4, 0, np.minimum(length, np.roll(length, 1)))
     owner = bounds.searchsorted(found.anchor[sent], "right") - 1
     place = np.where(is_copy[is_first], -1, found.anchor[sent] - bounds[owner])
-    numbers = shared, length, back, *keys[owner].T, place
+    suffixes = np.empty(len(sent), SUFFIX)
+    for name, column in zip(SUFFIX.names, (shared, length, back, *keys[owner].T, place)):
+        suffixes[name] = column
 
     present, firsts = np.unique(bucket, return_index=True)
-    ahead, behind = np.arange(sampler.length), np.arange(sampler.reach_back, 0, -1)
-    distinct, runs = np.flatnonzero(is_first), []
-    for part in map(slice, firsts, [*firsts[1:], len(sent)]):
-        _, suffix, _, before, _ = np.split(rows[distinct[part]], columns, axis=1)
-        in_tail = (ahead >= shared[part, None]) & (ahead < length[part, None])
-        letters = suffix[in_tail], before[behind <= back[part, None]]
-        runs.append(Run(*(column[part] for column in numbers), *letters).to_bytes())
+    letters = _front_coded(sampler, rows, np.flatnonzero(is_first), columns, suffixes)
+    numbers, letters = Runs(suffixes, letters, np.append(firsts, len(sent))).to_arrow()
+    shares = np.arange(len(present) + 1) * len(settled) // len(present)
+    settled = cut_bytes(np.frombuffer(settled.tobytes(), np.uint8), shares * _SPAN_BYTES)
     return pa.record_batch(
-        {
-            "bucket": present,
-            "numbers": [run[0] for run in runs],
-            "letters": [run[1] for run in runs],
-            "settled": [part.tobytes() for part in np.array_split(settled, len(runs))],
-        }
+        [present, numbers, letters, settled.cast(pa.binary())],
+        ["bucket", "numbers", "letters", "settled"],
     )
 
 
@@ -145,23 +157,22 @@ def _repeated_offsets(
 def repeated_in_bucket(sampler: Sampler, exchanged: pa.Table) -> pa.Table:
     """Merge a bucket's runs, and report the bytes of each stretch that repeated windows cover."""
     release_memory()
-    coded = zip(exchanged["numbers"].to_pylist(), exchanged["letters"].to_pylist())
-    runs = [Run.from_bytes(numbers, letters) for numbers, letters in coded]
+    runs = Runs.from_arrow(exchanged["numbers"], exchanged["letters"])
     order, shared = merge_runs(runs)
-    spans = np.frombuffer(b"".join(exchanged["settled"].to_pylist()), np.int64).reshape(-1, 4)
+    spans = np.frombuffer(b"".join(as_objects(exchanged["settled"])), np.int64).reshape(-1, 4)
 
     shares_core = shared >= sampler.cores[0]
     has_partner = shares_core | np.append(shares_core[1:], False)
     if has_partner.any():
-        whole, chosen = Run(*map(np.concatenate, zip(*runs))), order[has_partner]
-        before = np.zeros((len(order), sampler.reach_back), np.uint8)
-        before[np.arange(sampler.reach_back, 0, -1) <= whole.back[:, None]] = whole.before
-        length, back, place = whole.length[chosen], whole.back[chosen], whole.place[chosen]
+        chosen = order[has_partner]
+        _, length, back, *keys, place = (
+            runs.suffixes[name][chosen].astype(np.int64) for name in SUFFIX.names
+        )
+        before = runs.before(chosen, sampler.reach_back)
         nearest, farthest = _repeated_offsets(
-            sampler.length, shared[has_partner], length, back, before[chosen]
+            sampler.length, shared[has_partner], length, back, before
         )
         # All windows of a stretch hold its anchor, so the repeated ones cover a single span.
-        keys = whole.key_id[chosen], whole.key_text[chosen]
         found = np.column_stack([*keys, place - farthest, place - nearest + sampler.length])
         spans = np.concatenate([spans, found[(nearest >= 0) & (place >= 0)]])
     return pa.table(list(spans.T.copy()), names=["key_id", "key_text", "start", "end"])
