@@ -47,9 +47,6 @@ def test_each_fault_has_its_reason(spark):
         PLAIN.replace("1.5", "01.5"): "malformed",
         PLAIN.replace("1.5", '"1.5"'): "wrong_type",
         PLAIN.replace('"A"', "7"): "wrong_type",
-        PLAIN.replace('"A"', '{"k": 1, "k": 2}'): "wrong_type",
-        PLAIN.replace("1.5", '[{"k": 1, "k": 2}]'): "wrong_type",
-        PLAIN.replace("1.5", '{"k": 1, "k": 2,}'): "malformed",
         PLAIN.replace(": 10", ": 10.0"): "wrong_type",
         PLAIN.replace(": 10", ": 1e1"): "wrong_type",
         PLAIN.replace(": 10", f": {2**63}"): "wrong_type",
@@ -259,3 +256,19 @@ def test_a_shaky_connection_against_the_standard_parser(spark, sample_dir):
     )
     drift = messages.schema_drift(deliveries).groupBy("field", "json_type").sum("messages")
     assert {(name, kind): count for name, kind, count in rows_of(drift)} == wanted
+
+
+def test_the_quarantine_tells_repeated_nested_keys_from_broken_json(spark):
+    # These faulty payloads are made up for the test.
+    reasons = {
+        PLAIN.replace('"A"', '{"k": 1, "k": 2}'): "wrong_type",
+        PLAIN.replace("1.5", '[{"k": 1, "k": 2}]'): "wrong_type",
+        PLAIN.replace("1.5", '{"k": 1, "k": 2,}'): "malformed",
+        PLAIN.replace("1.5", "NaN"): "malformed",
+        PLAIN + ",null]} junk": "malformed",
+        None: "malformed",
+    }
+    rows = [(0, offset, value) for offset, value in enumerate(reasons)]
+    bus = small_frame(spark, rows, "bus_partition long, bus_offset long, value string")
+    quarantined = messages.rejected(messages.parse_messages(bus))
+    assert dict(quarantined.select("value", "reason").collect()) == reasons

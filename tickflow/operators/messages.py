@@ -67,10 +67,6 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     split = messages.withColumn("parts", F.when(value.rlike(_PLAIN_LAYOUT), F.split(value, '"')))
     other = F.when(F.isnull("parts"), value)
     parsed = with_object(split, "event", other, variant_struct(*EVENT_KINDS))
-    # No variant can hold an object that repeats a key. Such a message is JSON all the same, and
-    # an object is the wrong type for every field.
-    unread = F.when(F.isnull("event"), other)
-    parsed = with_object(parsed, "skimmed", unread, "struct<symbol: string>")
 
     types = {field.name: field.dataType.simpleString() for field in TICK} | {"timestamp": "string"}
     well_typed = " AND ".join(
@@ -83,8 +79,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             f" try_cast({plain} AS {types[name]})) AS {name}"
             for name, plain in _PLAIN_FIELDS.items()
         ),
-        f"""CASE WHEN parts IS NOT NULL THEN NULL WHEN skimmed IS NOT NULL THEN 'wrong_type'
-                 WHEN event IS NULL THEN 'malformed'
+        f"""CASE WHEN parts IS NOT NULL THEN NULL WHEN event IS NULL THEN 'malformed'
                  WHEN NOT ({well_typed}) THEN 'wrong_type' END AS reason""",
     ).withColumn("timestamp", parse_iso("timestamp"))
     reason = F.expr(
@@ -102,7 +97,13 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """All other messages as they came, with the first reason that applies."""
-    return parsed.where(F.isnotnull("reason")).select(*BUS_POSITION.names, "value", "reason")
+    invalid = parsed.where(F.isnotnull("reason"))
+    # No variant can hold an object that repeats a key. Such a message is JSON all the same, and
+    # an object is the wrong type for every field.
+    unread = F.when(F.col("reason") == "malformed", F.col("value"))
+    skimmed = with_object(invalid, "skimmed", unread, "struct<symbol: string>")
+    reason = F.when(F.isnotnull("skimmed"), "wrong_type").otherwise(F.col("reason"))
+    return skimmed.select(*BUS_POSITION.names, "value", reason.alias("reason"))
 
 
 def message_ticks(messages: DataFrame) -> DataFrame:
