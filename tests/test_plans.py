@@ -3,7 +3,9 @@
 import os
 import re
 import tempfile
+import time
 from contextvars import Context
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -94,6 +96,25 @@ def test_a_scope_removes_only_its_own_scratch_data(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("store", [scratch.materialize, lookups.lookup_table])
+def test_a_stored_result_gives_back_its_shuffle_files(spark, store):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        folders = (Path(folder) for folder in manager.localDirsString())
+        return {path for folder in folders for path in folder.glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    stored = store(spark.range(1000).repartition(3, "id"), "rows")
+    # The files are removed in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert spark.conf.get(scratch.RELEASE_SHUFFLES_SETTING, None) is None
+    assert stored.count() == 1000
+
+
 def test_scratch_data_outside_a_scope_goes_when_the_application_ends(spark):
     first, second = (Context().run(scratch.scratch_path, spark, "rows") for _ in range(2))
     assert os.path.dirname(first) == os.path.dirname(second)

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.plans.scratch import scratch_path
+from tickflow.plans.scratch import releasing_shuffles, scratch_path
 from tickflow.sources.folders import Folder
 from tickflow.sources.tables import write_counted
 
@@ -24,7 +24,8 @@ def lookup_table(summary: DataFrame, name: str) -> DataFrame:
     """
     spark = summary.sparkSession
     path = scratch_path(spark, name)
-    row_count = write_counted(summary, path)
+    with releasing_shuffles(spark):
+        row_count = write_counted(summary, path)
     stored = spark.read.schema(summary.schema).parquet(path)
     small = row_count <= MAX_BROADCAST_ROWS and Folder(spark, path).size() <= MAX_BROADCAST_BYTES
     return F.broadcast(stored) if small else stored

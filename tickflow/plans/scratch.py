@@ -2,15 +2,18 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.session import overridden
 from tickflow.sources.folders import OwnFolder
 
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,10 +57,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each write of a block give back its shuffle files as it ends.
+
+    Spark keeps them until its garbage collector happens to run, so a job of several steps would
+    need disk for the sum of their shuffles instead of the largest.
+    """
+    return overridden(spark, RELEASE_SHUFFLES_SETTING, True)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

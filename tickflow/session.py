@@ -27,7 +27,7 @@ def build_session(
 
 
 @contextmanager
-def overridden(spark: SparkSession, setting: str, value: int | None) -> Iterator[None]:
+def overridden(spark: SparkSession, setting: str, value: int | bool | None) -> Iterator[None]:
     """Hold a setting at `value`, if there is one, for a block, then leave it as it was."""
     if value is None:
         yield
