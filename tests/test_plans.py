@@ -96,6 +96,19 @@ def test_a_scope_removes_only_its_own_scratch_data(spark):
     assert outside.count() == 3
 
 
+def test_steps_leave_only_their_last_result(spark):
+    given, read = scratch.materialize(spark.range(3), "given"), []
+
+    def doubled(rows):
+        helper = scratch.materialize(rows.selectExpr("2 * id AS id"), "helper")
+        read.extend(frame.inputFiles()[0] for frame in (rows, helper))
+        return helper
+
+    result = scratch.in_steps(given, [("first", doubled), ("second", doubled)])
+    assert sorted(row.id for row in result.collect()) == [0, 4, 8]
+    assert [os.path.exists(urlparse(file).path) for file in read] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("store", [scratch.materialize, lookups.lookup_table])
 def test_a_stored_result_gives_back_its_shuffle_files(spark, store):
     manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -35,10 +35,13 @@ def _application_folder(spark: SparkSession, shared_folder: str) -> str:
     return folder.path
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark, _shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under `spark.checkpoint.dir`; `name` only says what it is for."""
-    parent = _scope.get() or _application_folder(spark, _shared_folder(spark))
-    return f"{parent}/{name}-{uuid4().hex[:12]}"
+    return f"{_current_folder(spark)}/{name}-{uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -66,14 +69,36 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, RELEASE_SHUFFLES_SETTING, True)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them from there."""
-    path = scratch_path(rows.sparkSession, name)
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Compute `rows` once into a scratch table and read them from there."""
+    return _stored(rows, scratch_path(rows.sparkSession, name))
+
+
+def in_steps(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named steps in turn, each to the stored result of the one before.
+
+    Once a step's result is stored, its scratch data and the result before it are removed, so the
+    shared folder holds two results at most. The given `rows` are only read.
+    """
+    spark, previous = rows.sparkSession, None
+    for name, step in steps:
+        folder = OwnFolder(spark, _current_folder(spark), name)
+        with scratch_scope(spark):
+            rows = _stored(step(rows), folder.path)
+        if previous is not None:
+            previous.remove()
+        previous = folder
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the writes of a block. Lineage stays, so lost partitions are recomputed."""
