@@ -7,6 +7,7 @@ table passes through every stage.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tickflow.llm.quality import score_quality
 from tickflow.llm.queries import PIECE_MODEL, documents, quality_model, table
 from tickflow.llm.simhash import drop_near_copies
 from tickflow.llm.suffix_dedup import remove_repeats
-from tickflow.plans.scratch import materialize, scratch_scope
+from tickflow.plans.scratch import in_steps, scratch_scope
 from tickflow.session import build_session
 
 
@@ -80,11 +81,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet for the next to read."""
-    docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to `documents`, storing each result as Parquet for the next to read.
+
+    A stored result is removed when the next is complete, so at most two copies of the corpus exist
+    beside the input.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return in_steps(documents(spark, sf_dir), steps)
 
 
 def main() -> None:
