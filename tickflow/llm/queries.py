@@ -1,9 +1,11 @@
 """The corpus operators with their production settings, as functions of `(spark, data_dir)`.
 
-`data_dir` holds `documents`, `labels`, `benchmark` and `pages` as `<name>.parquet`. Tokenizer files
-are taken from the folder that `TOKENIZER_DIR` names.
+`data_dir` holds `documents`, `labels`, `benchmark`, `pages` and `embeddings` as `<name>.parquet`.
+Tokenizer files are taken from the folder that `TOKENIZER_DIR` names.
 """
 
+from hashlib import sha256
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tickflow.llm.batches import tokenizer_file
 from tickflow.llm.decontamination import mark_contamination
 from tickflow.llm.license_templates import BASE_PHRASES
 from tickflow.llm.licenses import label_list, scan_licenses
+from tickflow.llm.mixing import mix_sources, repeating
 from tickflow.llm.pieces import encode_pieces
 from tickflow.llm.quality import score_quality, train_quality_model
 from tickflow.llm.rows import utf8
@@ -21,7 +24,9 @@ from tickflow.llm.suffix_dedup import remove_repeats
 from tickflow.llm.token_counts import count_tokens
 from tickflow.llm.token_files import read_token_files, write_token_files
 from tickflow.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
-from tickflow.plans.scratch import scratch_path
+from tickflow.llm.vector_codes import encode_vectors, train_codebooks
+from tickflow.plans.lookups import join_null_safe, lookup_table
+from tickflow.plans.scratch import materialize, scratch_path
 from tickflow.sources.tables import spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -33,6 +38,7 @@ URL_RULES = (
     (BLOCK, "example.com", "/de/"),
     (ALLOW, "org", "/fr/"),
 )
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,3 +135,28 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         "labels",
         "score",
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's 16-byte code and its error, its label's error, and the codebooks' digest."""
+    vectors = table(spark, data_dir, "embeddings")
+    books = train_codebooks(vectors)
+    coded = encode_vectors(vectors, books).select("vec_id", "label", "code", "error")
+    coded = materialize(coded, "vector-codes")
+    # An error that passed 64 bits is null, and so is any sum that it belongs to.
+    label_error = F.when(F.every(F.isnotnull("error")), F.try_sum("error")).alias("label_error")
+    labels = coded.where(F.isnotnull("code")).groupBy("label").agg(label_error)
+    digest = sha256(",".join(map(str, books.components())).encode()).hexdigest()
+    return join_null_safe(coded, lookup_table(labels, "label-errors"), ["label"], "left").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of 150% of the corpus, weighted by source."""
+    mix = mix_sources(documents(spark, data_dir), repeating(SOURCE_WEIGHTS), volume=1.5)
+    return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source")
