@@ -199,6 +199,9 @@ BREAKOUTS = [
     "]}",
     '],"items":[{},{}',
     ',{"_seal":null}]}',
+    ',"whole":true}',
+    ',"whole":true,"x":"',
+    ',"x":{"y":1',
 ]
 
 
@@ -272,3 +275,75 @@ def test_the_quarantine_tells_repeated_nested_keys_from_broken_json(spark):
     bus = small_frame(spark, rows, "bus_partition long, bus_offset long, value string")
     quarantined = messages.rejected(messages.parse_messages(bus))
     assert dict(quarantined.select("value", "reason").collect()) == reasons
+
+
+# Members that JSON allows and parsers commonly refuse.
+UNWIELDY = [
+    '"x": ' + "[" * 50_000 + "]" * 50_000,
+    '"x": ' + '{"k":' * 1200 + "1" + "}" * 1200,
+    '"x": ' + "7" * 100_000,
+    '"x": 0.' + "7" * 1200 + "e-" + "9" * 30,
+    '"' + "n" * 60_000 + '": 1',
+    '"x": {"' + "\\n" * 60_000 + '": "{}[]:,"}',
+    '"price": {"k": 1, "k": 2}',
+    '"symbol": ' + "[" * 1200 + "]" * 1200,
+    '"whole": true, "members": [], "fault": 1, "name": "price", "in{": 2',
+]
+
+
+def test_no_valid_tick_is_lost_to_what_else_its_message_holds(spark):
+    valid = [PLAIN.replace("{", f"{{{extra}, ") for extra in UNWIELDY]
+    assert outcomes(spark, valid) == [("A", Decimal("1.5"), 10, "0%", at(TIME))] * len(valid)
+    drift = messages.schema_drift(as_messages(spark, valid))
+    assert rows_of(drift.where("expected"), "messages") == [(len(valid),)] * 5
+    assert rows_of(drift.where("length(field) > 99"), "field") == [("n" * 60_000,)]
+
+    unbalanced = [valid[0].replace("[]", "[}"), valid[0].replace("[]", "["), valid[1][:-1]]
+    assert outcomes(spark, unbalanced) == ["malformed"] * 3
+    assert outcomes(spark, [PLAIN[:-1] + f", {UNWIELDY[7]}}}"]) == ["wrong_type"]
+
+
+def test_prices_are_rounded_once_from_their_digits(spark):
+    prices = {
+        "1.2345678901234567e13": "12345678901234.567",
+        "0.0000" + "4" + "9" * 45: None,
+        "0.00005" + "0" * 45: "0.0001",
+        "1.00004" + "9" * 200_000: "1",
+        "0." + "0" * 1200 + "25E+1201": "2.5",
+        "25" + "0" * 1200 + "e-1201": "2.5",
+        "99999999999999.99994" + "9" * 30: "99999999999999.9999",
+        "9999999999999999995e-5": None,
+        "1e-999999999": None,
+        "1e" + "9" * 400: None,
+        "0e" + "9" * 400: None,
+        "1e" + "0" * 400: "1",
+    }
+    found = outcomes(spark, [PLAIN.replace("1.5", text) for text in prices])
+    assert [outcome if outcome == "bad_price" else outcome[1] for outcome in found] == [
+        Decimal(price) if price else "bad_price" for price in prices.values()
+    ]
+
+
+def test_random_token_sequences_are_objects_exactly_if_pythons_parser_says_so(spark):
+    rng = random.Random(1)
+    tokens = [*"{}[],:", "{}", "[]", '"a":', '"whole":true', '"}"', '"\\""', '"', "1", " ", "null"]
+    texts = [
+        rng.choice(["{", '{"a":', '{"a":[', ""])
+        + "".join(rng.choices(tokens, k=rng.randrange(6)))
+        + rng.choice(["}", "}", "]}", ""])
+        for _ in range(30_000)
+    ]
+    results = outcomes(spark, texts)
+    assert results.count("no_symbol") > 1000
+    assert [t for t, result in zip(texts, results) if result != expected_outcome(t)] == []
+
+
+def test_no_usable_response_is_lost_to_what_else_it_holds(spark):
+    fields = '"05. price": 1.2345678901234567e13, "06. volume": "7"'
+    bodies = [f'{{{extra}, "Global Quote": {{{extra}, {fields}}}}}' for extra in UNWIELDY]
+    bodies.append(f'{{"Global Quote": "busy", "Global Quote": {{{fields}}}}}')
+    bodies.append(f'{{"Global Quote": {{{fields}, "10. change percent": {{"k": 1, "k": 2}}}}}}')
+    responses = small_frame(spark, [("A", START, body) for body in bodies], schemas.QUOTE_RESPONSE)
+    assert rows_of(quotes.parse_responses(responses), "reason", "price", "volume") == [
+        (None, Decimal("12345678901234.567"), 7)
+    ] * len(bodies)

@@ -10,17 +10,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tickflow.schemas import PRICE
+
 UNITS_PER_PRICE = 10_000
 UNITS_PER_CENT = 100
 WIDE = DecimalType(38, 0)
 LONG_MAX = 2**63 - 1
 
+_SHORT_NUMBER = r"\A-?\d{1,13}+(?:\.\d{1,20}+)?\z"
+# A sign, whole digits, decimals and an exponent.
+_ANY_NUMBER = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
+
 
 def column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
 
 
+def parse_price(text: Column | str) -> Column:
+    """A number of any length as a price, rounded once from its digits; null if none fits.
+
+    Digits beyond those that a price can hold never tip the rounding, so they are not converted.
+    """
+    text = column(text)
+    sign, whole, decimals, power = (F.regexp_extract(text, _ANY_NUMBER, n) for n in range(1, 5))
+    digits = F.regexp_replace(F.concat(whole, decimals), r"\A0++", "")
+    exponent = F.when(power == "", 0).otherwise(power.cast("double"))
+    point = F.length(digits) - F.length(decimals) + exponent
+    point = F.greatest(F.least(point, F.lit(PRICE.precision)), F.lit(-PRICE.precision)).cast("int")
+    leading = F.left(digits, F.lit(PRICE.precision + 1))
+    short = F.concat(sign, F.lit("0."), leading, F.lit("0e"), point)
+    number = F.when(text.rlike(_SHORT_NUMBER), text).when(text.rlike(_ANY_NUMBER), short)
+    return number.try_cast(PRICE)
+
+
 def to_units(price: Column | str) -> Column:
     """A decimal price as whole ten-thousandths."""
     return (column(price) * UNITS_PER_PRICE).cast("long")
@@ -39,6 +62,11 @@ def from_cents(cents: Column | str) -> Column:
     return column(cents) / 100
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """The sum of doubles at 2 places, which is the same in any order."""
+    return (F.sum(to_cents(amount).cast(WIDE)) / 100).cast("double")
+
+
 def int_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that drops the remainder."""
     return F.call_function("div", dividend, F.lit(divisor))

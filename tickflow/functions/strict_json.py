@@ -1,79 +1,84 @@
-"""Strict JSON on the JVM.
+"""Strict and exact JSON on the JVM.
 
-Spark's defaults are forgiving: they accept NaN and single quotes, ignore text after the document,
-and turn `"1.5"` into a number and `7` into a string. Parsing fields as variants keeps their JSON
-type, and tells an explicit null from a missing key.
-"""
+Spark's reader cannot be asked for a payload's fields directly. It ignores text after the document,
+converts between strings and numbers, takes long numbers through doubles, and gives up on long names
+and on objects that repeat a key. So every object is first rewritten as the list of its members:
+
+    {"price": 1e2}  becomes  [{"": 0}, {"name": "price", "quoted": "", "bare": "1e2", "in": 1e2}]
 
-import re
+Names and the wording of values are now strings, and the values themselves are only checked. Each
+bracket is still closed by its own kind, so the result is JSON exactly if the payload is.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
     "columnNameOfCorruptRecord": "fault",
 }
 
-# The kind of JSON value for the first letters of each variant type.
-_KINDS = {
-    "STR": "string",
-    "BIG": "integer",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "OBJ": "object",
-    "ARR": "array",
-}
-# The JSON type for the first letter of a value whose strings are marked.
-_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
-
-
-def with_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add `text` parsed as a struct or map; null unless it is exactly one JSON object."""
-    # The parser stops after the first value, and it skips a field that it cannot read. Wrapped like
-    # this, the text has to be read to its end, and any fault in it fills the `fault` column. A text
-    # that closes the array or opens another loses a seal, and it cannot hold its own digest.
-    digest = F.col(f"{name}_digest")
-    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
-    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    item = re.sub("^struct<", "struct<_seal: string, ", schema)
-    parsed = F.from_json(wrapped, f"items array<{item}>, fault string", _STRICT)
-    items = F.col(name)["items"]
-    is_whole = F.col(name)["fault"].isNull() & (F.array_size(items) == 3)
-    for end in (0, 2):
-        is_whole &= F.get(items, end)["_seal"] == digest
-    return (
-        rows.withColumn(f"{name}_digest", F.sha2(text, 256))
-        .withColumn(name, parsed)
-        .withColumn(name, F.when(is_whole, F.get(items, 1)))
-        .drop(digest)
-    )
-
-
-def with_field_types(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the `names` of an object's top-level fields, repeats included, and their JSON `types`.
-
-    Values are read as text, so what they hold does not matter. A letter put at the start of every
-    string first keeps `"1"` apart from `1`.
+SPACE = r"[ \t\n\r]*+"
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CONTENT}"'
+# Each match starts where the last one ended and skips whole strings, so none lies inside a string.
+_REWRITES = (
+    (rf'(?s)\G((?:[^"{{]++|{_STRING})*+)\{{', "$1[{"),
+    (rf'(?s)\G((?:[^"}}]++|{_STRING})*+)\}}', "$1}]"),
+    (
+        rf'(?s)\G((?:[^"]++|{_STRING}(?!{SPACE}:))*+)({_STRING}){SPACE}:'
+        rf'(?={SPACE}(?:"({_CONTENT})"|\[(\{{)|(\[|[\w.+-]*+)))',
+        '$1"":0},{"name":$2,"quoted":"$3","bare":"$4$5","in$4":',
+    ),
+)
+_MEMBER = "name: string, quoted: string, bare: string"
+_INNER = "in{"
+# The JSON type for the first letter of a member's `bare` wording. All others are numbers.
+_TYPES = {"": "string", "n": "null", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+
+
+def with_members(rows: DataFrame, text: Column, nested: bool = False) -> DataFrame:
+    """Add the `members` of `text` in order; null unless it is exactly one JSON object.
+
+    The first entry is a filler without a name. With `nested`, `inner_members` goes one level down.
     """
-    marked = F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')
-    types = ", ".join(f"'{first}', '{kind}'" for first, kind in _TYPES.items())
-    kind = f"IF(value IS NULL, 'null', coalesce(map({types})[left(value, 1)], 'number'))"
-    return with_object(rows, "fields", marked, "map<string, string>").selectExpr(
-        *rows.columns,
-        "transform(map_keys(fields), name -> substring(name, 2)) AS names",
-        f"transform(map_values(fields), value -> {kind}) AS types",
-    )
+    for pattern, replacement in _REWRITES:
+        text = F.regexp_replace(text, pattern, replacement)
+    # No name of the payload is left as a key, so only a text read to its end comes out `whole`.
+    wrapped = F.concat(F.lit('{"members":'), text, F.lit(',"whole":true}'))
+    fields = f"{_MEMBER}, `{_INNER}`: array<struct<{_MEMBER}>>" if nested else _MEMBER
+    layout = f"members array<struct<{fields}>>, whole boolean, fault string"
+    parsed = F.col("members")
+    is_object = parsed["whole"] & parsed["fault"].isNull() & F.get(parsed["members"], 0).isNotNull()
+    read = rows.withColumn("members", F.from_json(wrapped, layout, _STRICT))
+    return read.withColumn("members", F.when(is_object, parsed["members"]))
+
+
+def member(members: Column, name: Column | str) -> Column:
+    """The last member of this name, or null."""
+    from_end = F.array_position(F.reverse(members["name"]), name).cast("int")
+    return F.get(members, F.array_size(members) - from_end)
+
+
+def inner_members(outer: Column) -> Column:
+    """The members of a member whose value is an object, else null."""
+    return outer[_INNER]
 
 
-def variant_struct(*names: str) -> str:
-    """The schema of an object's `names`, each keeping whatever JSON type it has."""
-    return "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">"
+def type_of(found: Column) -> Column:
+    """`string`, `number`, `boolean`, `null`, `object` or `array`; null for a missing member."""
+    first, json_type = F.left(found["bare"], F.lit(1)), F.when(found.isNull(), None)
+    for letter, name in _TYPES.items():
+        json_type = json_type.when(first == letter, name)
+    return json_type.otherwise("number")
 
 
-def kind_sql(variant: str) -> str:
-    """SQL for `string`, `integer` (64 bits), `number`, `boolean`, `object`, `array` or `null`."""
-    kinds = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _KINDS.items())
-    return f"coalesce(map({kinds})[left(schema_of_variant({variant}), 3)], 'null')"
+def text_of(found: Column) -> Column:
+    """A string's content, or a number or boolean exactly as it was written; else null."""
+    bare = found["bare"]
+    return F.when(bare == "", found["quoted"]).when(~bare.isin("null", "{", "["), bare)

@@ -1,24 +1,28 @@
 """Tick messages: encoding them, checking them against the event schema, and watching for drift."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.strict_json import kind_sql, variant_struct, with_field_types, with_object
+from tickflow.functions.exact import parse_price
+from tickflow.functions.strict_json import member, text_of, type_of, with_members
 from tickflow.functions.utc import SECOND, parse_iso, utc_date
 from tickflow.plans.fence import computed_once
 from tickflow.schemas import BUS_POSITION, TICK, TICK_COLUMNS
 
-# The kinds of JSON value that each field of an event may have, besides null.
-EVENT_KINDS = {
-    "symbol": ("string",),
-    "price": ("integer", "number"),
-    "volume": ("integer",),
-    "change_percent": ("string",),
-    "timestamp": ("string",),
+# The JSON type that each field of an event must have, unless it is null or missing.
+EVENT_TYPES = {
+    "symbol": "string",
+    "price": "number",
+    "volume": "number",
+    "change_percent": "string",
+    "timestamp": "string",
 }
 
 # Nearly all messages have the publisher's own layout: these five keys in this order, no escapes.
-# Such a text is valid JSON, and splitting it at its quotes is three times as fast as parsing it.
+# Such a text is valid JSON, and splitting it at its quotes is far faster than parsing it.
 _TEXT = r'"[^"\\\x00-\x1f]*+"'
 _WHOLE = r"-?(?:0|[1-9]\d{0,17})"
 _PLAIN_LAYOUT = (
@@ -61,33 +65,43 @@ def decode_events(messages: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add each message's tick columns, and the `reason` to reject it, which is null if it is valid.
 
-    Unknown fields are ignored. A bad message never fails the job. Works on streams too.
+    Unknown fields are ignored, however long or deep, and of a repeated name the last value counts.
+    Prices are rounded from their digits. A bad message never fails the job. Works on streams too.
     """
-    value = F.col("value")
+    value, is_plain, members = F.col("value"), F.isnotnull("parts"), F.col("members")
     split = messages.withColumn("parts", F.when(value.rlike(_PLAIN_LAYOUT), F.split(value, '"')))
-    other = F.when(F.isnull("parts"), value)
-    parsed = with_object(split, "event", other, variant_struct(*EVENT_KINDS))
+    found = with_members(split, F.when(~is_plain, value))
+    found = found.withColumns({name: member(members, name) for name in EVENT_TYPES})
 
-    types = {field.name: field.dataType.simpleString() for field in TICK} | {"timestamp": "string"}
-    well_typed = " AND ".join(
-        f"{kind_sql(f'event.{name}')} IN {('null', *kinds)}" for name, kinds in EVENT_KINDS.items()
-    )
-    decoded = parsed.selectExpr(
+    mistyped = (~type_of(F.col(name)).isin("null", wanted) for name, wanted in EVENT_TYPES.items())
+    texts = found.select(
         *messages.columns,
         *(
-            f"IF(parts IS NULL, try_variant_get(event.{name}, '$', '{types[name]}'),"
-            f" try_cast({plain} AS {types[name]})) AS {name}"
+            F.when(is_plain, F.expr(plain)).otherwise(text_of(F.col(name))).alias(name)
             for name, plain in _PLAIN_FIELDS.items()
         ),
-        f"""CASE WHEN parts IS NOT NULL THEN NULL WHEN event IS NULL THEN 'malformed'
-                 WHEN NOT ({well_typed}) THEN 'wrong_type' END AS reason""",
-    ).withColumn("timestamp", parse_iso("timestamp"))
+        F.when(is_plain, None)
+        .when(members.isNull(), "malformed")
+        .when(reduce(or_, mistyped), "wrong_type")
+        .alias("reason"),
+    )
+    typed = texts.withColumns(
+        {
+            "price": parse_price("price"),
+            "volume": F.col("volume").try_cast("long"),
+            "has_volume": F.isnotnull("volume"),
+            "timestamp": parse_iso("timestamp"),
+        }
+    )
     reason = F.expr(
-        """CASE WHEN reason IS NOT NULL THEN reason WHEN symbol IS NULL THEN 'no_symbol'
+        """CASE WHEN reason IS NOT NULL THEN reason
+                WHEN has_volume AND volume IS NULL THEN 'wrong_type'
+                WHEN symbol IS NULL THEN 'no_symbol'
                 WHEN price IS NULL OR price <= 0 THEN 'bad_price'
                 WHEN timestamp IS NULL THEN 'bad_timestamp' END"""
     )
-    return computed_once(decoded.withColumn("reason", reason), *TICK_COLUMNS, "reason")
+    judged = typed.withColumn("reason", reason).drop("has_volume")
+    return computed_once(judged, *TICK_COLUMNS, "reason")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -97,13 +111,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """All other messages as they came, with the first reason that applies."""
-    invalid = parsed.where(F.isnotnull("reason"))
-    # No variant can hold an object that repeats a key. Such a message is JSON all the same, and
-    # an object is the wrong type for every field.
-    unread = F.when(F.col("reason") == "malformed", F.col("value"))
-    skimmed = with_object(invalid, "skimmed", unread, "struct<symbol: string>")
-    reason = F.when(F.isnotnull("skimmed"), "wrong_type").otherwise(F.col("reason"))
-    return skimmed.select(*BUS_POSITION.names, "value", reason.alias("reason"))
+    return parsed.where(F.isnotnull("reason")).select(*BUS_POSITION.names, "value", "reason")
 
 
 def message_ticks(messages: DataFrame) -> DataFrame:
@@ -118,18 +126,14 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     texts = messages.groupBy(utc_date("enqueued_at").alias("date"), text.alias("text")).agg(
         F.count("*").alias("messages"), F.min("enqueued_at").alias("first_seen")
     )
-    layouts = with_field_types(texts, F.col("text")).drop("text")
-    from_end = F.array_position(F.reverse("names"), F.col("field"))
-    expected = [
-        f"{name} {'string' if 'string' in kinds else 'number'}"
-        for name, kinds in EVENT_KINDS.items()
-    ]
+    members = F.col("members")
+    names = F.array_distinct(F.array_compact(members["name"]))
+    expected = [f"{name} {wanted}" for name, wanted in EVENT_TYPES.items()]
     return (
-        computed_once(layouts, "names", "types")
-        .select("*", F.posexplode("names").alias("index", "field"))
-        # Of a name that is repeated, the last value counts.
-        .where(F.col("index") + from_end == F.array_size("names"))
-        .groupBy("date", "field", F.col("types")[F.col("index")].alias("json_type"))
+        computed_once(with_members(texts, F.col("text")).drop("text"), "members")
+        .withColumn("field", F.explode(names))
+        .withColumn("last", member(members, F.col("field")))
+        .groupBy("date", "field", type_of(F.col("last")).alias("json_type"))
         .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"))
         .withColumn("expected", F.concat_ws(" ", "field", "json_type").isin(expected))
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.strict_json import kind_sql, variant_struct, with_object
+from tickflow.functions.exact import parse_price
+from tickflow.functions.strict_json import SPACE, inner_members, member, text_of, with_members
 from tickflow.functions.utc import HOUR, period_start
 from tickflow.plans.fence import computed_once
-from tickflow.schemas import PRICE, TICK_COLUMNS
+from tickflow.schemas import TICK_COLUMNS
 
 # The quote service's names for the quote object and for its price, volume and change.
 QUOTE_KEY = "Global Quote"
@@ -18,7 +19,17 @@ DEFAULT_PRICE = "0"
 DEFAULT_VOLUME = "0"
 DEFAULT_CHANGE = "0%"
 
-_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
+_FIELDS = {
+    "price": (PRICE_KEY, DEFAULT_PRICE),
+    "volume": (VOLUME_KEY, DEFAULT_VOLUME),
+    "change_percent": (CHANGE_KEY, DEFAULT_CHANGE),
+}
+# Nearly all responses are a quote of short strings and nothing else, which Spark reads as it is.
+_TEXT = rf'{SPACE}"[^"\\\x00-\x1f]{{0,200}}+"{SPACE}'
+_PLAIN_LAYOUT = (
+    rf'\A{SPACE}\{{{SPACE}"{QUOTE_KEY}"{SPACE}:{SPACE}'
+    rf"\{{{_TEXT}:{_TEXT}(?:,{_TEXT}:{_TEXT})*+\}}{SPACE}\}}{SPACE}\z"
+)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -26,36 +37,32 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     The event has the requested symbol and the poll time. A missing quote or key takes its default,
     so a throttling notice becomes an event with price 0, which ingest drops. A value that is there
-    but unreadable, null included, is an error.
+    but unreadable, null included, is an error. The change is never one: if it has no text of its
+    own, as an object or array has not, it is null.
     """
-    layout = f"struct<`{QUOTE_KEY}`: {variant_struct(PRICE_KEY, VOLUME_KEY, CHANGE_KEY)}>"
-    quote = F.col("response")[QUOTE_KEY]
-    parsed = with_object(responses, "response", F.col("body"), layout)
-    # Only a response without a quote is parsed again, to tell a missing quote from a broken one.
-    quoteless = F.when(quote.isNull(), F.col("body"))
-    parsed = with_object(parsed, "keys", quoteless, "map<string, string>")
-    is_broken = quote.isNull() & F.coalesce(F.map_contains_key("keys", QUOTE_KEY), F.lit(True))
+    body, is_plain = F.col("body"), F.col("is_plain")
+    keys = ", ".join(f"`{key}`: string" for key, _ in _FIELDS.values())
+    plain = F.from_json(F.when(is_plain, body), f"`{QUOTE_KEY}` struct<{keys}>")[QUOTE_KEY]
+    sorted_out = responses.withColumn("is_plain", F.ifnull(body.rlike(_PLAIN_LAYOUT), F.lit(False)))
+    quote = inner_members(F.col("quote"))
+    found = (
+        with_members(sorted_out, F.when(~is_plain, body), nested=True)
+        .withColumns({"plain": plain, "quote": member(F.col("members"), QUOTE_KEY)})
+        .withColumns({name: member(quote, key) for name, (key, _) in _FIELDS.items()})
+    )
 
-    def text(key: str, default: str) -> Column:
-        given = F.try_variant_get(quote[key], "$", "string")
-        return F.when(quote[key].isNull(), default).otherwise(given)
+    def text(name: str) -> Column:
+        key, default = _FIELDS[name]
+        otherwise = F.ifnull(F.col("plain")[key], F.lit(default))
+        return F.when(F.isnotnull(name), text_of(F.col(name))).otherwise(otherwise).alias(name)
 
-    volume_kind = F.expr(kind_sql(f"response.`{QUOTE_KEY}`.`{VOLUME_KEY}`"))
-    texts = parsed.select(
+    is_broken = ~is_plain & (F.isnull("members") | (F.isnotnull("quote") & quote.isNull()))
+    typed = found.select(
         "symbol",
-        text(PRICE_KEY, DEFAULT_PRICE).alias("price"),
-        # As text, an unquoted 12.0 would pass for a whole number.
-        F.when(volume_kind != "number", text(VOLUME_KEY, DEFAULT_VOLUME)).alias("volume"),
-        text(CHANGE_KEY, DEFAULT_CHANGE).alias("change_percent"),
+        *map(text, _FIELDS),
         F.col("fetched_at").alias("timestamp"),
         is_broken.alias("is_broken"),
-    )
-    typed = texts.withColumns(
-        {
-            "price": F.when(F.col("price").rlike(_NUMBER), F.col("price")).try_cast(PRICE),
-            "volume": F.col("volume").try_cast("long"),
-        }
-    )
+    ).withColumns({"price": parse_price("price"), "volume": F.col("volume").try_cast("long")})
     reason = F.expr(
         """CASE WHEN is_broken THEN 'bad_response' WHEN price IS NULL THEN 'bad_price'
                 WHEN volume IS NULL THEN 'bad_volume' END AS reason"""
