@@ -143,13 +143,17 @@ def choose_cuts(
     order: Sequence[str],
     behind: int,
     ahead: int,
+    slice_rows: int | None = None,
 ) -> Cuts | None:
-    """Cuts for `rows` with overlaps of `behind` and `ahead` rows; None if they are too few."""
+    """Cuts for `rows` with overlaps of `behind` and `ahead` rows; None if they are too few.
+
+    Slices are sized for narrow rows such as ticks, unless `slice_rows` asks for another size.
+    """
     spark = rows.sparkSession
     overlap = behind + ahead
     slice_count = min(
-        row_count // int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),
-        max(spark.sparkContext.defaultParallelism, math.ceil(row_count / TARGET_ROWS)),
+        row_count // (slice_rows or int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))),
+        max(spark.sparkContext.defaultParallelism, -(-row_count // (slice_rows or TARGET_ROWS))),
         MAX_SAMPLE_ROWS // max(MIN_SAMPLE_PER_SLICE, 2 * overlap),
     )
     if slice_count < 2:
