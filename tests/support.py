@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +53,18 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _plain((frame.select(*columns) if columns else frame).toArrow())
 
 
+def jobs_of(spark, action) -> int:
+    """How many Spark jobs an action starts."""
+    group, context = uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in a folder."""
     connection = duckdb.connect()

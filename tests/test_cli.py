@@ -3,14 +3,18 @@ import pytest
 from tests.support import rows_of
 from tickflow import cli
 from tickflow.queries import inputs
+from tickflow.sources import folders
 from tickflow.sources.loads import LoadTable
+from tickflow.sources.tables import read_table
 
 
 @pytest.fixture
-def run(spark, tmp_path, hostile_dir):
+def run(spark, tmp_path, hostile_dir, monkeypatch):
     """Run a command line in which `@name` is a scratch path and `<name` an input table."""
 
     def run_line(line: str) -> int:
+        # Each line would be a process of its own.
+        monkeypatch.setattr(folders, "_RUN_SECRET", line)
         places = {"@": f"{tmp_path}/{{}}", "<": f"{hostile_dir}/{{}}.parquet"}
         words = [places[w[0]].format(w[1:]) if w[0] in places else w for w in line.split()]
         return cli.main(words, spark)
@@ -36,7 +40,7 @@ def test_from_responses_to_the_daily_run(spark, run, tmp_path, capsys):
     assert [run(line) for line in lines] == [0] * len(lines)
 
     raw = LoadTable(spark, str(tmp_path / "raw"))
-    assert raw.read().count() == spark.read.parquet(str(tmp_path / "out/moving_avg")).count() > 0
+    assert raw.read().count() == read_table(spark, str(tmp_path / "out/moving_avg")).count() > 0
     history = spark.read.parquet(str(tmp_path / "history"))
     assert rows_of(history.where("live"), "merged") == [(True,)]
     assert capsys.readouterr().out.split() == [f"{raw.folder.path}/load-1"]
@@ -47,7 +51,7 @@ def test_layout_lookup_and_export(spark, run, tmp_path, hostile_dir):
     assert run("lookup --table @by-day --symbol 0482 --out @found") == 0
     assert run("load-text --export <text_ticks --out @typed --quarantine @refused") == 0
     found, typed, refused = (
-        spark.read.parquet(str(tmp_path / name)).count() for name in ("found", "typed", "refused")
+        read_table(spark, str(tmp_path / name)).count() for name in ("found", "typed", "refused")
     )
     assert found == inputs.raw(spark, hostile_dir).where("symbol = '0482'").count()
     assert typed + refused == inputs.text_ticks(spark, hostile_dir).count()
@@ -60,3 +64,22 @@ def test_a_named_query_is_shown(spark, hostile_dir, capsys):
 
 def test_a_failed_check_sets_the_exit_status(run):
     assert run("check --raw <stock_prices --vwap @missing --spikes @missing") == 1
+
+
+def test_partitioned_ingest_restatements_and_versions(spark, run, tmp_path):
+    source = "--source <tick_messages --archive --trigger drain --checkpoint"
+    lines = [
+        f"ingest --partitioned --table @by-day {source} @c1",
+        f"ingest --batch-bytes 1 --table @raw {source} @c2",
+        f"stream bars --late-log @late --table @bars {source} @c3",
+        "rebuild vwap --raw @by-day --out @rebuilt",
+        "restate vwap --raw @raw --out @restated",
+        "versions --raw @raw --at 2999-01-01 --out @newest",
+    ]
+    assert [run(line) for line in lines] == [0] * len(lines)
+    rebuilt, restated, newest = (
+        read_table(spark, str(tmp_path / name)) for name in ("rebuilt", "restated", "newest")
+    )
+    assert rows_of(rebuilt) == rows_of(restated)
+    logged = LoadTable(spark, str(tmp_path / "late")).read()
+    assert logged.groupBy().sum("ticks").first()[0] == newest.count() > 0

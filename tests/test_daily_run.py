@@ -8,6 +8,7 @@ from tickflow.jobs import daily, quality
 from tickflow.jobs.rebuild import rebuild_vwap
 from tickflow.operators.bars import window_bars
 from tickflow.sources.loads import LoadTable
+from tickflow.sources.tables import read_table
 
 RUN_DATE = dt.date(2025, 3, 4)
 TABLES = (daily.VWAP_TABLE, daily.AVERAGES_TABLE, daily.SPIKES_TABLE)
@@ -22,7 +23,7 @@ def raw(spark, tmp_path) -> LoadTable:
 
 
 def contents(spark, out) -> list:
-    return [rows_of(spark.read.parquet(f"{out}/{table}")) for table in TABLES]
+    return [rows_of(read_table(spark, f"{out}/{table}")) for table in TABLES]
 
 
 def test_a_run_rebuilds_compacts_checks_and_summarises_in_order(spark, raw, tmp_path, caplog):
@@ -45,15 +46,16 @@ def test_a_rerun_after_a_stop_leaves_the_same_tables(spark, raw, tmp_path):
     out = str(tmp_path / "out")
     daily.daily_refresh(spark, raw.folder.path, out, RUN_DATE)
     expected = contents(spark, out)
-    # What a stop might leave: a table with some rows twice.
+    # What a stop might leave: some rows of a new edition.
     averages = f"{out}/{daily.AVERAGES_TABLE}"
-    spark.read.parquet(averages).limit(3).write.mode("append").parquet(averages)
+    read_table(spark, averages).limit(3).write.parquet(f"{averages}/edition-0123")
+    assert contents(spark, out) == expected
     daily.daily_refresh(spark, raw.folder.path, out, RUN_DATE)
     assert contents(spark, out) == expected
 
 
 def test_a_failed_rebuild_stops_the_run_before_maintenance(spark, raw, tmp_path, monkeypatch):
-    def fail(*_):
+    def fail(*args, **options):
         raise OSError("made-up failure")
 
     monkeypatch.setattr(daily, "rebuild_vwap", fail)

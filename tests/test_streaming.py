@@ -21,7 +21,7 @@ from tickflow.queries import inputs, streams_sql
 from tickflow.sources import bus, totals
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import DateIndex, read_raw, stream_raw
-from tickflow.sources.tables import small_frame
+from tickflow.sources.tables import read_table, small_frame
 from tickflow.sources.upserts import VERSION, UpsertTable
 from tickflow.streaming import alerts, bars, ingest, live
 from tickflow.streaming.replay import replay
@@ -297,5 +297,5 @@ def test_the_chain_counts_each_response_once(spark, tmp_path):
     for bodies in (["<html>"], [quote(1), "{}"], [quote(3)], []):
         land(spark, responses, *bodies)
         quotes_to_vwap(spark, str(responses), work)
-    assert rows_of(spark.read.parquet(f"{work}/vwap"), "vwap", "trade_count") == [(2, 2)]
+    assert rows_of(read_table(spark, f"{work}/vwap"), "vwap", "trade_count") == [(2, 2)]
     assert rows_of(LoadTable(spark, f"{work}/quote_errors").read(), "reason") == [("bad_response",)]

@@ -11,7 +11,8 @@ from tickflow import schemas
 from tickflow.jobs.maintenance import compact_tables
 from tickflow.jobs.rebuild import rebuild_partitioned, rebuild_vwap
 from tickflow.sources import partitioned, upserts
-from tickflow.sources.loads import RETENTION, LoadTable, SchemaMismatch
+from tickflow.sources.folders import RETENTION
+from tickflow.sources.loads import LoadTable, SchemaMismatch
 from tickflow.sources.raw import append_ticks, import_raw, read_raw
 from tickflow.sources.tables import small_frame
 from tickflow.sources.upserts import UpsertTable

@@ -2,18 +2,19 @@
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
 
 import pytest
 
-from tests.support import START, at, minute, raw_frame, rows_of, series, tick
+from tests.support import START, at, jobs_of, minute, raw_frame, rows_of, series, tick
 from tickflow import schemas
-from tickflow.jobs import corrections, daily, maintenance
-from tickflow.operators.vwap import DAY_KEYS, daily_vwap
-from tickflow.sources.folders import Folder, OwnFolder
-from tickflow.sources.loads import RETENTION, LoadTable
-from tickflow.sources.tables import small_frame
-from tickflow.sources.upserts import UpsertTable
+from tickflow.jobs import corrections, daily, maintenance, rebuild
+from tickflow.sources import folders
+from tickflow.sources.editions import Editions
+from tickflow.sources.folders import RETENTION, Folder, OwnFolder
+from tickflow.sources.loads import LoadTable
+from tickflow.sources.tables import read_table, small_frame
 
 
 @pytest.fixture
@@ -41,9 +42,20 @@ def test_retention_spares_live_and_younger_files(spark, table):
     assert table.remove_expired(now=now) == []
 
 
-def test_maintenance_removes_only_what_its_table_wrote(spark, table, monkeypatch):
-    LoadTable(spark, table.folder.path).append(raw_frame(spark, series([1])))
-    table.append(raw_frame(spark, series([2])))
+def test_replaying_upkeep_takes_no_more_jobs_for_more_dates(spark, tmp_path):
+    def jobs(days: int) -> int:
+        raw = raw_frame(spark, [tick(1, START + dt.timedelta(day)) for day in range(days)])
+        table = LoadTable(spark, str(tmp_path / str(days)))
+        return jobs_of(spark, lambda: maintenance.replay_upkeep(raw, table, at("2025-04-01")))
+
+    assert jobs(12) == jobs(2)
+
+
+def test_maintenance_removes_only_what_this_run_wrote(spark, table, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "_RUN_SECRET", "that of an earlier run")
+        table.append(raw_frame(spark, series([1])))
+    LoadTable(spark, table.folder.path).append(raw_frame(spark, series([2])))
     maintenance.compact_tables(spark, {"raw": table}, now=START)
     later = START + RETENTION + dt.timedelta(seconds=1)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -56,6 +68,14 @@ def test_maintenance_removes_only_what_its_table_wrote(spark, table, monkeypatch
     assert [segment.name for segment in table.segments()] == ["load-0", "merged-0-1"]
 
 
+def test_a_copy_of_this_runs_table_is_not_its_own(spark, table, tmp_path):
+    table.append(raw_frame(spark, series([1])))
+    table.compact(START, always=True)
+    copy = LoadTable(spark, shutil.copytree(table.folder.path, tmp_path / "copy"))
+    assert (len(copy.expired()), copy.remove_expired()) == (1, [])
+    assert len(table.remove_expired()) == 1
+
+
 def test_a_store_that_renames_by_copying_is_refused(spark, table, monkeypatch):
     monkeypatch.setattr(Folder, "qualified", lambda folder: "s3a://bucket/raw")
     with pytest.raises(OSError, match="cannot rename"):
@@ -64,8 +84,8 @@ def test_a_store_that_renames_by_copying_is_refused(spark, table, monkeypatch):
 
 def test_silent_windows_are_filled_once_from_the_best_source(spark, table, tmp_path):
     table.append(raw_frame(spark, [tick(10, minute(4)), tick(10, minute(4)), tick(3, START, "B")]))
-    vwap = UpsertTable(spark, str(tmp_path / "vwap"), DAY_KEYS)
-    vwap.upsert(daily_vwap(table.read()))
+    vwap = Editions(spark, str(tmp_path / "vwap"))
+    rebuild.rebuild_vwap(spark, table.folder.path, vwap.folder.path)
     offered = [(0, 99), (5, 20), (5, 20), (9, 30), (10, 0)]
     venue = [("A", Decimal(price), 1, "0%", minute(when), "X", None) for when, price in offered]
     export = [(" A", "80", "1", None, f"2025-03-03 10:{when}:00") for when in ("01", "06", "14")]
@@ -78,7 +98,9 @@ def test_silent_windows_are_filled_once_from_the_best_source(spark, table, tmp_p
             (30, "venue"),
             (80, "text"),
         ]
-        assert rows_of(vwap.read(), "symbol", "vwap", "version") == [("A", 30, 1), ("B", 3, 0)]
+        restated = read_table(spark, vwap.folder.path)
+        assert rows_of(restated, "symbol", "vwap") == [("A", 30), ("B", 3)]
+        assert vwap.current().number == 1
 
 
 def test_a_retraction_survives_a_stop_and_restates_later_ticks(spark, table, tmp_path, monkeypatch):
@@ -88,29 +110,31 @@ def test_a_retraction_survives_a_stop_and_restates_later_ticks(spark, table, tmp
     reviews = [(n, "A", when and minute(when), bad) for n, (when, bad) in enumerate(verdicts)]
     reviews = small_frame(spark, reviews, schemas.TICK_REVIEW)
     audit, out = str(tmp_path / "audit"), str(tmp_path / "out")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(LoadTable, "replace", stop)
-        corrections.retract_bad_prints(table, reviews, audit, out)
-    assert table.read().count() == 6
-    for retracted in (2, 0):
-        assert corrections.retract_bad_prints(table, reviews, audit, out) == retracted
+    for step, rows_left in (("rewrite", 6), ("append", 4)):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(LoadTable, step, stop)
+            corrections.retract_bad_prints(table, reviews, audit, out)
+        assert table.read().count() == rows_left
+        assert not os.path.exists(audit)
+    for _ in range(2):
+        assert corrections.retract_bad_prints(table, reviews, audit, out) == 0
         kept = LoadTable(spark, audit).read()
         assert rows_of(kept, "price", "bad_verdicts", "good_verdicts") == [(100, 2, 1)] * 2
-        spikes = spark.read.parquet(f"{out}/{daily.SPIKES_TABLE}")
+        spikes = read_table(spark, f"{out}/{daily.SPIKES_TABLE}")
         assert rows_of(spikes, "rolling_avg", "is_spike") == [(10, "NO")] * 4
 
 
-def test_a_retraction_leaves_older_folders_alone(spark, table, tmp_path):
+def test_a_retraction_rewrites_only_the_folders_that_lose_rows(spark, table, tmp_path):
     for number, price in enumerate([10, 11, 120, 13]):
         table.append(raw_frame(spark, [tick(price, minute(number))]))
     audit, out = str(tmp_path / "audit"), str(tmp_path / "out")
-    for number, folders, prices in [
-        (2, ["load-0", "load-1", "merged-2-4"], [10, 11, 13]),
-        (1, ["load-0", "merged-1-5"], [10, 13]),
+    for number, untouched, prices in [
+        (2, ["load-0", "load-1", "load-3"], [10, 11, 13]),
+        (1, ["load-0", "load-3"], [10, 13]),
     ]:
         reviews = small_frame(spark, [(1, "A", minute(number), True)], schemas.TICK_REVIEW)
         assert corrections.retract_bad_prints(table, reviews, audit, out) == 1
-        assert [segment.name for segment in table.live()] == folders
+        assert [segment.name for segment in table.pending()] == untouched
         assert rows_of(table.read(), "price") == [(price,) for price in prices]
-    with pytest.raises(ValueError, match="compacted with earlier"):
-        table.replace(table.read(), since=3)
+    assert table.compact(always=True) and not table.pending()
+    assert rows_of(table.read(), "price") == [(10,), (13,)]

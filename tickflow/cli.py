@@ -20,16 +20,21 @@ from tickflow.jobs import (
     publish,
     quality,
     rebuild,
+    restate,
 )
 from tickflow.operators.messages import message_ticks
 from tickflow.plans.scratch import scratch_scope
 from tickflow.queries import MODULES
 from tickflow.session import build_session
 from tickflow.sources import bus, partitioned
-from tickflow.sources.loads import RETENTION, LoadTable
+from tickflow.sources.editions import Editions
+from tickflow.sources.folders import RETENTION
+from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import stream_raw
 from tickflow.sources.tables import read_table
+from tickflow.sources.versions import RawVersions
 from tickflow.streaming import alerts, bars, ingest, live
+from tickflow.streaming.late_ticks import LateTickLog
 from tickflow.streaming.runner import DEFAULT_TRIGGER, UNTIL_DRAINED
 
 log = logging.getLogger(__name__)
@@ -46,6 +51,11 @@ REFRESHES = {
     "vwap": incremental.refresh_vwap,
     "moving-averages": incremental.refresh_moving_averages,
 }
+RESTATEMENTS = {
+    "vwap": restate.restate_vwap,
+    "daily-tables": daily.restate_derived_tables,
+    "partitioned": restate.refresh_partitioned,
+}
 TICK_STREAMS = {
     "bars": bars.stream_bars,
     "latest-prices": live.stream_latest_prices,
@@ -72,9 +82,9 @@ def _moment(text: str) -> dt.datetime:
 
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.servers:
-        return bus.stream_topic(spark, args.servers, args.source)
+        return bus.stream_topic(spark, args.servers, args.source, args.batch_messages)
     read = bus.stream_archive if args.archive else bus.stream_folder
-    return read(spark, args.source)
+    return read(spark, args.source, bytes_per_batch=args.batch_bytes)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -86,7 +96,11 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     sink = (args.table, args.checkpoint, args.trigger)
-    if args.distinct:
+    if args.partitioned:
+        if args.compact_every:
+            raise ValueError("a table that a stream lays out by date cannot be compacted in place")
+        query = ingest.ingest_partitioned(_messages(spark, args), *sink)
+    elif args.distinct:
         query = ingest.ingest_distinct(_messages(spark, args), *sink, args.compact_every)
     else:
         query = ingest.ingest(_messages(spark, args), *sink, args.quarantine, args.compact_every)
@@ -94,8 +108,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    ticks = message_ticks(_messages(spark, args))
-    TICK_STREAMS[args.job](ticks, args.table, args.checkpoint, args.trigger).awaitTermination()
+    stream = message_ticks(_messages(spark, args)), args.table, args.checkpoint, args.trigger
+    if not args.late_log:
+        TICK_STREAMS[args.job](*stream).awaitTermination()
+    elif args.job != "bars":
+        raise ValueError("only bars drop late ticks")
+    else:
+        with LateTickLog(spark, args.late_log) as late_log:
+            late_log.stream_bars(*stream).awaitTermination()
 
 
 def _signals(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,9 +143,15 @@ def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     retention = dt.timedelta(hours=args.retention_hours)
     report = maintenance.compact_tables(spark, {path: path for path in args.tables}, retention)
-    for line in report.collect():
-        for folder in line.expired_folders:
-            print(folder)
+    expired = [folder for line in report.collect() for folder in line.expired_folders]
+    for folder in expired + maintenance.expire_editions(spark, args.tables, retention):
+        print(folder)
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = RawVersions(spark, args.raw)
+    version = table.version_at(args.at) if args.at else args.version
+    _deliver(table.history() if version is None else table.read(version), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,16 +180,20 @@ def _parser() -> argparse.ArgumentParser:
             kind = sub.add_mutually_exclusive_group()
             kind.add_argument("--archive", action="store_true", help="source is Parquet, not text")
             kind.add_argument("--servers", help="Kafka servers; source is then a topic")
+            for unit, source in (("bytes", "folder"), ("messages", "topic")):
+                limit = f"the most {unit} of a {source} in a micro-batch; 0 for all (%(default)s)"
+                sub.add_argument(f"--batch-{unit}", type=int, default=0, metavar="N", help=limit)
         return sub
 
     sub = command(
         "daily",
-        lambda spark, a: daily.daily_refresh(spark, a.raw, a.out, a.run_date),
+        lambda spark, a: daily.daily_refresh(spark, a.raw, a.out, a.run_date, a.now),
         "rebuild the derived tables, compact, check and summarise",
         "raw",
         "out",
     )
     sub.add_argument("--run-date", type=dt.date.fromisoformat, default=daily.today())
+    sub.add_argument("--now", type=_moment, help="the time that retention goes by (the clock's)")
 
     command(
         "rebuild",
@@ -183,6 +213,27 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=REFRESHES)
     sub.add_argument("--through", type=_moment, help="leave out loads committed after this time")
 
+    command(
+        "restate",
+        lambda spark, a: RESTATEMENTS[a.job](spark, a.raw, a.out),
+        "bring rebuilt tables up to date, computing only the days that have changed",
+        "raw",
+        "out",
+    ).add_argument("job", choices=RESTATEMENTS)
+
+    command(
+        "serve",
+        lambda spark, a: Editions(spark, a.table).serve_as(a.name),
+        "give a rebuilt table a name in Spark's catalog, which follows its rebuilds",
+        "table",
+    ).add_argument("name")
+
+    sub = command("versions", _versions, "list the raw table's versions, or read one", "raw")
+    which = sub.add_mutually_exclusive_group()
+    which.add_argument("--version", type=int, help="read this version")
+    which.add_argument("--at", type=_moment, help="read the version of this time")
+    sub.add_argument("--out", metavar="PATH")
+
     command(
         "check",
         lambda spark, a: quality.require_quality(spark, a.raw, a.vwap, a.spikes),
@@ -259,12 +310,17 @@ def _parser() -> argparse.ArgumentParser:
         metavar="LOADS",
         help="compact the table, and remove this run's expired folders, after so many loads",
     )
+    sub.set_defaults(batch_bytes=bus.BATCH_BYTES, batch_messages=bus.BATCH_MESSAGES)
     mode = sub.add_mutually_exclusive_group()
+    mode.add_argument(
+        "--partitioned", action="store_true", help="lay the table out by date and symbol"
+    )
     mode.add_argument("--quarantine", metavar="PATH", help="keep invalid messages here")
     mode.add_argument("--distinct", action="store_true", help="store a resent tick only once")
 
     sub = stream("stream", _stream, "keep a table current from the messages", "source")
     sub.add_argument("job", choices=TICK_STREAMS)
+    sub.add_argument("--late-log", metavar="PATH", help="for bars: count the dropped ticks here")
 
     stream("signals", _signals, "label messages against the last stored VWAP", "source", "vwap")
 

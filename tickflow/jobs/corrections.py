@@ -1,83 +1,81 @@
 """Correcting the raw table, and restating what was derived from it.
 
 Each job commits its change to the raw table in one step and then derives the rest from what is
-stored, so a job that was stopped is simply run again.
+stored, so a job that was stopped is simply run again. Both work on the tables of the daily run, and
+ingest may go on beside them.
 """
 
 import logging
-from itertools import dropwhile
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickflow import schemas
-from tickflow.functions.utc import utc_date
-from tickflow.jobs.daily import rebuild_derived_tables
+from tickflow.jobs.daily import derived_paths, restate_derived_tables
+from tickflow.jobs.restate import restate_vwap
 from tickflow.operators.corrections import TICK_KEY, condemned, outage_fills
+from tickflow.operators.restating import days_of, ticks_of_days
 from tickflow.operators.text_ticks import convert_text, converted
-from tickflow.operators.ticks import on_dates
-from tickflow.operators.vwap import DAY_KEYS, daily_vwap
 from tickflow.plans.lookups import lookup_table
-from tickflow.plans.scratch import materialize, scratch_scope
+from tickflow.plans.scratch import scratch_scope
+from tickflow.sources.editions import Editions
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import append_ticks
-from tickflow.sources.upserts import VERSION, UpsertTable
+from tickflow.sources.tables import require_apart
+from tickflow.sources.versions import RawVersions, retract
 
 log = logging.getLogger(__name__)
 
 
+def _require_restatable(raw: LoadTable, *paths: str) -> None:
+    """Refuse before anything is changed, if a table could not be brought up to date afterwards."""
+    if raw.folder.names("[^_.]*") and not raw.segments():
+        raise ValueError(f"{raw.folder.path} is not kept load by load, so it cannot be corrected")
+    for path in paths:
+        require_apart(raw.spark, raw.folder.path, path)
+        Editions(raw.spark, path).require_nothing_else()
+
+
 def repaired_days(raw: LoadTable) -> DataFrame:
     """All rows of the dates and symbols that hold a filled-in tick, which has a `source`."""
     rows = raw.read(f"{schemas.TICK.toDDL()}, source string")
-    rows = rows.withColumn("date", utc_date("timestamp"))
-    days = lookup_table(rows.where(F.isnotnull("source")).select(*DAY_KEYS).distinct(), "repaired")
-    dates = days.agg(F.collect_set("date")).first()[0]
-    return on_dates(rows, dates).join(days, list(DAY_KEYS), "left_semi")
+    return ticks_of_days(rows, lookup_table(days_of(rows.dropna(subset="source")), "repaired"))
 
 
-def repair_outages(raw: LoadTable, venue: DataFrame, export: DataFrame, vwap_path: str) -> int:
+def repair_outages(
+    raw: LoadTable, venue: DataFrame, export: DataFrame, vwap_path: str, now: datetime | None = None
+) -> int:
     """Fill the windows in which a symbol's feed was silent; returns the number of ticks inserted.
 
-    The VWAPs of the repaired days are upserted at `vwap_path`; a table that is not there yet is
+    The VWAPs of the repaired days are restated at `vwap_path`; a table that is not there yet is
     built whole. Filled windows are no longer silent, so a second repair changes nothing.
     """
+    _require_restatable(raw, vwap_path)
     with scratch_scope(raw.spark):
         fills = outage_fills(raw.read(schemas.TICK), venue, converted(convert_text(export)))
         inserted = append_ticks(raw, fills)
-        vwap = UpsertTable(raw.spark, vwap_path, DAY_KEYS)
-        if not vwap.segments():
-            vwap.upsert(daily_vwap(raw.read(schemas.TICK)))
-        else:
-            restated = daily_vwap(repaired_days(raw)).subtract(vwap.read().drop(VERSION))
-            if not (restated := materialize(restated, "restated")).isEmpty():
-                vwap.upsert(restated)
+    restate_vwap(raw.spark, raw.folder.path, vwap_path, now)
     log.info("filled %d ticks into %s", inserted, raw.folder.path)
     return inserted
 
 
-def retract_bad_prints(raw: LoadTable, reviews: DataFrame, audit_path: str, out_dir: str) -> int:
+def retract_bad_prints(
+    raw: LoadTable, reviews: DataFrame, audit_path: str, out_dir: str, now: datetime | None = None
+) -> int:
     """Take out the ticks that most of their reviews call bad; returns how many rows went.
 
-    They are first appended, with their counts of verdicts, to the table at `audit_path`. The raw
-    table is rewritten from the oldest folder that holds one of them; reviews mostly concern recent
-    ticks, so its history stays as it is. The three derived tables under `out_dir` are then rebuilt,
-    as a retraction shifts every later window.
+    They are appended, with their counts of verdicts, to the table at `audit_path`, and earlier
+    versions of the raw table still show them. The three derived tables under `out_dir` are then
+    restated. A load that arrives meanwhile stays, and is judged by the next retraction.
     """
+    _require_restatable(raw, *derived_paths(out_dir))
     with scratch_scope(raw.spark):
-        live, verdicts = raw.live(), lookup_table(condemned(reviews), "condemned")
-        stored = raw.read_segments(live)
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_folder")
-        retracted = stored.select("*", folder).join(verdicts, TICK_KEY)
-        retracted = retracted.select(*stored.columns, *verdicts.columns[2:], "_folder")
-        retracted = materialize(retracted, "retracted")
-        count, folders = retracted.agg(F.count("*"), F.collect_set("_folder")).first()
-        if count:
-            # The tag names the state that the rows were taken from, so a retry adds none.
-            tag = f"{count}-before-{raw.next_load()}"
-            LoadTable(raw.spark, audit_path).append(retracted.drop("_folder"), tag=tag, evolve=True)
-            touched = list(dropwhile(lambda segment: segment.name not in folders, live))
-            kept = raw.read_segments(touched).join(verdicts, TICK_KEY, "left_anti")
-            raw.replace(kept.select(*stored.columns), since=touched[0].first)
-    rebuild_derived_tables(raw.spark, raw.folder.path, out_dir)
+        count = retract(raw, lookup_table(condemned(reviews), "condemned"), TICK_KEY, now)
+    versions, audit = RawVersions(raw.spark, raw.folder.path), LoadTable(raw.spark, audit_path)
+    audited = {segment.tag for segment in audit.segments() + audit.removed()}
+    for name in versions.retractions():
+        if name not in audited:
+            audit.append(versions.retracted([name], all_columns=True), tag=name, evolve=True)
+    restate_derived_tables(raw.spark, raw.folder.path, out_dir, now)
     log.info("retracted %d rows from %s", count, raw.folder.path)
     return count

@@ -9,11 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
-from tickflow.jobs.maintenance import compact_tables
+from tickflow.jobs.maintenance import compact_tables, expire_editions
 from tickflow.jobs.quality import require_quality
 from tickflow.jobs.rebuild import rebuild_rolling_tables, rebuild_vwap
+from tickflow.jobs.restate import restate_rolling_tables, restate_vwap
 from tickflow.operators.activity import run_summary
-from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import read_raw
 from tickflow.sources.tables import read_table, small_frame
 
@@ -24,6 +24,7 @@ VWAP_TABLE = "vwap"
 AVERAGES_TABLE = "moving_avg"
 SPIKES_TABLE = "price_spikes"
 BARS_TABLE = "stock_prices_agg"
+DERIVED_TABLES = (VWAP_TABLE, AVERAGES_TABLE, SPIKES_TABLE)
 
 
 @dataclass(frozen=True)
@@ -47,30 +48,50 @@ def log_summary(raw: DataFrame, spikes: DataFrame, run_date: dt.date) -> DataFra
     return small_frame(raw.sparkSession, [row], summary.schema)
 
 
-def rebuild_derived_tables(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str, int]:
+def derived_paths(out_dir: str) -> list[str]:
+    return [f"{out_dir}/{name}" for name in DERIVED_TABLES]
+
+
+def rebuild_derived_tables(
+    spark: SparkSession, raw_path: str, out_dir: str, now: dt.datetime | None = None
+) -> dict[str, int]:
     """Replace the VWAP, moving-average and spike tables side by side; returns their row counts."""
-    names = VWAP_TABLE, AVERAGES_TABLE, SPIKES_TABLE
-    vwap, averages, spikes = (f"{out_dir}/{name}" for name in names)
+    vwap, averages, spikes = derived_paths(out_dir)
     with ThreadPoolExecutor(1) as pool:
         in_this_session = inheritable_thread_target(spark)
-        vwap_job = pool.submit(in_this_session(rebuild_vwap), spark, raw_path, vwap)
-        rolling_rows = rebuild_rolling_tables(spark, raw_path, averages, spikes)
-        return dict(zip(names, (vwap_job.result(), *rolling_rows), strict=True))
+        vwap_job = pool.submit(in_this_session(rebuild_vwap), spark, raw_path, vwap, now=now)
+        rolling_rows = rebuild_rolling_tables(spark, raw_path, averages, spikes, now=now)
+        return dict(zip(DERIVED_TABLES, (vwap_job.result(), *rolling_rows), strict=True))
+
+
+def restate_derived_tables(
+    spark: SparkSession, raw_path: str, out_dir: str, now: dt.datetime | None = None
+) -> None:
+    """Give the three tables the rows of a rebuild, computing only the days that have changed."""
+    vwap, averages, spikes = derived_paths(out_dir)
+    restate_vwap(spark, raw_path, vwap, now)
+    restate_rolling_tables(spark, raw_path, averages, spikes, now)
 
 
 def daily_refresh(
-    spark: SparkSession, raw: LoadTable | str, out_dir: str, run_date: dt.date
+    spark: SparkSession,
+    raw_path: str,
+    out_dir: str,
+    run_date: dt.date,
+    now: dt.datetime | None = None,
+    always_compact: bool = False,
 ) -> DailyRun:
-    """Rebuild the three derived tables, then compact, check and summarise, in that order.
+    """Rebuild the three derived tables, then compact, free space, check and summarise.
 
-    Every step replaces its output whole or commits in one step, so a run that was stopped is simply
-    started again. Raises QualityCheckFailed if the raw, VWAP or spike table is empty. `raw` is a
-    path, or the LoadTable that wrote the loads, which lets the run remove those that have expired.
+    Every step commits at once or not at all, so a run that was stopped is simply started again.
+    Raises QualityCheckFailed if the raw, VWAP or spike table is empty. Retention goes by `now`, by
+    default the clock. New loads are rewritten only if that saves files, or with `always_compact`.
     """
-    raw_path = raw.folder.path if isinstance(raw, LoadTable) else raw
-    written = rebuild_derived_tables(spark, raw_path, out_dir)
-    vwap, spikes, bars = (f"{out_dir}/{name}" for name in (VWAP_TABLE, SPIKES_TABLE, BARS_TABLE))
-    maintenance = compact_tables(spark, {"raw": raw, BARS_TABLE: bars})
+    written = rebuild_derived_tables(spark, raw_path, out_dir, now)
+    vwap, _, spikes = derived = derived_paths(out_dir)
+    streamed = {"raw": raw_path, BARS_TABLE: f"{out_dir}/{BARS_TABLE}"}
+    maintenance = compact_tables(spark, streamed, now=now, always=always_compact)
+    expire_editions(spark, derived, now=now)
     require_quality(spark, raw_path, vwap, spikes)
     graded = read_table(spark, spikes, schemas.PRICE_SPIKES)
     return DailyRun(written, maintenance, log_summary(read_raw(spark, raw_path), graded, run_date))

@@ -1,53 +1,72 @@
-"""Bringing derived tables up to date from new loads only.
+"""Keyed tables that are kept up to date from new loads and retractions, and never rewritten whole.
 
-A refresh is one upsert, numbered by the last `loaded_at` that it took in, in microseconds. The
-table's last number is therefore also the mark from which the next refresh starts: the rows and the
-mark are committed together, and loads that were applied cannot be applied again.
+A refresh is one upsert. Its tag holds the last `loaded_at` that it took in, in microseconds, and
+the version of the raw table whose retractions it has followed. The next refresh starts from there:
+the rows and the mark are committed together, so nothing that was applied can be applied again.
 """
 
 import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.exact import LONG_MAX, from_units
 from tickflow.operators.averages import FAST, SLOW, trailing_means, with_averages
+from tickflow.operators.restating import days_in_reach, days_of, ticks_of_days
 from tickflow.operators.ticks import TICK_ORDER, dated_units, timed
 from tickflow.operators.vwap import DAY_KEYS, daily_sums, measures, merged_sums
 from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import scratch_scope
 from tickflow.plans.series import Series
-from tickflow.sources.raw import read_raw
+from tickflow.sources.editions import Editions
 from tickflow.sources.upserts import VERSION, UpsertTable
+from tickflow.sources.versions import RawVersions
 
 log = logging.getLogger(__name__)
 
 _AVERAGES = ("prev_price", f"ma_{FAST}", f"ma_{SLOW}")
 
-# Takes the new raw rows and the stored table, if any; gives all rows of the days that change.
-Changes = Callable[[DataFrame, DataFrame | None], DataFrame]
+# Takes the raw rows to add, the stored table if there is one, and the days, if any, that have been
+# taken out of it to be computed anew. Gives all rows of the days that change.
+Changes = Callable[[DataFrame, DataFrame | None, DataFrame | None], DataFrame]
+
+
+def _progress(table: UpsertTable) -> tuple[int | None, int]:
+    """The last `loaded_at` and the last version of the raw table that a table has taken in."""
+    tags = [segment.tag for segment in table.segments() if segment.tag]
+    return tuple(map(int, tags[-1].split("."))) if tags else (table.last_load(), -1)
 
 
 def _refresh(
     spark: SparkSession, changes: Changes, raw_path: str, path: str, through: dt.datetime | None
 ) -> int:
-    raw, table = read_raw(spark, raw_path), UpsertTable(spark, path, DAY_KEYS)
-    mark = table.last_load()
-    if mark is not None:
-        raw = raw.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+    if Editions(spark, path).current():
+        raise FileExistsError(f"{path} is a table of the daily run; restate it instead")
+    versions, table = RawVersions(spark, raw_path), UpsertTable(spark, path, DAY_KEYS)
+    raw, (mark, followed) = versions.read(), _progress(table)
+    is_old = F.lit(False) if mark is None else F.col("loaded_at") <= F.timestamp_micros(F.lit(mark))
+    new = raw.where(~is_old)
     if through is not None:
-        raw = raw.where(F.col("loaded_at") <= through)
+        new = new.where(F.col("loaded_at") <= through)
     # The mark is a load that was seen, not the time of day, so a load in flight is never skipped.
-    newest = raw.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    if newest is None and mark is not None:
-        return mark
-    new_mark = max(0, newest or 0)
+    newest = new.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    retractions = [] if mark is None else versions.retractions(followed)
+    if newest is None and mark is not None and not retractions:
+        return table.last_load()
+
+    new_mark = max(0, mark or 0, newest or 0)
+    load, tag = max(new_mark, table.next_load()), f"{new_mark}.{versions.newest}"
     with scratch_scope(spark):
-        written = table.upsert(changes(raw, None if mark is None else table.read()), load=new_mark)
+        stored, cleared = None if mark is None else table.read(), None
+        if retractions:
+            cleared = lookup_table(days_of(timed(versions.retracted(retractions))), "retracted")
+            stored = stored.join(cleared, list(DAY_KEYS), "left_anti")
+            new = new.unionByName(ticks_of_days(raw.where(is_old), cleared))
+        written = table.upsert(changes(new, stored, cleared), cleared=cleared, load=load, tag=tag)
     log.info("upserted %d rows into %s", written, path)
-    return new_mark
+    return load
 
 
 def _since(version: int | None, name: str) -> Column:
@@ -56,10 +75,12 @@ def _since(version: int | None, name: str) -> Column:
     return F.when(touched, F.col(name)).otherwise("kept").alias(name)
 
 
-def _vwap_changes(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _vwap_changes(new: DataFrame, stored: DataFrame | None, cleared: DataFrame | None) -> DataFrame:
     added = daily_sums(timed(new))
     if stored is None:
         return added.withColumn("action", F.lit("inserted"))
+    if cleared is not None:
+        stored = stored.unionByName(cleared, allowMissingColumns=True)
     parts = added.withColumn("is_new", F.lit(True)).unionByName(
         stored.select(*added.columns, F.lit(False).alias("is_new"))
     )
@@ -73,7 +94,8 @@ def refresh_vwap(
 ) -> int:
     """Upsert the days that loads up to `through` (default: all) touch; returns the new version.
 
-    The table keeps each day's exact sums, so old ticks are never read again, even for a late one.
+    The table keeps each day's exact sums, so old ticks are not read again for a late one. Only a
+    day that lost ticks to a retraction is added up anew.
     """
     return _refresh(spark, _vwap_changes, raw_path, path, through)
 
@@ -84,39 +106,17 @@ def read_vwap(spark: SparkSession, path: str, since: int | None = None) -> DataF
     return stored.select(*DAY_KEYS, *measures("day_"), _since(since, "action"))
 
 
-def _days_to_read(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The days that a refresh needs; `rewrite` marks those that can change.
-
-    A new tick changes the averages of the next few ticks and needs the few before it, whichever
-    days those are on. Counts per day find them without sorting the ticks.
-    """
-    days = (
-        new.select(*DAY_KEYS, F.lit(True).alias("is_new"))
-        .unionByName(stored.select(*DAY_KEYS, F.lit(False).alias("is_new")))
-        .groupBy(*DAY_KEYS)
-        .agg(F.count("*").alias("ticks"), F.max("is_new").alias("touched"))
-    )
-    # One row per day, so the calendar bounds a symbol's window however many ticks it has.
-    forward = Window.partitionBy("symbol").orderBy("date")
-    backward = Window.partitionBy("symbol").orderBy(F.desc("date"))
-    touched, end = F.col("touched"), F.col("end")
-    start = end - F.col("ticks")
-    ticks_since = start - F.max(F.when(touched, end)).over(forward)
-    ticks_until = F.min(F.when(touched, start)).over(backward) - end
-    return (
-        days.withColumn("end", F.sum("ticks").over(forward))
-        .withColumns({"rewrite": ticks_since < SLOW - 1, "precedes": ticks_until < SLOW - 1})
-        .where(F.col("rewrite") | F.col("precedes"))
-        .select(*DAY_KEYS, "rewrite")
-    )
-
-
-def _average_changes(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _average_changes(
+    new: DataFrame, stored: DataFrame | None, cleared: DataFrame | None
+) -> DataFrame:
     # `sequence` keeps equal ticks in the order that their stored averages assume, new ones last.
     rows = dated_units(new).withColumns({"sequence": F.lit(LONG_MAX), "rewrite": F.lit(True)})
     status = F.lit("new")
     if stored is not None:
-        days = lookup_table(_days_to_read(rows, stored), "days")
+        added = rows.select(*DAY_KEYS)
+        touched = added if cleared is None else added.union(cleared)
+        days = days_in_reach(added.union(stored.select(*DAY_KEYS)), touched, SLOW)
+        days = lookup_table(days, "days")
         # Implied by the join, but only a plain filter lets the scan skip older files.
         recent = stored.where(F.col("date") >= F.lit(days.agg(F.min("date")).first()[0]))
         old = recent.join(days, list(DAY_KEYS)).select(
@@ -148,7 +148,8 @@ def refresh_moving_averages(
 ) -> int:
     """Add the ticks of loads up to `through` (default: all), and repair the rows that they change.
 
-    Only the affected days of a symbol are sorted and written. Returns the new version.
+    Only the affected days of a symbol are sorted and written. The ticks that a retraction left on
+    its days count as new. Returns the new version.
     """
     return _refresh(spark, _average_changes, raw_path, path, through)
 

@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime, time, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
-from tickflow.sources.loads import RETENTION, LoadTable, Segment
+from tickflow.sources.editions import Editions
+from tickflow.sources.folders import RETENTION
+from tickflow.sources.loads import LoadTable, Segment
 from tickflow.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
@@ -36,13 +38,14 @@ def compact_tables(
     tables: Mapping[str, LoadTable | str],
     retention: timedelta = RETENTION,
     now: datetime | None = None,
+    always: bool = False,
 ) -> DataFrame:
     """Compact each named table, and report its rows and live files before and after.
 
     Replaced folders stay for readers that are still at work. Once they were replaced more than
-    `retention` ago, those that the given LoadTable wrote are removed. Those of other runs are only
-    listed in `expired_folders`, for the store's own clean-up: this library deletes no data of an
-    earlier run. Plain Parquet tables are passed over.
+    `retention` ago, those that any job of this process wrote are removed. Those of other runs are
+    only listed in `expired_folders`, for the store's own clean-up: this library deletes no data of
+    an earlier run. Plain Parquet tables are passed over.
     """
     lines = []
     for name, given in tables.items():
@@ -50,7 +53,7 @@ def compact_tables(
         if not (before := set(table.live())):
             log.info("%s has no loads to compact", name)
             continue
-        table.compact(now)
+        table.compact(now, always)
         after = set(table.live())
         (rows, files), (old_rows, old_files), (new_rows, new_files) = (
             _size(table, part) for part in (before & after, before - after, after - before)
@@ -65,6 +68,23 @@ def compact_tables(
     return small_frame(spark, lines, _REPORT)
 
 
+def expire_editions(
+    spark: SparkSession,
+    paths: Iterable[str],
+    retention: timedelta = RETENTION,
+    now: datetime | None = None,
+) -> list[str]:
+    """Remove this run's expired editions of rebuilt tables, and return those of other runs."""
+    left = []
+    for editions in (Editions(spark, path) for path in paths):
+        for path in editions.remove_expired(retention, now):
+            log.info("removed %s", path)
+        left += editions.expired(retention, now)
+    if left:
+        log.info("%d expired editions of earlier runs are left", len(left))
+    return left
+
+
 def compact_when_due(table: LoadTable, loads: int) -> None:
     """For a job that keeps appending: compact every so many loads, and remove what has expired."""
     if len(table.pending()) >= loads:
@@ -78,15 +98,29 @@ def replay_upkeep(
     """Fill a new table as daily upkeep would have left it at `now`.
 
     Each UTC date of `loaded_at` is one load, numbered by the date's ordinal, which the run at
-    06:00 the next morning compacts. Retention is applied last.
+    06:00 the next morning compacts. Retention is applied last. The source is read once, however
+    many dates it has: all loads are written together, and then all compacted folders.
     """
-    for date in sorted(raw.agg(F.collect_set(utc_date("loaded_at"))).first()[0]):
-        start = datetime.combine(date, time.min, UTC)
-        end = start + timedelta(days=1)
-        of_date = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
-        table.append(raw.where(of_date), load=date.toordinal())
-        if end + COMPACTION_TIME <= now:
-            table.compact(end + COMPACTION_TIME, always=True)
+    if table.segments():
+        raise FileExistsError(f"{table.folder.path} already holds loads")
+    load = F.unix_date(utc_date("loaded_at")) + _EPOCH_ORDINAL
+    by_load = raw.withColumn("load", load)
+    last_due = (now.astimezone(UTC) - COMPACTION_TIME).toordinal() - 1
+    originals, compacted = table.staging(), table.staging()
+    try:
+        by_load.write.partitionBy("load").parquet(originals.path)
+        stored = raw.sparkSession.read.schema(by_load.schema).option("basePath", originals.path)
+        if names := originals.names("load=*"):
+            due = stored.parquet(f"{originals.path}/load=*").where(F.col("load") <= last_due)
+            due.hint("rebalance", "load").write.partitionBy("load").parquet(compacted.path)
+        for day in sorted(int(name.partition("=")[2]) for name in names):
+            table.adopt(originals.part(f"load={day}"), f"load-{day}")
+            if day <= last_due:
+                morning = datetime.fromordinal(day + 1).replace(tzinfo=UTC) + COMPACTION_TIME
+                table.adopt(compacted.part(f"load={day}"), f"merged-{day}-{day}", morning)
+    finally:
+        originals.remove()
+        compacted.remove()
     table.remove_expired(retention, now)
 
 

@@ -1,4 +1,8 @@
-"""Rebuilding the derived tables from the whole raw table. Each job returns the rows it wrote."""
+"""Rebuilding the derived tables from the whole raw table. Each job returns the rows it wrote.
+
+A reader finds a table's old rows until the new ones are complete, so a job that fails changes
+nothing and is simply run again. `publishing` takes the `now` and `audit` of `overwrite_table`.
+"""
 
 import logging
 from collections.abc import Callable
@@ -17,57 +21,66 @@ from tickflow.sources.loads import LoadTable
 from tickflow.sources.partitioned import write_partitioned
 from tickflow.sources.raw import read_raw
 from tickflow.sources.tables import overwrite_table, require_apart
+from tickflow.sources.versions import RawVersions
 
 log = logging.getLogger(__name__)
 
+ROLLING_COLUMNS = tuple(dict.fromkeys(schemas.MOVING_AVG.names + schemas.PRICE_SPIKES.names))
+
 
-def _logged(row_count: int, path: str) -> int:
+def _publish(rows: DataFrame, path: str, raw: RawVersions, **publishing) -> int:
+    row_count = overwrite_table(rows, path, raw.mark(), **publishing)
     log.info("wrote %d rows to %s", row_count, path)
     return row_count
 
 
 def _rebuild(
-    spark: SparkSession, compute: Callable[[DataFrame], DataFrame], raw_path: str, out_path: str
+    spark: SparkSession,
+    compute: Callable[[DataFrame], DataFrame],
+    raw_path: str,
+    out_path: str,
+    **publishing,
 ) -> int:
     require_apart(spark, raw_path, out_path)
+    raw = RawVersions(spark, raw_path)
     with scratch_scope(spark):
-        return _logged(overwrite_table(compute(read_raw(spark, raw_path)), out_path), out_path)
+        return _publish(compute(raw.read()), out_path, raw, **publishing)
 
 
-def rebuild_vwap(spark: SparkSession, raw_path: str, out_path: str) -> int:
+def rebuild_vwap(spark: SparkSession, raw_path: str, out_path: str, **publishing) -> int:
     """Replace the table of daily VWAPs."""
-    return _rebuild(spark, daily_vwap, raw_path, out_path)
+    return _rebuild(spark, daily_vwap, raw_path, out_path, **publishing)
 
 
-def rebuild_moving_averages(spark: SparkSession, raw_path: str, out_path: str) -> int:
+def rebuild_moving_averages(spark: SparkSession, raw_path: str, out_path: str, **publishing) -> int:
     """Replace the table of moving averages."""
-    return _rebuild(spark, moving_averages, raw_path, out_path)
+    return _rebuild(spark, moving_averages, raw_path, out_path, **publishing)
 
 
-def rebuild_spikes(spark: SparkSession, raw_path: str, out_path: str) -> int:
+def rebuild_spikes(spark: SparkSession, raw_path: str, out_path: str, **publishing) -> int:
     """Replace the table of graded ticks."""
-    return _rebuild(spark, detect_spikes, raw_path, out_path)
+    return _rebuild(spark, detect_spikes, raw_path, out_path, **publishing)
 
 
-def rebuild_sketches(spark: SparkSession, raw_path: str, out_path: str) -> int:
+def rebuild_sketches(spark: SparkSession, raw_path: str, out_path: str, **publishing) -> int:
     """Replace the table of daily sketches, from which distinct counts of any period follow."""
-    return _rebuild(spark, daily_sketches, raw_path, out_path)
+    return _rebuild(spark, daily_sketches, raw_path, out_path, **publishing)
 
 
 def rebuild_rolling_tables(
-    spark: SparkSession, raw_path: str, averages_path: str, spikes_path: str
+    spark: SparkSession, raw_path: str, averages_path: str, spikes_path: str, **publishing
 ) -> tuple[int, int]:
     """Replace the moving averages and the graded ticks from one shared shuffle and sort."""
     tables = {averages_path: schemas.MOVING_AVG.names, spikes_path: schemas.PRICE_SPIKES.names}
     for path in tables:
         require_apart(spark, raw_path, path)
-    needed = dict.fromkeys(name for columns in tables.values() for name in columns)
+    raw = RawVersions(spark, raw_path)
     with (
         scratch_scope(spark),
-        cached(rolling_metrics(read_raw(spark, raw_path)).select(*needed)) as metrics,
+        cached(rolling_metrics(raw.read()).select(*ROLLING_COLUMNS)) as metrics,
     ):
         averages, spikes = (
-            _logged(overwrite_table(metrics.select(*columns), path), path)
+            _publish(metrics.select(*columns), path, raw, **publishing)
             for path, columns in tables.items()
         )
     return averages, spikes
@@ -87,4 +100,5 @@ def rebuild_bars(spark: SparkSession, raw_path: str, bars_path: str) -> int:
 def rebuild_partitioned(spark: SparkSession, raw_path: str, out_path: str) -> None:
     """Replace the copy of the raw table that is laid out by date and symbol."""
     require_apart(spark, raw_path, out_path)
-    write_partitioned(read_raw(spark, raw_path), out_path)
+    raw = RawVersions(spark, raw_path)
+    write_partitioned(raw.read(), out_path, raw.mark())

@@ -21,7 +21,7 @@ def version_at(raw: DataFrame, moment: dt.datetime) -> int | None:
 
 
 def ticks_as_of(raw: DataFrame, version: int | None) -> DataFrame:
-    """The raw table as it stood after load `version`. The table only grows, so this is a filter."""
+    """The rows that the loads up to `version` brought; none if that is None."""
     return raw.where(F.col("batch_id") <= F.lit(version).cast("long"))
 
 

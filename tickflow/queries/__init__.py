@@ -14,5 +14,6 @@ MODULES = (
     "spikes",
     "operations",
     "upkeep",
+    "lifecycle",
     "learning",
 )

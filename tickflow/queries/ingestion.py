@@ -44,7 +44,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that ingest drops."""
     path = scratch_path(spark, "quarantine")
     backfill.quarantine_messages(spark, inputs.message_path(data_dir), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

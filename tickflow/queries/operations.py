@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow import schemas
-from tickflow.functions.exact import WIDE, to_cents
+from tickflow.functions.exact import exact_sum
 from tickflow.jobs import daily, quality, rebuild
 from tickflow.operators import activity, as_of, audit, feed, lateness
 from tickflow.operators.spikes import detect_spikes, is_spike
@@ -21,7 +21,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None =
     """Do the daily run on a working copy of the raw table; returns control totals per symbol."""
     work = scratch_path(spark, "daily")
     raw = import_raw(spark, inputs.raw_path(data_dir), f"{work}/stock_prices")
-    daily.daily_refresh(spark, raw, work, run_date or daily.today())
+    daily.daily_refresh(spark, raw.folder.path, work, run_date or daily.today())
 
     def per_symbol(table: str, schema: StructType, *figures: Column) -> DataFrame:
         return read_table(spark, f"{work}/{table}", schema).groupBy("symbol").agg(*figures)
@@ -30,7 +30,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None =
         return F.count("*").alias(f"{name}_rows")
 
     def added(name: str) -> Column:
-        return (F.sum(to_cents(name).cast(WIDE)) / 100).cast("double").alias(f"{name}_sum")
+        return exact_sum(name).alias(f"{name}_sum")
 
     averages = [rows("moving_avg"), added("ma_3"), added("ma_7")]
     spikes = [rows("spike"), F.count_if(is_spike()).alias("spikes")]

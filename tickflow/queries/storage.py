@@ -14,6 +14,7 @@ from tickflow.queries import inputs
 from tickflow.schemas import TICK_COLUMNS
 from tickflow.sources import partitioned
 from tickflow.sources.loads import LoadTable
+from tickflow.sources.versions import RawVersions
 
 # One lookup of each kind, by name.
 LOOKUPS = {
@@ -77,11 +78,16 @@ def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticks_as_of(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
-    """The raw table after load `version`; by default, the last one committed by the cutoff."""
-    raw = inputs.raw(spark, data_dir)
+    """The raw table after load `version`; by default, the last one committed by the cutoff.
+
+    Rows that were retracted later are still in it.
+    """
+    table = RawVersions(spark, inputs.raw_path(data_dir))
     if version is None:
-        version = audit.version_at(raw, inputs.CUTOFF)
-    return decimals_as_doubles(audit.ticks_as_of(raw, version).select(*TICK_COLUMNS, "batch_id"))
+        ever_stored = table.read().union(table.retracted(table.retractions()))
+        version = audit.version_at(ever_stored, inputs.CUTOFF)
+    rows = audit.ticks_as_of(table.after_load(version), version)
+    return decimals_as_doubles(rows.select(*TICK_COLUMNS, "batch_id"))
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,20 @@ from tickflow.operators.ticks import timed
 from tickflow.operators.vwap import daily_vwap
 from tickflow.plans.scratch import scratch_path
 from tickflow.queries import inputs
+from tickflow.sources import bus, partitioned
+from tickflow.sources.folders import Folder
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import stream_raw
 from tickflow.sources.tables import read_table
 from tickflow.sources.upserts import VERSION, UpsertTable
 from tickflow.streaming import alerts, bars, ingest, live
+from tickflow.streaming.late_ticks import LateTickLog
 from tickflow.streaming.replay import replay
 from tickflow.streaming.runner import UNTIL_DRAINED
 
 Job = Callable[..., StreamingQuery]
+# The default moment at which ingest is stopped, to be started again on a backlog.
+INGEST_STOP = dt.datetime(2025, 4, 2, 13, 35, tzinfo=dt.UTC)
 
 
 def _drain(job: Job, rows: DataFrame, *more: DataFrame, **options) -> str:
@@ -54,9 +59,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_restart(
-    spark: SparkSession,
-    data_dir: str,
-    stopped_at: dt.datetime = dt.datetime(2025, 4, 2, 13, 35, tzinfo=dt.UTC),
+    spark: SparkSession, data_dir: str, stopped_at: dt.datetime = INGEST_STOP
 ) -> DataFrame:
     """Ingest with a stop at `stopped_at`, a restart, and another restart with nothing to read."""
     deliveries = _split(inputs.messages(spark, data_dir), F.col("enqueued_at") < stopped_at)
@@ -65,6 +68,46 @@ def stream_ingest_restart(
     return decimals_as_doubles(raw.select(*columns))
 
 
+def stream_partitioned_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: dt.datetime = INGEST_STOP,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Ingest into folders by date and symbol, with a stop and a backlog; a row per folder.
+
+    By default a micro-batch takes a third of the captured bus at most, so a backlog needs several.
+    """
+    work, size = scratch_path(spark, "ingest"), Folder(spark, inputs.message_path(data_dir)).size()
+    limit = bytes_per_batch or min(bus.BATCH_BYTES, size // 3 + 1)
+    inbox, table = LoadTable(spark, f"{work}/inbox"), f"{work}/table"
+
+    def run(messages: DataFrame) -> None:
+        # Like the bus, the inbox offers its messages in the order in which they came.
+        inbox.append(messages.repartitionByRange(size // limit + 1, "enqueued_at"))
+        waiting = bus.stream_archive(spark, f"{inbox.folder.path}/load-*", bytes_per_batch=limit)
+        query = ingest.ingest_partitioned(waiting, table, f"{work}/checkpoint", UNTIL_DRAINED)
+        query.awaitTermination()
+
+    captured = read_table(spark, inputs.message_path(data_dir), schemas.MESSAGE)
+    in_time, backlog = _split(captured, F.col("enqueued_at") < stopped_at)
+    run(in_time)
+    last_load = partitioned.lookup_ticks(spark, table).agg(F.max("batch_id")).first()[0] or 0
+    run(backlog)
+    return (
+        partitioned.lookup_ticks(spark, table)
+        .groupBy(*partitioned.PARTITION_COLUMNS)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("batch_id") > last_load).alias("backlog_rows"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+            F.sum("price").cast("double").alias("price_sum"),
+            F.sum("volume").alias("total_volume"),
+        )
+    )
+
+
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest with a quarantine, and check that every message reached exactly one of the tables."""
     quarantine = scratch_path(spark, "quarantine")
@@ -86,14 +129,35 @@ def stream_window_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return LoadTable(spark, _drain(bars.stream_bars, _ticks(spark, data_dir))).read(schemas.BARS)
 
 
+def _deliveries(spark: SparkSession, data_dir: str, stopped_at: dt.datetime) -> list[DataFrame]:
+    parts = _split(timed(inputs.raw(spark, data_dir)), F.col("loaded_at") <= stopped_at)
+    return [rows.select("symbol", "price", "volume", "timestamp") for rows in parts]
+
+
 def stream_late_bars(
     spark: SparkSession, data_dir: str, stopped_at: dt.datetime = inputs.CUTOFF
 ) -> DataFrame:
     """Bars from the stored loads across a restart; ticks for bars closed before it are dropped."""
-    raw = timed(inputs.raw(spark, data_dir))
-    deliveries = _split(raw, F.col("loaded_at") <= stopped_at)
-    needed = [rows.select("symbol", "price", "volume", "timestamp") for rows in deliveries]
-    return _replay(bars.stream_bars, needed, "delivery")
+    return _replay(bars.stream_bars, _deliveries(spark, data_dir, stopped_at), "delivery")
+
+
+def stream_late_ticks(
+    spark: SparkSession, data_dir: str, stopped_at: dt.datetime = inputs.CUTOFF
+) -> DataFrame:
+    """What the stream of `stream_late_bars` drops: per delivery, the late ticks and their bars."""
+    late_log, first_batches = LateTickLog(spark, scratch_path(spark, "late-ticks")), []
+
+    def logged_bars(*arguments) -> StreamingQuery:
+        first_batches.append(late_log.read().count())
+        with late_log:
+            query = late_log.stream_bars(*arguments)
+            query.awaitTermination()
+        return query
+
+    _replay(logged_bars, _deliveries(spark, data_dir, stopped_at), "delivery")
+    delivery = F.when(F.col("micro_batch") < first_batches[-1], 1).otherwise(2).alias("delivery")
+    counts = (F.sum(name).alias(name) for name in ("ticks", "late_ticks", "late_bars"))
+    return late_log.read().where(F.col("ticks") > 0).groupBy(delivery).agg(*counts)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

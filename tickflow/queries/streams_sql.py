@@ -103,3 +103,29 @@ in_date AS (
 {rolling("in_date")}, {SIGNALS}
 SELECT symbol, batch_id, timestamp, price::DOUBLE AS price, {AVERAGES}, signal FROM signals
 """
+
+STREAM_PARTITIONED_INGEST = f"""
+WITH {MESSAGES}
+SELECT day AS date, nullif(symbol, '') AS symbol, count(*) AS row_count,
+       count(*) FILTER (enqueued_at >= TIMESTAMPTZ '2025-04-02 13:35:00+00') AS backlog_rows,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
+       sum(price)::DOUBLE AS price_sum, sum(volume)::BIGINT AS total_volume
+FROM sent GROUP BY 1, 2
+"""
+
+STREAM_LATE_TICKS = f"""
+WITH arrivals AS (
+    SELECT symbol, timestamp, epoch_us({period("timestamp", 5)}) + 300000000 AS window_end,
+           CASE WHEN loaded_at <= {CUTOFF} THEN 1 ELSE 2 END AS delivery
+    FROM stock_prices WHERE timestamp IS NOT NULL
+),
+judged AS (
+    SELECT *, delivery = 2 AND window_end <= (
+        SELECT epoch_us(max(timestamp)) - 600000000 FROM arrivals WHERE delivery = 1
+    ) AS is_late
+    FROM arrivals
+)
+SELECT delivery, count(*) AS ticks, count(*) FILTER (is_late) AS late_ticks,
+       count(DISTINCT (symbol, window_end)) FILTER (is_late) AS late_bars
+FROM judged GROUP BY delivery
+"""

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
-from tickflow.jobs import corrections, daily, maintenance
+from tickflow.jobs import corrections, daily, maintenance, rebuild
 from tickflow.operators.corrections import TEXT, VENUE, window_start
 from tickflow.operators.spikes import is_spike
-from tickflow.operators.vwap import DAY_KEYS, daily_vwap
+from tickflow.operators.vwap import DAY_KEYS
 from tickflow.plans.lookups import join_null_safe
 from tickflow.plans.scratch import materialize, scratch_path
 from tickflow.queries import inputs
-from tickflow.sources.loads import RETENTION, LoadTable
+from tickflow.sources.folders import RETENTION
+from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import import_raw
 from tickflow.sources.tables import read_table
-from tickflow.sources.upserts import UpsertTable
 
 
 def expire_replaced_files(
@@ -36,12 +36,16 @@ def repair_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill silent windows from the other sources; per repaired day, its rows by origin and VWAP."""
     work = scratch_path(spark, "repair")
     raw = import_raw(spark, inputs.raw_path(data_dir), f"{work}/raw")
-    vwap = UpsertTable(spark, f"{work}/{daily.VWAP_TABLE}", DAY_KEYS)
-    vwap.upsert(daily_vwap(raw.read()))
-    before = vwap.read().select(*DAY_KEYS, F.col("vwap").alias("vwap_before"))
+    vwap = f"{work}/{daily.VWAP_TABLE}"
+
+    def stored_vwap(name: str) -> DataFrame:
+        return read_table(spark, vwap, schemas.VWAP).select(*DAY_KEYS, F.col("vwap").alias(name))
+
+    rebuild.rebuild_vwap(spark, raw.folder.path, vwap)
+    before = stored_vwap("vwap_before")
     sources = inputs.venue_ticks(spark, data_dir), inputs.text_ticks(spark, data_dir)
-    corrections.repair_outages(raw, *sources, vwap.folder.path)
-    after = vwap.read().select(*DAY_KEYS, F.col("vwap").alias("vwap_after"))
+    corrections.repair_outages(raw, *sources, vwap)
+    after = stored_vwap("vwap_after")
 
     source = F.col("source")
     days = corrections.repaired_days(raw).groupBy(*DAY_KEYS)

@@ -19,8 +19,8 @@ FROM days
 
 _WINDOW = f"{period('timestamp', 5)} AS slot"
 
-REPAIR_FEED_OUTAGES = f"""
-WITH stored AS (SELECT symbol, price, volume, timestamp, {_WINDOW} FROM stock_prices),
+REPAIRED_TICKS = f"""
+stored AS (SELECT symbol, price, volume, timestamp, {_WINDOW} FROM stock_prices),
 venue AS (
     SELECT DISTINCT symbol, price, volume, timestamp, {_WINDOW} FROM venue_ticks WHERE {IS_VALID}
 ),
@@ -33,7 +33,10 @@ repaired AS (
     UNION ALL SELECT *, 'venue' FROM venue ANTI JOIN stored USING (symbol, slot)
     UNION ALL SELECT *, 'text'
     FROM exported ANTI JOIN stored USING (symbol, slot) ANTI JOIN venue USING (symbol, slot)
-),
+)"""
+
+REPAIR_FEED_OUTAGES = f"""
+WITH {REPAIRED_TICKS},
 {ticks(source="repaired")}
 SELECT day AS date, symbol, count(*) FILTER (origin = 'stored') AS stored_count,
        count(*) FILTER (origin = 'venue') AS venue_count,
@@ -44,12 +47,14 @@ SELECT day AS date, symbol, count(*) FILTER (origin = 'stored') AS stored_count,
 FROM ticks GROUP BY day, symbol HAVING windows_filled > 0
 """
 
-RETRACT_BAD_PRINTS = f"""
-WITH {ticks()},
-bad AS (
+CONDEMNED_TICKS = """bad AS (
     SELECT symbol, timestamp FROM tick_reviews GROUP BY ALL
     HAVING count(*) FILTER (is_bad) > count(*) FILTER (NOT is_bad)
-),
+)"""
+
+RETRACT_BAD_PRINTS = f"""
+WITH {ticks()},
+{CONDEMNED_TICKS},
 remaining AS (SELECT * FROM ticks ANTI JOIN bad USING (symbol, timestamp)),
 {rolling(name="earlier")},
 {rolling("remaining", "later")},

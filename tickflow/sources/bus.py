@@ -2,6 +2,9 @@
 
 Every reader gives the columns of `schemas.MESSAGE`. The topic functions need Spark's Kafka
 connector on the class path.
+
+A stream can be given a limit per micro-batch, so that a backlog after an outage drains in steps of
+bounded size, each committed on its own, instead of one step that may never get through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +12,11 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.sources.loads import LoadTable
-from tickflow.sources.tables import read_table, spread, stream_table
+from tickflow.sources.tables import batch_limits, read_table, spread, stream_table
+
+# Limits that keep a micro-batch to a few minutes on a small cluster.
+BATCH_BYTES = 2**30
+BATCH_MESSAGES = 10_000_000
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -17,9 +24,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_table(spark, path, schemas.MESSAGE), path)
 
 
-def stream_archive(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_archive(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
     """Follow messages that were captured from the bus as Parquet, with their place on it."""
-    return spread(stream_table(spark, path, schemas.MESSAGE, files_per_batch), path)
+    messages = stream_table(spark, path, schemas.MESSAGE, files_per_batch, bytes_per_batch)
+    return spread(messages, path)
 
 
 def _from_lines(lines: DataFrame) -> DataFrame:
@@ -31,9 +44,10 @@ def _from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_folder(spark: SparkSession, path: str) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of text files with one message per line."""
-    return _from_lines(spark.readStream.text(path, recursiveFileLookup=True))
+    reader = spark.readStream.options(**batch_limits(maxBytesPerTrigger=bytes_per_batch))
+    return _from_lines(reader.text(path, recursiveFileLookup=True))
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -60,16 +74,29 @@ def from_topic_records(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Subscribe to a topic from its start; `options` go to the connector, as for credentials."""
-    settings = {
+def subscription(
+    spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = None
+) -> dict[str, str]:
+    """The connector's options for reading a topic from its start."""
+    return batch_limits(maxOffsetsPerTrigger=messages_per_batch) | {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         # A topic often has far fewer partitions than the cluster has cores to parse with.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
-    return from_topic_records(spark.readStream.format("kafka").options(**settings | options).load())
+
+
+def stream_topic(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    messages_per_batch: int | None = None,
+    **options: str,
+) -> DataFrame:
+    """Follow a topic; `options` go to the connector, as for credentials."""
+    settings = subscription(spark, servers, topic, messages_per_batch) | options
+    return from_topic_records(spark.readStream.format("kafka").options(**settings).load())
 
 
 def publish_to_topic(messages: DataFrame, servers: str, topic: str, **options: str) -> None:

@@ -1,12 +1,18 @@
 """The few file-system calls that tables need, on any store that Spark can reach."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from hashlib import sha256
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# How long replaced folders are kept for readers.
+RETENTION = timedelta(hours=168)
 # Object stores that rename a folder by copying its files one by one.
 _COPYING_STORES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn", "swift"}
+# Known to this process alone, so no other run can sign a folder as this one does.
+_RUN_SECRET = uuid4().hex
 
 
 class Folder:
@@ -54,6 +60,10 @@ class Folder:
         millis = self._store.getFileStatus(self._entry(name)).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
 
+    def mark(self, name: str) -> None:
+        """Make an empty file, which appears in one step on any store."""
+        self._store.createNewFile(self._entry(name))
+
     def stamp(self, name: str, moment: datetime) -> None:
         """Make the folder `name` if it is missing, and give it a modification time."""
         self._store.mkdirs(self._entry(name))
@@ -71,6 +81,31 @@ class OwnFolder(Folder):
         self._parent = parent.rstrip("/")
         super().__init__(spark, f"{self._parent}/{prefix}-{uuid4().hex}")
 
+    @classmethod
+    def signed(cls, spark: SparkSession, parent: str, name: str) -> Self | None:
+        """The folder `name`, if this very run made it in this place and signed it; else None."""
+        folder = cls(spark, parent, "")
+        folder.path = f"{folder._parent}/{name}"
+        return folder if folder._store.exists(folder._entry(folder._signature(name))) else None
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def _signature(self, name: str) -> str:
+        place = self._store.makeQualified(self._to_path(f"{self._parent}/{name}")).toString()
+        return f"_made-{sha256(f'{_RUN_SECRET} {place}'.encode()).hexdigest()[:32]}"
+
+    def sign(self, name: str | None = None) -> None:
+        """Let later jobs of this run recognise the folder, under its present or final `name`."""
+        self._store.mkdirs(self._entry(self._signature(name or self.name)))
+
+    def part(self, name: str) -> Self:
+        """A folder inside this one, which `rename` puts beside it."""
+        inner = type(self)(self.spark, self._parent, "")
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def rename(self, name: str) -> None:
         """Give the folder its final name in one step, never that of an existing one."""
         target = f"{self._parent}/{name}"

@@ -1,39 +1,42 @@
 """Append-only tables with one folder per load.
 
     ticks/
-        merged-0-143/           loads 0 to 143, compacted
-        load-143-<tag>/         replaced by the folder above; kept for readers still at work
+        load-143-<tag>/           replaced by the next folder; kept for readers still at work
+        merged-0-143/             loads 0 to 143, compacted; replaced in its turn
         load-144-<tag>/
-        _removed/load-7-<tag>/  an empty record of a folder that expired and was removed
+        merged-0-143_after144.1/  the first rewrite after load 144
+        _removed/load-7-<tag>/    an empty record of a folder that expired and was removed
 
 A folder is written under a hidden name and renamed when complete, so a load is there whole or not
 at all, and nothing is ever changed in place. As with Spark's own streaming checkpoints, the store
-must rename atomically; object stores that do not are refused. A table has one appending job at a
-time. Compaction may run beside it.
+must rename atomically; object stores that do not are refused. A rewrite replaces only the folders
+that it read, so loads may arrive beside it. A job that finds itself overtaken commits nothing.
 """
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickflow.sources.folders import Folder, OwnFolder
+from tickflow.sources.folders import RETENTION, Folder, OwnFolder
 from tickflow.sources.tables import small_frame, stream_table, write_counted
 
-# How long replaced folders are kept for readers.
-RETENTION = timedelta(hours=168)
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 
 _REMOVED = "_removed"
 _TAG = r"[\w.-]+"
 _LOAD = re.compile(rf"load-(?P<first>(?P<last>\d+))(-(?P<tag>{_TAG}))?")
-_MERGED = re.compile(rf"merged-(?P<first>\d+)-(?P<last>\d+)(-(?P<tag>{_TAG}))?")
+_MERGED = re.compile(
+    r"merged-(?P<first>\d+)-(?P<last>\d+)(_after(?P<after>\d+)\.(?P<step>\d+))?"
+    rf"(_(?P<retracted>retracted-[0-9a-f]+))?(-(?P<tag>{_TAG}))?"
+)
 _HISTORY = (
     "first_load long, last_load long, merged boolean, tag string, written_at timestamp,"
     " live boolean, removed_at timestamp"
@@ -44,6 +47,10 @@ class SchemaMismatch(ValueError):
     """A batch does not have the table's columns and types."""
 
 
+class Overtaken(RuntimeError):
+    """Another job committed what this one was about to. The table is as that job left it."""
+
+
 @dataclass(frozen=True)
 class Segment:
     """A folder that holds the loads `first` to `last`."""
@@ -53,20 +60,38 @@ class Segment:
     last: int
     tag: str | None
     merged: bool
+    # When it was committed: the newest load by then, and the number of rewrites since that.
+    moment: tuple[int, int]
+    # The folder with the rows that it left out, if any.
+    retracted: str | None
+
+    @property
+    def rank(self) -> tuple:
+        return self.last, self.merged, -self.first, self.moment
 
     def covers(self, other: "Segment") -> bool:
         within = self.first <= other.first and other.last <= self.last
-        return self.merged and within and self != other
+        return self.merged and within and self.rank > other.rank
 
 
 def _in_order(names: Iterable[str]) -> list[Segment]:
-    matches = (_LOAD.fullmatch(name) or _MERGED.fullmatch(name) for name in names)
-    found = [
-        Segment(m.string, int(m["first"]), int(m["last"]), m["tag"], m.re is _MERGED)
-        for m in matches
-        if m
-    ]
-    return sorted(found, key=lambda segment: (segment.last, segment.merged, -segment.first))
+    found = []
+    for name in names:
+        if match := _LOAD.fullmatch(name) or _MERGED.fullmatch(name):
+            part, merged = match.groupdict().get, match.re is _MERGED
+            first, last = int(part("first")), int(part("last"))
+            moment = int(part("after") or last), int(part("step") or merged)
+            found.append(Segment(name, first, last, part("tag"), merged, moment, part("retracted")))
+    return sorted(found, key=lambda segment: segment.rank)
+
+
+def uncovered(segments: Iterable[Segment]) -> list[Segment]:
+    """Those of some folders that none of the others replaces, oldest first."""
+    live: list[Segment] = []
+    for segment in sorted(segments, key=lambda segment: segment.rank, reverse=True):
+        if not (live and live[-1].covers(segment)):
+            live.append(segment)
+    return live[::-1]
 
 
 def conform(rows: DataFrame, stored: StructType, evolve: bool) -> DataFrame:
@@ -101,8 +126,6 @@ class LoadTable:
         self.file_format = file_format
         # The last folder that this object wrote and its schema, which saves reading a footer.
         self._written: tuple[OwnFolder, StructType] | None = None
-        # The folders that this object wrote, by path. It removes no others.
-        self._own: dict[str, OwnFolder] = {}
 
     def segments(self) -> list[Segment]:
         """Every committed folder, replaced or not, oldest first."""
@@ -110,11 +133,16 @@ class LoadTable:
 
     def live(self) -> list[Segment]:
         """The folders that make up the table now, oldest first."""
-        live: list[Segment] = []
-        for segment in reversed(self.segments()):
-            if not (live and live[-1].covers(segment)):
-                live.append(segment)
-        return live[::-1]
+        return uncovered(self.segments())
+
+    def removed(self) -> list[Segment]:
+        """The folders that have expired and were removed, or are about to be."""
+        return _in_order(self.folder.names(f"{_REMOVED}/*"))
+
+    def written_at(self, segment: Segment) -> datetime | None:
+        """When a folder was committed, also if it has been removed since."""
+        places = f"{_REMOVED}/{segment.name}/written", segment.name
+        return next((self.folder.modified_at(p) for p in places if self.folder.names(p)), None)
 
     def last_load(self) -> int | None:
         return max((segment.last for segment in self.segments()), default=None)
@@ -160,47 +188,69 @@ class LoadTable:
         earliest = segments[-1].last + 1 if segments else 0
         load = earliest if load is None else load
         if load < earliest:
-            raise ValueError(f"load {load} is not after the table's last load, {earliest - 1}")
+            raise Overtaken(f"load {load} is not after the table's last load, {earliest - 1}")
         if segments:
             rows = conform(rows, self._schema(segments), evolve)
-        return self._commit(rows, f"load-{load}", tag, keep_empty)
 
-    def replace(
-        self, rows: DataFrame, *, since: int = 0, tag: str | None = None, discard_own: bool = False
-    ) -> int:
-        """Commit `rows` in the place of load `since` and all later ones; returns their number.
+        def name() -> str:
+            if load < self.next_load():
+                raise Overtaken(f"another job has committed load {load} to {self.folder.path}")
+            return f"load-{load}"
+
+        return self._commit(rows, name, tag, keep_empty)
+
+    def replace(self, rows: DataFrame, *, tag: str | None = None, discard_own: bool = False) -> int:
+        """Commit `rows` in the place of all loads, and return their number.
 
         For a table that nobody else reads, `discard_own` removes what this object wrote before.
         """
-        if since and any(segment.first < since <= segment.last for segment in self.segments()):
-            raise ValueError(f"load {since} was compacted with earlier ones")
         previous = self._written
-        row_count = self._commit(rows, f"merged-{since}-{self.next_load()}", tag)
+        row_count = self._commit(rows, lambda: f"merged-0-{self.next_load()}", tag)
         if discard_own and previous:
-            self._own.pop(previous[0].path).remove()
+            previous[0].remove()
         return row_count
 
+    def rewrite(
+        self,
+        segments: list[Segment],
+        rows: DataFrame,
+        now: datetime | None = None,
+        retracted: str | None = None,
+    ) -> int:
+        """Commit `rows` in the place of some consecutive live folders, and return their number.
+
+        Loads that arrive meanwhile stay. Raises Overtaken if one of the folders is no longer live.
+        Retention counts from `now`, by default the time of the rewrite.
+        """
+        first, last = segments[0].first, segments[-1].last
+
+        def name() -> str:
+            stored = self.segments()
+            if {s for s in uncovered(stored) if s.last >= first and s.first <= last} != {*segments}:
+                raise Overtaken(f"another job has rewritten loads {first} to {last}")
+            after, step = max(segment.moment for segment in stored)
+            moment = "" if (after, step) == (last, 0) else f"_after{after}.{step + 1}"
+            return f"merged-{first}-{last}{moment}" + (f"_{retracted}" if retracted else "")
+
+        return self._commit(rows, name, now=now)
+
     def pending(self) -> list[Segment]:
-        """The loads since the last compaction."""
-        live = self.live()
-        start = max((i + 1 for i, segment in enumerate(live) if segment.merged), default=0)
-        return live[start:]
+        """The loads that have not been compacted."""
+        return [segment for segment in self.live() if not segment.merged]
 
     def compact(self, now: datetime | None = None, always: bool = False) -> bool:
-        """Rewrite the `pending` loads as fewer files, or `always`; false if nothing was done.
+        """`pack` each run of `pending` loads. Older data is not read again."""
+        runs = (list(run) for merged, run in groupby(self.live(), lambda s: s.merged) if not merged)
+        return sum(self.pack(run, now, always) for run in runs) > 0
 
-        Files are packed in a narrow stage without a shuffle, and older data is not read again.
-        Retention counts from `now`, by default the time of the rewrite.
-        """
-        if not (pending := self.pending()):
-            return False
-        rows = self.read_segments(pending)
+    def pack(self, run: list[Segment], now: datetime | None = None, always: bool = False) -> bool:
+        """Rewrite folders as fewer files, or `always`, without a shuffle; false if not done."""
+        rows = self.read_segments(run)
         file_count = len(rows.inputFiles())
-        wanted = self._file_count(pending, file_count)
+        wanted = self._file_count(run, file_count)
         if wanted >= file_count and not always:
             return False
-        name = f"merged-{pending[0].first}-{pending[-1].last}"
-        self._commit(rows.coalesce(wanted), name, now=now)
+        self.rewrite(run, rows.coalesce(wanted), now)
         return True
 
     def expired(self, retention: timedelta = RETENTION, now: datetime | None = None) -> list[str]:
@@ -222,29 +272,30 @@ class LoadTable:
     def remove_expired(
         self, retention: timedelta = RETENTION, now: datetime | None = None
     ) -> list[str]:
-        """Remove those `expired` folders that this object wrote itself; returns their paths.
+        """Remove those `expired` folders that this run wrote itself; returns their paths.
 
         Each removal is recorded first. No reader of the table opens a replaced folder, so a stop
         midway does no harm.
         """
-        now = now or datetime.now(UTC)
-        removed = [path for path in self.expired(retention, now) if path in self._own]
-        for path in removed:
-            self.folder.stamp(f"{_REMOVED}/{path.rpartition('/')[2]}", now)
-            self._own[path].remove()
-            del self._own[path]
+        now, removed = now or datetime.now(UTC), []
+        for segment in _in_order(path.rpartition("/")[2] for path in self.expired(retention, now)):
+            if own := OwnFolder.signed(self.spark, self.folder.path, segment.name):
+                self.folder.stamp(f"{_REMOVED}/{segment.name}/written", self.written_at(segment))
+                self.folder.stamp(f"{_REMOVED}/{segment.name}", now)
+                own.remove()
+                removed.append(own.path)
         return removed
 
     def history(self) -> DataFrame:
         """The audit trail: every folder, when it was written or removed, and whether it is live."""
-        stored, live = set(self.folder.names()), set(self.live())
+        stored, removed = self.segments(), set(self.removed())
+        live = set(uncovered(stored))
 
         def line(s: Segment) -> tuple:
-            time = self.folder.modified_at(s.name if s.name in stored else f"{_REMOVED}/{s.name}")
-            written_at, removed_at = (time, None) if s.name in stored else (None, time)
-            return s.first, s.last, s.merged, s.tag, written_at, s in live, removed_at
+            removed_at = self.folder.modified_at(f"{_REMOVED}/{s.name}") if s in removed else None
+            return s.first, s.last, s.merged, s.tag, self.written_at(s), s in live, removed_at
 
-        segments = _in_order(stored.union(self.folder.names(f"{_REMOVED}/*")))
+        segments = sorted(removed.union(stored), key=lambda segment: segment.rank)
         return small_frame(self.spark, map(line, segments), _HISTORY)
 
     def _file_count(self, segments: list[Segment], current: int) -> int:
@@ -275,28 +326,39 @@ class LoadTable:
             return small_frame(self.spark, [], schema)
         return self.spark.read.load(list(map(self._path, segments)), self.file_format, schema)
 
+    def staging(self) -> OwnFolder:
+        """A hidden folder to write to, which `adopt` then commits."""
+        self.folder.require_atomic_rename()
+        return OwnFolder(self.spark, self.folder.path, "_writing")
+
+    @staticmethod
+    def adopt(staging: OwnFolder, name: str, now: datetime | None = None) -> None:
+        staging.sign(name)
+        if now:
+            staging.stamp("", now)
+        staging.rename(name)
+
     def _commit(
         self,
         rows: DataFrame,
-        name: str,
+        name: Callable[[], str],
         tag: str | None = None,
         keep_empty: bool = True,
         now: datetime | None = None,
     ) -> int:
-        self.folder.require_atomic_rename()
+        """Write rows, and only then ask for their `name`, as the table may move on meanwhile."""
         if tag and not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        staging = OwnFolder(self.spark, self.folder.path, "_writing")
+        staging = self.staging()
         try:
-            row_count = write_counted(rows, staging.path, file_format=self.file_format)
+            row_count = write_counted(rows, staging.path, self.file_format)
+            final_name = name()
         except Exception:
             staging.remove()
             raise
         if row_count or keep_empty:
-            if now:
-                staging.stamp("", now)
-            staging.rename(f"{name}-{tag}" if tag else name)
-            self._written, self._own[staging.path] = (staging, rows.schema), staging
+            self.adopt(staging, f"{final_name}-{tag}" if tag else final_name, now)
+            self._written = staging, rows.schema
         else:
             staging.remove()
         return row_count

@@ -1,18 +1,34 @@
-"""The copy of the raw table that is laid out for lookups: `date=.../symbol=...` folders."""
+"""Raw ticks laid out for lookups: `date=.../symbol=...` folders.
+
+Such a table is either a copy that batch jobs write and refresh, or it is filled by one stream,
+whose log in `_spark_metadata` then says which files belong to it.
+"""
 
 import datetime as dt
 import re
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
 from tickflow.session import overridden
 from tickflow.sources.folders import Folder
-from tickflow.sources.tables import require_table_or_nothing, small_frame
+from tickflow.sources.tables import small_frame
 
 PARTITION_COLUMNS = ("date", "symbol")
+# A symbol that cannot name a folder is filed under its digest, and kept in this column.
+_FULL_SYMBOL = "full_symbol"
+_STORED = StructType([*schemas.RAW, StructField(_FULL_SYMBOL, StringType())])
+# Escaping can triple a symbol's bytes, and file systems allow 255 for a name.
+_MAX_SYMBOL_BYTES = 80
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+_STREAM_LOG, _SOURCES = "_spark_metadata", "_sources"
+# Partition folders, the markers of output committers, and checksums.
+_WRITER_FILE = re.compile(rf"date=.+|(?!{_STREAM_LOG})_.+|\.spark-staging-.+|\..+\.crc")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # On `file:` paths Hadoop puts a checksum file beside each of the thousands of data files, which
 # takes a third of the time. Parquet pages carry checksums of their own.
@@ -22,40 +38,99 @@ _NO_CHECKSUM_FILES = {
 }
 
 
-def write_partitioned(raw: DataFrame, path: str) -> None:
-    """Replace the table at `path` with `raw`, filed under the UTC date of each timestamp.
+def filed(raw: DataFrame) -> DataFrame:
+    """Rows ready to be written, under the UTC date of their timestamp.
 
     Rebalancing gives each folder a single file, except that a hot one is split over several tasks.
     """
-    require_table_or_nothing(raw.sparkSession, path)
-    dated = raw.withColumn("date", utc_date("timestamp")).hint("rebalance", *PARTITION_COLUMNS)
+    symbol = F.col("symbol")
+    is_long = F.octet_length(symbol) > _MAX_SYMBOL_BYTES
+    is_unfit = is_long | symbol.contains("\0") | (symbol == _NULL_FOLDER)
+    columns = {
+        "date": utc_date("timestamp"),
+        "symbol": F.when(is_unfit, F.sha2(symbol, 256)).otherwise(symbol),
+        _FULL_SYMBOL: F.when(is_unfit, symbol),
+    }
+    return raw.withColumns(columns).hint("rebalance", *PARTITION_COLUMNS)
+
+
+def is_laid_out(folder: Folder) -> bool:
+    return bool(folder.names(f"{{{_STREAM_LOG},{_SOURCES}}}"))
+
+
+def _write(raw: DataFrame, path: str, source: str | None, overwrite_mode: str) -> None:
+    folder = Folder(raw.sparkSession, path)
+    if folder.is_file() or not all(map(_WRITER_FILE.fullmatch, folder.names())):
+        raise FileExistsError(f"{path} holds something other than such a copy; not replacing it")
     (
-        dated.write.mode("overwrite")
-        .options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)
+        filed(raw)
+        .write.mode("overwrite")
+        .options(partitionOverwriteMode=overwrite_mode, **_NO_CHECKSUM_FILES)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
+    folder.mark(f"{_SOURCES}/{len(folder.names(f'{_SOURCES}/[0-9]*')):012}_{source or ''}")
+
+
+def write_partitioned(raw: DataFrame, path: str, source: str | None = None) -> None:
+    """Replace the table at `path` with `raw`. `source` notes what that was taken from."""
+    _write(raw, path, source, "static")
+
+
+def replace_partitions(raw: DataFrame, path: str, source: str | None = None) -> None:
+    """Replace the folders for which `raw` has rows, and leave the files of all others alone."""
+    _write(raw, path, source, "dynamic")
+
+
+def last_source(spark: SparkSession, path: str) -> str | None:
+    """The `source` of the last write that was completed."""
+    newest = max(Folder(spark, path).names(f"{_SOURCES}/[0-9]*"), default="")
+    return newest.partition("_")[2] or None
+
+
+def _last_batch(folder: Folder, log: str) -> int:
+    return max((int(name.partition(".")[0]) for name in folder.names(f"{log}/[0-9]*")), default=-1)
+
+
+def require_own_stream(table: Folder, checkpoint: Folder) -> None:
+    """Refuse a table that was not filled from this checkpoint.
+
+    Spark's sink would hide the rows that it holds, or take new micro-batches for replays of those
+    in its log and silently drop them.
+    """
+    if table.is_file() or (table.names() and not table.names(_STREAM_LOG)):
+        raise FileExistsError(f"{table.path} holds something other than a streamed table")
+    finished, begun = (_last_batch(checkpoint, log) for log in ("commits", "offsets"))
+    if not finished <= _last_batch(table, _STREAM_LOG) <= begun:
+        raise ValueError(f"{table.path} was not written from the checkpoint {checkpoint.path}")
 
 
 def lookup_ticks(
     spark: SparkSession, path: str, date: dt.date | None = None, symbol: str | None = None
 ) -> DataFrame:
-    """Ticks of a date, a symbol, both, or the whole table; only matching folders are listed.
+    """Ticks of a date, a symbol, both, or the whole table; only matching folders are read.
 
     The schema is given, since inference would read the ticker `0700` as the number 700.
     """
-    # Spark escapes some characters in folder names. A wildcard stands in for those that it might,
-    # and the partition filter below settles the exact match.
-    symbols = re.sub(r"[^A-Za-z0-9]+", "*", symbol) if symbol else "*"
-    pattern = f"date={date or '*'}/symbol={symbols}"
-    if not Folder(spark, path).names(pattern):
-        return small_frame(spark, [], schemas.RAW)
-    # By default Spark starts a task for each folder, which costs more than listing it.
-    tasks = min(int(spark.conf.get(_LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
-    with overridden(spark, _LISTING_TASKS, tasks):
-        rows = spark.read.schema(schemas.RAW).option("basePath", path).parquet(f"{path}/{pattern}")
+    folder, reader = Folder(spark, path), spark.read.schema(_STORED)
+    digest = sha256((symbol or "").encode()).hexdigest()
+    if folder.names(_STREAM_LOG):
+        # Listing the folders would also find the files of micro-batches that failed.
+        rows = reader.parquet(path)
+    else:
+        # Spark escapes some characters in folder names. A wildcard stands in for those that it
+        # might, and the partition filter below settles the exact match.
+        symbols = f"{{{re.sub('[^A-Za-z0-9]+', '*', symbol)},{digest}}}" if symbol else "*"
+        pattern = f"date={date or '*'}/symbol={symbols}"
+        if not folder.names(pattern):
+            return small_frame(spark, [], schemas.RAW)
+        # By default Spark starts a task for each folder, which costs more than listing it.
+        tasks = min(int(spark.conf.get(_LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
+        with overridden(spark, _LISTING_TASKS, tasks):
+            rows = reader.option("basePath", path).parquet(f"{path}/{pattern}")
+    as_written = F.coalesce(_FULL_SYMBOL, "symbol")
     if date is not None:
         rows = rows.where(F.col("date") == date)
     if symbol is not None:
-        rows = rows.where(F.col("symbol") == symbol)
-    return rows.select(*schemas.RAW.names)
+        rows = rows.where(F.col("symbol").isin(symbol, digest) & (as_written == symbol))
+    return rows.withColumn("symbol", as_written).select(*schemas.RAW.names)

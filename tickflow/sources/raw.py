@@ -2,21 +2,26 @@
 
 import datetime as dt
 from collections.abc import Collection
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
-from tickflow.sources.loads import LoadTable
+from tickflow.sources.loads import LoadTable, Overtaken
+from tickflow.sources.partitioned import is_laid_out, lookup_ticks
 from tickflow.sources.tables import read_table, stream_table
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The whole raw table, whether it was written load by load or is plain Parquet."""
+    """The whole raw table, whether it is kept load by load, by date and symbol, or plain."""
     table = LoadTable(spark, path)
     if table.segments():
         return table.read(schemas.RAW)
+    if is_laid_out(table.folder):
+        # The empty symbol is filed under the null folder, and no raw tick is without a symbol.
+        return lookup_ticks(spark, path).fillna("", "symbol")
     return read_table(spark, path, schemas.RAW)
 
 
@@ -47,27 +52,41 @@ class DateIndex:
         return self._table.read_segments(wanted, schemas.TICK)
 
 
-def append_ticks(table: LoadTable, ticks: DataFrame, tag: str | None = None) -> int:
-    """Store ticks as the next load, stamped with its number and time; returns their number."""
-    load = table.next_load()
-    stamped = ticks.withColumns(
-        {
-            "date": utc_date("timestamp"),
-            "batch_id": F.lit(load).cast("long"),
-            "loaded_at": F.current_timestamp(),
-        }
-    )
+def stamped(ticks: DataFrame, load: Column) -> DataFrame:
+    """Ticks as raw rows: with their date, and the number and time of their load."""
+    stamps = {
+        "date": utc_date("timestamp"),
+        "batch_id": load.cast("long"),
+        "loaded_at": F.current_timestamp(),
+    }
     extra = [name for name in ticks.columns if name not in schemas.RAW.names]
-    rows = stamped.select(*schemas.RAW.names, *extra)
-    return table.append(rows, load=load, tag=tag, evolve=True, keep_empty=load == 0)
+    return ticks.withColumns(stamps).select(*schemas.RAW.names, *extra)
 
 
-def import_raw(spark: SparkSession, source_path: str, table_path: str) -> LoadTable:
-    """Copy a raw table into a new one that can be appended to and compacted.
+def append_ticks(
+    table: LoadTable, ticks: DataFrame, tag: str | None = None, keep_empty: bool = False
+) -> int:
+    """Store ticks as the next load, and return their number.
+
+    If another job takes that load's number first, they are written again under the next.
+    """
+    while True:
+        load = table.next_load()
+        rows, keep = stamped(ticks, F.lit(load)), keep_empty or load == 0
+        with suppress(Overtaken):
+            return table.append(rows, load=load, tag=tag, evolve=True, keep_empty=keep)
+
+
+def import_rows(raw: DataFrame, table_path: str) -> LoadTable:
+    """Start a table that can be appended to and compacted with some raw rows.
 
     Rows keep their load numbers, and later loads count on from the highest.
     """
-    raw = read_raw(spark, source_path)
-    table = LoadTable(spark, table_path)
+    table = LoadTable(raw.sparkSession, table_path)
     table.append(raw, load=max(0, raw.agg(F.max("batch_id")).first()[0] or 0))
     return table
+
+
+def import_raw(spark: SparkSession, source_path: str, table_path: str) -> LoadTable:
+    """`import_rows` of a whole raw table."""
+    return import_rows(read_raw(spark, source_path), table_path)

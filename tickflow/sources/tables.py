@@ -1,7 +1,7 @@
-"""Plain Parquet tables."""
+"""Parquet tables that are read and replaced whole."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,30 +9,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickflow.sources.editions import Editions
 from tickflow.sources.folders import Folder
 
 SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
 
-# Data files, partition folders, the markers of output committers, and checksums.
-_WRITER_FILE = re.compile(r"part-\d+-.+|date=.+|_.+|\.spark-staging-.+|\..+\.crc")
 
-
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of a table that `overwrite_table` wrote, or of plain Parquet."""
+    edition = Editions(spark, path).current()
+    return spark.read.load(f"{path}/{edition.folder}" if edition else path, "parquet", schema)
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a Parquet folder, a glob of folders or one file as a stream, oldest file first."""
+    """Follow a Parquet folder, a glob of folders or one file as a stream, oldest file first.
+
+    A micro-batch may be limited in files or in bytes. It always takes one whole file at least.
+    """
     if not Folder(spark, path).is_folder():
         # The file source insists on a folder, unless it is given a pattern.
         parent, slash, name = path.rstrip("/").rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    limits = batch_limits(maxFilesPerTrigger=files_per_batch, maxBytesPerTrigger=bytes_per_batch)
+    return spark.readStream.schema(schema).options(**limits).parquet(path)
+
+
+def batch_limits(**limits: int | None) -> dict[str, str]:
+    """Those of a streaming source's limits that are set, as its options."""
+    return {option: str(limit) for option, limit in limits.items() if limit}
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
@@ -46,27 +56,38 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
-def write_counted(
-    rows: DataFrame, path: str, mode: str = "errorifexists", file_format: str = "parquet"
-) -> int:
-    """Write rows and count them in the same pass."""
+def write_counted(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
+    """Write rows to a new folder, and count them in the same pass."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.save(path, file_format, mode)
+    rows.observe(written, F.count("*").alias("rows")).write.save(path, file_format)
     return written.get["rows"]
 
 
-def require_table_or_nothing(spark: SparkSession, path: str) -> None:
-    """Refuse to go on if `path` holds anything that Spark's table writer did not put there."""
-    folder = Folder(spark, path)
-    foreign = [name for name in folder.names() if not _WRITER_FILE.fullmatch(name)]
-    if foreign or folder.is_file():
-        raise FileExistsError(f"{path} holds something other than a table; not replacing it")
-
+def overwrite_table(
+    rows: DataFrame,
+    path: str,
+    source: str | None = None,
+    now: datetime | None = None,
+    audit: Callable[[DataFrame], object] | None = None,
+) -> int:
+    """Replace a table whole and in one step; returns the number of rows.
 
-def overwrite_table(rows: DataFrame, path: str) -> int:
-    """Replace a derived table whole, so that a rerun leaves the same rows; returns their number."""
-    require_table_or_nothing(rows.sparkSession, path)
-    return write_counted(rows, path, mode="overwrite")
+    They are written as a new edition, and readers find the old one until that is complete. An
+    `audit` is shown the written rows first, and keeps them from being published by raising.
+    `source` notes what they were made from, and the old edition's retention counts from `now`.
+    """
+    spark = rows.sparkSession
+    editions = Editions(spark, path)
+    draft = editions.draft()
+    try:
+        row_count = write_counted(rows, draft.path)
+        if audit:
+            audit(spark.read.schema(rows.schema).parquet(draft.path))
+    except Exception:
+        draft.remove()
+        raise
+    editions.publish(draft, source, now)
+    return row_count
 
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:

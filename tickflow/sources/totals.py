@@ -35,7 +35,7 @@ class TotalsTable(LoadTable):
         if earlier and self.folder.size(earlier[-1].name) < SEALED_BYTES:
             recent.insert(0, earlier[-1])
         folded = self._merged(self.read_segments(recent)).sortWithinPartitions(*self._keys)
-        self._commit(folded, f"merged-{recent[0].first}-{recent[-1].last}")
+        self.rewrite(recent, folded)
         self.remove_expired()
 
     def totals(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.plans.lookups import join_null_safe, lookup_table
-from tickflow.sources.loads import LoadTable
+from tickflow.sources.loads import LoadTable, Segment
 
 VERSION = "version"
 # Past this many live loads, an upsert folds them into one, which keeps reading cheap.
@@ -26,13 +26,24 @@ class UpsertTable(LoadTable):
         super().__init__(spark, path)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, *, load: int | None = None, tag: str | None = None) -> int:
-        """Replace all stored rows of the keys in `rows`, and return how many were written.
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        cleared: DataFrame | None = None,
+        load: int | None = None,
+        tag: str | None = None,
+    ) -> int:
+        """Replace all stored rows of the keys in `rows` or `cleared`; returns how many it wrote.
 
-        Column `version` records the load that wrote each row.
+        Column `version` records the load that wrote each row. A cleared key gets a row with the
+        negative of it, which outdates the older ones and is never read itself.
         """
         load = self.next_load() if load is None else load
         versioned = rows.withColumn(VERSION, F.lit(load).cast("long"))
+        if cleared is not None and self.segments():
+            tombstones = cleared.select(*self.keys, F.lit(-load).cast("long").alias(VERSION))
+            versioned = versioned.unionByName(tombstones, allowMissingColumns=True)
         written = self.append(versioned, load=load, tag=tag)
         if len(self.live()) > MAX_LIVE_LOADS:
             self.compact()
@@ -41,11 +52,14 @@ class UpsertTable(LoadTable):
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. Only their keys are shuffled to find them."""
-        live = self.live()
+        return self._current(self.live(), schema)
+
+    def _current(self, live: list[Segment], schema: StructType | str | None = None) -> DataFrame:
         rows = self.read_segments(live, schema)
         if not live or live[0].first == live[-1].last:
             return rows
-        newest = lookup_table(rows.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION)), "newest")
+        newest = rows.groupBy(*self.keys).agg(F.max(F.abs(VERSION)).alias(VERSION))
+        newest = lookup_table(newest, "newest")
         return join_null_safe(rows, newest, [*self.keys, VERSION], "left_semi")
 
     def compact(self, now: datetime | None = None, always: bool = False) -> bool:
@@ -53,6 +67,5 @@ class UpsertTable(LoadTable):
         live = self.live()
         if len(live) <= 1 and not (always and self.pending()):
             return False
-        current = self.read().where(F.col(VERSION) <= live[-1].last)
-        self._commit(current.hint("rebalance"), f"merged-{live[0].first}-{live[-1].last}", now=now)
+        self.rewrite(live, self._current(live).hint("rebalance"), now)
         return True

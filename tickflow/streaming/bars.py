@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow.functions.utc import DAY, MINUTE, shifted
 from tickflow.operators.bars import BAR_MINUTES, window_bars
 from tickflow.sources.loads import LoadTable
 from tickflow.streaming.runner import DEFAULT_TRIGGER, start
 
 # How late a tick may be and still count in its bar.
 WATERMARK_DELAY = "10 minutes"
+# Two thousand years, after which the calendar repeats.
+_CENTURIES = 5 * 146_097 * DAY
+
+
+def clock_shift(minutes: int) -> int:
+    """The microseconds, in whole bars, by which the stream's event time runs ahead.
+
+    Spark's watermark starts at 1970, so it would take any earlier tick for a late one.
+    """
+    return _CENTURIES + -_CENTURIES % (minutes * MINUTE)
 
 
 def stream_bars(
@@ -29,7 +40,10 @@ def stream_bars(
     def write(closed: DataFrame, tag: str) -> None:
         table.append(closed, tag=tag)
 
-    bars = window_bars(ticks.withWatermark("timestamp", delay), minutes)
+    shift = clock_shift(minutes)
+    ahead = ticks.withColumn("timestamp", shifted("timestamp", shift))
+    bars = window_bars(ahead.withWatermark("timestamp", delay), minutes)
+    bars = bars.withColumns({end: shifted(end, -shift) for end in ("window_start", "window_end")})
     return start(
         bars, write, table, checkpoint, trigger, keeps_state=True, state_partitions=state_partitions
     )

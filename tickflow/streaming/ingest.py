@@ -1,6 +1,7 @@
 """From landed quote responses to the bus, and from the bus to the raw table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.jobs.backfill import insert_unseen
@@ -10,9 +11,11 @@ from tickflow.operators.messages import accepted, message_ticks, parse_messages,
 from tickflow.operators.quotes import parse_responses
 from tickflow.plans.scratch import cached
 from tickflow.schemas import TICK_COLUMNS
+from tickflow.sources import partitioned
+from tickflow.sources.folders import Folder
 from tickflow.sources.loads import LoadTable
-from tickflow.sources.raw import DateIndex, append_ticks
-from tickflow.streaming.runner import DEFAULT_TRIGGER, start
+from tickflow.sources.raw import DateIndex, append_ticks, stamped
+from tickflow.streaming.runner import DEFAULT_TRIGGER, start, writer
 
 
 def publish(
@@ -64,6 +67,23 @@ def ingest(
     return start(parsed, write, raw, checkpoint, trigger)
 
 
+def ingest_partitioned(
+    messages: DataFrame, raw_path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Append the valid messages to a raw table that is laid out by date and symbol.
+
+    Spark's file sink writes files in their final place and then lists them in the table's log,
+    which readers go by. No folder is renamed, so the table may be on object storage, and a replayed
+    micro-batch that is already in the log is skipped. A load's number is its time in milliseconds,
+    which the checkpoint keeps for a replay. The table belongs to this one checkpoint.
+    """
+    spark = messages.sparkSession
+    partitioned.require_own_stream(Folder(spark, raw_path), Folder(spark, checkpoint))
+    rows = stamped(message_ticks(messages), F.unix_millis(F.current_timestamp()))
+    stream = writer(partitioned.filed(rows), checkpoint, trigger)
+    return stream.start(raw_path, "parquet", partitionBy=list(partitioned.PARTITION_COLUMNS))
+
+
 def ingest_distinct(
     messages: DataFrame,
     raw_path: str,

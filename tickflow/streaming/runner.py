@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.plans.scratch import scratch_scope
 from tickflow.session import overridden
@@ -15,6 +15,11 @@ DEFAULT_TRIGGER = "30 seconds"
 UNTIL_DRAINED = "drain"
 
 
+def writer(rows: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
+    timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**timing)
+
+
 def start(
     rows: DataFrame,
     write: Callable[[DataFrame, str], object],
@@ -44,8 +49,6 @@ def start(
             # State is stored only when the batch is computed, so a retry computes it all the same.
             batch.write.format("noop").mode("append").save()
 
-    timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**timing).foreachBatch(handle)
+    stream = writer(rows, checkpoint, trigger).outputMode(output_mode).foreachBatch(handle)
     with overridden(rows.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
-        return writer.start()
+        return stream.start()
