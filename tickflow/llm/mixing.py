@@ -24,6 +24,7 @@ from tickflow.plans.scratch import materialize
 _BLANKS = r"\x20\x09-\x0D"
 _BY_SOURCE = ("source_size", "target")
 _BLOCK = ["number", "block"]
+_MAX_DRAWING_TASKS = 50_000
 
 
 def repeating(weights: Sequence[float]) -> Column:
@@ -71,7 +72,10 @@ def _drawn_blocks(
     quota = int_div(wanted, size) * blocks_for(size) + blocks_for(wanted % size)
     quotas = sources.select("number", F.when(size > 0, quota).otherwise(0).alias("quota"))
     total = quotas.agg(F.sum("quota")).first()[0] or 0
-    shares = deal_quotas(quotas, max(min_shards, -(-total // shard_blocks)), seed)
+    shards = max(min_shards, -(-total // shard_blocks))
+    shares = deal_quotas(quotas, shards, seed)
+    # Shares are few until they are unfolded into blocks, so Spark would leave them to one task.
+    tasks = min(shards, _MAX_DRAWING_TASKS)
 
     draws = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     pass_, step = int_div(F.col("draw"), blocks_for(size)), F.col("draw") % blocks_for(size)
@@ -83,7 +87,7 @@ def _drawn_blocks(
     slot = F.row_number().over(Window.partitionBy("shard").orderBy(*at_random)) - 1
     return (
         shares.join(sources, "number")
-        .repartition("shard")
+        .repartition(tasks, "shard")
         .withColumn("draw", draws)
         .select(
             "shard",
