@@ -1,52 +1,117 @@
 """Grouping documents whose SpotSigs fingerprints are alike, without comparing all pairs.
 
-Two prunings are exact. Sets that are alike have similar sizes, so they are partitioned by size and
-meet only their own and the next partition. And with signatures ordered rarest first, they share one
-of the first few, so only those are indexed.
+Every pruning is exact. Sets that are alike have similar sizes, so they are partitioned by size, and
+a set looks only at its own partition and the one below. With signatures ordered rarest first, two
+such sets share one of the first few, so only those are indexed. And the later in a set the first
+shared signature comes, the smaller the other set has to be (Xiao, Wang, Lin and Yu, "Efficient
+similarity joins for near duplicate detection", 2008). That bound keeps pages that merely share
+boilerplate from ever being paired.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.spot_signatures import DIGITS, SpotSigs, likeness
+from tickflow.llm.ordering import numbered
+from tickflow.llm.rows import ROW_KEY, attach, named, row_key
+from tickflow.llm.spot_signatures import SpotSigs, are_alike
 from tickflow.plans.components import connected_components
-from tickflow.plans.scratch import materialize
+from tickflow.plans.lookups import lookup_table
+from tickflow.plans.scratch import in_steps, materialize
 
+# The most sets of an index list that meet their candidates under one join key.
+TILE_SETS = 1024
 _LIST = ["signature", "copy", "partition"]
-_SLACK = 1e-9
+_CELL = [*_LIST, "size"]
+_SLACK = 1e-6
 
 
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each `node` under its rarest signatures, in its own length partition and in the next."""
-    signatures = F.regexp_extract_all("fingerprint", F.lit(f".{{{DIGITS}}}"), 0)
-    size = (F.length("fingerprint") / DIGITS).alias("size")
-    # Numbering the copies of a signature turns the multiset into a set.
-    copy = F.row_number().over(Window.partitionBy("node", "signature").orderBy("size"))
-    elements = sets.select("node", size, F.explode(signatures).alias("signature"))
-    elements = materialize(elements.withColumn("copy", copy), "spot-elements")
-    frequency = materialize(elements.groupBy("signature", "copy").count(), "spot-frequency")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", "signature", "copy"))
-    partition = F.floor(F.log("size") / -math.log(min(threshold, 0.99) - _SLACK))
+    """Each `node` under its rarest shared signatures, in each length partition that it may match.
+
+    `reach` is the largest size that a match can have if this is the first signature they share.
+    """
+    size, position = F.col("size"), F.col("position")
+    elements = sets.select("node", "size", F.explode("signatures").alias("signature"))
+    frequency = elements.groupBy("signature").count().where(F.col("count") > 1)
+    of_set = Window.partitionBy("node").orderBy("count", "signature")
+    whole_set = of_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {
+        # The signatures that no other set has come first, and need no entry.
+        "position": size - F.count("*").over(whole_set) + F.row_number().over(of_set) - 1,
+        # Numbering the copies of a signature turns the multiset into a set.
+        "copy": F.row_number().over(of_set) - F.rank().over(of_set),
+    }
+
+    def partition(of_size: Column) -> Column:
+        return F.floor(F.log(of_size) / -math.log(min(threshold, 0.9)))
+
+    smallest = F.greatest(F.ceil(size * threshold - _SLACK), F.lit(1))
+    reach = F.floor((size - position) * (1 + 1 / threshold) - size + _SLACK)
+    visited = F.sequence(partition(smallest), partition(F.least("size", "reach")))
+    return (
+        elements.join(lookup_table(frequency, "spot-frequency"), "signature")
+        .withColumns(places)
+        .withColumn("reach", reach)
+        .where(F.col("reach") >= smallest)
+        .select("node", "size", "reach", *_LIST[:2], F.explode(visited).alias("partition"))
+    )
+
+
+def _within_reach() -> Column:
+    return (F.col("size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("reach"))
+
+
+def _leader_pairs(index: DataFrame) -> DataFrame:
+    """Each set with the most typical one of each of its lists, which has the least before it."""
+    lead = (F.col("reach") / F.col("size")).alias("lead")
+    leader = F.max(F.struct(lead, "node", "size", "reach")).alias("other")
+    leaders = materialize(index.groupBy(*_LIST).agg(leader), "spot-leaders")
+    return index.join(leaders, _LIST).where(_within_reach())
+
+
+def _remaining_pairs(classed: DataFrame) -> DataFrame:
+    """The sets outside a list's largest class with those of its other classes that are in reach.
+
+    Sets first meet the list's cells of one size, and go on only to the tiles of those in reach.
+    """
+    classes = classed.groupBy(*_LIST, "root").count().groupBy(*_LIST)
+    main_root = F.max(F.struct("count", "root"))["root"].alias("main_root")
+    mixed = classes.agg(main_root, F.count("*").alias("classes")).where(F.col("classes") > 1)
+    members = materialize(classed.join(lookup_table(mixed, "spot-lists"), _LIST), "spot-members")
+    tiles = F.ceil(F.count("*") / TILE_SETS).alias("tiles")
+    cells = members.groupBy(*_CELL).agg(F.max("reach").alias("reach"), tiles)
+    cells = lookup_table(cells, "spot-cells")
+
+    is_outsider = F.col("root") != F.col("main_root")
+    visits = (
+        members.where(is_outsider)
+        .select(*_LIST, F.struct("node", "size", "reach", "root").alias("other"))
+        .join(cells, _LIST)
+        .where(_within_reach())
+        .select(*_CELL, "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
+    )
     return (
-        elements.join(frequency, ["signature", "copy"])
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + 1)
-        .where(F.col("count") > 1)
-        .select("node", *_LIST[:2], F.explode(F.array(partition, partition + 1)).alias("partition"))
+        members.join(cells.drop("reach"), _CELL)
+        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+        .join(visits.hint("merge"), [*_CELL, "tile"])
+        .where(_within_reach() & (F.col("root") != F.col("other.root")))
+        .where(~is_outsider | (F.col("node") < F.col("other.node")))
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    texts = sets.select("node", "fingerprint")
+def _verified(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that are alike. Signatures travel once per distinct pair."""
+    ends = "node", "other.node"
+    pairs = meetings.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+    pairs = materialize(pairs.where(F.col("node") != F.col("other")).distinct(), "spot-pairs")
+    nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    paired = sets.join(lookup_table(nodes, "spot-nodes"), "node").select("node", "signatures")
     links = (
-        pairs.where(F.col("node") != F.col("other"))
-        .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        .distinct()
-        .join(texts, "node")
-        .join(texts.toDF("other", "other_fingerprint"), "other")
-        .where(likeness("fingerprint", "other_fingerprint", threshold) > 0)
+        pairs.join(paired.hint("merge"), "node")
+        .join(paired.toDF("other", "other_signatures").hint("merge"), "other")
+        .where(are_alike("signatures", "other_signatures", threshold))
     )
     return materialize(links.select("node", "other"), "spot-links")
 
@@ -56,8 +121,28 @@ def _rooted(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _classes(docs: DataFrame, threshold: float, spots: SpotSigs) -> DataFrame:
+    """The row keys and `class_id` of the documents that are not alone in their class."""
+    prints = docs.select(*named(row_key()), "doc_id", spots.signature_set("text").alias("set"))
+    prints = numbered(prints.select(*ROW_KEY, "doc_id", "set.*"), "spot-fingerprints")
+    firsts = prints.groupBy("digest").agg(F.min("serial").alias("node"), F.count("*").alias("rows"))
+    copied = lookup_table(firsts.where(F.col("rows") > 1).drop("rows"), "spot-copies")
+    prints = prints.join(copied, "digest", "left").withColumn("node", F.coalesce("node", "serial"))
+    sets = prints.where(F.col("node") == F.col("serial"))
+
+    index = materialize(_index(sets, threshold), "spot-index")
+    stars = _verified(_leader_pairs(index), sets, threshold)
+    classed = materialize(_rooted(index, stars), "spot-classes")
+    links = stars.union(_verified(_remaining_pairs(classed), sets, threshold))
+
+    rooted = materialize(_rooted(prints.select(*ROW_KEY, "doc_id", "node"), links), "spot-roots")
+    ids = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("rows"))
+    shared = lookup_table(ids.where(F.col("rows") > 1), "spot-ids")
+    return rooted.join(shared, "root").select(*ROW_KEY, "class_id").distinct()
+
+
 def spot_groups(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = SpotSigs()) -> DataFrame:
-    """`doc_id` and `class_id`, the smallest id reachable over fingerprints `threshold` alike.
+    """Add `class_id`, the smallest id reachable over fingerprints that are `threshold` alike.
 
     Equal fingerprints are one node, so null and wordless texts form a class. Each index list is
     first compared with one of its members, which joins up a crowd of near copies at linear cost.
@@ -65,21 +150,6 @@ def spot_groups(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = SpotS
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    prints = docs.select("doc_id", spots.fingerprint("text").alias("fingerprint"))
-    prints = materialize(prints.withColumn("node", F.md5("fingerprint")), "spot-fingerprints")
-    sets = materialize(prints.drop("doc_id").distinct(), "spot-sets")
-    index = materialize(_index(sets, threshold), "spot-index")
-
-    leaders = index.groupBy(*_LIST).agg(F.min("node").alias("other"))
-    stars = _verified(index.join(leaders, _LIST), sets, threshold)
-    classed = materialize(_rooted(index, stars), "spot-classes")
-    largest = classed.groupBy(*_LIST, "root").count().groupBy(*_LIST)
-    largest = largest.agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    outsiders = classed.join(largest, [*_LIST, "root"], "left_anti")
-    members = classed.withColumnsRenamed({"node": "other", "root": "other_root"})
-    rest = outsiders.join(members, _LIST).where(F.col("root") != F.col("other_root"))
-
-    links = stars.union(_verified(rest, sets, threshold))
-    rooted = materialize(_rooted(prints.select("doc_id", "node"), links), "spot-roots")
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return rooted.join(materialize(smallest, "spot-ids"), "root").select("doc_id", "class_id")
+    classes = in_steps(docs, [("spot-groups", lambda rows: _classes(rows, threshold, spots))])
+    class_id = F.coalesce("class_id", "row.doc_id")
+    return attach(docs, row_key(), lookup_table(classes, "spot-groups"), {"class_id": class_id})

@@ -9,11 +9,13 @@ hashes, sorted and written in hex.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tickflow.llm.batches import as_objects, balanced, cut_bytes, flat_bytes, lists, text_function
 from tickflow.llm.hashing import combine, hash_slices
@@ -49,7 +51,8 @@ class SpotSigs:
     def _anchor_hashes(self) -> np.ndarray:
         return np.sort(_word_hashes(pa.array([" ".join(self.anchors).encode()]))[0])
 
-    def fingerprints(self, texts: pa.Array) -> pa.Array:
+    def _sorted_signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The signatures of all texts end to end, and the bounds of each text among them."""
         words, owners = _word_hashes(texts)
         common = np.append(self._anchor_hashes, np.uint64(0))
         is_anchor = common[self._anchor_hashes.searchsorted(words)] == words
@@ -66,10 +69,25 @@ class SpotSigs:
             signatures = combine(signatures, content[places] * inside)
 
         keys = np.sort(owners[spots] << 32 | (signatures >> 32).view(np.int64))
-        digits = np.frombuffer(keys.astype(">u4").tobytes().hex().encode(), np.uint8)
-        bounds = keys.searchsorted(np.arange(len(texts) + 1) << 32)
+        return keys.astype(np.uint32), keys.searchsorted(np.arange(len(texts) + 1) << 32)
+
+    def fingerprints(self, texts: pa.Array) -> pa.Array:
+        signatures, bounds = self._sorted_signatures(texts)
+        digits = np.frombuffer(signatures.astype(">u4").tobytes().hex().encode(), np.uint8)
         return cut_bytes(digits, DIGITS * bounds).cast(pa.string())
 
+    def signature_set(self, text: Column | str) -> Column:
+        """A text's fingerprint as a struct of its `signatures`, their `size` and their `digest`."""
+
+        def sets(texts: pa.Array) -> pa.Array:
+            signatures, bounds = self._sorted_signatures(texts)
+            digests = [xxh3_128_digest(signatures[start:end]) for start, end in pairwise(bounds)]
+            columns = lists(signatures.view(np.int32), bounds), np.diff(bounds), pa.array(digests)
+            return pa.StructArray.from_arrays(columns, ["signatures", "size", "digest"])
+
+        layout = "signatures array<int>, size long, digest binary"
+        return text_function(sets, layout, _BATCH_BYTES)(text)
+
     def fingerprint(self, text: Column | str) -> Column:
         """A text's fingerprint, which depends on nothing but its words, with A to Z lower-cased.
 
@@ -111,18 +129,12 @@ def _signatures(fingerprint: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(fingerprint), ">u4").astype(np.uint32)
 
 
-def jaccard(first: str | None, second: str | None, threshold: float = 0.0) -> float:
-    """The multiset Jaccard similarity of two fingerprints, or 0 if it is below `threshold`.
-
-    The smaller size over the larger bounds it, so such pairs are dismissed without being read.
-    Equal fingerprints score 1, empty or null ones too.
-    """
-    shorter, longer = sorted((first or "", second or ""), key=len)
-    if shorter == longer:
+def _jaccard(one: np.ndarray, other: np.ndarray, threshold: float) -> float:
+    few, many = sorted((one, other), key=len)
+    if not len(many):
         return 1.0
-    if not shorter or len(shorter) / len(longer) < threshold:
+    if len(few) / len(many) < threshold:
         return 0.0
-    few, many = _signatures(shorter), _signatures(longer)
     # The n-th copy of a signature is shared if the other has at least n of them.
     copy = np.arange(len(few)) - few.searchsorted(few)
     shared = int(np.count_nonzero(copy < many.searchsorted(few, "right") - many.searchsorted(few)))
@@ -130,6 +142,25 @@ def jaccard(first: str | None, second: str | None, threshold: float = 0.0) -> fl
     return similarity if similarity >= threshold else 0.0
 
 
+def jaccard(first: str | None, second: str | None, threshold: float = 0.0) -> float:
+    """The multiset Jaccard similarity of two fingerprints, or 0 if it is below `threshold`.
+
+    The smaller size over the larger bounds it, so such pairs are dismissed without being compared.
+    Equal fingerprints score 1, empty or null ones too.
+    """
+    return _jaccard(_signatures(first or ""), _signatures(second or ""), threshold)
+
+
+def are_alike(first: Column | str, second: Column | str, threshold: float) -> Column:
+    """Whether two columns of `signatures` from `signature_set` reach a `jaccard` of `threshold`."""
+
+    def compared(ones: pa.Array, others: pa.Array) -> pa.Array:
+        sides = ((row.values.to_numpy().view(np.uint32) for row in side) for side in (ones, others))
+        return pa.array([_jaccard(*pair, threshold) > 0 for pair in zip(*sides)], pa.bool_())
+
+    return F.arrow_udf(compared, "boolean")(first, second)
+
+
 def likeness(first: Column | str, second: Column | str, threshold: float = 0.0) -> Column:
     """`jaccard` of two columns of fingerprints."""
 
