@@ -1,5 +1,8 @@
+import base64
 import json
+import random
 import struct
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -106,6 +109,19 @@ def test_viterbi_gives_the_ids_of_the_library(piece_models, texts):
     assert model.decode(ids, bounds) == [library.decode(row) for row in wanted]
 
 
+def test_a_long_unbroken_text_takes_few_bytes_a_character():
+    library = SentencePieceProcessor(PIECES)
+    model = PieceModel(library.serialized_model_proto())
+    blob = base64.b64encode(random.Random(0).randbytes(300)).decode() * 150
+    model.encode(as_bytes([blob[:900]]))
+    tracemalloc.start()
+    ids, _ = model.encode(as_bytes([blob]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == library.encode(blob)
+    assert peak < 25 * len(blob)
+
+
 def test_pieces_of_odd_rows_and_back(spark, odd_docs, no_docs):
     library = SentencePieceProcessor(model_file=PIECES)
     encoded = encode_pieces(odd_docs, PIECES)

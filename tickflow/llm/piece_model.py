@@ -2,7 +2,7 @@
 
 Sorting distinct words lays them out as a depth-first walk of their trie. The best segmentation of
 each prefix on the current path is kept on a stack, so a word only extends what it shares with the
-one before it.
+one before it. The stack takes ten bytes a character, so even megabytes without a blank fit.
 
 For a unigram model a path's score is the sum of its pieces' scores. The scores of a BPE model are
 merge ranks, whose sum means nothing. But its encoding is the one path on which every two
@@ -13,7 +13,8 @@ same search return exactly what merging would.
 
 import math
 import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -130,45 +131,50 @@ class PieceModel:
             allowed = self._steps[step] = self._survives_merging(previous, piece)
         return 0.0 if allowed else -math.inf
 
-    def _extend(self, word: str, path: list[tuple[float, str]]) -> None:
-        """Push the best score and last piece for each prefix of `word` that `path` lacks."""
-        for end in range(len(path), len(word) + 1):
+    def _extend(self, word: str, scores: array, sizes: array) -> None:
+        """Push the best score and its last piece's size for each prefix that is not stacked yet."""
+        for end in range(len(sizes), len(word) + 1):
             earliest = end - 1
             while earliest and word[earliest - 1 : end] in self._endings:
                 earliest -= 1
-            best = -math.inf, ""
+            best, size = -math.inf, 0
             for start in range(earliest, end):
                 piece = word[start:end]
                 if piece in self._ids or start == end - 1:
-                    score = path[start][0] + self._step_score(path[start][1], piece)
-                    if score > best[0]:
-                        best = score, piece
+                    previous = word[start - sizes[start] : start]
+                    score = scores[start] + self._step_score(previous, piece)
+                    if score > best:
+                        best, size = score, end - start
                         # Under BPE exactly one step is allowed.
                         if self._is_bpe:
                             break
-            path.append(best)
+            scores.append(best)
+            sizes.append(size)
 
-    def _trace_back(self, path: list[tuple[float, str]]) -> list[int]:
-        ids, end, unknown = [], len(path) - 1, self._library.unk_id
+    def _trace_back(self, word: str, sizes: array) -> array:
+        ids, end, unknown = array("i"), len(word), self._library.unk_id
         while end:
-            piece = path[end][1]
+            piece = word[end - sizes[end] : end]
             if piece in self._ids:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in reversed(piece.encode())]
-            elif ids[-1:] != [unknown()]:
+                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
+            elif not ids or ids[-1] != unknown():
                 ids.append(unknown())
             end -= len(piece)
-        return ids[::-1]
+        ids.reverse()
+        return ids
 
-    def segment(self, words: list[str]) -> list[list[int]]:
+    def segment(self, words: list[str]) -> list[Sequence[int]]:
         """The piece ids of marked words."""
-        encoded, path, previous = [[]] * len(words), [(0.0, "")], ""
+        encoded, previous = [()] * len(words), ""
+        scores, sizes = array("d", [0.0]), array("H", [0])
         for index in sorted(range(len(words)), key=words.__getitem__):
-            del path[len(commonprefix([previous, words[index]])) + 1 :]
+            shared = len(commonprefix([previous, words[index]])) + 1
+            del scores[shared:], sizes[shared:]
             previous = words[index]
-            self._extend(previous, path)
-            encoded[index] = self._trace_back(path)
+            self._extend(previous, scores, sizes)
+            encoded[index] = self._trace_back(previous, sizes)
         return encoded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

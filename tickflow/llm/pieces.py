@@ -17,19 +17,21 @@ _BATCH_BYTES = 2**21 + 2**17
 _DECODED_AT_ONCE = 2**20
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, verify: bool = True) -> DataFrame:
     """Add `ids` as the sentencepiece library gives them, their number `n_tokens`, and `round_trip`.
 
     No begin or end id is added, so a null or empty text has no ids. `round_trip` tells whether
     decoding the ids gives the text back, which normalisation, unknown characters or a literal word
-    mark (U+2581) can prevent.
+    mark (U+2581) can prevent. Without `verify` nothing is decoded, and it is null.
     """
     model = per_worker(docs.sparkSession, PieceModel, model_path)
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = model().encode(texts)
-        decoded = pa.array(model().decode(ids, bounds), texts.type)
-        columns = lists(ids, bounds), pa.array(np.diff(bounds)), pc.equal(decoded, texts)
+        round_trip = pa.nulls(len(texts), pa.bool_())
+        if verify:
+            round_trip = pc.equal(pa.array(model().decode(ids, bounds), texts.type), texts)
+        columns = lists(ids, bounds), pa.array(np.diff(bounds)), round_trip
         return pa.StructArray.from_arrays(columns, ["ids", "n_tokens", "round_trip"])
 
     layout = "ids array<int>, n_tokens long, round_trip boolean"
