@@ -91,12 +91,12 @@ def close_fingerprints(
         bits, F.posexplode(F.lit([signed(mask) for mask in masks]).cast("array<long>"))
     ).select(bits, F.col("pos").alias("segment"), bits.bitwiseAND(F.col("col")).alias("value"))
     full = entries.groupBy(*slot).count().where(F.col("count") > row_size)
+    full = lookup_table(full, "full-segments")
     row_count = F.coalesce(F.ceil(F.col("count") / row_size), F.lit(1))
     table = (
-        entries.join(lookup_table(full, "full-segments"), list(slot), "left")
+        entries.join(full, list(slot), "left")
         .groupBy(*slot, F.pmod(F.xxhash64(bits), row_count).alias("row"))
         .agg(F.collect_list(bits).alias("members"))
-        .drop("row")
     )
 
     balls = [
@@ -114,13 +114,16 @@ def close_fingerprints(
         # Of two segments in each other's ball, only the higher needs to look for the other.
         .where(probed <= F.col("value"))
         .select(bits, "segment", probed.alias("value"))
+        # Each row of a full slot is probed under a join key of its own.
+        .join(full, list(slot), "left")
+        .select(bits, *slot, F.explode(F.sequence(F.lit(0), row_count - 1)).alias("row"))
     )
 
     def is_close(member: Column) -> Column:
         return F.bit_count(member.bitwiseXOR(bits)).between(1, max_distance)
 
     return (
-        probes.join(materialize(table, "segments"), list(slot))
+        probes.join(materialize(table, "segments"), [*slot, "row"])
         .select(bits, F.filter("members", is_close).alias("matches"))
         .where(F.size("matches") > 0)
         .mapInArrow(_spanning_links, "one long, other long")
