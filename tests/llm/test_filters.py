@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, bag, frame, prose, with_clashing_columns
 from tickflow.llm import queries
-from tickflow.llm.decontamination import mark_contamination
+from tickflow.llm.decontamination import mark_contamination, size_partitions
 from tickflow.llm.quality import Ftrl, score_quality, train_quality_model
-from tickflow.llm.url_filter import filter_urls, rule_table
-from tickflow.llm.url_model import MarkovPair
+from tickflow.llm.url_filter import examples_by_words, filter_urls, rule_table
+from tickflow.llm.url_model import MarkovPair, calibrate
 
 ITEMS, LABELS, PAGES = "item_id long, text string", "doc_id long, quality int", "n long, url string"
 EXAMPLES = "url string, rejected boolean"
@@ -108,6 +108,13 @@ def test_leaks_equal_brute_force(spark, odd_docs):
     assert not uses_python(marked)
 
 
+def test_partitions_of_longer_items_are_probed_by_fewer_shingles(spark):
+    items = [(n, prose(n, length)) for n, length in enumerate([6, 12, 60, 60, 1000, 1000])]
+    found = sorted(size_partitions(frame(spark, items, ITEMS)).collect())
+    assert [(row.partition, row["items"]) for row in found] == [(2, 1), (8, 1), (64, 2), (1024, 2)]
+    assert found[-1].probed_share == pytest.approx(0.21, abs=0.04)
+
+
 def test_leaks_with_an_empty_side(spark, odd_docs, no_docs):
     clean = mark_contamination(odd_docs, frame(spark, [], ITEMS))
     assert bag(clean, "contaminated") == {(False,): len(ODD_ROWS)}
@@ -179,6 +186,33 @@ def test_likelihoods_equal_a_plain_witten_bell_model(spark):
         assert ratio == pytest.approx(np.mean(ratios), abs=1e-5)
 
 
+def test_calibration_is_bayes_rule_for_two_normal_distributions(spark):
+    ratios = {False: [-1.0, -0.2, 0.3, -0.7], True: [0.4, 1.5]}
+    rows = [(ratio, label) for label, own in ratios.items() for ratio in own]
+    scored = frame(spark, rows, "ratio double, rejected boolean")
+    variance = np.mean([(ratio - np.mean(ratios[label])) ** 2 for ratio, label in rows])
+    for ratio, probability in scored.select("ratio", calibrate(scored)).collect():
+        no, yes = (np.exp(-((ratio - np.mean(own)) ** 2) / 2 / variance) for own in ratios.values())
+        assert probability == pytest.approx(yes / (yes + no), abs=1e-5)
+
+
+def test_unruled_urls_are_judged_by_their_wording_not_their_domain(spark, tmp_path):
+    spam = [f"{word}-{end}" for word in ("casino", "poker") for end in ("win", "max", "top", "24")]
+    plain = [prose(seed, 2).replace(" ", "-").strip(".,\n") for seed in range(40)]
+    endings = list(enumerate(["com", "org"] * 3))
+    urls = [f"https://{site}.example.{end}/es/{n}" for site in spam + plain for n, end in endings]
+    pages = frame(spark, enumerate(urls), "page_id long, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    for row in queries.url_verdicts(spark, str(tmp_path)).collect():
+        assert (row.verdict == "block") == bool(re.search("casino|poker", row.host)), row
+
+    unseen = {"casinowin": "block", "megapokermax": "block", "kalomiren-tusa": "allow"}
+    new_pages = frame(spark, [(0, f"https://{site}.example.org/es/1") for site in unseen], PAGES)
+    examples = examples_by_words(pages, queries.SPAM_WORDS)
+    judged = filter_urls(new_pages, rule_table(spark, []), examples).collect()
+    assert {row.host.partition(".")[0]: row.verdict for row in judged} == unseen
+
+
 def test_urls_without_evidence_are_allowed(spark):
     rules = rule_table(spark, queries.URL_RULES)
     pages = frame(spark, [(1, "http://a.com/"), (2, "http://a.net/")], PAGES)

@@ -3,9 +3,9 @@
 A short item and a long document have almost no Jaccard similarity, so the search is for
 containment: the share of the item's shingles that the document has. As in LSH Ensemble (Zhu et al.,
 2016), the indexed sets are partitioned by size, and each partition's MinHash parameters follow from
-its largest size. Signatures are bottom-k MinHashes. A document's sketch is all its hashes up to the
-highest in any signature, so it grows with the document, and a signature is made longer than the
-number of shingles that a match may lack. No match can therefore be missed; candidates are then
+its largest size. Signatures are bottom-k MinHashes, made longer than the number of shingles that a
+match may lack. A document probes each partition with a sketch of its own: all its hashes up to the
+highest in that partition's signatures. No match can therefore be missed; candidates are then
 verified on the shingles themselves.
 """
 
@@ -52,7 +52,7 @@ def _needed(size: Column, threshold: float) -> Column:
 
 
 def _indexed_items(items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Per distinct wording: its `item_ids`, distinct `shingles`, `signature` and least `hits`."""
+    """Per wording: `item_ids`, size `partition`, `shingles`, `signature` and least `hits`."""
     wordings = (
         items.select("item_id", _words())
         .where(F.size("words") > 0)
@@ -79,12 +79,25 @@ def _indexed_items(items: DataFrame, shingle_words: int, threshold: float) -> Da
         "item",
         "item_ids",
         "width",
+        upper.alias("partition"),
         "shingles",
         F.slice(F.sort_array(hashes), 1, length).alias("signature"),
         (length - (size - _needed(size, threshold))).alias("hits"),
     )
 
 
+def _ceilings(index: DataFrame) -> DataFrame:
+    """Per shingle `width` and size `partition`: the highest hash in a signature, and `items`."""
+    highest = F.max(F.array_max("signature")).alias("ceiling")
+    return index.groupBy("width", "partition").agg(highest, F.count("*").alias("items"))
+
+
+def size_partitions(items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """What a search for `items` costs: the share of a document's shingles that probes each part."""
+    ceilings = _ceilings(_indexed_items(items, shingle_words, threshold))
+    return ceilings.withColumn("probed_share", F.col("ceiling") / 2.0**64 + 0.5).drop("ceiling")
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -92,18 +105,21 @@ def find_leaks(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     index = materialize(_indexed_items(items, shingle_words, threshold), "benchmark-index")
-    ceilings = dict(index.groupBy("width").agg(F.max(F.array_max("signature"))).collect())
-    ceiling = F.lit(None).cast("long")
-    for width, highest in ceilings.items():
-        ceiling = F.when(F.col("width") == width, highest).otherwise(ceiling)
+    # Sizes double from one partition to the next, so there are a few dozen at most.
+    partitions = _ceilings(index).collect()
+    widths = sorted({part.width for part in partitions})
+    probed = [
+        F.when((F.col("width") == part.width) & (F.col("hash") <= part.ceiling), part.partition)
+        for part in partitions
+    ]
 
     keyed = docs.select(*named(row_key()), "text")
-    signatures = index.select("item", "hits", F.explode("signature").alias("hash"))
+    signatures = index.select("item", "hits", "partition", F.explode("signature").alias("hash"))
     candidates = lookup_table(
-        _document_places(keyed, ceilings, *ROW_KEY)
+        _document_places(keyed, widths, *ROW_KEY)
         .select(*ROW_KEY, "width", F.xxhash64(*_shingle(shingle_words)).alias("hash"))
-        .where(F.col("hash") <= ceiling)
-        .join(lookup_table(signatures, "signatures"), "hash")
+        .withColumn("partition", F.explode(F.array(*probed).cast("array<int>")))
+        .join(lookup_table(signatures, "signatures"), ["partition", "hash"])
         .groupBy(*ROW_KEY, "item", "hits")
         .count()
         .where(F.col("count") >= F.col("hits"))
@@ -116,7 +132,7 @@ def find_leaks(
         "item", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     verified = (
-        _document_places(suspects, ceilings, *ROW_KEY)
+        _document_places(suspects, widths, *ROW_KEY)
         .select(*ROW_KEY, F.concat_ws(" ", *_shingle(shingle_words)).alias("shingle"))
         .join(lookup_table(shingles, "benchmark-shingles"), "shingle")
         .join(candidates, [*ROW_KEY, "item"], "left_semi")

@@ -23,7 +23,7 @@ from tickflow.llm.spot_matching import spot_groups
 from tickflow.llm.suffix_dedup import remove_repeats
 from tickflow.llm.token_counts import count_tokens
 from tickflow.llm.token_files import read_token_files, write_token_files
-from tickflow.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from tickflow.llm.url_filter import ALLOW, BLOCK, examples_by_words, filter_urls, rule_table
 from tickflow.llm.vector_codes import encode_vectors, train_codebooks
 from tickflow.plans.lookups import join_null_safe, lookup_table
 from tickflow.plans.scratch import materialize, scratch_path
@@ -38,6 +38,11 @@ URL_RULES = (
     (BLOCK, "example.com", "/de/"),
     (ALLOW, "org", "/fr/"),
 )
+# Words in the addresses of gambling, adult, advertising and pill-selling sites.
+SPAM_WORDS = (
+    "casino poker bet bets betting jackpot lottery porn xxx escort "
+    "ads adserver popunder spam pills viagra cialis"
+).split()
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -106,14 +111,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by a rule or else by what the rules' URLs look like."""
-    judged = filter_urls(table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    """Whether each page's URL is allowed, by a rule or else by how much it looks like spam."""
+    pages, rules = table(spark, data_dir, "pages"), rule_table(spark, URL_RULES)
+    examples = examples_by_words(pages, SPAM_WORDS)
+    judged = filter_urls(pages, rules, examples, learn_from_rules=False)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
 def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies by SpotSigs fingerprints."""
-    return spot_groups(documents(spark, data_dir))
+    return spot_groups(documents(spark, data_dir)).select("doc_id", "class_id")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Everything is a DataFrame operation, and works on distinct URLs.
 """
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -15,7 +16,7 @@ from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# One in so many examples is kept out of the counts, to calibrate on.
+# One in so many hosts is kept out of a first pair of models, to calibrate on.
 _CALIBRATION_FOLDS = 5
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 
@@ -37,6 +38,35 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return spark.range(1).select(F.inline(rows.cast(layout)))
 
 
+def examples_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Weak labels: each `url`, `rejected` if one of `words` is a whole run of its letters.
+
+    All others count as accepted, so an unlisted spelling among `pages` is learnt as a good one.
+    """
+    listed = rf"(?<![a-z])(?:{'|'.join(map(re.escape, words)) or '(?!)'})(?![a-z])"
+    return pages.select("url", _lower_ascii(F.col("url")).rlike(listed).alias("rejected"))
+
+
+def _calibrated_scores(
+    urls: DataFrame, labelled: DataFrame, order: int, min_count: int
+) -> tuple[DataFrame, Column]:
+    """Each URL's `ratio` under models of all examples, and the probability that it stands for.
+
+    The calibration is made on hosts that its models have not seen, as most that they judge are new.
+    """
+
+    def fitted(examples: DataFrame) -> MarkovPair:
+        has_both_kinds = examples.select("rejected").distinct().count() == 2
+        return MarkovPair.fit(examples if has_both_kinds else examples.limit(0), order, min_count)
+
+    host = url_parts(F.col("url"))["host"]
+    is_held_out = F.pmod(F.xxhash64(host), F.lit(_CALIBRATION_FOLDS)) == 0
+    held_out = labelled.where(is_held_out)
+    trial = fitted(labelled.where(~is_held_out)).score(held_out.select("url").distinct())
+    probability = calibrate(held_out.join(trial, "url"))
+    return materialize(fitted(labelled).score(urls), "url-scores"), probability
+
+
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """For the URLs that a rule fits: the longest such `rule`, and whether it `rejected` them."""
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
@@ -67,6 +97,7 @@ def filter_urls(
     order: int = 4,
     min_count: int = 3,
     threshold: float = 0.5,
+    learn_from_rules: bool = True,
 ) -> DataFrame:
     """Add each `url`'s `host`, `path`, `rule`, `block_probability` and `verdict`.
 
@@ -74,26 +105,21 @@ def filter_urls(
     with its own. The longest rule that fits decides; among equally long ones, a block. Rules
     without a host or a known verdict are ignored, and a null path fits every path.
 
-    All other URLs are blocked if their probability is above `threshold`. The models learn from the
-    URLs that rules decide and from any further `examples` (`url`, `rejected`), with contexts of up
-    to `order` characters seen `min_count` times. Until both kinds have been seen, the probability
-    is 0.5. A null URL is judged as an empty one, and repeated URLs count once.
+    All other URLs are blocked if their probability is above `threshold`. The models learn from
+    `examples` (`url`, `rejected`), with contexts of up to `order` characters seen `min_count`
+    times. With `learn_from_rules` they also learn from the URLs that rules decide; that suits lists
+    of sites, but of a few broad rules it teaches only their wording. Until both kinds have been
+    seen, the probability is 0.5. A null URL is judged as an empty one; repeated URLs count once.
     """
     url = F.ifnull("url", F.lit(""))
     urls = pages.select(url.alias("url")).distinct().select("url", *named(url_parts(F.col("url"))))
     urls = materialize(urls, "urls")
     decided = materialize(_deciding_rules(urls, rules), "ruled-urls")
-    labelled, to_score = decided.select("url", "rejected"), urls.select("url")
+    labelled = decided.select("url", "rejected").where(F.lit(learn_from_rules))
     if examples is not None:
         labelled = labelled.union(examples.select("url", "rejected").dropna()).distinct()
-        to_score = to_score.union(labelled.select("url")).distinct()
-
-    is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    training = labelled.where(~is_held_out)
-    if training.select("rejected").distinct().count() < 2:
-        training = training.limit(0)
-    scores = materialize(MarkovPair.fit(training, order, min_count).score(to_score), "url-scores")
-    probability = calibrate(labelled.where(is_held_out).join(scores, "url"))
+        labelled = materialize(labelled, "url-examples")
+    scores, probability = _calibrated_scores(urls, labelled, order, min_count)
 
     judged = urls.join(scores, "url").join(decided, "url", "left")
     blocked = F.coalesce("rejected", probability > threshold)
