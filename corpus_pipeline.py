@@ -29,8 +29,9 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without labels it rejects none."""
-    scored = score_quality(_boxed(docs), quality_model(docs, sf_dir))
+    """Drop blank documents and those that the classifier rejects, which takes labels."""
+    written = _boxed(docs).where(F.col("text").rlike(r"\S"))
+    scored = score_quality(written, quality_model(docs, sf_dir))
     return scored.where(F.col("predicted") == 1).select("document.*")
 
 
@@ -65,9 +66,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return marked.where(~F.col("contaminated")).select("document.*")
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, and whether they decode to its text."""
-    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, verify: bool = True) -> DataFrame:
+    """Each document's SentencePiece ids and, with `verify`, whether they decode to its text."""
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify)
     return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
 
 
@@ -80,13 +81,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, verify: bool = True) -> DataFrame:
     """Apply all stages to `documents`, storing each result as Parquet for the next to read.
 
     A stored result is removed when the next is complete, so at most two copies of the corpus exist
-    beside the input.
+    beside the input. Without `verify`, the ids are not decoded again.
     """
-    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    stages = dict(STAGES, piece_ids=partial(encode, verify=verify))
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in stages.items()]
     return in_steps(documents(spark, sf_dir), steps)
 
 
@@ -94,10 +96,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("out", help="a new folder for the token ids")
+    parser.add_argument("--verify", action="store_true", help="decode every document again")
     args = parser.parse_args()
     spark = build_session("corpus-pipeline")
     with scratch_scope(spark):
-        run(spark, args.data_dir).write.parquet(args.out)
+        run(spark, args.data_dir, args.verify).write.parquet(args.out)
 
 
 if __name__ == "__main__":
