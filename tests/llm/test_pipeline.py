@@ -54,11 +54,17 @@ def test_stages_hand_on_odd_rows_with_their_columns(spark, data_dir, name, stage
     docs = with_clashing_columns(frame(spark, ODD_ROWS))
     kept = stage(spark, docs, data_dir)
     assert kept.dtypes == docs.dtypes
-    # No label is for these rows. Copies and texts without words fold; repeated texts go whole.
-    dropped = {"near_copies": 6, "repeated_passages": 6}.get(name, 0)
+    # Without labels only blank texts go. Copies and blank texts fold; repeated texts go whole.
+    dropped = {"quality": 5, "near_copies": 6, "repeated_passages": 6}.get(name, 0)
     assert bag(kept, "score", "spans", "document") == {("mine",) * 3: len(ODD_ROWS) - dropped}
 
 
+def test_the_last_stage_encodes_odd_rows_alike_without_verifying(spark, odd_docs, data_dir):
+    checked, quick = (corpus_pipeline.encode(spark, odd_docs, data_dir, v) for v in (True, False))
+    assert bag(checked, "doc_id", "ids") == bag(quick, "doc_id", "ids")
+    assert bag(quick, "round_trip") == {(None,): len(ODD_ROWS)}
+
+
 def test_an_empty_table_passes_through(spark, no_docs, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, data_dir).isEmpty()
