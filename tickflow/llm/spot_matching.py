@@ -9,6 +9,7 @@ boilerplate from ever being paired.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,39 +23,54 @@ from tickflow.plans.scratch import in_steps, materialize
 
 # The most sets of an index list that meet their candidates under one join key.
 TILE_SETS = 1024
+# Signatures are counted in so many passes, so that only a share of them is in a shuffle at a time.
+COUNTING_PASSES = 3
 _LIST = ["signature", "copy", "partition"]
 _CELL = [*_LIST, "size"]
 _SLACK = 1e-6
 
 
+def _shared_signatures(sets: DataFrame) -> DataFrame:
+    """Per `node`: those of its signatures that occur more than once in all sets, rarest first."""
+    elements = sets.select("node", "size", F.explode("signatures").alias("signature"))
+
+    def one_pass(number: int) -> DataFrame:
+        share = elements.where(F.pmod("signature", F.lit(COUNTING_PASSES)) == number)
+        counts = share.groupBy("signature").count().where(F.col("count") > 1)
+        # The counts grow with the corpus, so they are never broadcast.
+        counted = share.join(materialize(counts, "spot-counts").hint("merge"), "signature")
+        found = F.collect_list(F.struct("count", "signature")).alias("shared")
+        by_set = counted.repartition("node").groupBy("node", "size").agg(found)
+        return materialize(by_set, "spot-shared")
+
+    parts = reduce(DataFrame.union, map(one_pass, range(COUNTING_PASSES)))
+    shared = F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared")
+    return parts.groupBy("node", "size").agg(shared)
+
+
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
     """Each `node` under its rarest shared signatures, in each length partition that it may match.
 
     `reach` is the largest size that a match can have if this is the first signature they share.
     """
-    size, position = F.col("size"), F.col("position")
-    elements = sets.select("node", "size", F.explode("signatures").alias("signature"))
-    frequency = elements.groupBy("signature").count().where(F.col("count") > 1)
-    of_set = Window.partitionBy("node").orderBy("count", "signature")
-    whole_set = of_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = {
-        # The signatures that no other set has come first, and need no entry.
-        "position": size - F.count("*").over(whole_set) + F.row_number().over(of_set) - 1,
-        # Numbering the copies of a signature turns the multiset into a set.
-        "copy": F.row_number().over(of_set) - F.rank().over(of_set),
-    }
+    size = F.col("size")
 
     def partition(of_size: Column) -> Column:
         return F.floor(F.log(of_size) / -math.log(min(threshold, 0.9)))
 
     smallest = F.greatest(F.ceil(size * threshold - _SLACK), F.lit(1))
-    reach = F.floor((size - position) * (1 + 1 / threshold) - size + _SLACK)
+    # The signatures that no other set has come first, and need no entry.
+    rest = F.size("shared").alias("rest")
+    prefix = F.slice("shared.signature", 1, (rest - smallest + 1).cast("int"))
+    reach = F.floor((F.col("rest") - F.col("at")) * (1 + 1 / threshold) - size + _SLACK)
+    # Numbering the copies of a signature turns the multiset into a set.
+    copy = F.row_number().over(Window.partitionBy("node", "size", "signature").orderBy("at"))
     visited = F.sequence(partition(smallest), partition(F.least("size", "reach")))
     return (
-        elements.join(lookup_table(frequency, "spot-frequency"), "signature")
-        .withColumns(places)
-        .withColumn("reach", reach)
-        .where(F.col("reach") >= smallest)
+        _shared_signatures(sets)
+        .where(rest >= smallest)
+        .select("node", "size", rest, F.posexplode(prefix).alias("at", "signature"))
+        .withColumns({"reach": reach, "copy": copy})
         .select("node", "size", "reach", *_LIST[:2], F.explode(visited).alias("partition"))
     )
 
