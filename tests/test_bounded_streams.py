@@ -9,11 +9,13 @@ import pytest
 from tests.support import at, raw_frame, rows_of, series
 from tests.test_streaming import Bus
 from tickflow.jobs.rebuild import rebuild_partitioned
+from tickflow.jobs.restate import refresh_partitioned
 from tickflow.operators.messages import message_ticks
 from tickflow.sources import bus, partitioned
 from tickflow.sources.folders import Folder
-from tickflow.sources.raw import read_raw
-from tickflow.streaming import bars, ingest
+from tickflow.sources.loads import LoadTable
+from tickflow.sources.raw import read_raw, stream_raw
+from tickflow.streaming import alerts, bars, ingest
 from tickflow.streaming.late_ticks import LateTickLog
 from tickflow.streaming.runner import UNTIL_DRAINED
 
@@ -85,6 +87,20 @@ def test_a_micro_batch_writes_one_file_per_folder(feed):
     assert len(read_raw(feed.spark, feed.table).inputFiles()) == 1
 
 
+def test_alerts_and_a_compact_copy_follow_the_streamed_table(spark, feed, tmp_path):
+    copy, found, kept_files = tmp_path / "copy", f"{tmp_path}/alerts", []
+    for sent, day in (([0], 3), ([10, 10], 3), ([10], 4), ([20], 4)):
+        feed.send(*sent, time=f"2025-03-0{day}T10:00:00")
+        feed.drain(ingest.ingest_partitioned)
+        loads = stream_raw(spark, feed.table)
+        alerts.stream_spike_alerts(loads, found, f"{found}-cp", UNTIL_DRAINED).awaitTermination()
+        refresh_partitioned(spark, feed.table, str(copy))
+        kept_files.append(set(copy.glob("date=2025-03-03/*/*.parquet")))
+    assert rows_of(LoadTable(spark, found).read(), "symbol", "price") == [("A", 20)]
+    assert rows_of(read_raw(spark, str(copy))) == rows_of(read_raw(spark, feed.table))
+    assert kept_files[1] == kept_files[3] and len(list(copy.rglob("*.parquet"))) == 2
+
+
 def test_a_table_is_refused_if_the_sink_would_lose_rows_in_it(spark, feed, tmp_path):
     feed.send(1)
     feed.drain(ingest.ingest_partitioned)

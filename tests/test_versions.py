@@ -1,13 +1,15 @@
 """The raw table's versions, and jobs that run beside each other. All races are staged."""
 
 import datetime as dt
+import shutil
 
 import pytest
 
 from tests.support import START, minute, raw_frame, rows_of, tick
+from tickflow.jobs.maintenance import compact_tables
 from tickflow.operators.corrections import TICK_KEY
 from tickflow.queries import inputs, storage
-from tickflow.sources import loads
+from tickflow.sources import folders, loads
 from tickflow.sources.loads import LoadTable, Overtaken
 from tickflow.sources.raw import append_ticks
 from tickflow.sources.versions import RawVersions, UnknownVersion, retract
@@ -71,6 +73,22 @@ def test_versions_never_change_even_when_their_files_are_gone(spark, raw, tmp_pa
     assert [table.version_at(line[2]) for line in history] == list(range(6))
 
 
+def test_versions_outlast_a_clean_up_by_someone_else(spark, raw, monkeypatch):
+    load(raw, 1, 2)
+    load(raw, 3)
+    take_out(raw, 1, 3, now=START)
+    before = RawVersions(spark, raw.folder.path)
+    history, mark = rows_of(before.history()), before.mark(1)
+    monkeypatch.setattr(folders, "_RUN_SECRET", "that of a later run")
+    (report,) = compact_tables(spark, {"raw": raw.folder.path}).collect()
+    assert (len(report.expired_folders), report.removed_folders) == (2, [])
+    for folder in report.expired_folders:
+        shutil.rmtree(folder)
+    table = RawVersions(spark, raw.folder.path)
+    assert [prices_of(table.read(version)) for version in range(3)] == [[1, 2], [1, 2, 3], [2]]
+    assert (rows_of(table.history()), table.mark(1)) == (history, mark)
+
+
 def test_a_version_that_the_table_does_not_hold_is_refused(spark, raw):
     for versions in (0, 1):
         table = RawVersions(spark, raw.folder.path)

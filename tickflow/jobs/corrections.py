@@ -17,7 +17,7 @@ from tickflow.operators.corrections import TICK_KEY, condemned, outage_fills
 from tickflow.operators.restating import days_of, ticks_of_days
 from tickflow.operators.text_ticks import convert_text, converted
 from tickflow.plans.lookups import lookup_table
-from tickflow.plans.scratch import scratch_scope
+from tickflow.plans.scratch import materialize, scratch_scope
 from tickflow.sources.editions import Editions
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import append_ticks
@@ -53,7 +53,7 @@ def repair_outages(
     _require_restatable(raw, vwap_path)
     with scratch_scope(raw.spark):
         fills = outage_fills(raw.read(schemas.TICK), venue, converted(convert_text(export)))
-        inserted = append_ticks(raw, fills)
+        inserted = append_ticks(raw, materialize(fills, "fills"))
     restate_vwap(raw.spark, raw.folder.path, vwap_path, now)
     log.info("filled %d ticks into %s", inserted, raw.folder.path)
     return inserted
@@ -72,7 +72,7 @@ def retract_bad_prints(
     with scratch_scope(raw.spark):
         count = retract(raw, lookup_table(condemned(reviews), "condemned"), TICK_KEY, now)
     versions, audit = RawVersions(raw.spark, raw.folder.path), LoadTable(raw.spark, audit_path)
-    audited = {segment.tag for segment in audit.segments() + audit.removed()}
+    audited = {segment.tag for segment in audit.segments() + audit.given_up()}
     for name in versions.retractions():
         if name not in audited:
             audit.append(versions.retracted([name], all_columns=True), tag=name, evolve=True)

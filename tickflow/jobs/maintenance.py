@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tickflow import schemas
 from tickflow.functions.utc import utc_date
 from tickflow.sources.editions import Editions
 from tickflow.sources.folders import RETENTION
-from tickflow.sources.loads import LoadTable, Segment
+from tickflow.sources.loads import LoadTable, Overtaken, Segment
 from tickflow.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
@@ -86,9 +87,13 @@ def expire_editions(
 
 
 def compact_when_due(table: LoadTable, loads: int) -> None:
-    """For a job that keeps appending: compact every so many loads, and remove what has expired."""
+    """For a job that keeps appending: compact every so many loads, and remove what has expired.
+
+    If a correction gets to the same loads first, the next call tries again.
+    """
     if len(table.pending()) >= loads:
-        table.compact(always=True)
+        with suppress(Overtaken):
+            table.compact(always=True)
         table.remove_expired()
 
 

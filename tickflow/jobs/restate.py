@@ -55,7 +55,7 @@ def restate_vwap(
             old = read_table(spark, path, schemas.VWAP)
             fresh = daily_vwap(ticks_of_days(raw.read(), days))
             overwrite_table(_spliced(old, fresh, days, schemas.VWAP), path, raw.mark(), now)
-            log.info("restated %s up to version %d", path, raw.newest)
+            log.info("restated %s up to %s", path, raw.mark())
 
 
 def restate_rolling_tables(
@@ -90,7 +90,7 @@ def restate_rolling_tables(
             for path, schema in tables.items():
                 old = dated(read_table(spark, path, schema))
                 overwrite_table(_spliced(old, fresh, days, schema), path, raw.mark(), now)
-                log.info("restated %s up to version %d", path, raw.newest)
+                log.info("restated %s up to %s", path, raw.mark())
 
 
 def refresh_partitioned(spark: SparkSession, raw_path: str, path: str) -> None:
@@ -110,4 +110,4 @@ def refresh_partitioned(spark: SparkSession, raw_path: str, path: str) -> None:
             partitioned.write_partitioned(raw.read(), path, raw.mark())
         else:
             partitioned.replace_partitions(rows, path, raw.mark())
-    log.info("refreshed %s up to version %d", path, raw.newest)
+    log.info("refreshed %s up to %s", path, raw.mark())

@@ -5,7 +5,8 @@
         merged-0-143/             loads 0 to 143, compacted; replaced in its turn
         load-144-<tag>/
         merged-0-143_after144.1/  the first rewrite after load 144
-        _removed/load-7-<tag>/    an empty record of a folder that expired and was removed
+        _expired/load-7-<tag>/    an empty record of a folder that anyone may remove from now on
+        _removed/load-7-<tag>/    another, if this library has done so
 
 A folder is written under a hidden name and renamed when complete, so a load is there whole or not
 at all, and nothing is ever changed in place. As with Spark's own streaming checkpoints, the store
@@ -30,7 +31,7 @@ from tickflow.sources.tables import small_frame, stream_table, write_counted
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 
-_REMOVED = "_removed"
+_EXPIRED, _REMOVED = "_expired", "_removed"
 _TAG = r"[\w.-]+"
 _LOAD = re.compile(rf"load-(?P<first>(?P<last>\d+))(-(?P<tag>{_TAG}))?")
 _MERGED = re.compile(
@@ -47,7 +48,7 @@ class SchemaMismatch(ValueError):
     """A batch does not have the table's columns and types."""
 
 
-class Overtaken(RuntimeError):
+class Overtaken(ValueError):
     """Another job committed what this one was about to. The table is as that job left it."""
 
 
@@ -135,13 +136,13 @@ class LoadTable:
         """The folders that make up the table now, oldest first."""
         return uncovered(self.segments())
 
-    def removed(self) -> list[Segment]:
-        """The folders that have expired and were removed, or are about to be."""
-        return _in_order(self.folder.names(f"{_REMOVED}/*"))
+    def given_up(self) -> list[Segment]:
+        """The folders whose expiry is on record, whether or not they have been removed yet."""
+        return _in_order(set(self.folder.names(f"{{{_EXPIRED},{_REMOVED}}}/*")))
 
     def written_at(self, segment: Segment) -> datetime | None:
         """When a folder was committed, also if it has been removed since."""
-        places = f"{_REMOVED}/{segment.name}/written", segment.name
+        places = f"{_EXPIRED}/{segment.name}", segment.name
         return next((self.folder.modified_at(p) for p in places if self.folder.names(p)), None)
 
     def last_load(self) -> int | None:
@@ -274,13 +275,13 @@ class LoadTable:
     ) -> list[str]:
         """Remove those `expired` folders that this run wrote itself; returns their paths.
 
-        Each removal is recorded first. No reader of the table opens a replaced folder, so a stop
-        midway does no harm.
+        Every expiry and removal is recorded first, so the history stays whole whoever removes the
+        others. No reader of the table opens a replaced folder, so a stop midway does no harm.
         """
         now, removed = now or datetime.now(UTC), []
         for segment in _in_order(path.rpartition("/")[2] for path in self.expired(retention, now)):
+            self.folder.stamp(f"{_EXPIRED}/{segment.name}", self.written_at(segment))
             if own := OwnFolder.signed(self.spark, self.folder.path, segment.name):
-                self.folder.stamp(f"{_REMOVED}/{segment.name}/written", self.written_at(segment))
                 self.folder.stamp(f"{_REMOVED}/{segment.name}", now)
                 own.remove()
                 removed.append(own.path)
@@ -288,14 +289,14 @@ class LoadTable:
 
     def history(self) -> DataFrame:
         """The audit trail: every folder, when it was written or removed, and whether it is live."""
-        stored, removed = self.segments(), set(self.removed())
+        stored, removed = self.segments(), set(_in_order(self.folder.names(f"{_REMOVED}/*")))
         live = set(uncovered(stored))
 
         def line(s: Segment) -> tuple:
             removed_at = self.folder.modified_at(f"{_REMOVED}/{s.name}") if s in removed else None
             return s.first, s.last, s.merged, s.tag, self.written_at(s), s in live, removed_at
 
-        segments = sorted(removed.union(stored), key=lambda segment: segment.rank)
+        segments = sorted({*stored, *self.given_up()}, key=lambda segment: segment.rank)
         return small_frame(self.spark, map(line, segments), _HISTORY)
 
     def _file_count(self, segments: list[Segment], current: int) -> int:

@@ -21,7 +21,10 @@ from tickflow.sources.tables import small_frame
 PARTITION_COLUMNS = ("date", "symbol")
 # A symbol that cannot name a folder is filed under its digest, and kept in this column.
 _FULL_SYMBOL = "full_symbol"
-_STORED = StructType([*schemas.RAW, StructField(_FULL_SYMBOL, StringType())])
+_STORED = StructType(
+    [field for field in schemas.RAW if field.name not in PARTITION_COLUMNS]
+    + [StructField(_FULL_SYMBOL, StringType()), *(schemas.RAW[name] for name in PARTITION_COLUMNS)]
+)
 # Escaping can triple a symbol's bytes, and file systems allow 255 for a name.
 _MAX_SYMBOL_BYTES = 80
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -58,6 +61,20 @@ def is_laid_out(folder: Folder) -> bool:
     return bool(folder.names(f"{{{_STREAM_LOG},{_SOURCES}}}"))
 
 
+def is_streamed(folder: Folder) -> bool:
+    return bool(folder.names(_STREAM_LOG))
+
+
+def _as_raw(stored: DataFrame) -> DataFrame:
+    as_written = F.coalesce(_FULL_SYMBOL, "symbol")
+    return stored.withColumn("symbol", as_written).select(*schemas.RAW.names)
+
+
+def follow(spark: SparkSession, path: str) -> DataFrame:
+    """A streamed table as a stream of its whole micro-batches, in order."""
+    return _as_raw(spark.readStream.schema(_STORED).parquet(path))
+
+
 def _write(raw: DataFrame, path: str, source: str | None, overwrite_mode: str) -> None:
     folder = Folder(raw.sparkSession, path)
     if folder.is_file() or not all(map(_WRITER_FILE.fullmatch, folder.names())):
@@ -98,7 +115,7 @@ def require_own_stream(table: Folder, checkpoint: Folder) -> None:
     Spark's sink would hide the rows that it holds, or take new micro-batches for replays of those
     in its log and silently drop them.
     """
-    if table.is_file() or (table.names() and not table.names(_STREAM_LOG)):
+    if table.is_file() or (table.names() and not is_streamed(table)):
         raise FileExistsError(f"{table.path} holds something other than a streamed table")
     finished, begun = (_last_batch(checkpoint, log) for log in ("commits", "offsets"))
     if not finished <= _last_batch(table, _STREAM_LOG) <= begun:
@@ -114,7 +131,7 @@ def lookup_ticks(
     """
     folder, reader = Folder(spark, path), spark.read.schema(_STORED)
     digest = sha256((symbol or "").encode()).hexdigest()
-    if folder.names(_STREAM_LOG):
+    if is_streamed(folder):
         # Listing the folders would also find the files of micro-batches that failed.
         rows = reader.parquet(path)
     else:
@@ -128,9 +145,9 @@ def lookup_ticks(
         tasks = min(int(spark.conf.get(_LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
         with overridden(spark, _LISTING_TASKS, tasks):
             rows = reader.option("basePath", path).parquet(f"{path}/{pattern}")
-    as_written = F.coalesce(_FULL_SYMBOL, "symbol")
     if date is not None:
         rows = rows.where(F.col("date") == date)
-    if symbol is not None:
-        rows = rows.where(F.col("symbol").isin(symbol, digest) & (as_written == symbol))
-    return rows.withColumn("symbol", as_written).select(*schemas.RAW.names)
+    if symbol is None:
+        return _as_raw(rows)
+    in_its_folders = rows.where(F.col("symbol").isin(symbol, digest))
+    return _as_raw(in_its_folders).where(F.col("symbol") == symbol)

@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
+from tickflow.sources import partitioned
 from tickflow.sources.loads import LoadTable, Overtaken
-from tickflow.sources.partitioned import is_laid_out, lookup_ticks
 from tickflow.sources.tables import read_table, stream_table
 
+_APPEND_RETRIES = 4
+
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The whole raw table, whether it is kept load by load, by date and symbol, or plain."""
     table = LoadTable(spark, path)
     if table.segments():
         return table.read(schemas.RAW)
-    if is_laid_out(table.folder):
+    if partitioned.is_laid_out(table.folder):
         # The empty symbol is filed under the null folder, and no raw tick is without a symbol.
-        return lookup_ticks(spark, path).fillna("", "symbol")
+        return partitioned.lookup_ticks(spark, path).fillna("", "symbol")
     return read_table(spark, path, schemas.RAW)
 
 
 def stream_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw table as a stream of whole loads in order; it may still be waiting for its first."""
     table = LoadTable(spark, path)
+    if partitioned.is_streamed(table.folder):
+        return partitioned.follow(spark, path).fillna("", "symbol")
     if table.segments() or not (table.folder.is_file() or table.folder.names("[^_.]*")):
         return table.follow(schemas.RAW)
     return stream_table(spark, path, schemas.RAW)
@@ -68,13 +72,19 @@ def append_ticks(
 ) -> int:
     """Store ticks as the next load, and return their number.
 
-    If another job takes that load's number first, they are written again under the next.
+    If another job takes that load's number first, they are written again under the next. After
+    several such attempts this raises Overtaken, and the table is without them.
     """
-    while True:
+
+    def attempt() -> int:
         load = table.next_load()
         rows, keep = stamped(ticks, F.lit(load)), keep_empty or load == 0
+        return table.append(rows, load=load, tag=tag, evolve=True, keep_empty=keep)
+
+    for _ in range(_APPEND_RETRIES):
         with suppress(Overtaken):
-            return table.append(rows, load=load, tag=tag, evolve=True, keep_empty=keep)
+            return attempt()
+    return attempt()
 
 
 def import_rows(raw: DataFrame, table_path: str) -> LoadTable:

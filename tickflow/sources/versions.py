@@ -6,6 +6,7 @@ version can still be read, unchanged, when the files that it consisted of have l
 """
 
 from datetime import datetime
+from functools import cached_property
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.sources.folders import OwnFolder
 from tickflow.sources.loads import LoadTable, Segment, uncovered
+from tickflow.sources.partitioned import is_streamed
 from tickflow.sources.raw import read_raw
 from tickflow.sources.tables import small_frame
 
@@ -28,14 +30,26 @@ class UnknownVersion(LookupError):
 class RawVersions:
     """The raw table at `path`, as it stands now. What is committed later is not seen.
 
-    A raw table that is not kept load by load can be read, but has no versions.
+    Only a table that is kept load by load has versions. One that a stream lays out by date only
+    ever grows, so its changes can still be told, by their load numbers. A plain one is just read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self._table = spark, LoadTable(spark, path)
-        stored, removed = self._table.segments(), set(self._table.removed())
-        self._stored = set(stored) - removed
-        self._commits = sorted(removed.union(stored), key=lambda s: (s.moment, s.rank, s.name))
+        stored, given_up = self._table.segments(), set(self._table.given_up())
+        self._stored = set(stored) - given_up
+        self._commits = sorted(given_up.union(stored), key=lambda s: (s.moment, s.rank, s.name))
+
+    @cached_property
+    def _unversioned(self) -> DataFrame:
+        return read_raw(self.spark, self._table.folder.path)
+
+    @cached_property
+    def _streamed_loads(self) -> tuple[int, int] | None:
+        """The first and last load of a table that a stream lays out, once it has rows."""
+        if not is_streamed(self._table.folder):
+            return None
+        return self._unversioned.agg(F.min("batch_id"), F.max("batch_id")).dropna().first()
 
     @property
     def newest(self) -> int:
@@ -55,7 +69,7 @@ class RawVersions:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         if version is None and not self._commits:
-            return read_raw(self.spark, self._table.folder.path)
+            return self._unversioned
         version = self.newest if version is None else version
         if not 0 <= version <= self.newest:
             raise UnknownVersion(f"{self._table.folder.path} has no version {version}")
@@ -94,14 +108,20 @@ class RawVersions:
         rows = self.spark.read.load(paths, "parquet", None if all_columns else schemas.RAW)
         return rows.drop("_folder")
 
+    def _mark(self, number: int, identity: object) -> str:
+        digest = sha256(f"{self._table.folder.qualified()} {identity}".encode()).hexdigest()
+        return f"{number}-{digest[:16]}"
+
     def mark(self, version: int | None = None) -> str | None:
-        """A name for a version, by default the newest, that fits no other table."""
+        """A name that fits no other table for a version or streamed load, by default the last."""
+        if self._streamed_loads:
+            first, last = self._streamed_loads
+            return self._mark(last if version is None else version, first)
         version = self.newest if version is None else version
         if not 0 <= version <= self.newest:
             return None
-        commit, place = self._commits[version], self._table.folder.qualified()
-        identity = f"{place} {commit.name} {self._table.written_at(commit)}"
-        return f"{version}-{sha256(identity.encode()).hexdigest()[:16]}"
+        commit = self._commits[version]
+        return self._mark(version, f"{commit.name} {self._table.written_at(commit)}")
 
     def is_at(self, mark: str | None) -> bool:
         """Whether nothing has been committed since a marked version."""
@@ -115,6 +135,8 @@ class RawVersions:
         version = int(mark.partition("-")[0]) if mark else -1
         if not mark or self.mark(version) != mark:
             return None
+        if self._streamed_loads:
+            return self._unversioned.where(F.col("batch_id") > version)
         loads = [commit for commit in self._commits[version + 1 :] if not commit.merged]
         moments = {commit.moment[0] for commit in self._commits[version:]}
         if not self._stored.issuperset(loads) or len(moments) != len(loads) + 1:
