@@ -74,6 +74,8 @@ def test_layout_does_not_change_a_tick(spark):
         PLAIN.replace("{", '{"price": 9, "book": {"price": [null]}, '),
         PLAIN.replace(TIME, TIME + "999Z"),
         PLAIN.replace(TIME, "2026-03-26T01:00:01.000123-05:00"),
+        PLAIN.replace(TIME, "2026-03-26T05:30:01.000123-00:30"),
+        PLAIN.replace(TIME, "2026-03-27T05:59:01.000123" + "4" * 5000 + "+23:59"),
     ]
     assert set(outcomes(spark, variants)) == {("A", Decimal("1.5"), 10, "0%", at(TIME))}
 

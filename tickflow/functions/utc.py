@@ -13,7 +13,7 @@ DAY = 24 * HOUR
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _ISO_WITHOUT_ZONE = rf"\A{_DATE}T{_TIME}(\.\d+)?\z"
-_ISO_WITH_ZONE = rf"\A{_DATE}T{_TIME}(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_ISO_WITH_ZONE = rf"\A({_DATE}T{_TIME}(?:\.\d+)?)(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))\z"
 _EXPORTED = rf"\A{_DATE}[T ]{_TIME}(\.\d{{1,6}})?\z"
 
 
@@ -46,8 +46,11 @@ def _as_utc(text: Column) -> Column:
 def parse_iso(text: Column | str) -> Column:
     """A real ISO date and time, in UTC unless it names an offset; null for anything else."""
     text = column(text)
+    # Spark's own cast knows no offset beyond 18 hours.
+    local, sign, hours, minutes = (F.regexp_extract(text, _ISO_WITH_ZONE, n) for n in range(1, 5))
+    hours, minutes = (F.concat(sign, F.lit("0"), part).cast("long") for part in (hours, minutes))
     return F.when(text.rlike(_ISO_WITHOUT_ZONE), _as_utc(text)).when(
-        text.rlike(_ISO_WITH_ZONE), text.try_cast("timestamp")
+        text.rlike(_ISO_WITH_ZONE), shifted(_as_utc(local), -hours * HOUR - minutes * MINUTE)
     )
 
 
