@@ -145,7 +145,7 @@ def test_anomaly_scores_sort_the_ticks_only_once(spark, sample_dir):
     assert count("Window", anomalies.anomaly_scores(inputs.raw(spark, sample_dir))) == 0
 
 
-def test_days_without_outliers_never_reach_python(spark, monkeypatch):
+def test_clipping_reads_the_ticks_once_and_calls_python_once(spark, monkeypatch):
     stored = {}
 
     def keep(rows, name):
@@ -158,7 +158,10 @@ def test_days_without_outliers_never_reach_python(spark, monkeypatch):
         ("calm", 20, 0, 10.5),
         ("spiky", 19, 1, 10),
     ]
-    assert rows_of(stored["price-levels"].select("symbol").distinct()) == [("spiky",)]
+    (levels,) = stored.values()
+    assert levels.count() == 4 and set(days.inputFiles()) == set(levels.inputFiles())
+    plan = clipping.clipped_daily_price(ticks)
+    assert [count(node, plan) for node in ("FileScan", "ArrowEvalPython", "Union")] == [1, 1, 0]
 
 
 def test_pair_tiles_are_packed_and_carry_only_the_sums_that_are_wanted(spark):

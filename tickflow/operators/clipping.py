@@ -1,14 +1,14 @@
 """Daily prices without their outliers, by sigma clipping."""
 
 import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable
-from itertools import accumulate
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.exact import UNITS_PER_PRICE, WIDE, from_units
+from tickflow.functions.exact import LONG_MAX, UNITS_PER_PRICE, WIDE, from_units
 from tickflow.operators.ticks import dated_units
 from tickflow.operators.vwap import DAY_KEYS
 from tickflow.plans.lookups import lookup_table
@@ -21,31 +21,52 @@ _CLIPPED = "kept_count long, rounds int, mean double, low long, high long"
 
 
 def _clipping_functions(sigmas: int) -> tuple[Callable, Callable]:
-    """The two Python steps of clipping. Exact comparisons need more digits than a decimal has."""
+    """The two Arrow steps of clipping. Exact comparisons need more digits than a decimal has."""
 
-    def allowed(count, total, squares) -> tuple[int, int]:
+    def limits(count: np.ndarray, total: np.ndarray, squares: np.ndarray) -> list[np.ndarray]:
         """The least and greatest whole price within `sigmas` standard deviations of the mean."""
-        count, total, squares = int(count), int(total), int(squares)
-        reach = math.isqrt(sigmas**2 * (count * squares - total**2))
-        return -((reach - total) // count), (total + reach) // count
-
-    def clip(prices, weights) -> tuple[int, int, float, int, int]:
-        """Clip one day, given its distinct prices in rising order and how often each was seen."""
-        prices, weights = list(map(int, prices)), list(map(int, weights))
-        sums = [
-            [0, *accumulate(weight * price**power for price, weight in zip(prices, weights))]
-            for power in range(3)
-        ]
-        start, end, passes = 0, len(prices), 0
-        while True:
-            count, total, squares = (running[end] - running[start] for running in sums)
-            low, high = allowed(count, total, squares)
-            kept = bisect_left(prices, low, start, end), bisect_right(prices, high, start, end)
-            if kept == (start, end):
-                return count, passes, float(total) / count, prices[start], prices[end - 1]
-            (start, end), passes = kept, passes + 1
-
-    return F.udf(allowed, _ALLOWED, useArrow=True), F.udf(clip, _CLIPPED, useArrow=True)
+        reach = np.frompyfunc(math.isqrt, 1, 1)(sigmas**2 * (count * squares - total**2))
+        ends = -((reach - total) // count), (total + reach) // count
+        return [end.clip(-LONG_MAX, LONG_MAX).astype(np.int64) for end in ends]
+
+    def allowed(count: pa.Array, total: pa.Array, squares: pa.Array) -> pa.Array:
+        sums = (np.array([*map(int, s.to_pylist())], object) for s in (count, total, squares))
+        return pa.StructArray.from_arrays(limits(*sums), ["low", "high"])
+
+    def clip_days(days: pa.Array) -> pa.Array:
+        """Clip all days at once. What is left of a day is a range of its rising prices."""
+        prices, weights = (column.to_numpy() for column in days.flatten().flatten())
+        lengths = days.value_lengths().to_numpy()
+        terms = (weights.astype(object) * prices.astype(object) ** power for power in range(3))
+        running = [np.append(0, term).cumsum() for term in terms]
+        # A price's rank, counted on from day to day, lets one search serve all days.
+        distinct, ranks = np.unique(prices, return_inverse=True)
+        first_rank = np.arange(len(days)) * len(distinct)
+        ranks += first_rank.repeat(lengths)
+
+        end = lengths.cumsum()
+        start, passes, active = end - lengths, np.zeros(len(days), np.int32), np.arange(len(days))
+        while len(active):
+            low, high = limits(*(sums[end[active]] - sums[start[active]] for sums in running))
+            lowest = ranks.searchsorted(first_rank[active] + distinct.searchsorted(low))
+            beyond = ranks.searchsorted(first_rank[active] + distinct.searchsorted(high, "right"))
+            shrinks = (lowest > start[active]) | (beyond < end[active])
+            start[active] = np.maximum(start[active], lowest)
+            end[active] = np.minimum(end[active], beyond)
+            active = active[shrinks]
+            passes[active] += 1
+        count, total = (sums[end] - sums[start] for sums in running[:2])
+        mean = total.astype(float) / count.astype(float)
+        columns = count.astype(np.int64), passes, mean, prices[start], prices[end - 1]
+        return pa.StructArray.from_arrays(columns, ["kept_count", "rounds", "mean", "low", "high"])
+
+    def clip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for days in batches:
+            portions = days.value_lengths().to_numpy().cumsum() // MAX_PRICES_IN_TASK
+            _, starts, sizes = np.unique(portions, return_index=True, return_counts=True)
+            yield from (clip_days(days.slice(*portion)) for portion in zip(starts, sizes))
+
+    return F.arrow_udf(allowed, _ALLOWED), F.arrow_udf(clip, _CLIPPED)
 
 
 def _clip_in_tasks(levels: DataFrame, clip: Callable) -> DataFrame:
@@ -53,7 +74,7 @@ def _clip_in_tasks(levels: DataFrame, clip: Callable) -> DataFrame:
     return (
         levels.groupBy(*DAY_KEYS)
         .agg(F.sum("weight").alias("tick_count"), rising.alias("levels"))
-        .select(*DAY_KEYS, "tick_count", clip("levels.units", "levels.weight").alias("day"))
+        .select(*DAY_KEYS, "tick_count", clip("levels").alias("day"))
         .select(*DAY_KEYS, "tick_count", "day.*")
     )
 
@@ -96,33 +117,12 @@ def clipped_daily_price(
     """Each symbol's daily mean, low and high without bad prints.
 
     Ticks over `sigmas` standard deviations from the mean are removed again and again, until none
-    is left; `rounds` counts the passes that removed some. One aggregate settles the days that
-    plainly lose nothing. The others are clipped exactly, on counts per distinct price, which stay
-    few however often a symbol is polled.
+    is left; `rounds` counts the passes that removed some. The ticks are read once, into counts per
+    distinct price, which stay few however often a symbol is polled. Clipping on those is exact.
     """
     allowed, clip = _clipping_functions(sigmas)
-    priced = dated_units(ticks)
-    mean = F.sum(F.col("units").cast(WIDE)).cast("double") / F.count("*")
-    summary = materialize(
-        priced.groupBy(*DAY_KEYS).agg(
-            F.count("*").alias("tick_count"),
-            mean.alias("mean"),
-            F.stddev_pop("units").alias("spread"),
-            F.min("units").alias("low"),
-            F.max("units").alias("high"),
-        ),
-        "days",
-    )
-    # The margins cover the rounding of doubles, so a day in doubt takes the exact way.
-    reach = F.greatest(F.col("high") - F.col("mean"), F.col("mean") - F.col("low"))
-    is_within = reach + F.col("high") * 1e-12 < 0.999 * sigmas * F.col("spread")
-    is_clean = is_within | (F.col("low") == F.col("high"))
-    clean = summary.where(is_clean).drop("spread")
-    days = clean.withColumns({"kept_count": F.col("tick_count"), "rounds": F.lit(0)})
-
-    doubtful = lookup_table(summary.where(~is_clean).select(*DAY_KEYS), "doubtful-days")
-    counted = priced.join(doubtful, list(DAY_KEYS), "left_semi").groupBy(*DAY_KEYS, "units")
-    levels = materialize(counted.agg(F.count("*").alias("weight")), "price-levels")
+    counted = dated_units(ticks).groupBy(*DAY_KEYS, "units").agg(F.count("*").alias("weight"))
+    levels = materialize(counted, "price-levels")
     crowded = (
         levels.groupBy(*DAY_KEYS)
         .agg(
@@ -133,11 +133,12 @@ def clipped_daily_price(
         )
         .where(F.col("prices") > max_prices_in_task)
     )
-    if not crowded.isEmpty():
+    if crowded.isEmpty():
+        days = _clip_in_tasks(levels, clip)
+    else:
         crowded = lookup_table(crowded, "crowded-days")
+        days = _clip_in_tasks(levels.join(crowded, list(DAY_KEYS), "left_anti"), clip)
         days = days.unionByName(_clip_in_passes(levels, crowded, allowed))
-        levels = levels.join(crowded, list(DAY_KEYS), "left_anti")
-    days = days.unionByName(_clip_in_tasks(levels, clip))
     return days.select(
         *DAY_KEYS,
         "tick_count",
