@@ -82,33 +82,47 @@ def _lettered(rows: DataFrame) -> DataFrame:
 
 def _segments(lettered: DataFrame, segment_rows: int) -> DataFrame:
     """Stretches of at most `segment_rows` rows of a conversation, with their counts."""
-    gathered = lettered.groupBy("conv_id", int_div(F.col("place"), segment_rows)).agg(
+    gathered = lettered.groupBy("conv_id", int_div(F.col("place"), segment_rows).alias("part")).agg(
         F.min("place").alias("segment"),
         F.sort_array(F.collect_list(F.struct("place", "serial", "initial", "fault"))).alias("rows"),
         F.min("turn").alias("first_turn"),
         F.max("turn").alias("last_turn"),
         F.size(F.collect_set("turn")).alias("turns"),
     )
+    contents = {
+        "serials": F.col("rows.serial"),
+        "initials": F.array_join("rows.initial", ""),
+        "faults": F.array_join("rows.fault", ""),
+    }
+    segments = materialize(gathered.withColumns(contents).drop("rows", "part"), "segments")
+
     in_order = Window.partitionBy("conv_id").orderBy("segment")
-    initials = F.array_join("rows.initial", "")
-    last_initial = F.lag(F.right(initials, F.lit(1))).over(in_order)
-    shares_a_turn = F.lag("last_turn").over(in_order) == F.col("first_turn")
-    illegal = F.regexp_count(F.concat_ws("", last_initial, initials), F.lit(_ILLEGAL_PAIR))
-    return gathered.withColumns(
-        {
-            "serials": F.col("rows.serial"),
-            "initials": initials,
-            "faults": F.array_join("rows.fault", ""),
-            "turns": F.col("turns") - F.when(shares_a_turn, 1).otherwise(0),
-            "illegal": illegal,
-            "opens": last_initial.isNull(),
-            "closes": F.lead("segment").over(in_order).isNull(),
-        }
-    ).drop("rows")
+    borders = segments.withColumn("last_initial", F.right("initials", F.lit(1))).select(
+        "segment",
+        F.lag("last_initial").over(in_order).alias("initial_before"),
+        (F.lag("last_turn").over(in_order) == F.col("first_turn")).alias("shares_a_turn"),
+        F.lead("segment").over(in_order).alias("next_segment"),
+    )
+    borders = lookup_table(borders.dropna("all", subset=borders.columns[1:]), "segment-borders")
+    neighbours = F.concat_ws("", "initial_before", "initials")
+    figures = {
+        "turns": F.col("turns") - F.when(F.col("shares_a_turn"), 1).otherwise(0),
+        "illegal": F.regexp_count(neighbours, F.lit(_ILLEGAL_PAIR)),
+        "opens": F.isnull("initial_before"),
+        "closes": F.isnull("next_segment"),
+    }
+    return segments.join(borders, "segment", "left").withColumns(figures).drop(*borders.columns[1:])
+
+
+def _count(letters: Column | str, letter: str) -> Column:
+    return F.length(letters) - F.length(F.replace(letters, F.lit(letter)))
 
 
 def _repaired(segments: DataFrame, costs: Costs) -> DataFrame:
-    """Add the `cost`, `audit` and `states` of each segment in its conversation's best repair."""
+    """Add each segment's `cost`, `audit` and `states` in its conversation's best repair.
+
+    `offset` counts the repaired turns before the segment.
+    """
 
     def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Most conversations have one of a few shapes.
@@ -120,8 +134,9 @@ def _repaired(segments: DataFrame, costs: Costs) -> DataFrame:
             yield pa.array([repairs(**shape) for shape in shapes.to_pylist()])
 
     def choose(conversations: pa.Array) -> pa.Array:
+        move = itemgetter("entry", "exit", "cost")
         chosen = (
-            derivations.choose_repairs([[tuple(o.values()) for o in s] for s in options.as_py()])
+            derivations.choose_repairs([list(map(move, segment)) for segment in options.as_py()])
             for options in conversations
         )
         return pa.array(chosen, pa.list_(pa.int32()))
@@ -129,24 +144,28 @@ def _repaired(segments: DataFrame, costs: Costs) -> DataFrame:
     shape = F.struct("initials", "faults", "opens", "closes")
     derived = segments.withColumn("repairs", F.arrow_udf(derive, _REPAIRS)(shape))
     derived = materialize(derived, "segment-repairs")
-    options = F.transform("repairs", lambda repair: repair.dropFields("audit", "states"))
-    in_order = F.sort_array(F.collect_list(F.struct("segment", options.alias("options"))))
+
+    def option(repair: Column) -> Column:
+        length = F.length(repair["audit"]) - _count(repair["audit"], DELETE)
+        return repair.dropFields("audit", "states").withField("length", length)
+
+    options = F.struct("segment", F.transform("repairs", option).alias("options"))
+    numbers = F.arrow_udf(choose, "array<int>")("all.options").alias("choice")
+    length = F.get("options", F.col("choice"))["length"]
+    offset = F.sum(length).over(Window.partitionBy("conv_id").orderBy("segment")) - length
     choices = (
         derived.where(~(F.col("opens") & F.col("closes")))
         .groupBy("conv_id")
-        .agg(in_order.alias("all"))
-        .select("all.segment", F.arrow_udf(choose, "array<int>")("all.options").alias("choice"))
-        .select(F.inline(F.arrays_zip("segment", "choice")))
+        .agg(F.sort_array(F.collect_list(options)).alias("all"))
+        .select("conv_id", "all.segment", "all.options", numbers)
+        .select("conv_id", F.inline(F.arrays_zip("segment", "options", "choice")))
+        .select("segment", "choice", offset.alias("offset"))
     )
     decided = derived.join(lookup_table(choices, "repair-choices"), "segment", "left")
-    best = F.get("repairs", F.ifnull("choice", F.lit(0)))
+    decided, best = decided.fillna(0, ["choice", "offset"]), F.get("repairs", F.col("choice"))
     return with_fields(decided, best, "cost", "audit", "states").drop("repairs", "choice")
 
 
-def _count(letters: Column | str, letter: str) -> Column:
-    return F.length(letters) - F.length(F.replace(letters, F.lit(letter)))
-
-
 @dataclass(frozen=True)
 class Repairs:
     """The stored input `rows`, and the chosen repair of each of their `segments`."""
@@ -175,13 +194,10 @@ class Repairs:
         """The repaired rows with a new `turn` from 0, their `edit` and their `source_turn`."""
         step, edit = F.col("step"), F.col("edit")
         earlier = F.left("audit", step)
-        length = F.length("audit") - _count("audit", DELETE)
-        up_to_here = F.sum(length).over(Window.partitionBy("conv_id").orderBy("segment"))
         # An inserted turn is joined with a neighbour, as null keys would all meet in one task.
         row = F.least(step - _count(earlier, INSERT), F.size("serials") - 1)
         edits = (
-            self.segments.withColumn("offset", up_to_here - length)
-            .select("*", F.posexplode(F.split("audit", "")).alias("step", "edit"))
+            self.segments.select("*", F.posexplode(F.split("audit", "")).alias("step", "edit"))
             .where(edit != DELETE)
             .select(
                 F.get("serials", row).alias("serial"),
