@@ -62,6 +62,7 @@ TICK_STREAMS = {
     "daily-vwap": live.stream_daily_vwap,
 }
 ALERT_STREAMS = {"spikes": alerts.stream_spike_alerts, "crossovers": alerts.stream_crossovers}
+BATCH_LIMITS = (("bytes", "folder", bus.BATCH_BYTES), ("messages", "topic", bus.BATCH_MESSAGES))
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -180,9 +181,9 @@ def _parser() -> argparse.ArgumentParser:
             kind = sub.add_mutually_exclusive_group()
             kind.add_argument("--archive", action="store_true", help="source is Parquet, not text")
             kind.add_argument("--servers", help="Kafka servers; source is then a topic")
-            for unit, source in (("bytes", "folder"), ("messages", "topic")):
-                limit = f"the most {unit} of a {source} in a micro-batch; 0 for all (%(default)s)"
-                sub.add_argument(f"--batch-{unit}", type=int, default=0, metavar="N", help=limit)
+            for unit, source, most in BATCH_LIMITS:
+                text = f"the most {unit} of a {source} in a micro-batch; 0 for all (%(default)s)"
+                sub.add_argument(f"--batch-{unit}", type=int, default=most, metavar="N", help=text)
         return sub
 
     sub = command(
@@ -310,7 +311,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar="LOADS",
         help="compact the table, and remove this run's expired folders, after so many loads",
     )
-    sub.set_defaults(batch_bytes=bus.BATCH_BYTES, batch_messages=bus.BATCH_MESSAGES)
     mode = sub.add_mutually_exclusive_group()
     mode.add_argument(
         "--partitioned", action="store_true", help="lay the table out by date and symbol"

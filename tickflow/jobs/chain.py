@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tickflow import schemas
 from tickflow.jobs.rebuild import rebuild_vwap
-from tickflow.sources.bus import stream_folder
+from tickflow.sources.bus import BATCH_BYTES, stream_folder
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import append_ticks
 from tickflow.sources.responses import stream_responses
@@ -29,8 +29,8 @@ def quotes_to_vwap(spark: SparkSession, response_path: str, work_dir: str) -> in
     ).awaitTermination()
 
     if LoadTable(spark, messages).segments():
-        checkpoint = f"{work_dir}/checkpoints/ingest"
-        ingest(stream_folder(spark, messages), raw, checkpoint, UNTIL_DRAINED).awaitTermination()
+        waiting = stream_folder(spark, messages, BATCH_BYTES)
+        ingest(waiting, raw, f"{work_dir}/checkpoints/ingest", UNTIL_DRAINED).awaitTermination()
     elif not LoadTable(spark, raw).segments():
         append_ticks(LoadTable(spark, raw), small_frame(spark, [], schemas.TICK))
     return rebuild_vwap(spark, raw, f"{work_dir}/vwap")

@@ -14,6 +14,7 @@ from tickflow import schemas
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.tables import batch_limits, read_table, spread, stream_table
 
+CONNECTOR = "kafka"
 # Limits that keep a micro-batch to a few minutes on a small cluster.
 BATCH_BYTES = 2**30
 BATCH_MESSAGES = 10_000_000
@@ -96,10 +97,10 @@ def stream_topic(
 ) -> DataFrame:
     """Follow a topic; `options` go to the connector, as for credentials."""
     settings = subscription(spark, servers, topic, messages_per_batch) | options
-    return from_topic_records(spark.readStream.format("kafka").options(**settings).load())
+    return from_topic_records(spark.readStream.format(CONNECTOR).options(**settings).load())
 
 
 def publish_to_topic(messages: DataFrame, servers: str, topic: str, **options: str) -> None:
     """Send the `value` of each row to a topic, at least once."""
     settings = {"kafka.bootstrap.servers": servers, "topic": topic}
-    messages.select("value").write.format("kafka").options(**settings | options).save()
+    messages.select("value").write.options(**settings | options).save(format=CONNECTOR, mode="append")

@@ -8,6 +8,7 @@ version can still be read, unchanged, when the files that it consisted of have l
 from datetime import datetime
 from functools import cached_property
 from hashlib import sha256
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +77,16 @@ class RawVersions:
         folders = uncovered(self._commits[: version + 1])
         if self._stored.issuperset(folders):
             return self._table.read_segments(folders, schemas.RAW)
+        if self._was_replaced_after(version):
+            raise UnknownVersion(f"version {version} of {self._table.folder.path} has expired")
         not_yet_retracted = self.read().union(self.retracted(self.retractions(version)))
         return not_yet_retracted.where(F.col("batch_id") <= self._commits[version].moment[0])
 
+    def _was_replaced_after(self, version: int) -> bool:
+        """Whether a later commit brought rows of its own in the place of all earlier ones."""
+        later = pairwise(self._commits[version:])
+        return any(commit.merged and commit.last > before.moment[0] for before, commit in later)
+
     def version_at(self, moment: datetime) -> int:
         """The version that was current at `moment`."""
         for version in range(self.newest, -1, -1):
@@ -138,8 +146,7 @@ class RawVersions:
         if self._streamed_loads:
             return self._unversioned.where(F.col("batch_id") > version)
         loads = [commit for commit in self._commits[version + 1 :] if not commit.merged]
-        moments = {commit.moment[0] for commit in self._commits[version:]}
-        if not self._stored.issuperset(loads) or len(moments) != len(loads) + 1:
+        if not self._stored.issuperset(loads) or self._was_replaced_after(version):
             return None
         appended = self._table.read_segments(loads, schemas.RAW)
         return appended.union(self.retracted(self.retractions(version)))
