@@ -28,12 +28,15 @@ log = logging.getLogger(__name__)
 ROLLING_COLUMNS = tuple(dict.fromkeys(schemas.MOVING_AVG.names + schemas.PRICE_SPIKES.names))
 
 
-def _publish(rows: DataFrame, path: str, raw: RawVersions, **publishing) -> int:
-    row_count = overwrite_table(rows, path, raw.mark(), **publishing)
+def _logged(row_count: int, path: str) -> int:
     log.info("wrote %d rows to %s", row_count, path)
     return row_count
 
 
+def _publish(rows: DataFrame, path: str, raw: RawVersions, **publishing) -> int:
+    return _logged(overwrite_table(rows, path, raw.mark(), **publishing), path)
+
+
 def _rebuild(
     spark: SparkSession,
     compute: Callable[[DataFrame], DataFrame],
