@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import bag
 from tickflow.llm import queries
+from tickflow.llm.conversations import repair_conversations
 from tickflow.session import overridden
 
 MAX_LOSSES = 3
@@ -48,8 +49,20 @@ def losing_outputs(spark) -> Iterator[list[int]]:
             watcher.join()
 
 
+def repaired_turns(spark, data_dir: str):
+    turns = queries.table(spark, data_dir, "conversations")
+    return repair_conversations(turns, segment_rows=4).turns()
+
+
 @pytest.mark.parametrize(
-    "query", [queries.repeated_passages, queries.simhash_components, queries.token_file_index]
+    "query",
+    [
+        queries.repeated_passages,
+        queries.simhash_components,
+        queries.token_file_index,
+        queries.source_mix,
+        repaired_turns,
+    ],
 )
 def test_lost_shuffle_output_changes_no_row(spark, sample_dir, query):
     calm = query(spark, sample_dir)
