@@ -102,5 +102,5 @@ def stream_topic(
 
 def publish_to_topic(messages: DataFrame, servers: str, topic: str, **options: str) -> None:
     """Send the `value` of each row to a topic, at least once."""
-    settings = {"kafka.bootstrap.servers": servers, "topic": topic}
-    messages.select("value").write.options(**settings | options).save(format=CONNECTOR, mode="append")
+    settings = {"kafka.bootstrap.servers": servers, "topic": topic} | options
+    messages.select("value").write.format(CONNECTOR).mode("append").options(**settings).save()
