@@ -1,8 +1,18 @@
+import gc
+
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, frame, with_clashing_columns
 
 
+@pytest.fixture(scope="module", autouse=True)
+def quick_collections():
+    """Task code collects garbage as it starts, which need not go through the test run's objects."""
+    gc.freeze()
+    yield
+    gc.unfreeze()
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     return with_clashing_columns(frame(spark, ODD_ROWS))
