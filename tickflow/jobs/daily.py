@@ -25,6 +25,8 @@ AVERAGES_TABLE = "moving_avg"
 SPIKES_TABLE = "price_spikes"
 BARS_TABLE = "stock_prices_agg"
 DERIVED_TABLES = (VWAP_TABLE, AVERAGES_TABLE, SPIKES_TABLE)
+# A changed day brings in the days on either side, so beyond this share a rebuild is cheaper.
+MAX_RESTATED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,11 @@ def rebuild_derived_tables(
 def restate_derived_tables(
     spark: SparkSession, raw_path: str, out_dir: str, now: dt.datetime | None = None
 ) -> None:
-    """Give the three tables the rows of a rebuild, computing only the days that have changed."""
+    """Give the three tables the rows of a rebuild, computing only the changed days if few are."""
     vwap, averages, spikes = derived_paths(out_dir)
-    restate_vwap(spark, raw_path, vwap, now)
-    restate_rolling_tables(spark, raw_path, averages, spikes, now)
+    are_few = restate_vwap(spark, raw_path, vwap, now) <= MAX_RESTATED_SHARE
+    update = restate_rolling_tables if are_few else rebuild_rolling_tables
+    update(spark, raw_path, averages, spikes, now=now)
 
 
 def daily_refresh(

@@ -42,20 +42,26 @@ def _spliced(old: DataFrame, fresh: DataFrame, days: DataFrame, schema: StructTy
 
 def restate_vwap(
     spark: SparkSession, raw_path: str, path: str, now: datetime | None = None
-) -> None:
-    """Update the table of daily VWAPs. Only the ticks of the changed days are read."""
+) -> float:
+    """Update the table of daily VWAPs, and return the share of its days that had changed.
+
+    Only the ticks of those days are read.
+    """
     raw, source = RawVersions(spark, raw_path), Editions(spark, path).source()
     if raw.is_at(source):
-        return
+        return 0.0
     with scratch_scope(spark):
         days = _changed_days(raw, source)
         if days is None:
             rebuild.rebuild_vwap(spark, raw_path, path, now=now)
-        elif not days.isEmpty():
-            old = read_table(spark, path, schemas.VWAP)
-            fresh = daily_vwap(ticks_of_days(raw.read(), days))
-            overwrite_table(_spliced(old, fresh, days, schemas.VWAP), path, raw.mark(), now)
-            log.info("restated %s up to %s", path, raw.mark())
+            return 1.0
+        if not (changed := days.count()):
+            return 0.0
+        old = read_table(spark, path, schemas.VWAP)
+        fresh = daily_vwap(ticks_of_days(raw.read(), days))
+        total = overwrite_table(_spliced(old, fresh, days, schemas.VWAP), path, raw.mark(), now)
+    log.info("restated %d days of %s up to %s", changed, path, raw.mark())
+    return changed / max(changed, total)
 
 
 def restate_rolling_tables(
