@@ -6,6 +6,7 @@ whose log in `_spark_metadata` then says which files belong to it.
 
 import datetime as dt
 import re
+from contextlib import AbstractContextManager
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,11 @@ def filed(raw: DataFrame) -> DataFrame:
     return raw.withColumns(columns).hint("rebalance", *PARTITION_COLUMNS)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have even a few `filed` rows written by all cores, as opening their files is the work."""
+    return overridden(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 2**12)
+
+
 def is_laid_out(folder: Folder) -> bool:
     return bool(folder.names(f"{{{_STREAM_LOG},{_SOURCES}}}"))
 
@@ -79,13 +85,9 @@ def _write(raw: DataFrame, path: str, source: str | None, overwrite_mode: str) -
     folder = Folder(raw.sparkSession, path)
     if folder.is_file() or not all(map(_WRITER_FILE.fullmatch, folder.names())):
         raise FileExistsError(f"{path} holds something other than such a copy; not replacing it")
-    (
-        filed(raw)
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode=overwrite_mode, **_NO_CHECKSUM_FILES)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    writer = filed(raw).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+    with small_tasks(raw.sparkSession):
+        writer.options(partitionOverwriteMode=overwrite_mode, **_NO_CHECKSUM_FILES).parquet(path)
     folder.mark(f"{_SOURCES}/{len(folder.names(f'{_SOURCES}/[0-9]*')):012}_{source or ''}")
 
 

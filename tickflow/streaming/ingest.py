@@ -81,7 +81,8 @@ def ingest_partitioned(
     partitioned.require_own_stream(Folder(spark, raw_path), Folder(spark, checkpoint))
     rows = stamped(message_ticks(messages), F.unix_millis(F.current_timestamp()))
     stream = writer(partitioned.filed(rows), checkpoint, trigger)
-    return stream.start(raw_path, "parquet", partitionBy=list(partitioned.PARTITION_COLUMNS))
+    with partitioned.small_tasks(spark):
+        return stream.start(raw_path, "parquet", partitionBy=list(partitioned.PARTITION_COLUMNS))
 
 
 def ingest_distinct(
