@@ -9,14 +9,20 @@ import pytest
 from tests.llm.corpora import frame, with_clashing_columns
 from tests.llm.dialogues import cheapest_repair, plain_report
 from tests.support import rows_of
+from tickflow.llm import conversations
 from tickflow.llm.conversations import repair_conversations, transcript_digests
-from tickflow.llm.derivations import Costs, choose_repairs, segment_repairs
+from tickflow.llm.derivations import Costs, routes_through, segment_repairs
+from tickflow.session import overridden
 
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = ["user", "assistant"] * 4 + ["system", "system", "agent", "User", "tool", "", None]
 TEXTS = ["Yes.", "Why?\n", "cut off", "Ö!", "so. ", " \t", "", None, "long " * 5000 + "."]
 
 
+def in_several_ranges(spark):
+    return overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
 def test_all_short_conversations_whole_and_in_segments():
     names = {"-": None, "t": "truncated", "b": "blank"}
     kinds = ["s-", "u-", "a-", "?-", "st", "ut", "at", "ub"]
@@ -27,8 +33,20 @@ def test_all_short_conversations_whole_and_in_segments():
         assert (whole.cost, whole.audit) == wanted[:2]
         last = len(shape) - 1
         parts = [segment_repairs(*row, n == 0, n == last, Costs()) for n, row in enumerate(shape)]
-        choices = choose_repairs([[repair[:3] for repair in part] for part in parts])
-        assert "".join(part[n].audit for part, n in zip(parts, choices)) == whole.audit
+        (route,) = routes_through([[repair[:3] for repair in part] for part in parts])
+        assert "".join(part[n].audit for part, n in zip(parts, route.choices)) == whole.audit
+
+
+def test_routes_through_rows_are_the_repairs_of_their_segment_in_the_same_order():
+    for shape in product(["s-", "u-", "a-", "?-", "at", "ub"], repeat=3):
+        parts = [segment_repairs(*row, False, False, Costs()) for row in shape]
+        found = [
+            (*route[:3], "".join(part[n].audit for part, n in zip(parts, route.choices)))
+            for route in routes_through([[repair[:3] for repair in part] for part in parts])
+        ]
+        whole = segment_repairs(*map("".join, zip(*shape)), False, False, Costs())
+        for entry in "^sua":
+            assert [r for r in found if r[0] == entry] == [r[:4] for r in whole if r[0] == entry]
 
 
 def test_a_conversation_worked_by_hand(spark):
@@ -55,8 +73,8 @@ def test_a_conversation_worked_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize("segment_rows", [1024, 3])
-def test_odd_conversations_are_repaired_as_by_exhaustive_search(spark, segment_rows):
+@pytest.mark.parametrize(("segment_rows", "fan_in"), [(1024, 256), (3, 256), (2, 4)])
+def test_odd_conversations_are_repaired_as_by_exhaustive_search(spark, segment_rows, fan_in):
     chance, rows = random.Random(3), []
     for conv_id in [None, *range(150)]:
         for number in range(70 if conv_id == 7 else chance.randint(1, 9)):
@@ -68,7 +86,8 @@ def test_odd_conversations_are_repaired_as_by_exhaustive_search(spark, segment_r
         by_id[conv_id].append((turn, role or "", text or ""))
 
     turns = with_clashing_columns(frame(spark, rows, TURNS)).selectExpr("*", "1 place", "2 audit")
-    repairs = repair_conversations(turns, segment_rows=segment_rows)
+    with in_several_ranges(spark):
+        repairs = repair_conversations(turns, segment_rows=segment_rows, fan_in=fan_in)
     digests = dict(transcript_digests(repairs.turns()).collect())
     found = {key: (*figures, digests.get(key)) for key, *figures in repairs.report().collect()}
     assert found.keys() == by_id.keys()
@@ -89,6 +108,27 @@ def test_one_huge_conversation_of_copies_is_split(spark):
     assert repairs.segments.count() > 25
 
 
+def test_no_row_gathers_more_than_a_few_segments_of_a_long_conversation(spark, monkeypatch):
+    gathered, materialize = [], conversations.materialize
+
+    def watched(rows, name):
+        stored = materialize(rows, name)
+        if "members" in stored.columns:
+            gathered.append(stored.selectExpr("max(size(members))", "count(*)").first())
+        return stored
+
+    monkeypatch.setattr(conversations, "materialize", watched)
+    roles = random.Random(5).choices(["user", "assistant", "system"], k=3000)
+    rows = [(None, turn, role, f"Turn {turn}.") for turn, role in enumerate(roles)]
+    with in_several_ranges(spark):
+        repairs = repair_conversations(frame(spark, rows, TURNS), segment_rows=8, fan_in=12)
+    assert len(gathered) == 2 and max(size for size, _ in gathered) == 12 >= gathered[-1][1]
+
+    (whole,) = segment_repairs("".join(role[0] for role in roles), "-" * 3000, True, True, Costs())
+    assert rows_of(repairs.report(), "cost", "audit") == [(whole.cost, whole.audit)]
+    assert rows_of(repairs.turns(), "turn", "edit") == [*enumerate(whole.audit.replace("D", ""))]
+
+
 def test_no_conversations_and_extreme_turn_numbers(spark):
     nothing = repair_conversations(frame(spark, [], TURNS))
     assert nothing.report().isEmpty() and transcript_digests(nothing.turns()).isEmpty()

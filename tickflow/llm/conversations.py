@@ -2,7 +2,8 @@
 
 Rows have a `conv_id`, `turn`, `role` and `text`. Faults are found by aggregates and joins. Rows are
 then reduced to two letters each and cut into segments of bounded length, which `derivations`
-repairs side by side. Of a long conversation, only the costs of its segments meet in one place.
+repairs side by side. Their costs are combined up a tree of bounded fan-in and the choices handed
+back down, so no task has to hold a long conversation, or even a row for each of its segments.
 """
 
 import hashlib
@@ -22,12 +23,14 @@ from tickflow.functions.exact import WIDE, int_div
 from tickflow.llm import derivations
 from tickflow.llm.batches import as_objects, limit_arrow_batches
 from tickflow.llm.derivations import ASSISTANT, DELETE, INSERT, KEEP, SYSTEM, USER, Costs
-from tickflow.llm.ordering import numbered, placed
+from tickflow.llm.ordering import numbered, placed, with_neighbours
 from tickflow.llm.rows import with_fields
 from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import materialize
 
 SEGMENT_ROWS = 1024
+# The most segments whose costs meet in one agenda.
+FAN_IN = 256
 ROLES = {USER: "user", ASSISTANT: "assistant"}
 # The faults of a row, in the order in which they count.
 FAULTS = {
@@ -38,6 +41,7 @@ FAULTS = {
 _BLANKS, _SENTENCE_ENDS = " \t\n\v\f\r", (".", "!", "?")
 _ILLEGAL_PAIR = "(?!su|ua|au).(?=.)"
 _REPAIRS = "array<struct<entry: string, exit: string, cost: long, audit: string, states: string>>"
+_ROUTES = "array<struct<entry: string, exit: string, cost: long, choices: array<int>>>"
 _REMEMBERED_SHAPES = _DIGESTS_PER_BATCH = 1024
 
 
@@ -96,12 +100,17 @@ def _segments(lettered: DataFrame, segment_rows: int) -> DataFrame:
     }
     segments = materialize(gathered.withColumns(contents).drop("rows", "part"), "segments")
 
-    in_order = Window.partitionBy("conv_id").orderBy("segment")
-    borders = segments.withColumn("last_initial", F.right("initials", F.lit(1))).select(
+    edge = F.struct("conv_id", "segment", "last_turn", F.right("initials", F.lit(1)).alias("last"))
+    edges = segments.select("conv_id", "segment", "first_turn", edge.alias("edge"))
+    before, after = (
+        F.when(F.col(side)["conv_id"].eqNullSafe(F.col("conv_id")), F.col(side))
+        for side in ("before", "after")
+    )
+    borders = with_neighbours(edges, "segment", "edge").select(
         "segment",
-        F.lag("last_initial").over(in_order).alias("initial_before"),
-        (F.lag("last_turn").over(in_order) == F.col("first_turn")).alias("shares_a_turn"),
-        F.lead("segment").over(in_order).alias("next_segment"),
+        before["last"].alias("initial_before"),
+        (before["last_turn"] == F.col("first_turn")).alias("shares_a_turn"),
+        after["segment"].alias("next_segment"),
     )
     borders = lookup_table(borders.dropna("all", subset=borders.columns[1:]), "segment-borders")
     neighbours = F.concat_ws("", "initial_before", "initials")
@@ -118,7 +127,49 @@ def _count(letters: Column | str, letter: str) -> Column:
     return F.length(letters) - F.length(F.replace(letters, F.lit(letter)))
 
 
-def _repaired(segments: DataFrame, costs: Costs) -> DataFrame:
+def _choices(segments: DataFrame, span: int, fan_in: int) -> DataFrame:
+    """Per `segment`: the `choice` among its `options`, and the repaired turns before it (`offset`).
+
+    A conversation has at most one segment in each `span` of places. If one has more than `fan_in`
+    in all, neighbours are joined into longer segments, and those are decided first.
+    """
+
+    def derive(blocks: pa.Array) -> pa.Array:
+        move = itemgetter("entry", "exit", "cost")
+        moves = ([list(map(move, segment)) for segment in block.as_py()] for block in blocks)
+        found = [[route._asdict() for route in derivations.routes_through(own)] for own in moves]
+        return pa.array(found)
+
+    def option(route: Column) -> Column:
+        lengths = F.zip_with("members.options", route["choices"], F.get)["length"]
+        length = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, more: total + more)
+        return route.dropFields("choices").withField("length", length)
+
+    is_top = segments.groupBy("conv_id").count().where(F.col("count") > fan_in).isEmpty()
+    block = F.lit(0) if is_top else int_div(F.col("segment"), span * fan_in)
+    blocks = (
+        segments.groupBy("conv_id", block.alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("segment", "options"))).alias("members"))
+        .withColumn("segment", F.get("members.segment", 0))
+        .withColumn("routes", F.arrow_udf(derive, _ROUTES)("members.options"))
+    )
+    if is_top:
+        blocks = blocks.withColumns({"choice": F.lit(0), "offset": F.lit(0)})
+    else:
+        blocks = materialize(blocks, "segment-routes")
+        longer = blocks.select("conv_id", "segment", F.transform("routes", option).alias("options"))
+        blocks = blocks.join(_choices(longer, span * fan_in, fan_in), "segment")
+
+    choices = F.get("routes", F.col("choice"))["choices"]
+    members = F.zip_with("members", choices, lambda member, own: member.withField("choice", own))
+    length = F.get("options", F.col("choice"))["length"]
+    in_block = F.sum(length).over(Window.partitionBy("block").orderBy("segment")) - length
+    unfolded = blocks.select(F.col("segment").alias("block"), "offset", F.inline_outer(members))
+    decided = unfolded.select("segment", "choice", (F.col("offset") + in_block).alias("offset"))
+    return lookup_table(decided, "repair-choices")
+
+
+def _repaired(segments: DataFrame, costs: Costs, segment_rows: int, fan_in: int) -> DataFrame:
     """Add each segment's `cost`, `audit` and `states` in its conversation's best repair.
 
     `offset` counts the repaired turns before the segment.
@@ -133,14 +184,6 @@ def _repaired(segments: DataFrame, costs: Costs) -> DataFrame:
         for shapes in batches:
             yield pa.array([repairs(**shape) for shape in shapes.to_pylist()])
 
-    def choose(conversations: pa.Array) -> pa.Array:
-        move = itemgetter("entry", "exit", "cost")
-        chosen = (
-            derivations.choose_repairs([list(map(move, segment)) for segment in options.as_py()])
-            for options in conversations
-        )
-        return pa.array(chosen, pa.list_(pa.int32()))
-
     shape = F.struct("initials", "faults", "opens", "closes")
     derived = segments.withColumn("repairs", F.arrow_udf(derive, _REPAIRS)(shape))
     derived = materialize(derived, "segment-repairs")
@@ -149,19 +192,9 @@ def _repaired(segments: DataFrame, costs: Costs) -> DataFrame:
         length = F.length(repair["audit"]) - _count(repair["audit"], DELETE)
         return repair.dropFields("audit", "states").withField("length", length)
 
-    options = F.struct("segment", F.transform("repairs", option).alias("options"))
-    numbers = F.arrow_udf(choose, "array<int>")("all.options").alias("choice")
-    length = F.get("options", F.col("choice"))["length"]
-    offset = F.sum(length).over(Window.partitionBy("conv_id").orderBy("segment")) - length
-    choices = (
-        derived.where(~(F.col("opens") & F.col("closes")))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(options)).alias("all"))
-        .select("conv_id", "all.segment", "all.options", numbers)
-        .select("conv_id", F.inline(F.arrays_zip("segment", "options", "choice")))
-        .select("segment", "choice", offset.alias("offset"))
-    )
-    decided = derived.join(lookup_table(choices, "repair-choices"), "segment", "left")
+    options = F.transform("repairs", option).alias("options")
+    parts = derived.where("NOT (opens AND closes)").select("conv_id", "segment", options)
+    decided = derived.join(_choices(parts, segment_rows, fan_in), "segment", "left")
     decided, best = decided.fillna(0, ["choice", "offset"]), F.get("repairs", F.col("choice"))
     return with_fields(decided, best, "cost", "audit", "states").drop("repairs", "choice")
 
@@ -179,6 +212,9 @@ class Repairs:
         `gaps` counts the turn numbers missing between its least and greatest, and is null if they
         pass 64 bits. `blank`, `duplicate` and `truncated` count rows by their first fault, and
         `illegal` counts neighbours that are not system-user, user-assistant or assistant-user.
+
+        The `audit` has a letter per edit. It is only gathered if it is read, so drop it where one
+        conversation may have hundreds of millions of rows.
         """
         span = F.max("last_turn").cast(WIDE) - F.min("first_turn") + 1
         audits = F.sort_array(F.collect_list(F.struct("segment", "audit")))["audit"]
@@ -218,7 +254,7 @@ class Repairs:
 
 
 def repair_conversations(
-    turns: DataFrame, costs: Costs = Costs(), segment_rows: int = SEGMENT_ROWS
+    turns: DataFrame, costs: Costs = Costs(), segment_rows: int = SEGMENT_ROWS, fan_in: int = FAN_IN
 ) -> Repairs:
     """Find each conversation's cheapest edits; among equals, those whose initials sort first.
 
@@ -228,10 +264,13 @@ def repair_conversations(
 
     Rows are ordered by turn, null first, and then by role and text. A null role or text is empty,
     rows without a `conv_id` form one conversation, and other columns are ignored. An empty table
-    gives no rows. `segment_rows` changes only how the work is split.
+    gives no rows. `segment_rows` and `fan_in` change only how the work is split.
     """
+    if segment_rows < 1 or fan_in < 2:
+        raise ValueError("a segment needs a row at least, and fan_in must be 2 or more")
     rows = _stored_rows(turns)
-    return Repairs(rows, _repaired(_segments(_lettered(rows), segment_rows), costs))
+    segments = _segments(_lettered(rows), segment_rows)
+    return Repairs(rows, _repaired(segments, costs, segment_rows, fan_in))
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ together give another item, whose weight adds their costs and joins their audits
 superior, as it never gives less than it takes. It is also monotone: of two audits of one item with
 equal costs, neither is a prefix of the other. So an item is final when it first leaves the agenda.
 
-A step is a row, whose moves are edits, or a whole segment of rows, whose moves were derived before.
+A step is a row, whose moves are edits, or a whole stretch of rows, whose moves were derived before.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -55,6 +55,15 @@ class Repair(NamedTuple):
     states: str
 
 
+class Route(NamedTuple):
+    """The lightest way through several segments, as the number of a repair in each."""
+
+    entry: str
+    exit: str
+    cost: int
+    choices: list[int]
+
+
 Item = tuple[int, str]
 Moves = Callable[[int, str], Iterable[tuple[Item, Weight]]]
 
@@ -110,16 +119,23 @@ def segment_repairs(
     return sorted(repairs, key=lambda repair: repair.audit)
 
 
-def choose_repairs(segments: Sequence[Sequence[tuple[str, str, int]]]) -> list[int]:
-    """Which of each segment's repairs, given as entry, exit and cost, make the lightest whole.
+def routes_through(segments: Sequence[Sequence[tuple[str, str, int]]]) -> list[Route]:
+    """The routes through consecutive segments, whose repairs are given as entry, exit and cost.
 
-    A repair's number stands in for its audit, as both sort alike.
+    A repair's number stands in for its audit, as both sort alike. Routes are returned in that
+    order too, so they can serve as the repairs of one longer segment. A whole conversation has one.
     """
 
     def repairs(done: int, state: str) -> Iterator[tuple[Item, Weight]]:
-        for number, (entry, exit_, cost) in enumerate(segments[done]):
+        for number, (entry, exit_, cost) in enumerate(segments[done] if done < last else ()):
             if entry == state:
                 yield (done + 1, exit_), Weight(cost, chr(number))
 
-    goal = next(weight for (_, state), weight in finalised(START, repairs) if state == GOAL)
-    return list(map(ord, goal.audit))
+    last = len(segments)
+    routes = [
+        Route(entry, state, weight.cost, list(map(ord, weight.audit)))
+        for entry in {entry for entry, _, _ in segments[0]}
+        for (done, state), weight in finalised(entry, repairs)
+        if done == last
+    ]
+    return sorted(routes, key=lambda route: route.choices)

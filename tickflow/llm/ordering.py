@@ -39,3 +39,20 @@ def with_offsets(rows: DataFrame, order: Sequence[Column | str], **amounts: Colu
     offsets = {n: F.col(n) + F.sum(a).over(in_range) - a for n, a in amounts.items()}
     joined = stored.join(F.broadcast(earlier_ranges), "_range")
     return joined.withColumns(offsets).drop("_range", "place")
+
+
+def with_neighbours(rows: DataFrame, place: str, value: str) -> DataFrame:
+    """Add the struct `value` of the rows just `before` and `after`, by their `placed` places."""
+    ranged = rows.withColumn("_range", F.shiftright(place, _ROW_BITS))
+    # One row per shuffle partition, whatever the data.
+    across = Window.orderBy("_range")
+    next_ranges = ranged.groupBy("_range").agg(
+        F.lag(F.max_by(value, place)).over(across).alias("before"),
+        F.lead(F.min_by(value, place)).over(across).alias("after"),
+    )
+    in_range = Window.partitionBy("_range").orderBy(place)
+    sides = {
+        "before": F.coalesce(F.lag(value).over(in_range), "before"),
+        "after": F.coalesce(F.lead(value).over(in_range), "after"),
+    }
+    return ranged.join(F.broadcast(next_ranges), "_range").withColumns(sides).drop("_range")
