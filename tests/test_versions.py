@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -11,7 +12,7 @@ from tickflow.operators.corrections import TICK_KEY
 from tickflow.queries import inputs, storage
 from tickflow.sources import folders, loads
 from tickflow.sources.loads import LoadTable, Overtaken
-from tickflow.sources.raw import append_ticks
+from tickflow.sources.raw import append_ticks, import_rows
 from tickflow.sources.versions import RawVersions, UnknownVersion, retract
 
 
@@ -73,6 +74,33 @@ def test_versions_never_change_even_when_their_files_are_gone(spark, raw, tmp_pa
     assert [table.version_at(line[2]) for line in history] == list(range(6))
 
 
+def test_the_changes_between_any_two_versions_outlast_their_files(spark, raw):
+    imported = [tick(price, minute(price), load=n) for n, price in [(-3, 1), (4, 2), (9, 2)]]
+    import_rows(raw_frame(spark, imported), raw.folder.path)
+    load(raw, 3, 4)
+    take_out(raw, 2, 4)
+    load(raw, 2)
+    raw.pack(raw.live(), START, always=True)
+    commits = [("insert", [1, 2, 2]), ("insert", [3, 4]), ("retract", [2, 2, 4]), ("insert", [2])]
+    feed = [(n, change, price) for n, (change, prices) in enumerate(commits) for price in prices]
+
+    for stored_folders in (5, 1):
+        table, columns = RawVersions(spark, raw.folder.path), ("version", "change", "price")
+        assert len(raw.segments()) == stored_folders
+        assert rows_of(table.changes(), *columns) == feed
+        for after, through in combinations_with_replacement(range(5), 2):
+            wanted = [line for line in feed if after < line[0] <= through]
+            assert rows_of(table.changes(after, through), *columns) == wanted
+        raw.remove_expired()
+    with pytest.raises(ValueError, match="comes before"):
+        table.changes(2, 1)
+    with pytest.raises(UnknownVersion):
+        table.changes(0, 5)
+    raw.replace(ticks(spark, [7]))
+    with pytest.raises(UnknownVersion, match="replaced whole"):
+        RawVersions(spark, raw.folder.path).changes()
+
+
 def test_versions_outlast_a_clean_up_by_someone_else(spark, raw, monkeypatch):
     load(raw, 1, 2)
     load(raw, 3)
@@ -113,7 +141,7 @@ def test_changes_are_told_only_for_a_mark_of_the_same_table(spark, raw, tmp_path
     assert table.changes_since(table.mark()).isEmpty()
     assert table.changes_since(foreign) is table.changes_since(None) is None
     raw.remove_expired()
-    assert RawVersions(spark, raw.folder.path).changes_since(mark) is None
+    assert prices_of(RawVersions(spark, raw.folder.path).changes_since(mark)) == [1, 3]
     raw.replace(ticks(spark, [9]))
     assert RawVersions(spark, raw.folder.path).changes_since(table.mark()) is None
 

@@ -6,11 +6,11 @@ version can still be read, unchanged, when the files that it consisted of have l
 """
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from hashlib import sha256
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
@@ -67,13 +67,17 @@ class RawVersions:
 
         return small_frame(self.spark, (line(*pair) for pair in enumerate(self._commits)), _HISTORY)
 
+    def _held(self, version: int | None) -> int:
+        version = self.newest if version is None else version
+        if not 0 <= version <= self.newest:
+            raise UnknownVersion(f"{self._table.folder.path} has no version {version}")
+        return version
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         if version is None and not self._commits:
             return self._unversioned
-        version = self.newest if version is None else version
-        if not 0 <= version <= self.newest:
-            raise UnknownVersion(f"{self._table.folder.path} has no version {version}")
+        version = self._held(version)
         folders = uncovered(self._commits[: version + 1])
         if self._stored.issuperset(folders):
             return self._table.read_segments(folders, schemas.RAW)
@@ -116,6 +120,46 @@ class RawVersions:
         rows = self.spark.read.load(paths, "parquet", None if all_columns else schemas.RAW)
         return rows.drop("_folder")
 
+    def _loads(self, after: int, through: int) -> dict[Segment, int]:
+        """The commits between two versions that brought rows, with their own versions."""
+        versions = range(after + 1, through + 1)
+        return {self._commits[v]: v for v in versions if v == 0 or not self._commits[v].merged}
+
+    def _load_of_row(self) -> Column:
+        """Rows that the table was started with keep the lower load numbers that they came with."""
+        return F.greatest("batch_id", F.lit(self._commits[0].last))
+
+    def _appended(self, after: int, through: int) -> DataFrame:
+        """The rows of the `_loads`: from their own folders, or by number if those have expired."""
+        loads = list(self._loads(after, through))
+        if self._stored.issuperset(loads):
+            return self._table.read_segments(loads, schemas.RAW)
+        rows = self.read().union(self.retracted(self.retractions(after)))
+        rows = rows.where(F.col("batch_id") <= loads[-1].last)
+        return rows.where(F.col("batch_id") >= loads[0].first) if after >= 0 else rows
+
+    def changes(self, after: int | None = None, through: int | None = None) -> DataFrame:
+        """What turns version `after` into version `through`; by default, nothing into the newest.
+
+        Each row comes with its `version` and its `change`, "insert" or "retract". A row that came
+        and went in between appears twice, and compactions change nothing. No rows are compared.
+        """
+        after, through = -1 if after is None else self._held(after), self._held(through)
+        if after > through:
+            raise ValueError(f"version {through} comes before version {after}")
+        if self._was_replaced_after(max(after, 0)):
+            raise UnknownVersion(f"{self._table.folder.path} has been replaced whole since")
+        loads = ((commit.last, version) for commit, version in self._loads(after, through).items())
+        versions = small_frame(self.spark, loads, "load long, version int")
+        inserted = self._appended(after, through).withColumn("load", self._load_of_row())
+        parts = [inserted.join(versions, "load", "left").withColumn("change", F.lit("insert"))]
+        for version in range(after + 1, through + 1):
+            if name := self._commits[version].retracted:
+                labels = {"version": F.lit(version), "change": F.lit("retract")}
+                parts.append(self.retracted([name]).withColumns(labels))
+        columns = "version", "change", *schemas.RAW.names
+        return reduce(DataFrame.union, (part.select(*columns) for part in parts))
+
     def _mark(self, number: int, identity: object) -> str:
         digest = sha256(f"{self._table.folder.qualified()} {identity}".encode()).hexdigest()
         return f"{number}-{digest[:16]}"
@@ -138,17 +182,16 @@ class RawVersions:
     def changes_since(self, mark: str | None) -> DataFrame | None:
         """The rows that were appended or retracted after a marked version.
 
-        None if that cannot be told: the mark is not one of this table, or the loads have expired.
+        None if that cannot be told: the mark is not one of this table, or that was replaced whole.
         """
         version = int(mark.partition("-")[0]) if mark else -1
         if not mark or self.mark(version) != mark:
             return None
         if self._streamed_loads:
             return self._unversioned.where(F.col("batch_id") > version)
-        loads = [commit for commit in self._commits[version + 1 :] if not commit.merged]
-        if not self._stored.issuperset(loads) or self._was_replaced_after(version):
+        if self._was_replaced_after(version):
             return None
-        appended = self._table.read_segments(loads, schemas.RAW)
+        appended = self._appended(version, self.newest)
         return appended.union(self.retracted(self.retractions(version)))
 
 
