@@ -148,4 +148,22 @@ def test_a_late_load_replaces_only_its_own_folders(spark, raw, tmp_path):
     retract(raw, reviews(spark, on(2)).select(*TICK_KEY), TICK_KEY)
     assert refresh() == {"date=2025-03-05/symbol=A"}
     retract(raw, reviews(spark, on(2, 1)).select(*TICK_KEY), TICK_KEY)
-    assert "date=2025-03-05/symbol=A" in refresh()
+    assert refresh() == {"date=2025-03-05/symbol=A"}
+    assert partitioned.lookup_ticks(spark, path, on(2).date(), "A").isEmpty()
+    assert spark.read.parquet(path).where("emptied IS NULL").count() == raw.read().count()
+
+    # The emptied folder is filled again, by a load that has expired before the refresh.
+    append_ticks(raw, raw_frame(spark, [tick(2, on(2, 5))]))
+    raw.pack(raw.live(), START, always=True)
+    assert raw.remove_expired() and len(raw.segments()) == 1
+    assert refresh() == {"date=2025-03-05/symbol=A"}
+
+
+def test_folders_of_any_symbol_and_date_can_be_emptied(spark, tmp_path):
+    path, symbols = f"{tmp_path}/by-day", ["", "0/7", "é" * 300]
+    gone = [tick(1, time, symbol) for symbol in symbols for time in (None, on(-30_000), on(0))]
+    kept = [tick(2, on(0), "B")]
+    partitioned.write_partitioned(raw_frame(spark, gone + kept), path)
+    days = days_of(raw_frame(spark, gone))
+    partitioned.replace_partitions(raw_frame(spark, []), path, emptied=days)
+    assert rows_of(partitioned.lookup_ticks(spark, path)) == kept

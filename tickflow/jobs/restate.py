@@ -103,7 +103,7 @@ def refresh_partitioned(spark: SparkSession, raw_path: str, path: str) -> None:
     """Update the copy that is laid out by date and symbol, replacing only the changed folders.
 
     Their old rows come from the raw table, not from the folders, so a stop at any moment loses
-    none. Spark cannot replace a folder by nothing: if a retraction emptied one, all are rewritten.
+    none. A folder that a retraction has emptied is replaced like any other.
     """
     require_apart(spark, raw_path, path)
     raw, source = RawVersions(spark, raw_path), partitioned.last_source(spark, path)
@@ -111,9 +111,11 @@ def refresh_partitioned(spark: SparkSession, raw_path: str, path: str) -> None:
         return
     with scratch_scope(spark):
         days = _changed_days(raw, source)
-        rows = None if days is None else ticks_of_days(raw.read(), days)
-        if rows is None or (raw.retractions() and days_of(rows).count() < days.count()):
+        if days is None:
             partitioned.write_partitioned(raw.read(), path, raw.mark())
         else:
-            partitioned.replace_partitions(rows, path, raw.mark())
+            rows, emptied = ticks_of_days(raw.read(), days), None
+            if raw.retractions():
+                emptied = join_null_safe(days, days_of(rows), DAY_KEYS, "left_anti")
+            partitioned.replace_partitions(rows, path, raw.mark(), emptied)
     log.info("refreshed %s up to %s", path, raw.mark())

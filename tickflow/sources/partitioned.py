@@ -11,7 +11,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
@@ -22,13 +22,17 @@ from tickflow.sources.tables import small_frame
 PARTITION_COLUMNS = ("date", "symbol")
 # A symbol that cannot name a folder is filed under its digest, and kept in this column.
 _FULL_SYMBOL = "full_symbol"
+# True in the one row that stands in for the ticks of a folder that has lost them all.
+_EMPTIED = "emptied"
 _STORED = StructType(
     [field for field in schemas.RAW if field.name not in PARTITION_COLUMNS]
-    + [StructField(_FULL_SYMBOL, StringType()), *(schemas.RAW[name] for name in PARTITION_COLUMNS)]
+    + [StructField(_FULL_SYMBOL, StringType()), StructField(_EMPTIED, BooleanType())]
+    + [schemas.RAW[name] for name in PARTITION_COLUMNS]
 )
 # Escaping can triple a symbol's bytes, and file systems allow 255 for a name.
 _MAX_SYMBOL_BYTES = 80
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_DAY_SECONDS = 24 * 60 * 60
 
 _STREAM_LOG, _SOURCES = "_spark_metadata", "_sources"
 # Partition folders, the markers of output committers, and checksums.
@@ -72,8 +76,8 @@ def is_streamed(folder: Folder) -> bool:
 
 
 def _as_raw(stored: DataFrame) -> DataFrame:
-    as_written = F.coalesce(_FULL_SYMBOL, "symbol")
-    return stored.withColumn("symbol", as_written).select(*schemas.RAW.names)
+    ticks, as_written = stored.where(F.isnull(_EMPTIED)), F.coalesce(_FULL_SYMBOL, "symbol")
+    return ticks.withColumn("symbol", as_written).select(*schemas.RAW.names)
 
 
 def follow(spark: SparkSession, path: str) -> DataFrame:
@@ -91,14 +95,29 @@ def _write(raw: DataFrame, path: str, source: str | None, overwrite_mode: str) -
     folder.mark(f"{_SOURCES}/{len(folder.names(f'{_SOURCES}/[0-9]*')):012}_{source or ''}")
 
 
+def _marked(rows: DataFrame, emptied: bool | None = None) -> DataFrame:
+    return rows.withColumn(_EMPTIED, F.lit(emptied).cast("boolean"))
+
+
 def write_partitioned(raw: DataFrame, path: str, source: str | None = None) -> None:
     """Replace the table at `path` with `raw`. `source` notes what that was taken from."""
-    _write(raw, path, source, "static")
+    _write(_marked(raw), path, source, "static")
 
 
-def replace_partitions(raw: DataFrame, path: str, source: str | None = None) -> None:
-    """Replace the folders for which `raw` has rows, and leave the files of all others alone."""
-    _write(raw, path, source, "dynamic")
+def replace_partitions(
+    raw: DataFrame, path: str, source: str | None = None, emptied: DataFrame | None = None
+) -> None:
+    """Replace the folders for which `raw` has rows, and leave the files of all others alone.
+
+    `emptied` lists further dates and symbols, which have no ticks any more. Spark cannot replace a
+    folder by nothing, so each gets one marked row without a price, which lookups leave out.
+    """
+    rows = _marked(raw)
+    if emptied is not None:
+        midnight = F.timestamp_seconds(F.unix_date("date").cast("long") * _DAY_SECONDS)
+        stand_ins = _marked(emptied.select("symbol", midnight.alias("timestamp")), True)
+        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
+    _write(rows, path, source, "dynamic")
 
 
 def last_source(spark: SparkSession, path: str) -> str | None:
