@@ -7,7 +7,8 @@
 
 A rebuild writes to a fresh folder and then publishes it by making one empty file. Readers take the
 edition with the highest number, so a draft that was never published is never seen. Nothing is
-renamed or changed, which makes this safe on object storage too.
+renamed or changed, which makes this safe on object storage too. Until it expires, a replaced
+edition can still be read, and can be published again to undo a rebuild.
 """
 
 import re
@@ -26,6 +27,10 @@ _ENTRY = re.compile(rf"edition-[0-9a-f]+|{_PUBLISHED}|{_SERVED}")
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 
 
+class UnknownEdition(LookupError):
+    """The table does not hold the edition that was asked for."""
+
+
 class Edition(NamedTuple):
     number: int
     published_at: datetime
@@ -52,6 +57,13 @@ class Editions:
     def current(self) -> Edition | None:
         return max(self.published(), default=None)
 
+    def current_at(self, moment: datetime) -> Edition:
+        """The edition that readers found at `moment`, to the second."""
+        edition = max((e for e in self.published() if e.published_at <= moment), default=None)
+        if edition is None or not self.folder.names(edition.folder):
+            raise UnknownEdition(f"{self.folder.path} holds no edition of {moment}")
+        return edition
+
     def source(self) -> str | None:
         """What the current edition was made from."""
         return (edition := self.current()) and edition.source
@@ -67,10 +79,28 @@ class Editions:
 
     def publish(self, draft: OwnFolder, source: str | None, now: datetime | None = None) -> None:
         """Make a complete draft the current edition, also for the names that it is served under."""
-        current, second = self.current(), int((now or datetime.now(UTC)).timestamp())
         draft.sign()
+        self._make_current(draft.name, source, now)
+
+    def restore(
+        self, number: int, retention: timedelta = RETENTION, now: datetime | None = None
+    ) -> None:
+        """Publish an earlier edition again, under the next number and without copying a row.
+
+        It keeps its source, so a restatement carries on from there. An edition past its
+        `retention` is refused even if it is still there, as a clean-up may be removing it.
+        """
+        edition = max((e for e in self.published() if e.number == number), default=None)
+        if edition is None or not self.folder.names(edition.folder):
+            raise UnknownEdition(f"{self.folder.path} holds no edition {number}")
+        if f"{self.folder.path}/{edition.folder}" in self.expired(retention, now):
+            raise UnknownEdition(f"edition {number} of {self.folder.path} has expired")
+        self._make_current(edition.folder, edition.source, now)
+
+    def _make_current(self, folder: str, source: str | None, now: datetime | None) -> None:
+        current, second = self.current(), int((now or datetime.now(UTC)).timestamp())
         number = current.number + 1 if current else 0
-        self.folder.mark(f"{_PUBLISHED}/{number}.{second}.{source or ''}.{draft.name}")
+        self.folder.mark(f"{_PUBLISHED}/{number}.{second}.{source or ''}.{folder}")
         for name in self.folder.names(f"{_SERVED}/[^.]*"):
             self._switch(name)
 
@@ -97,12 +127,13 @@ class Editions:
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
 
     def expired(self, retention: timedelta = RETENTION, now: datetime | None = None) -> list[str]:
-        """The stored editions that were replaced more than `retention` ago."""
+        """The stored editions that were last replaced more than `retention` ago."""
         limit, stored = (now or datetime.now(UTC)) - retention, self.folder.names()
+        successors = {old.folder: new for old, new in pairwise([*self.published(), None])}
         return [
-            f"{self.folder.path}/{edition.folder}"
-            for edition, following in pairwise(self.published())
-            if following.published_at < limit and edition.folder in stored
+            f"{self.folder.path}/{folder}"
+            for folder, successor in successors.items()
+            if successor and successor.published_at < limit and folder in stored
         ]
 
     def remove_expired(

@@ -15,9 +15,12 @@ from tickflow.sources.folders import Folder
 SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current rows of a table that `overwrite_table` wrote, or of plain Parquet."""
-    edition = Editions(spark, path).current()
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, at: datetime | None = None
+) -> DataFrame:
+    """Plain Parquet, or a table that `overwrite_table` wrote: as it is, or was `at` a time."""
+    editions = Editions(spark, path)
+    edition = editions.current_at(at) if at else editions.current()
     return spark.read.load(f"{path}/{edition.folder}" if edition else path, "parquet", schema)
 
 
@@ -90,6 +93,15 @@ def overwrite_table(
     return row_count
 
 
+def edition_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every edition that `overwrite_table` or a restore published, and whether it is `stored`."""
+    editions = Editions(spark, path)
+    stored = set(editions.folder.names())
+    lines = ((*edition, edition.folder in stored) for edition in editions.published())
+    layout = "number int, published_at timestamp, source string, folder string, stored boolean"
+    return small_frame(spark, lines, layout)
+
+
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output location whose replacement would destroy, or pollute, the input."""
     source, target = (Folder(spark, path).qualified() + "/" for path in (input_path, output_path))
