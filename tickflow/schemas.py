@@ -91,3 +91,5 @@ DAILY_SKETCH = StructType(
     _fields(date=DateType(), row_count=LongType())
     + _fields(symbols=BinaryType(), windows=BinaryType(), ticks=BinaryType())
 )
+
+QUARANTINED = StructType(MESSAGE.fields + _fields(date=DateType(), reason=StringType()))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow.functions.utc import utc_date
 from tickflow.jobs.backfill import insert_unseen
 from tickflow.jobs.maintenance import compact_when_due
 from tickflow.jobs.publish import publish_parsed
 from tickflow.operators.messages import accepted, message_ticks, parse_messages, rejected
 from tickflow.operators.quotes import parse_responses
 from tickflow.plans.scratch import cached
-from tickflow.schemas import TICK_COLUMNS
+from tickflow.schemas import QUARANTINED, TICK_COLUMNS
 from tickflow.sources import partitioned
 from tickflow.sources.folders import Folder
 from tickflow.sources.loads import LoadTable
@@ -85,6 +86,22 @@ def ingest_partitioned(
         return stream.start(raw_path, "parquet", partitionBy=list(partitioned.PARTITION_COLUMNS))
 
 
+def quarantine_partitioned(
+    messages: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Keep the messages that `ingest_partitioned` drops, in folders by their date and reason.
+
+    The date is the UTC day on which the bus took the message. A file sink commits one table, so
+    this is a stream of its own, with its own checkpoint, and can also be started long afterwards.
+    """
+    spark = messages.sparkSession
+    partitioned.require_own_stream(Folder(spark, path), Folder(spark, checkpoint))
+    invalid = parse_messages(messages).where(F.isnotnull("reason"))
+    rows = invalid.withColumn("date", utc_date("enqueued_at")).select(*QUARANTINED.names)
+    stream = writer(rows.hint("rebalance", "date", "reason"), checkpoint, trigger)
+    return stream.start(path, "parquet", partitionBy=["date", "reason"])
+
+
 def ingest_distinct(
     messages: DataFrame,
     raw_path: str,

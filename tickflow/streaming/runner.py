@@ -1,6 +1,7 @@
 """Starting a stream that writes each micro-batch exactly once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,3 +53,14 @@ def start(
     stream = writer(rows, checkpoint, trigger).outputMode(output_mode).foreachBatch(handle)
     with overridden(rows.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
         return stream.start()
+
+
+def run_together(*starters: Callable[[], StreamingQuery]) -> None:
+    """Start streams and wait until all have ended. If one fails, the others are stopped too."""
+    with ExitStack() as stops:
+        running = []
+        for starter in starters:
+            running.append(starter())
+            stops.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
