@@ -5,9 +5,11 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import at, raw_frame, rows_of, series
 from tests.test_streaming import Bus
+from tickflow import cli, schemas
 from tickflow.jobs.rebuild import rebuild_partitioned
 from tickflow.jobs.restate import refresh_partitioned
 from tickflow.operators.messages import message_ticks
@@ -15,9 +17,10 @@ from tickflow.sources import bus, partitioned
 from tickflow.sources.folders import Folder
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import read_raw, stream_raw
+from tickflow.sources.tables import read_table
 from tickflow.streaming import alerts, bars, ingest
 from tickflow.streaming.late_ticks import LateTickLog
-from tickflow.streaming.runner import UNTIL_DRAINED
+from tickflow.streaming.runner import UNTIL_DRAINED, run_together
 
 
 @pytest.fixture
@@ -59,6 +62,43 @@ def test_partitioned_ingest_is_exactly_once_across_a_crash(feed, monkeypatch, re
     assert loads[0] == loads[1] < loads[2] == loads[3] < loads[4]
 
 
+@pytest.mark.parametrize("reached_the_table", [False, True])
+def test_each_message_is_stored_or_quarantined_once_across_a_crash(feed, reached_the_table):
+    quarantine = f"{feed.table}-rejected"
+    paths = ["--source", str(feed.inbox), "--table", feed.table, "--checkpoint", feed.checkpoint]
+    command = ["ingest", "--partitioned", *paths, "--quarantine", quarantine, "--trigger", "drain"]
+    feed.send(1, 0, 0)
+    cli.main(command, feed.spark)
+    feed.send(2)
+    feed.send(3, time="never")
+    cli.main(command, feed.spark)
+    forget(f"{feed.checkpoint}/quarantine/commits", 1)
+    if not reached_the_table:
+        forget(f"{quarantine}/_spark_metadata", 1)
+
+    feed.send(4, "5")
+    cli.main(command, feed.spark)
+    assert prices(feed) == [1, 2, 4]
+    kept = rows_of(read_table(feed.spark, quarantine, schemas.QUARANTINED), "reason", "value")
+    assert [(reason, json.loads(value)["price"]) for reason, value in kept] == [
+        ("bad_price", 0),
+        ("bad_price", 0),
+        ("bad_timestamp", 3),
+        ("wrong_type", "5"),
+    ]
+
+
+def test_a_stream_that_fails_stops_the_one_beside_it(spark, feed, tmp_path):
+    feed.send(1)
+    broken = feed.messages().where("assert_true(value IS NULL) IS NULL")
+    with pytest.raises(StreamingQueryException):
+        run_together(
+            lambda: ingest.ingest_partitioned(feed.messages(), feed.table, feed.checkpoint),
+            lambda: ingest.quarantine_partitioned(broken, f"{tmp_path}/q", f"{tmp_path}/q-cp"),
+        )
+    assert not spark.streams.active
+
+
 def test_any_symbol_is_stored_and_a_lookup_reads_only_its_folder(spark, feed, tmp_path):
     symbols = ["0700", "700", "a/b=c%41 ", "Ö", "é" * 300, "nul\0", "__HIVE_DEFAULT_PARTITION__"]
     events = (

@@ -9,11 +9,12 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests.support import START, rows_of
+from tickflow import cli
 from tickflow.jobs.maintenance import expire_editions
 from tickflow.sources import folders
-from tickflow.sources.editions import Editions
+from tickflow.sources.editions import Editions, UnknownEdition
 from tickflow.sources.folders import RETENTION, OwnFolder
-from tickflow.sources.tables import overwrite_table, read_table
+from tickflow.sources.tables import edition_history, overwrite_table, read_table
 
 
 @pytest.fixture
@@ -84,3 +85,38 @@ def test_only_this_runs_editions_are_removed_and_only_after_the_retention(spark,
     assert expire_editions(spark, [path], now=now) == [f"{path}/{foreign}"]
     assert set(editions.folder.names("edition-*")) == {foreign, *young}
     assert rows_of(read_table(spark, path)) == [(3,)] * 8
+
+
+def test_a_restored_edition_is_served_and_outlives_the_one_that_it_undid(spark, path):
+    name, editions = f"served_{uuid4().hex}", Editions(spark, path)
+    days = [START + dt.timedelta(day) for day in range(3)]
+    for value in (0, 1):
+        overwrite_table(filled(spark, value), path, f"raw-{value}", days[value])
+    editions.serve_as(name)
+    editions.restore(0, now=days[2])
+    assert rows_of(spark.table(name)) == rows_of(read_table(spark, path)) == [(0,)] * 8
+    assert editions.source() == "raw-0" and len(editions.folder.names("edition-*")) == 2
+    assert [read_table(spark, path, at=day).first().n for day in days] == [0, 1, 0]
+
+    later = days[2] + 2 * RETENTION
+    with pytest.raises(UnknownEdition, match="has expired"):
+        editions.restore(1, now=later)
+    assert len(editions.remove_expired(now=later)) == 1
+    history = rows_of(edition_history(spark, path), "number", "stored")
+    assert history == [(0, True), (1, False), (2, True)]
+    assert rows_of(read_table(spark, path)) == [(0,)] * 8
+    for moment in (START - dt.timedelta(seconds=1), days[1]):
+        with pytest.raises(UnknownEdition):
+            read_table(spark, path, at=moment)
+    for number in (1, 3):
+        with pytest.raises(UnknownEdition, match="holds no edition"):
+            editions.restore(number)
+
+
+def test_the_command_line_restores_and_reads_earlier_editions(spark, path, tmp_path):
+    overwrite_table(filled(spark, 0), path, now=START)
+    overwrite_table(filled(spark, 1), path)
+    cli.main(["editions", "--table", path, "--at", "2025-03-04", "--out", f"{tmp_path}/was"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/was")) == [(0,)] * 8
+    cli.main(["restore", "--table", path, "0"], spark)
+    assert rows_of(read_table(spark, path)) == [(0,)] * 8

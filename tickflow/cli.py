@@ -6,6 +6,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +32,11 @@ from tickflow.sources.editions import Editions
 from tickflow.sources.folders import RETENTION
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import stream_raw
-from tickflow.sources.tables import read_table
+from tickflow.sources.tables import edition_history, read_table, require_apart
 from tickflow.sources.versions import RawVersions
 from tickflow.streaming import alerts, bars, ingest, live
 from tickflow.streaming.late_ticks import LateTickLog
-from tickflow.streaming.runner import DEFAULT_TRIGGER, UNTIL_DRAINED
+from tickflow.streaming.runner import DEFAULT_TRIGGER, UNTIL_DRAINED, run_together
 
 log = logging.getLogger(__name__)
 
@@ -95,16 +96,29 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _ingest_partitioned(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.compact_every:
+        raise ValueError("a table that a stream lays out by date cannot be compacted in place")
+    sinks = [(ingest.ingest_partitioned, args.table, args.checkpoint)]
+    if args.quarantine:
+        require_apart(spark, args.table, args.quarantine)
+        own_checkpoint = f"{args.checkpoint}/quarantine"
+        sinks.append((ingest.quarantine_partitioned, args.quarantine, own_checkpoint))
+    messages = _messages(spark, args)
+    run_together(*(partial(job, messages, *paths, args.trigger) for job, *paths in sinks))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    sink = (args.table, args.checkpoint, args.trigger)
     if args.partitioned:
-        if args.compact_every:
-            raise ValueError("a table that a stream lays out by date cannot be compacted in place")
-        query = ingest.ingest_partitioned(_messages(spark, args), *sink)
-    elif args.distinct:
-        query = ingest.ingest_distinct(_messages(spark, args), *sink, args.compact_every)
-    else:
+        _ingest_partitioned(spark, args)
+        return
+    sink = (args.table, args.checkpoint, args.trigger)
+    if not args.distinct:
         query = ingest.ingest(_messages(spark, args), *sink, args.quarantine, args.compact_every)
+    elif args.quarantine:
+        raise ValueError("ingest that stores resent ticks once keeps no quarantine")
+    else:
+        query = ingest.ingest_distinct(_messages(spark, args), *sink, args.compact_every)
     query.awaitTermination()
 
 
@@ -155,6 +169,15 @@ def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(table.history() if version is None else table.read(version), args)
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(RawVersions(spark, args.raw).changes(args.after, args.through), args)
+
+
+def _editions(spark: SparkSession, args: argparse.Namespace) -> None:
+    path, at = args.table, args.at
+    _deliver(read_table(spark, path, at=at) if at else edition_history(spark, path), args)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickflow", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default spark-submit's, or local")
@@ -229,6 +252,22 @@ def _parser() -> argparse.ArgumentParser:
         "table",
     ).add_argument("name")
 
+    sub = command("editions", _editions, "list a rebuilt table's editions, or read one", "table")
+    sub.add_argument("--at", type=_moment, help="read the edition of this time")
+    sub.add_argument("--out", metavar="PATH")
+
+    command(
+        "restore",
+        lambda spark, a: Editions(spark, a.table).restore(a.edition),
+        "undo rebuilds by publishing an earlier edition of a table again",
+        "table",
+    ).add_argument("edition", type=int)
+
+    sub = command("changes", _changes, "list the raw rows that came or went, by version", "raw")
+    sub.add_argument("--after", type=int, help="the version to start from (the empty table)")
+    sub.add_argument("--through", type=int, help="the version to end at (the newest)")
+    sub.add_argument("--out", metavar="PATH")
+
     sub = command("versions", _versions, "list the raw table's versions, or read one", "raw")
     which = sub.add_mutually_exclusive_group()
     which.add_argument("--version", type=int, help="read this version")
@@ -311,11 +350,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="LOADS",
         help="compact the table, and remove this run's expired folders, after so many loads",
     )
+    sub.add_argument("--quarantine", metavar="PATH", help="keep invalid messages here")
     mode = sub.add_mutually_exclusive_group()
     mode.add_argument(
         "--partitioned", action="store_true", help="lay the table out by date and symbol"
     )
-    mode.add_argument("--quarantine", metavar="PATH", help="keep invalid messages here")
     mode.add_argument("--distinct", action="store_true", help="store a resent tick only once")
 
     sub = stream("stream", _stream, "keep a table current from the messages", "source")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
-from tickflow.functions.exact import exact_sum
+from tickflow.functions.exact import decimals_as_doubles, exact_sum
 from tickflow.jobs import corrections, daily, rebuild, restate
 from tickflow.operators.corrections import TICK_KEY, condemned
 from tickflow.operators.restating import dated
@@ -19,6 +19,7 @@ from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import materialize, scratch_path
 from tickflow.queries import inputs
 from tickflow.sources import partitioned
+from tickflow.sources.editions import Editions
 from tickflow.sources.loads import LoadTable, Segment
 from tickflow.sources.raw import append_ticks, import_rows, read_raw
 from tickflow.sources.tables import read_table
@@ -82,13 +83,39 @@ def atomic_rebuild(
     return _stacked([*stages, _table_totals(spark, out, "retried")])
 
 
-def versions_across_rewrites(
+def vwap_rollback(
     spark: SparkSession,
     data_dir: str,
-    written_at: dt.datetime = _morning(11),
-    retracted_at: dt.datetime = inputs.CUTOFF,
+    built_at: dt.datetime = _morning(24),
+    restated_at: dt.datetime = _morning(26),
+    restored_at: dt.datetime = _morning(27),
+    caught_up_at: dt.datetime = _morning(30),
 ) -> DataFrame:
-    """Write, append, retract, append and compact a raw table, then total each of its versions."""
+    """A rollback drill: build the VWAP table, restate it, undo that, and catch up with all loads.
+
+    Only then is the table read, as it stood after each `stage`.
+    """
+    rows, work = inputs.raw(spark, data_dir), scratch_path(spark, "rollback")
+    raw_path, path = f"{work}/raw", f"{work}/{daily.VWAP_TABLE}"
+    raw = import_rows(rows.where(_loaded_by(built_at)), raw_path)
+    rebuild.rebuild_vwap(spark, raw_path, path, now=built_at)
+    append_ticks(raw, rows.where(~_loaded_by(built_at) & _loaded_by(restated_at)))
+    restate.restate_vwap(spark, raw_path, path, restated_at)
+    Editions(spark, path).restore(0, now=restored_at)
+    append_ticks(raw, rows.where(~_loaded_by(restated_at)))
+    restate.restate_vwap(spark, raw_path, path, caught_up_at)
+
+    stages = "built", "restated", "restored", "caught_up"
+    return _stacked(
+        read_table(spark, path, schemas.VWAP, moment).select(F.lit(stage).alias("stage"), "*")
+        for stage, moment in zip(stages, (built_at, restated_at, restored_at, caught_up_at))
+    )
+
+
+def _rewritten_table(
+    spark: SparkSession, data_dir: str, written_at: dt.datetime, retracted_at: dt.datetime
+) -> RawVersions:
+    """A raw table after a write, an append, a retraction, another append and a compaction."""
     rows, path = inputs.raw(spark, data_dir), scratch_path(spark, "versions")
     raw = import_rows(rows.where(_loaded_by(written_at)), path)
     between = ~_loaded_by(written_at) & _loaded_by(retracted_at)
@@ -97,8 +124,28 @@ def versions_across_rewrites(
     retract(raw, verdicts, TICK_KEY, always=True)
     append_ticks(raw, rows.where(~_loaded_by(retracted_at)), keep_empty=True)
     raw.pack(raw.live(), always=True)
+    return RawVersions(spark, path)
 
-    table = RawVersions(spark, path)
+
+def raw_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    written_at: dt.datetime = _morning(11),
+    retracted_at: dt.datetime = inputs.CUTOFF,
+) -> DataFrame:
+    """Every tick that came or went after the first version of `versions_across_rewrites`."""
+    changes = _rewritten_table(spark, data_dir, written_at, retracted_at).changes(after=0)
+    return decimals_as_doubles(changes.select("version", "change", *schemas.TICK_COLUMNS))
+
+
+def versions_across_rewrites(
+    spark: SparkSession,
+    data_dir: str,
+    written_at: dt.datetime = _morning(11),
+    retracted_at: dt.datetime = inputs.CUTOFF,
+) -> DataFrame:
+    """Write, append, retract, append and compact a raw table, then total each of its versions."""
+    table = _rewritten_table(spark, data_dir, written_at, retracted_at)
     states = _stacked(
         dated(table.read(version)).withColumns(
             {"version": F.lit(version), "operation": F.lit(operation)}

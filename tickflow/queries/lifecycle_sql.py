@@ -1,6 +1,14 @@
 """The results of `lifecycle` in plain DuckDB SQL, each state computed from scratch."""
 
-from tickflow.queries.shared_sql import CUTOFF, rolling, ticks, utc_date, vwap_cents
+from tickflow.queries.shared_sql import (
+    CUTOFF,
+    TICK_COLUMNS,
+    measures,
+    rolling,
+    ticks,
+    utc_date,
+    vwap_cents,
+)
 from tickflow.queries.upkeep_sql import CONDEMNED_TICKS, REPAIRED_TICKS
 
 
@@ -31,13 +39,32 @@ SELECT stage, table_name, symbol, count(*) AS row_count, sum(cents)::DOUBLE / 10
 FROM figures GROUP BY ALL
 """
 
-VERSIONS_ACROSS_REWRITES = f"""
-WITH {CONDEMNED_TICKS},
+VWAP_ROLLBACK = f"""
+WITH staged AS (
+    SELECT *
+    FROM stock_prices, (VALUES ('built'), ('restated'), ('restored'), ('caught_up')) AS s(stage)
+    WHERE {_loaded_by(24)} OR (stage = 'restated' AND {_loaded_by(26)}) OR stage = 'caught_up'
+),
+{ticks(source="staged")}
+SELECT stage, day AS date, symbol, {measures("day_")} FROM ticks GROUP BY stage, day, symbol
+"""
+
+# Each row with the version that `added` it, and whether it `is_bad` by the reviews.
+_JUDGED = f"""{CONDEMNED_TICKS},
 judged AS (
     SELECT stock_prices.*, bad.symbol IS NOT NULL AS is_bad,
            CASE WHEN {_loaded_by(11)} THEN 0 WHEN loaded_at <= {CUTOFF} THEN 1 ELSE 3 END AS added
     FROM stock_prices LEFT JOIN bad USING (symbol, timestamp)
-),
+)"""
+
+RAW_CHANGE_FEED = f"""
+WITH {_JUDGED}
+SELECT added AS version, 'insert' AS change, {TICK_COLUMNS} FROM judged WHERE added > 0
+UNION ALL SELECT 2, 'retract', {TICK_COLUMNS} FROM judged WHERE is_bad AND added < 2
+"""
+
+VERSIONS_ACROSS_REWRITES = f"""
+WITH {_JUDGED},
 versions(version, operation) AS (
     VALUES (0, 'write'), (1, 'append'), (2, 'retract'), (3, 'append'), (4, 'compact')
 )

@@ -108,6 +108,20 @@ def stream_partitioned_ingest(
     )
 
 
+def stream_quarantine(
+    spark: SparkSession, data_dir: str, stopped_at: dt.datetime = INGEST_STOP
+) -> DataFrame:
+    """Stream the invalid messages into folders by date and reason, with a stop and a restart."""
+    work = scratch_path(spark, "quarantine")
+    inbox, table = LoadTable(spark, f"{work}/inbox"), f"{work}/table"
+    for delivery in _split(inputs.messages(spark, data_dir), F.col("enqueued_at") < stopped_at):
+        inbox.append(delivery)
+        waiting = inbox.follow(schemas.MESSAGE)
+        query = ingest.quarantine_partitioned(waiting, table, f"{work}/checkpoint", UNTIL_DRAINED)
+        query.awaitTermination()
+    return read_table(spark, table, schemas.QUARANTINED)
+
+
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest with a quarantine, and check that every message reached exactly one of the tables."""
     quarantine = scratch_path(spark, "quarantine")

@@ -12,6 +12,7 @@ from tickflow.queries.shared_sql import (
     rolling,
     severity,
     ticks,
+    utc_date,
     vwap_cents,
     vwap_signal,
 )
@@ -30,6 +31,12 @@ SELECT bus_partition, bus_offset,
 FROM sent
 """
 
+STREAM_QUARANTINE = f"""
+WITH {MESSAGES}
+SELECT bus_partition, bus_offset, enqueued_at, value, {utc_date("enqueued_at")} AS date, reason
+FROM checked WHERE reason IS NOT NULL
+"""
+
 INGEST_RECONCILIATION = f"""
 WITH {MESSAGES}
 SELECT bus_partition, count(*) AS messages, count(*) - count(reason) AS stored,
