@@ -77,7 +77,8 @@ def insert_unseen(
 def merge_replayed_messages(spark: SparkSession, message_path: str, raw_path: str) -> int:
     """Recover from a lost checkpoint: read all captured messages and insert the missing ticks.
 
-    Stored rows are not touched, and a second merge inserts nothing.
+    Stored rows are not touched, and a second merge inserts nothing. Given a quarantine, this
+    recovers the messages that an earlier parser rejected and the present one accepts.
     """
     ticks = message_ticks(read_archive(spark, message_path))
     inserted = insert_unseen(LoadTable(spark, raw_path), ticks)

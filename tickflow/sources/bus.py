@@ -7,6 +7,8 @@ A stream can be given a limit per micro-batch, so that a backlog after an outage
 bounded size, each committed on its own, instead of one step that may never get through.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ BATCH_MESSAGES = 10_000_000
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All messages that were captured from the bus as Parquet."""
-    return spread(read_table(spark, path, schemas.MESSAGE), path)
+    """All messages that were captured from the bus as Parquet, or kept in any quarantine."""
+    loads = LoadTable(spark, path)
+    read = loads.read if loads.segments() else partial(read_table, spark, path)
+    return spread(read(schemas.MESSAGE).select(*schemas.MESSAGE.names), path)
 
 
 def stream_archive(

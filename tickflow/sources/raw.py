@@ -67,17 +67,27 @@ def stamped(ticks: DataFrame, load: Column) -> DataFrame:
     return ticks.withColumns(stamps).select(*schemas.RAW.names, *extra)
 
 
+def _require_loads_only(table: LoadTable) -> None:
+    """Refuse a first load among other rows, as `read_raw` would find only the load from then on."""
+    folder = table.folder
+    if folder.is_file() or partitioned.is_laid_out(folder) or folder.names("{*.parquet,*=*}"):
+        raise FileExistsError(f"{folder.path} holds ticks in another layout, which takes no loads")
+
+
 def append_ticks(
     table: LoadTable, ticks: DataFrame, tag: str | None = None, keep_empty: bool = False
 ) -> int:
     """Store ticks as the next load, and return their number.
 
     If another job takes that load's number first, they are written again under the next. After
-    several such attempts this raises Overtaken, and the table is without them.
+    several such attempts this raises Overtaken, and the table is without them. Plain Parquet and
+    folders by date are refused; `import_raw` makes a table of loads from them.
     """
 
     def attempt() -> int:
         load = table.next_load()
+        if load == 0:
+            _require_loads_only(table)
         rows, keep = stamped(ticks, F.lit(load)), keep_empty or load == 0
         return table.append(rows, load=load, tag=tag, evolve=True, keep_empty=keep)
 
