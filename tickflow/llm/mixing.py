@@ -79,9 +79,11 @@ def _drawn_blocks(
 
     draws = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     pass_, step = int_div(F.col("draw"), blocks_for(size)), F.col("draw") % blocks_for(size)
-    # A source's short block ends every pass, so that only the very last draw has to be cut.
-    full_blocks = int_div(size, block_words)
-    shuffled = permuted(step, full_blocks, F.xxhash64(F.lit(seed), "number", pass_))
+    # A source's short block ends every pass, so that only the very last draw has to be cut. The
+    # permutation reads its size and seed at every swap, so they are worked out as columns first.
+    order = {"full": int_div(size, block_words), "key": F.xxhash64(F.lit(seed), "number", pass_)}
+    full_blocks = F.col("full")
+    shuffled = permuted(step, full_blocks, F.col("key"))
     left_in_pass = F.least(size, wanted - pass_ * size) - step * block_words
     at_random = F.xxhash64(F.lit(seed), "shard", "number", "draw"), "number", "draw"
     slot = F.row_number().over(Window.partitionBy("shard").orderBy(*at_random)) - 1
@@ -89,6 +91,7 @@ def _drawn_blocks(
         shares.join(sources, "number")
         .repartition(tasks, "shard")
         .withColumn("draw", draws)
+        .withColumns(order)
         .select(
             "shard",
             slot.alias("slot"),
