@@ -129,6 +129,18 @@ def test_the_written_shards_hold_the_words_that_were_counted(spark, tmp_path):
         assert re.search("ab+a", "".join(shard.values()))
 
 
+@pytest.mark.parametrize("block_words", [7, 40_000])
+def test_one_pass_gives_back_every_text_from_its_first_word_on(spark, block_words):
+    texts = ["\v\f é\u00a0ö\u2028 \x1c\r\n𝔘\t", "w " * 90_000, "x" * 500_000, " one"]
+    rows = [(number, text, "web") for number, text in enumerate([*texts, " ", None])]
+    mix = mix_sources(frame(spark, rows, SOURCED), F.lit(1), block_words=block_words, min_shards=2)
+    joined = defaultdict(str)
+    for row in sorted(mix.texts().collect(), key=lambda row: row.first_word):
+        assert len(words(row.text)) == row.n_words
+        joined[row.doc_id] += row.text
+    assert joined == {number: text.lstrip(" \v\f") for number, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "", "web"), (2, None, None)], [(1, "one", None)]])
 def test_corpora_with_hardly_any_words(spark, rows):
     mix = mix_sources(frame(spark, rows, SOURCED), repeating([5, 2, 1]), 1.5, min_shards=2)

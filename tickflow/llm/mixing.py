@@ -22,6 +22,7 @@ from tickflow.plans.lookups import join_null_safe, lookup_table
 from tickflow.plans.scratch import materialize
 
 _BLANKS = r"\x20\x09-\x0D"
+_WORD = f"(?:[^{_BLANKS}]++[{_BLANKS}]*+)"
 _BY_SOURCE = ("source_size", "target")
 _BLOCK = ["number", "block"]
 _MAX_DRAWING_TASKS = 50_000
@@ -102,6 +103,11 @@ def _drawn_blocks(
     )
 
 
+def _opening(words: Column) -> Column:
+    """A pattern for so many words at the start of a text, with the blanks that follow them."""
+    return F.concat(F.lit(rf"\A{_WORD}{{"), words.cast("string"), F.lit("}+"))
+
+
 @dataclass(frozen=True)
 class Mix:
     """Where each of `docs` starts in its source (`layout`), and the `blocks` that were drawn."""
@@ -150,23 +156,21 @@ class Mix:
         It is read by `shard`, `slot` and `offset`. Words keep the blanks that follow them.
         """
         texts = self.docs.select(*named(row_key()), "text").dropDuplicates(list(ROW_KEY))
-        words = F.regexp_extract_all("text", F.lit(f"[^{_BLANKS}]++[{_BLANKS}]*+"), 0)
-
-        def with_words(fragment: Column) -> Column:
-            first, length = (fragment[name].cast("int") for name in ("first_word", "length"))
-            return fragment.withField("content", F.slice("content", first + 1, length))
-
+        # A text is cut straight into its fragments: what fills its first block, then whole blocks.
+        room = self.block_words - F.col("start") % self.block_words
+        fragment = F.concat(_opening(room), F.lit(f"|{_WORD}{{1,{self.block_words}}}+"))
+        contents = F.regexp_extract_all(F.ltrim("text", F.lit(" \t\n\v\f\r")), fragment, 0)
+        cut = F.zip_with(self._fragments(), contents, lambda own, text: own.withField("text", text))
+        is_whole = F.col("n_words") == F.col("length")
+        opening = F.regexp_substr("text", _opening(F.col("n_words")))
         return (
             self.layout.where(F.col("size") > 0)
             .join(texts, list(ROW_KEY))
-            .withColumn("content", words)
-            .select(
-                "doc_id", "source", "number", F.inline(F.transform(self._fragments(), with_words))
-            )
+            .select("doc_id", "source", "number", F.inline(cut))
             .join(self.blocks, _BLOCK)
             .withColumn("n_words", self._taken())
             .where(F.col("n_words") > 0)
-            .withColumn("text", F.array_join(F.slice("content", 1, F.col("n_words")), ""))
+            .withColumn("text", F.when(is_whole, F.col("text")).otherwise(opening))
             .select("shard", "slot", "offset", "source", "doc_id", "first_word", "n_words", "text")
         )
 
