@@ -32,8 +32,8 @@ from tickflow.sources.editions import Editions
 from tickflow.sources.folders import RETENTION
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import stream_raw
+from tickflow.sources.streamed_versions import raw_versions
 from tickflow.sources.tables import edition_history, read_table, require_apart
-from tickflow.sources.versions import RawVersions
 from tickflow.streaming import alerts, bars, ingest, live
 from tickflow.streaming.late_ticks import LateTickLog
 from tickflow.streaming.runner import DEFAULT_TRIGGER, UNTIL_DRAINED, run_together
@@ -98,7 +98,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _ingest_partitioned(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.compact_every:
-        raise ValueError("a table that a stream lays out by date cannot be compacted in place")
+        raise ValueError("a table that a stream lays out by date is compacted by `compact` or `daily`")
     sinks = [(ingest.ingest_partitioned, args.table, args.checkpoint)]
     if args.quarantine:
         require_apart(spark, args.table, args.quarantine)
@@ -164,13 +164,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
-    table = RawVersions(spark, args.raw)
+    table = raw_versions(spark, args.raw)
     version = table.version_at(args.at) if args.at else args.version
     _deliver(table.history() if version is None else table.read(version), args)
 
 
 def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(RawVersions(spark, args.raw).changes(args.after, args.through), args)
+    _deliver(raw_versions(spark, args.raw).changes(args.after, args.through), args)
 
 
 def _editions(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,13 +2,14 @@
 
 Each job commits its change to the raw table in one step and then derives the rest from what is
 stored, so a job that was stopped is simply run again. Both work on the tables of the daily run, and
-ingest may go on beside them.
+ingest may go on beside them. The raw table is one of loads, or one that a stream lays out by date.
 """
 
 import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.jobs.daily import derived_paths, restate_derived_tables
@@ -20,8 +21,11 @@ from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import materialize, scratch_scope
 from tickflow.sources.editions import Editions
 from tickflow.sources.loads import LoadTable
+from tickflow.sources.partitioned import is_streamed
 from tickflow.sources.raw import append_ticks
-from tickflow.sources.tables import require_apart
+from tickflow.sources.streamed import RETRACT
+from tickflow.sources.streamed_versions import StreamedVersions
+from tickflow.sources.tables import overwrite_table, require_apart
 from tickflow.sources.versions import RawVersions, retract
 
 log = logging.getLogger(__name__)
@@ -29,7 +33,7 @@ log = logging.getLogger(__name__)
 
 def _require_restatable(raw: LoadTable, *paths: str) -> None:
     """Refuse before anything is changed, if a table could not be brought up to date afterwards."""
-    if raw.folder.names("[^_.]*") and not raw.segments():
+    if raw.folder.names("[^_.]*") and not (raw.segments() or is_streamed(raw.folder)):
         raise ValueError(f"{raw.folder.path} is not kept load by load, so it cannot be corrected")
     for path in paths:
         require_apart(raw.spark, raw.folder.path, path)
@@ -51,14 +55,39 @@ def repair_outages(
     built whole. Filled windows are no longer silent, so a second repair changes nothing.
     """
     _require_restatable(raw, vwap_path)
+    offered = venue, converted(convert_text(export))
     with scratch_scope(raw.spark):
-        fills = outage_fills(raw.read(schemas.TICK), venue, converted(convert_text(export)))
-        inserted = append_ticks(raw, materialize(fills, "fills"))
+        if is_streamed(raw.folder):
+            table = StreamedVersions(raw.spark, raw.folder.path)
+            inserted = table.insert(outage_fills(table.read(), *offered), now)
+        else:
+            fills = outage_fills(raw.read(schemas.TICK), *offered)
+            inserted = append_ticks(raw, materialize(fills, "fills"))
     restate_vwap(raw.spark, raw.folder.path, vwap_path, now)
     log.info("filled %d ticks into %s", inserted, raw.folder.path)
     return inserted
 
 
+def _retract_loads(raw: LoadTable, bad: DataFrame, audit_path: str, now: datetime | None) -> int:
+    count = retract(raw, bad, TICK_KEY, now)
+    versions, audit = RawVersions(raw.spark, raw.folder.path), LoadTable(raw.spark, audit_path)
+    audited = {segment.tag for segment in audit.segments() + audit.given_up()}
+    for name in versions.retractions():
+        if name not in audited:
+            audit.append(versions.retracted([name], all_columns=True), tag=name, evolve=True)
+    return count
+
+
+def _retract_streamed(raw: LoadTable, bad: DataFrame, audit_path: str, now: datetime | None) -> int:
+    _require_restatable(raw, audit_path)
+    count = StreamedVersions(raw.spark, raw.folder.path).retract(bad, TICK_KEY, now)
+    changes = StreamedVersions(raw.spark, raw.folder.path).correction_rows()
+    retracted = changes.where(F.col("change") == RETRACT).unionByName(bad.limit(0), True)
+    columns = *schemas.RAW.names, *bad.drop(*TICK_KEY).columns
+    overwrite_table(retracted.select(*columns), audit_path, now=now)
+    return count
+
+
 def retract_bad_prints(
     raw: LoadTable, reviews: DataFrame, audit_path: str, out_dir: str, now: datetime | None = None
 ) -> int:
@@ -67,15 +96,13 @@ def retract_bad_prints(
     They are appended, with their counts of verdicts, to the table at `audit_path`, and earlier
     versions of the raw table still show them. The three derived tables under `out_dir` are then
     restated. A load that arrives meanwhile stays, and is judged by the next retraction.
+
+    The audit of a streamed table is replaced whole, which needs no rename; see `read_table`.
     """
     _require_restatable(raw, *derived_paths(out_dir))
+    take_out = _retract_streamed if is_streamed(raw.folder) else _retract_loads
     with scratch_scope(raw.spark):
-        count = retract(raw, lookup_table(condemned(reviews), "condemned"), TICK_KEY, now)
-    versions, audit = RawVersions(raw.spark, raw.folder.path), LoadTable(raw.spark, audit_path)
-    audited = {segment.tag for segment in audit.segments() + audit.given_up()}
-    for name in versions.retractions():
-        if name not in audited:
-            audit.append(versions.retracted([name], all_columns=True), tag=name, evolve=True)
+        count = take_out(raw, lookup_table(condemned(reviews), "condemned"), audit_path, now)
     restate_derived_tables(raw.spark, raw.folder.path, out_dir, now)
     log.info("retracted %d rows from %s", count, raw.folder.path)
     return count

@@ -21,8 +21,8 @@ from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import scratch_scope
 from tickflow.plans.series import Series
 from tickflow.sources.editions import Editions
+from tickflow.sources.streamed_versions import raw_versions
 from tickflow.sources.upserts import VERSION, UpsertTable
-from tickflow.sources.versions import RawVersions
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def _refresh(
 ) -> int:
     if Editions(spark, path).current():
         raise FileExistsError(f"{path} is a table of the daily run; restate it instead")
-    versions, table = RawVersions(spark, raw_path), UpsertTable(spark, path, DAY_KEYS)
+    versions, table = raw_versions(spark, raw_path), UpsertTable(spark, path, DAY_KEYS)
     raw, (mark, followed) = versions.read(), _progress(table)
     is_old = F.lit(False) if mark is None else F.col("loaded_at") <= F.timestamp_micros(F.lit(mark))
     new = raw.where(~is_old)
@@ -52,18 +52,19 @@ def _refresh(
         new = new.where(F.col("loaded_at") <= through)
     # The mark is a load that was seen, not the time of day, so a load in flight is never skipped.
     newest = new.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    retractions = [] if mark is None else versions.retractions(followed)
-    if newest is None and mark is not None and not retractions:
+    corrected = None if mark is None else versions.corrected_after(followed)
+    if newest is None and mark is not None and corrected is None:
         return table.last_load()
 
     new_mark = max(0, mark or 0, newest or 0)
-    load, tag = max(new_mark, table.next_load()), f"{new_mark}.{versions.newest}"
+    load, tag = max(new_mark, table.next_load()), f"{new_mark}.{versions.last_correction}"
     with scratch_scope(spark):
         stored, cleared = None if mark is None else table.read(), None
-        if retractions:
-            cleared = lookup_table(days_of(timed(versions.retracted(retractions))), "retracted")
+        if corrected is not None:
+            cleared = lookup_table(days_of(timed(corrected)), "corrected")
             stored = stored.join(cleared, list(DAY_KEYS), "left_anti")
-            new = new.unionByName(ticks_of_days(raw.where(is_old), cleared))
+            old = ticks_of_days(raw.where(is_old), cleared, versions.is_filed_by_date)
+            new = new.unionByName(old)
         written = table.upsert(changes(new, stored, cleared), cleared=cleared, load=load, tag=tag)
     log.info("upserted %d rows into %s", written, path)
     return load

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
 from tickflow.sources.editions import Editions
-from tickflow.sources.folders import RETENTION
+from tickflow.sources.folders import RETENTION, Folder
 from tickflow.sources.loads import LoadTable, Overtaken, Segment
+from tickflow.sources.partitioned import is_streamed
+from tickflow.sources.streamed import CORRECTIONS
+from tickflow.sources.streamed_versions import StreamedVersions
 from tickflow.sources.tables import small_frame
+from tickflow.streaming.compaction import compact_streamed, size_through
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +38,18 @@ def _size(table: LoadTable, segments: Iterable[Segment]) -> tuple[int, int]:
     return rows.count(), len(rows.inputFiles())
 
 
+def _keep_up_streamed(table: Folder, retention: timedelta, now: datetime | None) -> tuple:
+    """Compact a table that a stream lays out by date; returns its line of the report."""
+    last_load = StreamedVersions(table.spark, table.path).position.load
+    rows, files = before = size_through(table, last_load)
+    was_copied = compact_streamed(table.spark, table.path)
+    new_rows, new_files = size_through(table, last_load) if was_copied else before
+    log.info("%s: %d files became %d", table.path, files, new_files)
+    editions = Editions(table.spark, f"{table.path}/{CORRECTIONS}")
+    expiries = editions.remove_expired(retention, now), editions.expired(retention, now)
+    return rows, new_rows, files, new_files, *expiries
+
+
 def compact_tables(
     spark: SparkSession,
     tables: Mapping[str, LoadTable | str],
@@ -46,11 +62,15 @@ def compact_tables(
     Replaced folders stay for readers that are still at work. Once they were replaced more than
     `retention` ago, those that any job of this process wrote are removed. Those of other runs are
     only listed in `expired_folders`, for the store's own clean-up: this library deletes no data of
-    an earlier run. Plain Parquet tables are passed over.
+    an earlier run. A file sink's own files never expire, as its log goes on listing them. Plain
+    Parquet tables are passed over.
     """
     lines = []
     for name, given in tables.items():
         table = given if isinstance(given, LoadTable) else LoadTable(spark, given)
+        if is_streamed(table.folder):
+            lines.append((name, *_keep_up_streamed(table.folder, retention, now)))
+            continue
         if not (before := set(table.live())):
             log.info("%s has no loads to compact", name)
             continue

@@ -2,6 +2,7 @@
 
 A reader finds a table's old rows until the new ones are complete, so a job that fails changes
 nothing and is simply run again. `publishing` takes the `now` and `audit` of `overwrite_table`.
+`raw` is the raw table's path, or its `raw_versions`, so that several jobs can share one version.
 """
 
 import logging
@@ -20,8 +21,8 @@ from tickflow.plans.scratch import cached, scratch_scope
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.partitioned import write_partitioned
 from tickflow.sources.raw import read_raw
+from tickflow.sources.streamed_versions import Raw, Versions, raw_versions
 from tickflow.sources.tables import overwrite_table, require_apart
-from tickflow.sources.versions import RawVersions
 
 log = logging.getLogger(__name__)
 
@@ -33,51 +34,51 @@ def _logged(row_count: int, path: str) -> int:
     return row_count
 
 
-def _publish(rows: DataFrame, path: str, raw: RawVersions, **publishing) -> int:
+def _publish(rows: DataFrame, path: str, raw: Versions, **publishing) -> int:
     return _logged(overwrite_table(rows, path, raw.mark(), **publishing), path)
 
 
 def _rebuild(
     spark: SparkSession,
     compute: Callable[[DataFrame], DataFrame],
-    raw_path: str,
+    raw: Raw,
     out_path: str,
     **publishing,
 ) -> int:
-    require_apart(spark, raw_path, out_path)
-    raw = RawVersions(spark, raw_path)
+    raw = raw_versions(spark, raw)
+    require_apart(spark, raw.path, out_path)
     with scratch_scope(spark):
         return _publish(compute(raw.read()), out_path, raw, **publishing)
 
 
-def rebuild_vwap(spark: SparkSession, raw_path: str, out_path: str, **publishing) -> int:
+def rebuild_vwap(spark: SparkSession, raw: Raw, out_path: str, **publishing) -> int:
     """Replace the table of daily VWAPs."""
-    return _rebuild(spark, daily_vwap, raw_path, out_path, **publishing)
+    return _rebuild(spark, daily_vwap, raw, out_path, **publishing)
 
 
-def rebuild_moving_averages(spark: SparkSession, raw_path: str, out_path: str, **publishing) -> int:
+def rebuild_moving_averages(spark: SparkSession, raw: Raw, out_path: str, **publishing) -> int:
     """Replace the table of moving averages."""
-    return _rebuild(spark, moving_averages, raw_path, out_path, **publishing)
+    return _rebuild(spark, moving_averages, raw, out_path, **publishing)
 
 
-def rebuild_spikes(spark: SparkSession, raw_path: str, out_path: str, **publishing) -> int:
+def rebuild_spikes(spark: SparkSession, raw: Raw, out_path: str, **publishing) -> int:
     """Replace the table of graded ticks."""
-    return _rebuild(spark, detect_spikes, raw_path, out_path, **publishing)
+    return _rebuild(spark, detect_spikes, raw, out_path, **publishing)
 
 
-def rebuild_sketches(spark: SparkSession, raw_path: str, out_path: str, **publishing) -> int:
+def rebuild_sketches(spark: SparkSession, raw: Raw, out_path: str, **publishing) -> int:
     """Replace the table of daily sketches, from which distinct counts of any period follow."""
-    return _rebuild(spark, daily_sketches, raw_path, out_path, **publishing)
+    return _rebuild(spark, daily_sketches, raw, out_path, **publishing)
 
 
 def rebuild_rolling_tables(
-    spark: SparkSession, raw_path: str, averages_path: str, spikes_path: str, **publishing
+    spark: SparkSession, raw: Raw, averages_path: str, spikes_path: str, **publishing
 ) -> tuple[int, int]:
     """Replace the moving averages and the graded ticks from one shared shuffle and sort."""
     tables = {averages_path: schemas.MOVING_AVG.names, spikes_path: schemas.PRICE_SPIKES.names}
+    raw = raw_versions(spark, raw)
     for path in tables:
-        require_apart(spark, raw_path, path)
-    raw = RawVersions(spark, raw_path)
+        require_apart(spark, raw.path, path)
     with (
         scratch_scope(spark),
         cached(rolling_metrics(raw.read()).select(*ROLLING_COLUMNS)) as metrics,
@@ -103,5 +104,5 @@ def rebuild_bars(spark: SparkSession, raw_path: str, bars_path: str) -> int:
 def rebuild_partitioned(spark: SparkSession, raw_path: str, out_path: str) -> None:
     """Replace the copy of the raw table that is laid out by date and symbol."""
     require_apart(spark, raw_path, out_path)
-    raw = RawVersions(spark, raw_path)
+    raw = raw_versions(spark, raw_path)
     write_partitioned(raw.read(), out_path, raw.mark())

@@ -23,42 +23,45 @@ from tickflow.plans.lookups import join_null_safe, lookup_table
 from tickflow.plans.scratch import materialize, scratch_scope
 from tickflow.sources import partitioned
 from tickflow.sources.editions import Editions
+from tickflow.sources.streamed_versions import Raw, Versions, raw_versions
 from tickflow.sources.tables import overwrite_table, read_table, require_apart
-from tickflow.sources.versions import RawVersions
 
 log = logging.getLogger(__name__)
 
 
-def _changed_days(raw: RawVersions, source: str | None) -> DataFrame | None:
+def _changed_days(raw: Versions, source: str | None) -> DataFrame | None:
     changes = raw.changes_since(source)
     return None if changes is None else lookup_table(days_of(changes), "changed-days")
 
 
+def _ticks(raw: Versions, days: DataFrame) -> DataFrame:
+    return ticks_of_days(raw.read(), days, raw.is_filed_by_date)
+
+
 def _spliced(old: DataFrame, fresh: DataFrame, days: DataFrame, schema: StructType) -> DataFrame:
     """The `fresh` rows of some days, and the `old` rows of all others."""
     kept = join_null_safe(old, days, DAY_KEYS, "left_anti")
     return kept.select(*schema.names).union(fresh.select(*schema.names))
 
 
-def restate_vwap(
-    spark: SparkSession, raw_path: str, path: str, now: datetime | None = None
-) -> float:
+def restate_vwap(spark: SparkSession, raw: Raw, path: str, now: datetime | None = None) -> float:
     """Update the table of daily VWAPs, and return the share of its days that had changed.
 
     Only the ticks of those days are read.
     """
-    raw, source = RawVersions(spark, raw_path), Editions(spark, path).source()
+    raw, source = raw_versions(spark, raw), Editions(spark, path).source()
     if raw.is_at(source):
         return 0.0
     with scratch_scope(spark):
         days = _changed_days(raw, source)
         if days is None:
-            rebuild.rebuild_vwap(spark, raw_path, path, now=now)
+            rebuild.rebuild_vwap(spark, raw, path, now=now)
             return 1.0
         if not (changed := days.count()):
+            Editions(spark, path).confirm(raw.mark(), now)
             return 0.0
         old = read_table(spark, path, schemas.VWAP)
-        fresh = daily_vwap(ticks_of_days(raw.read(), days))
+        fresh = daily_vwap(_ticks(raw, days))
         total = overwrite_table(_spliced(old, fresh, days, schemas.VWAP), path, raw.mark(), now)
     log.info("restated %d days of %s up to %s", changed, path, raw.mark())
     return changed / max(changed, total)
@@ -66,7 +69,7 @@ def restate_vwap(
 
 def restate_rolling_tables(
     spark: SparkSession,
-    raw_path: str,
+    raw: Raw,
     averages_path: str,
     spikes_path: str,
     now: datetime | None = None,
@@ -76,7 +79,7 @@ def restate_rolling_tables(
     Only the days within a frame's reach of a change are shuffled and sorted. All other rows are
     copied to the new editions as they are.
     """
-    raw = RawVersions(spark, raw_path)
+    raw = raw_versions(spark, raw)
     tables = {averages_path: schemas.MOVING_AVG, spikes_path: schemas.PRICE_SPIKES}
     sources = {Editions(spark, path).source() for path in tables}
     source = sources.pop() if len(sources) == 1 else None
@@ -85,12 +88,15 @@ def restate_rolling_tables(
     with scratch_scope(spark):
         changed = _changed_days(raw, source)
         if changed is None:
-            rebuild.rebuild_rolling_tables(spark, raw_path, *tables, now=now)
-        elif not changed.isEmpty():
+            rebuild.rebuild_rolling_tables(spark, raw, *tables, now=now)
+        elif changed.isEmpty():
+            for path in tables:
+                Editions(spark, path).confirm(raw.mark(), now)
+        else:
             needed = days_in_reach(dated(raw.read()), changed, max(SLOW, ROLLING_TICKS))
             needed = lookup_table(needed, "needed-days")
             days = needed.where("rewrite")
-            metrics = dated(rolling_metrics(ticks_of_days(raw.read(), needed)))
+            metrics = dated(rolling_metrics(_ticks(raw, needed)))
             fresh = join_null_safe(metrics, days, DAY_KEYS, "left_semi")
             fresh = materialize(fresh.select(*rebuild.ROLLING_COLUMNS), "restated")
             for path, schema in tables.items():
@@ -106,7 +112,7 @@ def refresh_partitioned(spark: SparkSession, raw_path: str, path: str) -> None:
     none. A folder that a retraction has emptied is replaced like any other.
     """
     require_apart(spark, raw_path, path)
-    raw, source = RawVersions(spark, raw_path), partitioned.last_source(spark, path)
+    raw, source = raw_versions(spark, raw_path), partitioned.last_source(spark, path)
     if raw.is_at(source):
         return
     with scratch_scope(spark):
@@ -114,8 +120,8 @@ def refresh_partitioned(spark: SparkSession, raw_path: str, path: str) -> None:
         if days is None:
             partitioned.write_partitioned(raw.read(), path, raw.mark())
         else:
-            rows, emptied = ticks_of_days(raw.read(), days), None
-            if raw.retractions():
+            rows, emptied = _ticks(raw, days), None
+            if raw.corrected_after(-1) is not None:
                 emptied = join_null_safe(days, days_of(rows), DAY_KEYS, "left_anti")
             partitioned.replace_partitions(rows, path, raw.mark(), emptied)
     log.info("refreshed %s up to %s", path, raw.mark())

@@ -19,9 +19,14 @@ def days_of(ticks: DataFrame) -> DataFrame:
     return dated(ticks).select(*DAY_KEYS).distinct()
 
 
-def ticks_of_days(ticks: DataFrame, days: DataFrame) -> DataFrame:
-    """The `dated` ticks of some stored `days`. The scan skips the row groups of other times."""
+def ticks_of_days(ticks: DataFrame, days: DataFrame, filed_by_date: bool = False) -> DataFrame:
+    """The `dated` ticks of some stored `days`. The scan skips the row groups of other times.
+
+    If the ticks are `filed_by_date`, the folders of other dates are not even opened.
+    """
     dates, has_null = days.agg(F.collect_set("date"), F.some(F.isnull("date"))).first()
+    if filed_by_date:
+        ticks = ticks.where(F.col("date").isin(dates) | F.isnull("date"))
     near = on_dates(ticks, dates)
     if has_null:
         near = near.union(ticks.where(F.isnull("timestamp")))

@@ -14,7 +14,7 @@ from tickflow.queries import inputs
 from tickflow.schemas import TICK_COLUMNS
 from tickflow.sources import partitioned
 from tickflow.sources.loads import LoadTable
-from tickflow.sources.versions import RawVersions
+from tickflow.sources.streamed_versions import raw_versions
 
 # One lookup of each kind, by name.
 LOOKUPS = {
@@ -82,9 +82,10 @@ def ticks_as_of(spark: SparkSession, data_dir: str, version: int | None = None)
 
     Rows that were retracted later are still in it.
     """
-    table = RawVersions(spark, inputs.raw_path(data_dir))
+    table = raw_versions(spark, inputs.raw_path(data_dir))
     if version is None:
-        ever_stored = table.read().union(table.retracted(table.retractions()))
+        corrected = table.corrected_after(-1)
+        ever_stored = table.read() if corrected is None else table.read().union(corrected)
         version = audit.version_at(ever_stored, inputs.CUTOFF)
     rows = audit.ticks_as_of(table.after_load(version), version)
     return decimals_as_doubles(rows.select(*TICK_COLUMNS, "batch_id"))

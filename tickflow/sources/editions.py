@@ -68,6 +68,17 @@ class Editions:
         """What the current edition was made from."""
         return (edition := self.current()) and edition.source
 
+    def folders_by_source(self) -> dict[str, str]:
+        """The stored edition of each known source, oldest first, but for those that were undone."""
+        sources: dict[str, list[str]] = {}
+        for edition in self.published():
+            while edition.folder in sources and next(reversed(sources)) != edition.folder:
+                sources.popitem()
+            sources.setdefault(edition.folder, []).append(edition.source)
+        stored = set(self.folder.names())
+        held = (folder for folder in sources if folder in stored)
+        return {source: folder for folder in held for source in sources[folder] if source}
+
     def require_nothing_else(self) -> None:
         if self.folder.is_file() or not all(map(_ENTRY.fullmatch, self.folder.names())):
             raise FileExistsError(f"{self.folder.path} holds something other than editions")
@@ -82,6 +93,10 @@ class Editions:
         draft.sign()
         self._make_current(draft.name, source, now)
 
+    def confirm(self, source: str, now: datetime | None = None) -> None:
+        """Note that a later `source` gives the very rows of the current edition."""
+        self._make_current(self.current().folder, source, now)
+
     def restore(
         self, number: int, retention: timedelta = RETENTION, now: datetime | None = None
     ) -> None:

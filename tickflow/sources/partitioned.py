@@ -1,7 +1,7 @@
 """Raw ticks laid out for lookups: `date=.../symbol=...` folders.
 
 Such a table is either a copy that batch jobs write and refresh, or it is filled by one stream,
-whose log in `_spark_metadata` then says which files belong to it.
+whose log in `_spark_metadata` then says which files belong to it; see `streamed`.
 """
 
 import datetime as dt
@@ -16,8 +16,9 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from tickflow import schemas
 from tickflow.functions.utc import utc_date
 from tickflow.session import overridden
+from tickflow.sources import streamed
 from tickflow.sources.folders import Folder
-from tickflow.sources.tables import small_frame
+from tickflow.sources.tables import small_frame, stream_table
 
 PARTITION_COLUMNS = ("date", "symbol")
 # A symbol that cannot name a folder is filed under its digest, and kept in this column.
@@ -75,9 +76,20 @@ def is_streamed(folder: Folder) -> bool:
     return bool(folder.names(_STREAM_LOG))
 
 
-def _as_raw(stored: DataFrame) -> DataFrame:
+def _as_raw(stored: DataFrame, *extra: str) -> DataFrame:
     ticks, as_written = stored.where(F.isnull(_EMPTIED)), F.coalesce(_FULL_SYMBOL, "symbol")
-    return ticks.withColumn("symbol", as_written).select(*schemas.RAW.names)
+    return ticks.withColumn("symbol", as_written).select(*schemas.RAW.names, *extra)
+
+
+def streamed_rows(table: Folder, since: int = 0) -> DataFrame:
+    """`streamed.stored_rows` as raw rows, before any correction."""
+    return _as_raw(streamed.stored_rows(table, _STORED, since), "written_at", "file")
+
+
+def follow_files(spark: SparkSession, path: str, bytes_per_batch: int) -> DataFrame:
+    """A streamed table's files as a stream, with all their columns as they are stored."""
+    layout = StructType([*schemas.BUS_POSITION, *_STORED])
+    return stream_table(spark, path, layout, bytes_per_batch=bytes_per_batch)
 
 
 def follow(spark: SparkSession, path: str) -> DataFrame:
@@ -151,10 +163,11 @@ def lookup_ticks(
     The schema is given, since inference would read the ticker `0700` as the number 700.
     """
     folder, reader = Folder(spark, path), spark.read.schema(_STORED)
-    digest = sha256((symbol or "").encode()).hexdigest()
+    digest, corrections = sha256((symbol or "").encode()).hexdigest(), []
     if is_streamed(folder):
+        corrections = streamed.corrections(spark, folder.path)
         # Listing the folders would also find the files of micro-batches that failed.
-        rows = reader.parquet(path)
+        rows = streamed.stored_rows(folder, _STORED)
     else:
         # Spark escapes some characters in folder names. A wildcard stands in for those that it
         # might, and the partition filter below settles the exact match.
@@ -166,9 +179,9 @@ def lookup_ticks(
         tasks = min(int(spark.conf.get(_LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
         with overridden(spark, _LISTING_TASKS, tasks):
             rows = reader.option("basePath", path).parquet(f"{path}/{pattern}")
+    if symbol is not None:
+        rows = rows.where(F.col("symbol").isin(symbol, digest))
+    ticks = streamed.corrected(_as_raw(rows), folder.path, corrections)
     if date is not None:
-        rows = rows.where(F.col("date") == date)
-    if symbol is None:
-        return _as_raw(rows)
-    in_its_folders = rows.where(F.col("symbol").isin(symbol, digest))
-    return _as_raw(in_its_folders).where(F.col("symbol") == symbol)
+        ticks = ticks.where(F.col("date") == date)
+    return ticks if symbol is None else ticks.where(F.col("symbol") == symbol)

@@ -1,6 +1,6 @@
 """Parquet tables that are read and replaced whole."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickflow.sources.editions import Editions
+from tickflow.sources.editions import Editions, UnknownEdition
 from tickflow.sources.folders import Folder
 
 SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
@@ -24,6 +24,20 @@ def read_table(
     return spark.read.load(f"{path}/{edition.folder}" if edition else path, "parquet", schema)
 
 
+def read_together(spark: SparkSession, tables: Mapping[str, StructType]) -> list[DataFrame]:
+    """The newest editions of several tables, by path, that were all made from the same source.
+
+    Tables are published one after the other, so their newest editions disagree while a run is under
+    way and after it has failed. These never do. Restoring one table takes the others back with it.
+    """
+    held = {path: Editions(spark, path).folders_by_source() for path in tables}
+    for source in reversed(next(iter(held.values()))):
+        if all(source in folders for folders in held.values()):
+            places = {f"{path}/{held[path][source]}": schema for path, schema in tables.items()}
+            return [spark.read.load(place, "parquet", schema) for place, schema in places.items()]
+    raise UnknownEdition(f"no editions of {', '.join(tables)} are known to share their source")
+
+
 def stream_table(
     spark: SparkSession,
     path: str,

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.sources.folders import OwnFolder
 from tickflow.sources.loads import LoadTable, Segment, uncovered
-from tickflow.sources.partitioned import is_streamed
 from tickflow.sources.raw import read_raw
 from tickflow.sources.tables import small_frame
 
 _RETRACTIONS = "_retractions"
-_HISTORY = "version int, operation string, committed_at timestamp, last_load long"
+HISTORY = "version int, operation string, committed_at timestamp, last_load long"
 
 
 class UnknownVersion(LookupError):
@@ -31,26 +30,23 @@ class UnknownVersion(LookupError):
 class RawVersions:
     """The raw table at `path`, as it stands now. What is committed later is not seen.
 
-    Only a table that is kept load by load has versions. One that a stream lays out by date only
-    ever grows, so its changes can still be told, by their load numbers. A plain one is just read.
+    A table that is kept load by load has versions, and a plain one is just read. For one that a
+    stream lays out by date, there is `StreamedVersions`.
     """
 
+    # Whether a row's `date` names its folder, and is the UTC date of its timestamp.
+    is_filed_by_date = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self._table = spark, LoadTable(spark, path)
+        self.path = self._table.folder.path
         stored, given_up = self._table.segments(), set(self._table.given_up())
         self._stored = set(stored) - given_up
         self._commits = sorted(given_up.union(stored), key=lambda s: (s.moment, s.rank, s.name))
 
     @cached_property
     def _unversioned(self) -> DataFrame:
-        return read_raw(self.spark, self._table.folder.path)
-
-    @cached_property
-    def _streamed_loads(self) -> tuple[int, int] | None:
-        """The first and last load of a table that a stream lays out, once it has rows."""
-        if not is_streamed(self._table.folder):
-            return None
-        return self._unversioned.agg(F.min("batch_id"), F.max("batch_id")).dropna().first()
+        return read_raw(self.spark, self.path)
 
     @property
     def newest(self) -> int:
@@ -65,12 +61,12 @@ class RawVersions:
             operation = rewrite if commit.merged else "append" if version else "write"
             return version, operation, self._table.written_at(commit), commit.moment[0]
 
-        return small_frame(self.spark, (line(*pair) for pair in enumerate(self._commits)), _HISTORY)
+        return small_frame(self.spark, (line(*pair) for pair in enumerate(self._commits)), HISTORY)
 
     def _held(self, version: int | None) -> int:
         version = self.newest if version is None else version
         if not 0 <= version <= self.newest:
-            raise UnknownVersion(f"{self._table.folder.path} has no version {version}")
+            raise UnknownVersion(f"{self.path} has no version {version}")
         return version
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -82,7 +78,7 @@ class RawVersions:
         if self._stored.issuperset(folders):
             return self._table.read_segments(folders, schemas.RAW)
         if self._was_replaced_after(version):
-            raise UnknownVersion(f"version {version} of {self._table.folder.path} has expired")
+            raise UnknownVersion(f"version {version} of {self.path} has expired")
         not_yet_retracted = self.read().union(self.retracted(self.retractions(version)))
         return not_yet_retracted.where(F.col("batch_id") <= self._commits[version].moment[0])
 
@@ -97,7 +93,7 @@ class RawVersions:
             written_at = self._table.written_at(self._commits[version])
             if written_at and written_at <= moment:
                 return version
-        raise UnknownVersion(f"{self._table.folder.path} had no version at {moment}")
+        raise UnknownVersion(f"{self.path} had no version at {moment}")
 
     def after_load(self, load: int | None) -> DataFrame:
         """The version that the last load up to `load` made, before any later retraction."""
@@ -116,10 +112,20 @@ class RawVersions:
         """The raw rows that some retractions took out; `all_columns` adds what was kept beside."""
         if not names:
             return small_frame(self.spark, [], schemas.RAW)
-        paths = [f"{self._table.folder.path}/{_RETRACTIONS}/{name}" for name in names]
+        paths = [f"{self.path}/{_RETRACTIONS}/{name}" for name in names]
         rows = self.spark.read.load(paths, "parquet", None if all_columns else schemas.RAW)
         return rows.drop("_folder")
 
+    @property
+    def last_correction(self) -> int:
+        """What `corrected_after` takes, to tell the retractions that are still to come."""
+        return self.newest
+
+    def corrected_after(self, last_correction: int) -> DataFrame | None:
+        """The rows that later retractions took out; None if there were none."""
+        names = self.retractions(last_correction)
+        return self.retracted(names) if names else None
+
     def _loads(self, after: int, through: int) -> dict[Segment, int]:
         """The commits between two versions that brought rows, with their own versions."""
         versions = range(after + 1, through + 1)
@@ -148,7 +154,7 @@ class RawVersions:
         if after > through:
             raise ValueError(f"version {through} comes before version {after}")
         if self._was_replaced_after(max(after, 0)):
-            raise UnknownVersion(f"{self._table.folder.path} has been replaced whole since")
+            raise UnknownVersion(f"{self.path} has been replaced whole since")
         loads = ((commit.last, version) for commit, version in self._loads(after, through).items())
         versions = small_frame(self.spark, loads, "load long, version int")
         inserted = self._appended(after, through).withColumn("load", self._load_of_row())
@@ -165,10 +171,7 @@ class RawVersions:
         return f"{number}-{digest[:16]}"
 
     def mark(self, version: int | None = None) -> str | None:
-        """A name that fits no other table for a version or streamed load, by default the last."""
-        if self._streamed_loads:
-            first, last = self._streamed_loads
-            return self._mark(last if version is None else version, first)
+        """A name that fits no other table for a version, by default the last."""
         version = self.newest if version is None else version
         if not 0 <= version <= self.newest:
             return None
@@ -187,8 +190,6 @@ class RawVersions:
         version = int(mark.partition("-")[0]) if mark else -1
         if not mark or self.mark(version) != mark:
             return None
-        if self._streamed_loads:
-            return self._unversioned.where(F.col("batch_id") > version)
         if self._was_replaced_after(version):
             return None
         appended = self._appended(version, self.newest)

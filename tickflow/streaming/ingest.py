@@ -78,9 +78,16 @@ def ingest_partitioned(
     micro-batch that is already in the log is skipped. A load's number is its time in milliseconds,
     which the checkpoint keeps for a replay. The table belongs to this one checkpoint.
     """
-    spark = messages.sparkSession
+    return store_partitioned(message_ticks(messages), raw_path, checkpoint, trigger)
+
+
+def store_partitioned(
+    ticks: DataFrame, raw_path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """`ingest_partitioned` for a stream of ticks that are typed already."""
+    spark = ticks.sparkSession
     partitioned.require_own_stream(Folder(spark, raw_path), Folder(spark, checkpoint))
-    rows = stamped(message_ticks(messages), F.unix_millis(F.current_timestamp()))
+    rows = stamped(ticks, F.unix_millis(F.current_timestamp()))
     stream = writer(partitioned.filed(rows), checkpoint, trigger)
     with partitioned.small_tasks(spark):
         return stream.start(raw_path, "parquet", partitionBy=list(partitioned.PARTITION_COLUMNS))
