@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, raw_frame, rows_of, series
 from tests.test_streaming import Bus
 from tickflow import cli, schemas
+from tickflow.jobs.chain import quotes_to_vwap
 from tickflow.jobs.rebuild import rebuild_partitioned
 from tickflow.jobs.restate import refresh_partitioned
 from tickflow.operators.messages import message_ticks
@@ -17,7 +18,7 @@ from tickflow.sources import bus, partitioned
 from tickflow.sources.folders import Folder
 from tickflow.sources.loads import LoadTable
 from tickflow.sources.raw import read_raw, stream_raw
-from tickflow.sources.tables import read_table
+from tickflow.sources.tables import read_table, small_frame
 from tickflow.streaming import alerts, bars, ingest
 from tickflow.streaming.late_ticks import LateTickLog
 from tickflow.streaming.runner import UNTIL_DRAINED, run_together
@@ -168,6 +169,27 @@ def test_a_backlog_drains_whole_in_bounded_micro_batches(spark, feed, job):
     assert [count for _, count in rows_of(stored.groupBy("batch_id").count())] == [4, 4, 2]
 
 
+def test_a_backlog_of_responses_is_published_in_bounded_steps(spark, tmp_path):
+    landed, work = f"{tmp_path}/landed", f"{tmp_path}/work"
+    for price in (1, 2, 6):
+        body = json.dumps({"Global Quote": {"05. price": str(price), "06. volume": "1"}})
+        response = small_frame(spark, [("A", at("2025-03-03T10:00"), body)], schemas.QUOTE_RESPONSE)
+        response.coalesce(1).write.mode("append").parquet(landed)
+    quotes_to_vwap(spark, landed, work, bytes_per_batch=1)
+    assert len(LoadTable(spark, f"{work}/messages").segments()) == 3
+    assert rows_of(read_table(spark, f"{work}/vwap"), "vwap", "trade_count") == [(3, 3)]
+
+
+def test_bars_refuse_the_checkpoint_of_other_bars_or_of_another_job(feed, tmp_path):
+    feed.send(1)
+    feed.drain(ingest.ingest)
+    ticks, table, own = message_ticks(feed.messages()), f"{tmp_path}/bars", f"{tmp_path}/own"
+    bars.stream_bars(ticks, table, own, UNTIL_DRAINED).awaitTermination()
+    for checkpoint, minutes in ((own, 15), (feed.checkpoint, 5)):
+        with pytest.raises(ValueError, match="not a checkpoint of such"):
+            bars.stream_bars(ticks, table, checkpoint, UNTIL_DRAINED, minutes=minutes)
+
+
 def test_a_topic_is_limited_in_messages(spark):
     assert bus.subscription(spark, "broker:1", "ticks", 500)["maxOffsetsPerTrigger"] == "500"
     assert "maxOffsetsPerTrigger" not in bus.subscription(spark, "broker:1", "ticks")

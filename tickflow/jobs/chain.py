@@ -13,15 +13,18 @@ from tickflow.streaming.ingest import ingest, publish
 from tickflow.streaming.runner import UNTIL_DRAINED
 
 
-def quotes_to_vwap(spark: SparkSession, response_path: str, work_dir: str) -> int:
+def quotes_to_vwap(
+    spark: SparkSession, response_path: str, work_dir: str, bytes_per_batch: int = BATCH_BYTES
+) -> int:
     """Publish new responses, ingest the messages and rebuild `vwap`; returns its number of rows.
 
     `work_dir` also gets `messages`, `quote_errors`, `stock_prices` and the checkpoints. Both hops
-    remember what they have read, so a retry or a later call counts no response twice.
+    remember what they have read, so a retry or a later call counts no response twice, and both take
+    a backlog in steps of `bytes_per_batch`.
     """
     messages, raw = f"{work_dir}/messages", f"{work_dir}/stock_prices"
     publish(
-        stream_responses(spark, response_path),
+        stream_responses(spark, response_path, bytes_per_batch),
         messages,
         f"{work_dir}/quote_errors",
         f"{work_dir}/checkpoints/publish",
@@ -29,7 +32,7 @@ def quotes_to_vwap(spark: SparkSession, response_path: str, work_dir: str) -> in
     ).awaitTermination()
 
     if LoadTable(spark, messages).segments():
-        waiting = stream_folder(spark, messages, BATCH_BYTES)
+        waiting = stream_folder(spark, messages, bytes_per_batch)
         ingest(waiting, raw, f"{work_dir}/checkpoints/ingest", UNTIL_DRAINED).awaitTermination()
     elif not LoadTable(spark, raw).segments():
         append_ticks(LoadTable(spark, raw), small_frame(spark, [], schemas.TICK))

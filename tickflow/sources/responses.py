@@ -10,5 +10,8 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_table(spark, path, schemas.QUOTE_RESPONSE), path)
 
 
-def stream_responses(spark: SparkSession, path: str) -> DataFrame:
-    return spread(stream_table(spark, path, schemas.QUOTE_RESPONSE), path)
+def stream_responses(
+    spark: SparkSession, path: str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    responses = stream_table(spark, path, schemas.QUOTE_RESPONSE, bytes_per_batch=bytes_per_batch)
+    return spread(responses, path)

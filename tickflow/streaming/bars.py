@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.utc import DAY, MINUTE, shifted
 from tickflow.operators.bars import BAR_MINUTES, window_bars
+from tickflow.sources.folders import Folder
 from tickflow.sources.loads import LoadTable
 from tickflow.streaming.runner import DEFAULT_TRIGGER, start
 
@@ -22,6 +23,17 @@ def clock_shift(minutes: int) -> int:
     return _CENTURIES + -_CENTURIES % (minutes * MINUTE)
 
 
+def _claim(checkpoint: Folder, minutes: int) -> None:
+    """Refuse a checkpoint whose open bars have another length or no `clock_shift`.
+
+    Its state has the same columns, so Spark would resume it and write overlapping or misdated bars.
+    """
+    own, claims = f"{minutes}-minutes", checkpoint.names("bars/[0-9]*")
+    if claims != [own] and (claims or checkpoint.names("offsets/[0-9]*")):
+        raise ValueError(f"{checkpoint.path} is not a checkpoint of such {minutes}-minute bars")
+    checkpoint.mark(f"bars/{own}")
+
+
 def stream_bars(
     ticks: DataFrame,
     bars_path: str,
@@ -35,6 +47,7 @@ def stream_bars(
 
     Open bars and the watermark live in the checkpoint. The batch rebuild takes in dropped ticks.
     """
+    _claim(Folder(ticks.sparkSession, checkpoint), minutes)
     table = LoadTable(ticks.sparkSession, bars_path)
 
     def write(closed: DataFrame, tag: str) -> None:
