@@ -24,7 +24,7 @@ from tickflow.jobs import (
     restate,
 )
 from tickflow.operators.messages import message_ticks
-from tickflow.plans.scratch import scratch_scope
+from tickflow.plans.scratch import materialize, scratch_scope
 from tickflow.queries import MODULES
 from tickflow.session import build_session
 from tickflow.sources import bus, partitioned
@@ -98,7 +98,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _ingest_partitioned(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.compact_every:
-        raise ValueError("a table that a stream lays out by date is compacted by `compact` or `daily`")
+        raise ValueError("a table that is laid out by date is compacted by `compact` or `daily`")
     sinks = [(ingest.ingest_partitioned, args.table, args.checkpoint)]
     if args.quarantine:
         require_apart(spark, args.table, args.quarantine)
@@ -163,6 +163,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    drift = materialize(daily.derived_drift(spark, args.raw, args.tables), "drift")
+    _deliver(drift, args)
+    if days := drift.count():
+        raise quality.QualityCheckFailed(f"{days} days of the derived tables differ")
+
+
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     table = raw_versions(spark, args.raw)
     version = table.version_at(args.at) if args.at else args.version
@@ -211,13 +218,17 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(
         "daily",
-        lambda spark, a: daily.daily_refresh(spark, a.raw, a.out, a.run_date, a.now),
+        lambda spark, a: daily.daily_refresh(spark, a.raw, a.out, a.run_date, a.now, audit=a.audit),
         "rebuild the derived tables, compact, check and summarise",
         "raw",
         "out",
     )
     sub.add_argument("--run-date", type=dt.date.fromisoformat, default=daily.today())
     sub.add_argument("--now", type=_moment, help="the time that retention goes by (the clock's)")
+    sub.add_argument("--audit", action="store_true", help="verify each table before publishing it")
+
+    summary = "list the days on which the derived tables differ from the raw one, and fail if any"
+    command("verify", _verify, summary, "raw", "tables").add_argument("--out", metavar="PATH")
 
     command(
         "rebuild",

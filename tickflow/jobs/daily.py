@@ -4,18 +4,21 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.jobs.maintenance import compact_tables, expire_editions
-from tickflow.jobs.quality import require_quality
+from tickflow.jobs.quality import require_agreement, require_quality
 from tickflow.jobs.rebuild import rebuild_rolling_tables, rebuild_vwap
 from tickflow.jobs.restate import restate_rolling_tables, restate_vwap
 from tickflow.operators.activity import run_summary
-from tickflow.sources.raw import read_raw
-from tickflow.sources.tables import read_table, small_frame
+from tickflow.operators.controls import drifted_days
+from tickflow.sources.streamed_versions import Raw, raw_versions
+from tickflow.sources.tables import read_table, read_together, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +27,11 @@ VWAP_TABLE = "vwap"
 AVERAGES_TABLE = "moving_avg"
 SPIKES_TABLE = "price_spikes"
 BARS_TABLE = "stock_prices_agg"
-DERIVED_TABLES = (VWAP_TABLE, AVERAGES_TABLE, SPIKES_TABLE)
+DERIVED_TABLES = {
+    VWAP_TABLE: schemas.VWAP,
+    AVERAGES_TABLE: schemas.MOVING_AVG,
+    SPIKES_TABLE: schemas.PRICE_SPIKES,
+}
 # A changed day brings in the days on either side, so beyond this share a rebuild is cheaper.
 MAX_RESTATED_SHARE = 0.25
 
@@ -54,15 +61,38 @@ def derived_paths(out_dir: str) -> list[str]:
     return [f"{out_dir}/{name}" for name in DERIVED_TABLES]
 
 
+def read_derived(spark: SparkSession, out_dir: str) -> list[DataFrame]:
+    """The VWAP, moving-average and spike tables of the newest raw version that has all three.
+
+    Raises UnknownEdition if there is none, as for tables that were made from plain Parquet.
+    """
+    return read_together(spark, dict(zip(derived_paths(out_dir), DERIVED_TABLES.values())))
+
+
+def derived_drift(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
+    """The `drifted_days` of the three tables by `table_name`; no rows if all are current."""
+    ticks = raw_versions(spark, raw_path).read()
+
+    def drift(name: str) -> DataFrame:
+        table = read_table(spark, f"{out_dir}/{name}", DERIVED_TABLES[name])
+        return drifted_days(ticks, table).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, map(drift, DERIVED_TABLES))
+
+
 def rebuild_derived_tables(
-    spark: SparkSession, raw_path: str, out_dir: str, now: dt.datetime | None = None
+    spark: SparkSession, raw: Raw, out_dir: str, now: dt.datetime | None = None, audit: bool = False
 ) -> dict[str, int]:
-    """Replace the VWAP, moving-average and spike tables side by side; returns their row counts."""
-    vwap, averages, spikes = derived_paths(out_dir)
+    """Replace the three tables side by side, from one raw version; returns their row counts.
+
+    With `audit`, each is read back and held against the raw ticks before it is published.
+    """
+    raw, (vwap, averages, spikes) = raw_versions(spark, raw), derived_paths(out_dir)
+    publishing = {"now": now, "audit": partial(require_agreement, raw.read()) if audit else None}
     with ThreadPoolExecutor(1) as pool:
         in_this_session = inheritable_thread_target(spark)
-        vwap_job = pool.submit(in_this_session(rebuild_vwap), spark, raw_path, vwap, now=now)
-        rolling_rows = rebuild_rolling_tables(spark, raw_path, averages, spikes, now=now)
+        vwap_job = pool.submit(in_this_session(rebuild_vwap), spark, raw, vwap, **publishing)
+        rolling_rows = rebuild_rolling_tables(spark, raw, averages, spikes, **publishing)
         return dict(zip(DERIVED_TABLES, (vwap_job.result(), *rolling_rows), strict=True))
 
 
@@ -70,10 +100,10 @@ def restate_derived_tables(
     spark: SparkSession, raw_path: str, out_dir: str, now: dt.datetime | None = None
 ) -> None:
     """Give the three tables the rows of a rebuild, computing only the changed days if few are."""
-    vwap, averages, spikes = derived_paths(out_dir)
-    are_few = restate_vwap(spark, raw_path, vwap, now) <= MAX_RESTATED_SHARE
+    raw, (vwap, averages, spikes) = raw_versions(spark, raw_path), derived_paths(out_dir)
+    are_few = restate_vwap(spark, raw, vwap, now) <= MAX_RESTATED_SHARE
     update = restate_rolling_tables if are_few else rebuild_rolling_tables
-    update(spark, raw_path, averages, spikes, now=now)
+    update(spark, raw, averages, spikes, now=now)
 
 
 def daily_refresh(
@@ -83,18 +113,21 @@ def daily_refresh(
     run_date: dt.date,
     now: dt.datetime | None = None,
     always_compact: bool = False,
+    audit: bool = False,
 ) -> DailyRun:
     """Rebuild the three derived tables, then compact, free space, check and summarise.
 
     Every step commits at once or not at all, so a run that was stopped is simply started again.
     Raises QualityCheckFailed if the raw, VWAP or spike table is empty. Retention goes by `now`, by
     default the clock. New loads are rewritten only if that saves files, or with `always_compact`.
+    The tables and the summary are all of the raw version that the run found at its start.
     """
-    written = rebuild_derived_tables(spark, raw_path, out_dir, now)
+    raw = raw_versions(spark, raw_path)
+    written = rebuild_derived_tables(spark, raw, out_dir, now, audit)
     vwap, _, spikes = derived = derived_paths(out_dir)
     streamed = {"raw": raw_path, BARS_TABLE: f"{out_dir}/{BARS_TABLE}"}
     maintenance = compact_tables(spark, streamed, now=now, always=always_compact)
     expire_editions(spark, derived, now=now)
     require_quality(spark, raw_path, vwap, spikes)
     graded = read_table(spark, spikes, schemas.PRICE_SPIKES)
-    return DailyRun(written, maintenance, log_summary(read_raw(spark, raw_path), graded, run_date))
+    return DailyRun(written, maintenance, log_summary(raw.read(), graded, run_date))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
+from tickflow.operators.controls import drifted_days
 from tickflow.sources.folders import Folder
 from tickflow.sources.raw import read_raw
 from tickflow.sources.tables import read_table, small_frame
@@ -14,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 class QualityCheckFailed(RuntimeError):
-    """A table that should have rows has none."""
+    """A table that should have rows has none, or not those that it should."""
 
 
 def run_checks(spark: SparkSession, raw_path: str, vwap_path: str, spikes_path: str) -> DataFrame:
@@ -32,6 +33,12 @@ def run_checks(spark: SparkSession, raw_path: str, vwap_path: str, spikes_path:
     return small_frame(spark, results, "check_name string, row_count long, passed boolean")
 
 
+def require_agreement(ticks: DataFrame, table: DataFrame) -> None:
+    """Raise QualityCheckFailed if a derived table has `drifted_days`; an audit for rebuilds."""
+    if day := drifted_days(ticks, table).first():
+        raise QualityCheckFailed(f"{day.symbol!r} on {day.date} is {day.problem}")
+
+
 def require_quality(
     spark: SparkSession, raw_path: str, vwap_path: str, spikes_path: str
 ) -> DataFrame:

@@ -15,5 +15,6 @@ MODULES = (
     "operations",
     "upkeep",
     "lifecycle",
+    "consistency",
     "learning",
 )

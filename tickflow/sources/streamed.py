@@ -84,7 +84,8 @@ def stored_rows(table: Folder, schema: StructType, since: int = 0) -> DataFrame:
 
 def corrections(spark: SparkSession, path: str) -> list[Correction]:
     """Every correction of the table, oldest first."""
-    noted = ((e, *e.source.split("-")) for e in Editions(spark, f"{path}/{CORRECTIONS}").published())
+    editions = Editions(spark, f"{path}/{CORRECTIONS}").published()
+    noted = ((edition, *edition.source.split("-")) for edition in editions)
     return [Correction(e, change, int(load), int(rows)) for e, change, load, rows in noted]
 
 
