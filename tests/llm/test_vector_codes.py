@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import STEADY, bag, frame, with_clashing_columns
 from tickflow.llm import queries, vector_codes
 from tickflow.llm.dual_tree import Tree, assign
-from tickflow.llm.vector_codes import decode_vectors, encode_vectors, train_codebooks
+from tickflow.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, train_codebooks
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -98,6 +98,20 @@ def test_few_vectors_are_their_own_entries_and_decode_to_their_steps(spark):
     )
 
 
+def test_stored_codebooks_decode_their_codes_and_no_others(spark, tmp_path):
+    entries = [[[0, 1], [2**70, -3]], [[4, 5], [6, 7]]]
+    for name, books in (("full", Codebooks(entries, 1)), ("empty", Codebooks([], 256))):
+        books.write(spark, f"{tmp_path}/{name}")
+        assert Codebooks.read(spark, f"{tmp_path}/{name}") == books
+    wanted = {b"\0\1": (0.5, 1.5, 6.5, 7.5), b"\1\0": (2.0**70, -2.5, 4.5, 5.5)}
+    codes = [None, b"", b"\0", b"\0\1", b"\0\2", b"\0\0\0", b"\1\0"] * 2
+    coded = frame(spark, [(code,) for code in codes], "code binary")
+    decoded = decode_vectors(coded, Codebooks.read(spark, f"{tmp_path}/full"))
+    assert bag(decoded, "code", "decoded") == Counter((code, wanted.get(code)) for code in codes)
+    assert set(bag(decoded.where("code IS NULL"), "decoded")) == {(None,)}
+    assert set(bag(decode_vectors(coded, Codebooks([], 256)), "decoded")) == {(None,)}
+
+
 @pytest.mark.parametrize("rows, kept", [([], 0), ([(1, None, 0), (2, [0.5], 0)], 1)])
 def test_a_table_without_usable_vectors(spark, tmp_path, rows, kept):
     frame(spark, rows, VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")

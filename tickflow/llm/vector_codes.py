@@ -6,19 +6,22 @@ back sums per entry. Components are whole numbers throughout, so the result does
 partitioning or on retries.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.batches import cut_bytes
+from tickflow.llm.batches import cut_bytes, flat_bytes
 from tickflow.llm.dual_tree import Assignment, Tree, assign
 from tickflow.llm.rows import with_fields
+from tickflow.sources.tables import small_frame
 
 # A task builds its trees once it has gathered so many components.
 BLOCK_COMPONENTS = 2**21
@@ -42,6 +45,15 @@ class Codebooks:
     def components(self) -> list[int]:
         return [value for book in self.entries for entry in book for value in entry]
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the codebooks as JSON in a new folder. Codes mean nothing without them."""
+        small_frame(spark, [[json.dumps(asdict(self))]], "value string").write.text(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Self:
+        """The codebooks that `write` stored, to decode their codes or encode further vectors."""
+        return cls(**json.loads(spark.read.text(path).first().value))
+
     def _as_integers(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Vectors and entries in 64 bits if no distance can overflow, else in unbounded numbers."""
         reach = max(float(np.abs(block).max()) * self.scale + 1, *map(abs, self.components()))
@@ -167,13 +179,24 @@ def encode_vectors(vectors: DataFrame, books: Codebooks) -> DataFrame:
 
 
 def decode_vectors(coded: DataFrame, books: Codebooks) -> DataFrame:
-    """Add the vector that each `code` stands for as `decoded`; null for a null code."""
+    """Add the vector that each `code` stands for as `decoded`.
+
+    It is null for a null code, and for one whose length or entry numbers do not fit the codebooks.
+    """
+    if not books.entries:
+        return coded.withColumn("decoded", F.lit(None).cast("array<double>"))
     # Components were rounded down, so the middle of their step is the best guess.
     centres = (np.array(books.entries, np.float64) + 0.5) / books.scale
+    parts, entries, dimension = np.arange(len(centres)), centres.shape[1], books.dimension
 
     def decode(codes: pa.Array) -> pa.Array:
-        parts = np.arange(len(centres))
-        vectors = (code and centres[parts, list(code)].ravel() for code in codes.to_pylist())
-        return pa.array(vectors, pa.list_(pa.float64()))
+        data, bounds = flat_bytes(codes.fill_null(b""))
+        fits = np.diff(bounds) == len(parts)
+        numbers = data[bounds[:-1][fits, None] + parts]
+        is_known = (numbers < entries).all(axis=1)
+        fits[np.flatnonzero(fits)] = is_known
+        offsets = pa.array(np.cumsum(np.append(0, fits)) * dimension, pa.int32())
+        components = centres[parts, numbers[is_known]].ravel()
+        return pa.ListArray.from_arrays(offsets, components, mask=pa.array(~fits))
 
     return coded.withColumn("decoded", F.arrow_udf(decode, "array<double>")("code"))
