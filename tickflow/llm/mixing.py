@@ -113,6 +113,7 @@ class Mix:
     """Where each of `docs` starts in its source (`layout`), and the `blocks` that were drawn."""
 
     docs: DataFrame
+    sources: DataFrame
     layout: DataFrame
     blocks: DataFrame
     block_words: int
@@ -150,6 +151,12 @@ class Mix:
         )
         return used.drop("serial").union(self.layout.where(~has_words).select(*columns, F.lit(0)))
 
+    def manifest(self) -> DataFrame:
+        """Per `shard` and `source`: the `blocks` and `words` that it gets. No text is read."""
+        totals = F.count("*").alias("blocks"), F.sum("words").alias("words")
+        shares = self.blocks.groupBy("shard", "number").agg(*totals)
+        return shares.join(self.sources, "number").select("shard", "source", "blocks", "words")
+
     def texts(self) -> DataFrame:
         """The mixed corpus: the `text` of `n_words` words from a document's `first_word` on.
 
@@ -215,4 +222,4 @@ def mix_sources(
     layout = join_null_safe(end_to_end, sources, ["source"], "inner")
     layout = layout.select(*sized.columns, *_BY_SOURCE, "number", start)
     blocks = _drawn_blocks(sources, block_words, shard_blocks, min_shards, seed)
-    return Mix(docs, layout, lookup_table(blocks, "mix-blocks"), block_words)
+    return Mix(docs, sources, layout, lookup_table(blocks, "mix-blocks"), block_words)
