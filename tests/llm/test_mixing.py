@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,42 @@ def test_a_large_draw_has_the_right_mean_and_spread(spark):
     assert spread == pytest.approx(math.sqrt(30_000 * 0.2 * 0.8), rel=0.15)
 
 
+def chances(good: int, bad: int, taken: int) -> list[float]:
+    ways = (math.comb(good, count) * math.comb(bad, taken - count) for count in range(taken + 1))
+    return [own / math.comb(good + bad, taken) for own in ways]
+
+
+def test_the_hat_covers_every_distribution_and_accepts_often_enough():
+    sizes = [*range(1, 13), 30, 100, 10_000]
+    for good, bad, taken in product(sizes, sizes, sizes[:-1]):
+        if taken < good + bad:
+            exact = list(enumerate(chances(good, bad, taken)))
+            mean, peak = sum(count * p for count, p in exact), max(p for _, p in exact)
+            variance = sum((count - mean) ** 2 * p for count, p in exact)
+            width = draws.HAT_SLOPE * math.sqrt(variance + 0.5) + draws.HAT_BASE
+            assert all((abs(n - mean) + 0.5) * math.sqrt(p / peak) <= width / 2 for n, p in exact)
+            assert 1 / (2 * width * peak) > 0.2
+
+
+def test_draws_from_narrow_and_wide_urns_have_their_exact_chances(spark):
+    urns = [(0, 0, 0), (4, 0, 2), (1, 1, 1), (2, 900, 30), (900, 2, 880), (300, 500, 350)]
+    trials = frame(spark, urns, "good long, bad long, taken long")
+    trials = trials.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    drawn = draws.hypergeometric(*map(F.col, trials.columns)).alias("drawn")
+    seen = bag(trials.select("*", drawn), "good", "bad", "taken", "drawn")
+    wanted = {(*urn, n): 20_000 * p for urn in urns for n, p in enumerate(chances(*urn)) if p}
+    assert seen.keys() <= wanted.keys()
+    assert all(abs(seen[key] - n) < 4 * math.sqrt(n) + 2 for key, n in wanted.items())
+
+
+def test_ratios_of_factorials_keep_their_digits_for_huge_numbers(spark):
+    cases = [(0, 0), (0, 40), (31, 1), (33, -33), (10**12, 50_000), (10**12, -7)]
+    gain = draws.log_factorial_gain(F.col("n"), F.col("step"))
+    for n, step, found in frame(spark, cases, "n long, step long").select("*", gain).collect():
+        exact = math.fsum(map(math.log, range(min(n, n + step) + 1, max(n, n + step) + 1)))
+        assert found == pytest.approx(math.copysign(exact, step), rel=1e-14, abs=1e-12)
+
+
 def test_each_size_is_permuted(spark):
     numbers = spark.range(1, 60).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)))
     moved = numbers.select("*", draws.permuted(F.col("col"), F.col("id"), F.lit(7))).collect()
@@ -122,6 +159,10 @@ def test_the_written_shards_hold_the_words_that_were_counted(spark, tmp_path):
         slots[row.shard][row.slot] = row.source
     assert taken == Counter(dict(mix.usage().select("doc_id", "taken").collect()))
     assert {(source, n) for (source, _), n in uses.items()} == {("a", 1), ("a", 2), ("b", 1)}
+    for shard, source, blocks, n_words in mix.manifest().collect():
+        own = [row for row in written if (row.shard, row.source) == (shard, source)]
+        assert (blocks, n_words) == (len({r.slot for r in own}), sum(r.n_words for r in own))
+    assert mix.manifest().agg(F.sum("words")).first()[0] == taken.total()
     lengths = sorted(map(len, slots.values()))
     assert len(lengths) == 4 and lengths[-1] - lengths[0] <= 1
     for shard in slots.values():

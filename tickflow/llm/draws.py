@@ -1,11 +1,18 @@
 """Random draws as column expressions. Each depends on its `seed` alone, so retries agree."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# By Hoeffding's bound, a count lies further than this many square roots from its mean with a
-# chance below 1e-21, which is less than a double can tell from none.
-_REACH = 5
+# The hat over a distribution of variance v is HAT_SLOPE * sqrt(v + 1/2) + HAT_BASE wide.
+HAT_SLOPE, HAT_BASE = 2 * math.sqrt(2 / math.e), 3 - 2 * math.sqrt(3 / math.e)
+# More than a fifth of all proposals are accepted, so that many all fail with a chance below 1e-19.
+_PROPOSALS = 200
+# What Stirling's formula lacks of log Γ(x) for x from 1 to 32. A series gives it from there on.
+_STIRLING_ERRORS = [
+    math.lgamma(x) - (x - 0.5) * math.log(x) + x - math.log(math.tau) / 2 for x in range(1, 33)
+]
 _SWAP_ROUNDS = 48
 
 
@@ -13,31 +20,48 @@ def _uniform(*seeds: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2**52
 
 
-def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Column:
-    """How many of `draws` balls are good, if they are taken from `good` and `bad` ones for keeps.
+def log_factorial_gain(number: Column, step: Column) -> Column:
+    """log((`number` + `step`)! / `number`!), without subtracting two huge logarithms."""
+    table = F.expr(f"array({', '.join(f'{error!r}D' for error in _STIRLING_ERRORS)})")
 
-    Each count's chance follows from that of the one before. The count whose log-chance plus Gumbel
-    noise is highest has exactly this distribution, so one pass does and nothing is normalised.
-    """
-    mean = F.floor(draws * (good / F.greatest(good + bad, F.lit(1))))
-    reach = F.ceil(_REACH * F.sqrt(F.least(good, bad, draws, good + bad - draws))) + 1
-    least = F.greatest(F.lit(0), draws - bad, mean - reach)
-    most = F.least(good, draws, mean + reach)
+    def error(x: Column) -> Column:
+        series = (1 / 12 - (1 / 360 - 1 / 1260 / x / x) / x / x) / x
+        return F.when(x > len(_STIRLING_ERRORS), series).otherwise(table[x.cast("int") - 1])
 
-    def state(log_chance: Column, best: Column) -> Column:
-        return F.struct(log_chance.alias("log_chance"), best.alias("best"))
+    old, new = number + 1, number + step + 1
+    return (old - 0.5) * F.log1p(step / old) + step * (F.log(new) - 1) + error(new) - error(old)
 
-    def offer(score: Column, count: Column) -> Column:
-        return F.struct(score.alias("score"), count.alias("count"))
 
-    def consider(so_far: Column, count: Column) -> Column:
-        score = so_far["log_chance"] - F.log(-F.log(_uniform(seed, count)))
-        ratio = (good - count) / (count + 1) * (draws - count) / (bad - draws + count + 1)
-        best = F.greatest(so_far["best"], offer(score, count))
-        return state(so_far["log_chance"] + F.log(ratio), best)
+def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Column:
+    """How many of `draws` balls are good, if they are taken from `good` and `bad` ones for keeps.
 
-    start = state(F.lit(0.0), offer(F.lit(float("-inf")), least))
-    return F.aggregate(F.sequence(least, most), start, consider)["best"]["count"]
+    Stadlober, "The ratio of uniforms approach for generating discrete random variates" (1990).
+    Counts are proposed under a hat until one is accepted, which takes a few tries for any urn.
+    """
+    least, most = F.greatest(draws - bad, F.lit(0)), F.least(good, draws)
+    balls = good + bad
+    mean = good / balls * draws
+    variance = mean * (bad / balls) * ((balls - draws) / (balls - 1))
+    width = HAT_SLOPE * F.sqrt(variance + 0.5) + HAT_BASE
+    mode = F.least(most, F.greatest(least, F.floor((good + 1) / (balls + 2) * (draws + 1))))
+    # At the mode: the good balls drawn and left, and the bad ones; and how each moves with a count.
+    heaps = F.array(mode, good - mode, draws - mode, bad - draws + mode)
+    signs = F.lit([1, -1, -1, 1])
+
+    def attempt(found: Column, turn: Column) -> Column:
+        height, side = _uniform(seed, turn), _uniform(seed, -turn) - 0.5
+
+        def is_accepted(count: Column) -> Column:
+            gains = F.zip_with(heaps, signs, lambda n, s: log_factorial_gain(n, s * (count - mode)))
+            margin = F.aggregate(gains, 2 * F.log(height), lambda total, gain: total + gain)
+            return F.when(count.between(least, most), margin <= 0)
+
+        proposal = F.greatest(least - 1, F.least(most + 1, mean + 0.5 + width * side / height))
+        return F.coalesce(found, F.get(F.filter(F.array(F.floor(proposal)), is_accepted), 0))
+
+    turns, undecided = F.sequence(F.lit(1), F.lit(_PROPOSALS)), F.lit(None).cast("long")
+    drawn = F.coalesce(F.aggregate(turns, undecided, attempt), mode)
+    return F.when(least < most, drawn).otherwise(least)
 
 
 def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) -> Column:
