@@ -27,8 +27,11 @@ def _with_draws(cells: DataFrame, draws: Column, colours: int, seed: int) -> Dat
     """Add how many of each cell's `count` are among the `draws` of its node, as `drawn`."""
     group = int_div(F.col("colour"), GROUP_SIZE).alias("colour")
     members = F.sort_array(F.collect_list("cell"))
+    # Cells are small for the work of drawing, so Spark would leave a whole level to one task.
+    tasks = cells.sparkSession.sparkContext.defaultParallelism
     groups = (
         cells.select(*_NODE, group, F.struct("colour", "first", "count").alias("cell"))
+        .repartition(tasks, *_NODE, "colour")
         .groupBy(*_NODE, "colour")
         .agg(members.alias("cells"), F.sum("cell.count").alias("count"))
     )
