@@ -22,12 +22,14 @@ def compact_streamed(spark: SparkSession, path: str, step_bytes: int = STEP_BYTE
     table, position = Folder(spark, path), StreamedVersions(spark, path).position
     if position.load <= streamed.compacted_through(table).load:
         return False
+    copy, checkpoint = f"{table.path}/{streamed.COMPACTED}", f"{table.path}/{streamed.COMPACTION}"
+    partitioned.require_own_stream(Folder(spark, copy), Folder(spark, checkpoint))
     rows = partitioned.follow_files(spark, table.path, step_bytes)
     rows = rows.withColumn("written_at", streamed.file_time())
-    layout, checkpoint = list(partitioned.PARTITION_COLUMNS), f"{table.path}/{streamed.COMPACTION}"
+    layout = list(partitioned.PARTITION_COLUMNS)
     stream = writer(rows.hint("rebalance", *layout), checkpoint, UNTIL_DRAINED)
     with partitioned.small_tasks(spark):
-        query = stream.start(f"{table.path}/{streamed.COMPACTED}", "parquet", partitionBy=layout)
+        query = stream.start(copy, "parquet", partitionBy=layout)
     query.awaitTermination()
     streamed.mark_compacted(table, position)
     return True
