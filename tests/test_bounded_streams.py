@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, raw_frame, rows_of, series
-from tests.test_streaming import Bus
+from tests.support import at, minute, raw_frame, rows_of, series, tick
+from tests.test_streaming import Bus, crash_after_write
 from tickflow import cli, schemas
 from tickflow.jobs.chain import quotes_to_vwap
 from tickflow.jobs.rebuild import rebuild_partitioned
@@ -180,6 +180,34 @@ def test_a_backlog_of_responses_is_published_in_bounded_steps(spark, tmp_path):
     assert rows_of(read_table(spark, f"{work}/vwap"), "vwap", "trade_count") == [(3, 3)]
 
 
+@pytest.mark.parametrize(
+    ("job", "commits", "new_limit", "steps"),
+    [
+        (alerts.stream_spike_alerts, 2, 1, 4),
+        (alerts.stream_spike_alerts, 5, 1, 3),
+        (alerts.stream_crossovers, 3, None, 3),
+    ],
+)
+def test_alerts_work_a_backlog_off_in_whole_loads_across_a_crash(
+    spark, tmp_path, monkeypatch, job, commits, new_limit, steps
+):
+    loads = [load for load, size in enumerate((3, 3, 9, 2, 4), start=-2) for _ in range(size)]
+    rows = [tick(10 + n % 8, minute(n), load=load) for n, load in enumerate(loads)]
+    raw_frame(spark, rows).write.parquet(f"{tmp_path}/raw")
+
+    def run(name: str, limit: int | None) -> LoadTable:
+        stream, path = stream_raw(spark, f"{tmp_path}/raw"), f"{tmp_path}/{name}"
+        job(stream, path, f"{path}-cp", UNTIL_DRAINED, limit).awaitTermination()
+        return LoadTable(spark, path)
+
+    expected = rows_of(run("whole", None).read())
+    crash_after_write(monkeypatch, commits)
+    with pytest.raises(StreamingQueryException):
+        run("stepped", 6)
+    stepped = run("stepped", new_limit)
+    assert rows_of(stepped.read()) == expected != [] and len(stepped.segments()) == steps
+
+
 def test_bars_refuse_the_checkpoint_of_other_bars_or_of_another_job(feed, tmp_path):
     feed.send(1)
     feed.drain(ingest.ingest)

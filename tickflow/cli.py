@@ -140,8 +140,8 @@ def _signals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
-    loads = stream_raw(spark, args.raw)
-    ALERT_STREAMS[args.job](loads, args.table, args.checkpoint, args.trigger).awaitTermination()
+    stream = stream_raw(spark, args.raw), args.table, args.checkpoint, args.trigger
+    ALERT_STREAMS[args.job](*stream, args.step_ticks).awaitTermination()
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -376,6 +376,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = stream("alerts", _alerts, "raise alerts as loads reach the raw table", "raw")
     sub.add_argument("job", choices=ALERT_STREAMS)
+    text = "the most ticks, in whole loads, to commit at a time; 0 for all (%(default)s)"
+    sub.add_argument("--step-ticks", type=int, default=alerts.STEP_TICKS, metavar="N", help=text)
 
     queries = named_queries()
     sub = command(

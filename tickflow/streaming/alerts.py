@@ -4,44 +4,82 @@ Both need each symbol's last few ticks. Per-key streaming state would send a hot
 micro-batch to one task. So those ticks are kept as a small table beside the checkpoint and put in
 front of the next micro-batch, which then goes through the same sliced windows as a batch job.
 
-The input is a stream of raw rows in which loads come whole and in order.
+The input is a stream of raw rows in which loads come whole and in order. A limit on the source
+could cut a load in two, so a backlog is divided here instead: with `ticks_per_step`, a micro-batch
+is worked off in steps of whole loads, each committed on its own. A larger load is one step.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow.functions.exact import LONG_MAX
 from tickflow.operators.averages import FAST, SLOW, trailing_means
 from tickflow.operators.crossovers import crossings, turning_points
 from tickflow.operators.spikes import ROLLING_TICKS, spikes_only, with_grades
 from tickflow.operators.ticks import TICK_ORDER, in_units, last_rows, valid_ticks
-from tickflow.plans.scratch import materialize
+from tickflow.plans.scratch import materialize, scratch_scope
 from tickflow.plans.series import POSITION, Reach, Series, highest
 from tickflow.sources.loads import LoadTable
 from tickflow.streaming.runner import DEFAULT_TRIGGER, start
 
 ARRIVAL_ORDER = ("batch_id", *TICK_ORDER)
 _TICK = ("symbol", *ARRIVAL_ORDER)
+# A limit that keeps a step to a few minutes on a small cluster.
+STEP_TICKS = 100_000_000
 
 # Takes a micro-batch and the history so far, if any; gives the output and the next history.
 Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
 
 
+def _step_ends(ticks: DataFrame, limit: int) -> list[int]:
+    """The loads after which to cut a micro-batch. The driver gets one count per load."""
+    sizes, ends, filled = sorted(ticks.groupBy("batch_id").count().collect()), [], 0
+    for (load, count), (_, following) in pairwise(sizes):
+        filled += count
+        if filled + following > limit:
+            ends.append(load)
+            filled = 0
+    return ends
+
+
+def _ends_reached(table: LoadTable, tag: str) -> list[int]:
+    """The `_step_ends` of a micro-batch up to which a table has been written."""
+    tags = (segment.tag or "" for segment in table.segments())
+    return [int(own.rpartition(".")[2]) for own in tags if own.startswith(f"{tag}.")]
+
+
 def _start_with_history(
-    raw: DataFrame, step: Step, path: str, checkpoint: str, trigger: str
+    raw: DataFrame, step: Step, path: str, checkpoint: str, trigger: str, limit: int | None
 ) -> StreamingQuery:
     spark = raw.sparkSession
     output = LoadTable(spark, path)
     history = LoadTable(spark, f"{checkpoint}/history")
 
-    def write(ticks: DataFrame, tag: str) -> None:
+    def commit(ticks: DataFrame, tag: str) -> None:
         found, remembered = step(ticks, history.read() if history.segments() else None)
         # History goes last: after a crash between the two, the step is redone from the old one.
         output.append(found, tag=tag)
         history.replace(remembered, tag=tag, discard_own=True)
 
+    def write(ticks: DataFrame, tag: str) -> None:
+        # A retry keeps the cuts that were written, even if the limit has changed since.
+        ends = _ends_reached(output, tag)
+        if limit and not output.has(tag):
+            ends += [end for end in _step_ends(ticks, limit) if not ends or end > ends[-1]]
+        if not ends:
+            commit(ticks, tag)
+            return
+        backlog, load = materialize(ticks, "backlog"), F.col("batch_id")
+        done = max(_ends_reached(history, tag), default=-LONG_MAX)
+        for after, end in pairwise([done, *(end for end in ends if end > done), LONG_MAX]):
+            with scratch_scope(ticks.sparkSession):
+                own_tag = tag if end == LONG_MAX else f"{tag}.{end}"
+                commit(backlog.where((load > after) & (load <= end)), own_tag)
+
     ticks = in_units(valid_ticks(raw), "batch_id")
     return start(ticks, write, history, f"{checkpoint}/stream", trigger)
 
@@ -60,13 +98,17 @@ def _spike_step(ticks: DataFrame, history: DataFrame | None) -> tuple[DataFrame,
 
 
 def stream_spike_alerts(
-    raw: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    raw: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    ticks_per_step: int | None = None,
 ) -> StreamingQuery:
     """Append an alert for each tick that is a spike against the ticks that arrived before it.
 
     A late tick is judged where it arrives, so no alert is ever revised.
     """
-    return _start_with_history(raw, _spike_step, path, checkpoint, trigger)
+    return _start_with_history(raw, _spike_step, path, checkpoint, trigger, ticks_per_step)
 
 
 def _in_date(rows: DataFrame) -> DataFrame:
@@ -99,7 +141,11 @@ def _crossover_step(ticks: DataFrame, history: DataFrame | None) -> tuple[DataFr
 
 
 def stream_crossovers(
-    raw: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    raw: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    ticks_per_step: int | None = None,
 ) -> StreamingQuery:
     """Append BUY and SELL signals as they happen, ignoring ticks that arrive out of date."""
-    return _start_with_history(raw, _crossover_step, path, checkpoint, trigger)
+    return _start_with_history(raw, _crossover_step, path, checkpoint, trigger, ticks_per_step)
