@@ -168,6 +168,27 @@ def test_the_mark_of_another_table_tells_no_changes(spark, feed):
         assert table.changes_since(mark) is None
 
 
+def test_commands_compact_the_table_but_not_its_quarantine(spark, feed, tmp_path, monkeypatch):
+    quarantine, out, found = (f"{tmp_path}/{name}" for name in ("rejected", "out", "alerts"))
+    feed.send(0, 10, 20)
+    sink = f"--table {feed.table} --checkpoint {feed.checkpoint} --quarantine {quarantine}"
+    for command in (
+        f"ingest --partitioned --source {feed.inbox} {sink} --trigger drain",
+        f"compact {feed.table} {quarantine}",
+        f"daily --raw {feed.table} --out {out} --audit",
+        f"verify --raw {feed.table} --tables {out}",
+    ):
+        assert cli.main(command.split(), spark) == 0
+    assert Path(feed.table, streamed.COMPACTED).exists()
+    assert not Path(quarantine, streamed.COMPACTED).exists()
+
+    # Alerts go to a table of loads, which does rename its folders.
+    monkeypatch.undo()
+    sink = f"--table {found} --checkpoint {found}-cp"
+    cli.main(f"alerts spikes --raw {feed.table} {sink} --trigger drain".split(), spark)
+    assert prices(LoadTable(spark, found).read()) == [20]
+
+
 def test_all_jobs_work_on_one_streamed_table(spark, feed, tmp_path, monkeypatch):
     out, fresh, audit, keyed = (f"{tmp_path}/{name}" for name in ("out", "fresh", "audit", "keyed"))
     raw = LoadTable(spark, feed.table)

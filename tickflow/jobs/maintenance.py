@@ -38,9 +38,10 @@ def _size(table: LoadTable, segments: Iterable[Segment]) -> tuple[int, int]:
     return rows.count(), len(rows.inputFiles())
 
 
-def _keep_up_streamed(table: Folder, retention: timedelta, now: datetime | None) -> tuple:
-    """Compact a table that a stream lays out by date; returns its line of the report."""
-    last_load = StreamedVersions(table.spark, table.path).position.load
+def _keep_up_streamed(table: Folder, retention: timedelta, now: datetime | None) -> tuple | None:
+    """Compact a file sink's ticks, and return their line of the report; None if it has none."""
+    if not (last_load := StreamedVersions(table.spark, table.path).position.load):
+        return None
     rows, files = before = size_through(table, last_load)
     was_copied = compact_streamed(table.spark, table.path)
     new_rows, new_files = size_through(table, last_load) if was_copied else before
@@ -68,8 +69,8 @@ def compact_tables(
     lines = []
     for name, given in tables.items():
         table = given if isinstance(given, LoadTable) else LoadTable(spark, given)
-        if is_streamed(table.folder):
-            lines.append((name, *_keep_up_streamed(table.folder, retention, now)))
+        if is_streamed(table.folder) and (line := _keep_up_streamed(table.folder, retention, now)):
+            lines.append((name, *line))
             continue
         if not (before := set(table.live())):
             log.info("%s has no loads to compact", name)

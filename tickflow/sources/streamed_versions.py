@@ -56,7 +56,8 @@ class StreamedVersions:
         """Loads are written in turn, so if any file is recent, those of the newest load are."""
         newest, now = F.max(F.struct("batch_id", "written_at")), datetime.now(UTC)
         for since in (*(int((now - age).timestamp() * 1000) for age in _RECENT), 0):
-            if found := partitioned.streamed_rows(self._folder, since).agg(newest).first()[0]:
+            rows = partitioned.streamed_rows(self._folder, since).dropna(subset="batch_id")
+            if found := rows.agg(newest).first()[0]:
                 return Position(*found)
         return Position()
 
