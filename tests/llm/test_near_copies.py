@@ -11,6 +11,7 @@ from tests.llm.corpora import ODD_ROWS, bag, frame, prose, smallest_reachable
 from tickflow.llm import simhash
 from tickflow.llm.spot_matching import spot_groups
 from tickflow.llm.spot_signatures import COMMON_WORDS, SpotSigs, jaccard, likeness
+from tickflow.plans import components, scratch
 from tickflow.plans.components import connected_components
 
 
@@ -54,6 +55,39 @@ def test_simhash_groups_equal_brute_force(docs):
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in [*set(groups), 7])
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plan of each table that is materialized."""
+    plans, stored = [], scratch._stored
+
+    def recorded(rows, path):
+        plans.append(physical_plan(rows))
+        return stored(rows, path)
+
+    monkeypatch.setattr(scratch, "_stored", recorded)
+    return plans
+
+
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_simhash_broadcasts_no_table_that_has_a_row_for_each_text(spark, stored_plans):
+    groups = simhash.simhash_groups(frame(spark, [(1, prose(1, 80)), (2, prose(2, 80))]))
+    plans = "".join([*stored_plans, physical_plan(groups)])
+    # Only the counts of the overfull slots are looked up, by the table and by its probes.
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", re.sub(r"#\d+L?", "", plans))
+    assert joins == ["segment, value"] * 2
+
+
+def test_components_of_many_nodes_are_found_without_a_broadcast(spark, stored_plans):
+    count = components.MAX_BROADCAST_NODES + 1
+    pairs = spark.range(count).select((2 * F.col("id")).alias("one"), F.expr("one + 1 AS other"))
+    roots = connected_components(pairs.union(pairs.select("other", "one")), "one", "other")
+    assert roots.where("node = root + 1 AND root % 2 = 0").count() == roots.count() == count
+    assert stored_plans and "Broadcast" not in "".join(stored_plans)
+
+
 @pytest.mark.parametrize("distance, segments", [(3, 2), (5, 3)])
 def test_dense_clusters_lose_no_link(spark, distance, segments):
     chance, values = random.Random(1), [0, 2**63, 2**64 - 1]

@@ -122,8 +122,9 @@ def close_fingerprints(
     def is_close(member: Column) -> Column:
         return F.bit_count(member.bitwiseXOR(bits)).between(1, max_distance)
 
+    # Both sides grow with the corpus and are far larger in memory than stored: never broadcast.
     return (
-        probes.join(materialize(table, "segments"), [*slot, "row"])
+        probes.join(materialize(table, "segments").hint("merge"), [*slot, "row"])
         .select(bits, F.filter("members", is_close).alias("matches"))
         .where(F.size("matches") > 0)
         .mapInArrow(_spanning_links, "one long, other long")
@@ -139,12 +140,13 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, segments: i
     nodes = materialize(prints.groupBy("bits").agg(F.min(rank).alias("first")), "nodes")
     links = materialize(close_fingerprints(nodes.select("bits"), max_distance, segments), "links")
     roots = connected_components(links, "one", "other").withColumnRenamed("node", "bits")
-    rooted = nodes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    rooted = materialize(rooted, "rooted")
+    # These tables have up to a row for each document, so none of them is broadcast.
+    rooted = nodes.join(roots.hint("merge"), "bits", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "bits")), "rooted")
     firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")), "firsts")
     return (
-        prints.join(rooted.drop("first"), "bits")
-        .join(firsts, "root")
+        prints.join(rooted.drop("first").hint("merge"), "bits")
+        .join(firsts.hint("merge"), "root")
         .select(*ROW_KEY, "doc_id", "bits", "first", F.col("first.doc_id").alias("component_id"))
     )
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import materialize
 
+# Every pass has two tables with a row per node, which the driver would hold at the same time.
+MAX_BROADCAST_NODES = 50_000
+
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
     """Add to each edge the lowest of its `node` and that node's neighbours."""
     lowest = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
     # A join straight to the aggregate would share its shuffle, and a hub could then not be split.
-    return edges.join(lookup_table(lowest, "lowest"), "node")
+    return edges.join(lookup_table(lowest, "lowest", MAX_BROADCAST_NODES), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

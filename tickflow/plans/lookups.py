@@ -15,18 +15,20 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def lookup_table(summary: DataFrame, name: str) -> DataFrame:
+def lookup_table(summary: DataFrame, name: str, max_rows: int | None = None) -> DataFrame:
     """Store a summary and mark it for broadcast if it really is small.
 
     Spark cannot estimate the size of an aggregate, so it would shuffle the large side before it
     found out. A summary over the limits gets a shuffle join, whose hot keys adaptive execution
-    splits.
+    splits. With more than `max_rows` it is shuffled too, however few bytes it takes when stored.
     """
     spark = summary.sparkSession
     path = scratch_path(spark, name)
     with releasing_shuffles(spark):
         row_count = write_counted(summary, path)
     stored = spark.read.schema(summary.schema).parquet(path)
+    if max_rows is not None and row_count > max_rows:
+        return stored.hint("merge")
     small = row_count <= MAX_BROADCAST_ROWS and Folder(spark, path).size() <= MAX_BROADCAST_BYTES
     return F.broadcast(stored) if small else stored
 
