@@ -55,6 +55,40 @@ def test_entangled_multisets_in_tiles_equal_brute_force(spark, monkeypatch, meet
     assert 30 < len(set(wanted)) < 290 and meetings[1] > 0
 
 
+def crowd_with_a_fringe(count: int) -> list[str]:
+    """Copies of one text that lack 2 of its 60 signatures; every fifth lacks 6 to 8 of them."""
+    chance = random.Random(count)
+
+    def copy(number: int) -> str:
+        lacking = 2 if number % 5 else chance.randint(6, 8)
+        kept = chance.sample([f"w{n}" for n in range(60)], 60 - lacking)
+        return of_signatures([*kept, *(f"own{number}n{n}" for n in range(min(lacking, 4)))])
+
+    return list(map(copy, range(count)))
+
+
+def test_the_fringe_of_a_crowd_is_not_paired_with_all_its_members(spark, meetings):
+    texts = crowd_with_a_fringe(600)
+    spots, ids = list(map(plain_spots, texts)), list(range(600))
+    wanted = smallest_reachable(ids, lambda i, j: plain_jaccard(spots[i], spots[j]) >= 0.8)
+    classes = spot_matching.spot_groups(frame(spark, zip(ids, texts)))
+    assert bag(classes, "doc_id", "class_id") == Counter(zip(ids, wanted))
+    assert sum(meetings) < 600 * 10
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_tiles_alone_lose_no_link(spark, monkeypatch, meetings, threshold):
+    monkeypatch.setattr(spot_matching, "SHORT_LIST", 1)
+    monkeypatch.setattr(spot_matching, "TILE_SIGNATURES", 40)
+    chance, names = random.Random(7), [f"w{n}" for n in range(9 if threshold == 0.8 else 40)]
+    texts = [of_signatures(chance.choices(names, k=chance.randint(1, 18))) for _ in range(300)]
+    spots, ids = list(map(plain_spots, texts)), list(range(300))
+    wanted = smallest_reachable(ids, lambda i, j: plain_jaccard(spots[i], spots[j]) >= threshold)
+    classes = spot_matching.spot_groups(frame(spark, zip(ids, texts)), threshold)
+    assert bag(classes, "doc_id", "class_id") == Counter(zip(ids, wanted))
+    assert 30 < len(set(wanted)) < 290 and meetings[1] == 0
+
+
 def test_scattered_ids_are_sliced_with_little_overlap(spark):
     docs = spark.range(6000).select(F.xxhash64("id").alias("doc_id"), F.hex("id").alias("text"))
     paired = with_next_text(docs, slice_documents=1000)

@@ -9,11 +9,15 @@ boilerplate from ever being paired.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.llm.batches import bounds_of
 from tickflow.llm.ordering import numbered
 from tickflow.llm.rows import ROW_KEY, attach, named, row_key
 from tickflow.llm.spot_signatures import SpotSigs, are_alike
@@ -21,12 +25,14 @@ from tickflow.plans.components import connected_components
 from tickflow.plans.lookups import lookup_table
 from tickflow.plans.scratch import in_steps, materialize
 
-# The most sets of an index list that meet their candidates under one join key.
+# The most sets in an index list whose pairs become rows. Longer lists are compared by tiles.
+SHORT_LIST = 32
+# About the most sets, and the most signatures, in one tile.
 TILE_SETS = 1024
+TILE_SIGNATURES = 2**18
 # Signatures are counted in so many passes, so that only a share of them is in a shuffle at a time.
 COUNTING_PASSES = 3
 _LIST = ["signature", "copy", "partition"]
-_CELL = [*_LIST, "size"]
 _SLACK = 1e-6
 
 
@@ -87,36 +93,140 @@ def _leader_pairs(index: DataFrame) -> DataFrame:
     return index.join(leaders, _LIST).where(_within_reach())
 
 
-def _remaining_pairs(classed: DataFrame) -> DataFrame:
-    """The sets outside a list's largest class with those of its other classes that are in reach.
+def _bounds() -> list[Column]:
+    """The `size` and `reach` that put a group of entries within reach if any one of them is."""
+    return [F.min("size").alias("size"), F.max("reach").alias("reach")]
 
-    Sets first meet the list's cells of one size, and go on only to the tiles of those in reach.
-    """
-    classes = classed.groupBy(*_LIST, "root").count().groupBy(*_LIST)
-    main_root = F.max(F.struct("count", "root"))["root"].alias("main_root")
-    mixed = classes.agg(main_root, F.count("*").alias("classes")).where(F.col("classes") > 1)
-    members = materialize(classed.join(lookup_table(mixed, "spot-lists"), _LIST), "spot-members")
-    tiles = F.ceil(F.count("*") / TILE_SETS).alias("tiles")
-    cells = members.groupBy(*_CELL).agg(F.max("reach").alias("reach"), tiles)
-    cells = lookup_table(cells, "spot-cells")
-
-    is_outsider = F.col("root") != F.col("main_root")
-    visits = (
-        members.where(is_outsider)
-        .select(*_LIST, F.struct("node", "size", "reach", "root").alias("other"))
-        .join(cells, _LIST)
-        .where(_within_reach())
-        .select(*_CELL, "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
+
+def _mixed_lists(classed: DataFrame) -> DataFrame:
+    """The entries that may meet another class, with their list's `length` and `main_root`."""
+    classes = classed.groupBy(*_LIST, "root").agg(F.count("*").alias("sets"), *_bounds())
+    mixed = classes.groupBy(*_LIST).agg(
+        F.max(F.struct("sets", "root"))["root"].alias("main_root"),
+        F.sum("sets").alias("length"),
+        F.struct(*_bounds()).alias("other"),
+        F.count("*").alias("classes"),
     )
+    mixed = lookup_table(mixed.where(F.col("classes") > 1).drop("classes"), "spot-lists")
+    members = classed.join(mixed, _LIST).where(_within_reach()).drop("other")
+    return materialize(members, "spot-members")
+
+
+def _is_outsider() -> Column:
+    return F.col("root") != F.col("main_root")
+
+
+def _remaining_pairs(members: DataFrame) -> DataFrame:
+    """In short lists: the sets outside the largest class with those of other classes in reach."""
+    members = members.where(F.col("length") <= SHORT_LIST)
+    other = F.struct("node", "size", "reach", "root").alias("other")
     return (
-        members.join(cells.drop("reach"), _CELL)
-        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-        .join(visits.hint("merge"), [*_CELL, "tile"])
+        members.join(members.where(_is_outsider()).select(*_LIST, other).hint("merge"), _LIST)
         .where(_within_reach() & (F.col("root") != F.col("other.root")))
-        .where(~is_outsider | (F.col("node") < F.col("other.node")))
+        .where(~_is_outsider() | (F.col("node") < F.col("other.node")))
     )
 
 
+def _dealt(rows: DataFrame, key: str, part: str) -> DataFrame:
+    """Add a `part` that sets share only if they share their `key`, and that holds about a tile."""
+    parts = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_SIGNATURES))
+    counts = materialize(rows.groupBy(key).agg(parts.alias("parts")), "spot-parts")
+    number = F.pmod(F.xxhash64(key, "node"), F.col("parts"))
+    return rows.join(counts, key).withColumn(part, F.xxhash64(key, number)).drop("parts")
+
+
+def _tiled(crowded: DataFrame) -> DataFrame:
+    """Each set once, with its `lists` and a `tile` of sets that have the same longest list."""
+    home = F.max(F.struct("length", *_LIST, _is_outsider().alias("is_outsider")))
+    entry = F.struct(*_LIST, "reach", "main_root")
+    nodes = crowded.groupBy("node", "size", "root").agg(
+        F.xxhash64(home).alias("home"), F.collect_list(entry).alias("lists")
+    )
+    return _dealt(materialize(nodes, "spot-crowds"), "home", "tile")
+
+
+def _visits(tiled: DataFrame, main_tile_only: bool) -> DataFrame:
+    """Each `node` outside a list's largest class, with each `tile` where that list is in reach."""
+    entries = tiled.select("node", "size", "root", "tile", F.inline("lists"))
+    hosts = entries.where(~_is_outsider()) if main_tile_only else entries
+    roots = F.min("root").alias("first_root"), F.max("root").alias("last_root")
+    cells = hosts.groupBy(*_LIST, "tile").agg(F.count("*").alias("sets"), *_bounds(), *roots)
+    cell = F.struct("sets", "tile", "size", "reach", "first_root", "last_root")
+    if main_tile_only:
+        cells = cells.groupBy(*_LIST).agg(F.max(cell).alias("other"))
+    else:
+        cells = cells.select(*_LIST, cell.alias("other"))
+    root = F.col("root")
+    has_other_class = (root != F.col("other.first_root")) | (root != F.col("other.last_root"))
+    return (
+        entries.where(_is_outsider())
+        .join(lookup_table(cells, "spot-cells"), _LIST)
+        .where(_within_reach() & has_other_class)
+        .select("node", "size", "root", "other.tile")
+        .distinct()
+    )
+
+
+def _elements(signatures: pa.Array) -> np.ndarray:
+    """Sorted signatures with their copies numbered, which turns the multiset into a set."""
+    values = signatures.to_numpy().view(np.uint32).astype(np.int64)
+    return values << 32 | np.arange(len(values)) - values.searchsorted(values)
+
+
+def _tile_links(hosts: pa.Array, guests: pa.Array, threshold: float) -> pa.RecordBatch:
+    """Join each guest's class to those of its alike hosts, and link each root to the lowest."""
+    held = [_elements(row.values) for row in hosts.field("signatures")]
+    sizes, elements = np.array(list(map(len, held))), np.concatenate(held)
+    order = elements.argsort()
+    elements, owners = elements[order], np.repeat(np.arange(len(held)), sizes)[order]
+    given = np.concatenate([hosts.field("root"), guests.field("root")])
+    roots = given.copy()
+    for at, row in enumerate(guests.field("signatures"), len(held)):
+        apart = roots[: len(held)] != roots[at]
+        if not apart.any():
+            continue
+        wanted = _elements(row.values)
+        starts = elements.searchsorted(wanted)
+        counts = elements.searchsorted(wanted, "right") - starts
+        places = np.repeat(starts - bounds_of(counts)[:-1], counts) + np.arange(counts.sum())
+        shared = np.bincount(owners[places], minlength=len(held))
+        alike = shared / (sizes + len(wanted) - shared) >= threshold
+        joined = np.append(roots[: len(held)][alike & apart], roots[at])
+        roots[np.isin(roots, joined)] = joined.min()
+    moved = given != roots
+    nodes, firsts = np.unique(given[moved], return_index=True)
+    return pa.record_batch({"node": nodes, "other": roots[moved][firsts]})
+
+
+def _crowd_links(
+    crowded: DataFrame, sets: DataFrame, threshold: float, main_tile_only: bool
+) -> DataFrame:
+    """Links between the roots of the classes that meet in long lists.
+
+    A set is looked up in a whole tile at once, and gets one link to a class however many of that
+    class's sets it is alike. With `main_tile_only` it visits one tile of each list's largest class.
+    """
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hosts, guests in zip(batch["hosts"], batch["guests"]):
+                yield _tile_links(hosts.values, guests.values, threshold)
+
+    def packed(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        rows = sets.join(lookup_table(rows.select("node", "root", *keys), f"spot-{name}"), "node")
+        return rows.groupBy(*keys).agg(F.collect_list(F.struct("root", "signatures")).alias(name))
+
+    tiled = _tiled(crowded)
+    visits = materialize(_visits(tiled, main_tile_only), "spot-visits")
+    if visits.isEmpty():
+        return visits.select("node", F.col("root").alias("other"))
+    hosts = packed(tiled.join(visits.select("tile").distinct(), "tile"), ["tile"], "hosts")
+    guests = packed(_dealt(visits, "tile", "party"), ["tile", "party"], "guests")
+    # Many parties may visit the same tile, so they are spread out again before they are compared.
+    met = guests.join(hosts.hint("merge"), "tile").repartition("party").select("hosts", "guests")
+    return materialize(met.mapInArrow(links, "node long, other long"), "spot-links")
+
+
 def _verified(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs that are alike. Signatures travel once per distinct pair."""
     ends = "node", "other.node"
@@ -132,11 +242,28 @@ def _verified(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     return materialize(links.select("node", "other"), "spot-links")
 
 
-def _rooted(rows: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links, "node", "other")
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _links(index: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links `node`, `other` that connect the same sets as all pairs that are alike."""
+    stars = connected_components(_verified(_leader_pairs(index), sets, threshold), "node", "other")
+    members = _mixed_lists(materialize(_rooted(index, stars), "spot-classes"))
+    links, is_long = [stars.toDF("node", "other")], F.col("length") > SHORT_LIST
+    if not (crowded := members.where(is_long)).isEmpty():
+        joined = _crowd_links(crowded, sets, threshold, main_tile_only=True)
+        merged = connected_components(joined, "node", "other").toDF("root", "merged")
+        links.append(merged.toDF("node", "other"))
+        classed = members.join(merged, "root", "left")
+        classed = classed.select(*index.columns, F.coalesce("merged", "root").alias("root"))
+        members = _mixed_lists(classed)
+        if not (crowded := members.where(is_long)).isEmpty():
+            links.append(_crowd_links(crowded, sets, threshold, main_tile_only=False))
+    links.append(_verified(_remaining_pairs(members), sets, threshold))
+    return reduce(DataFrame.union, links)
+
+
 def _classes(docs: DataFrame, threshold: float, spots: SpotSigs) -> DataFrame:
     """The row keys and `class_id` of the documents that are not alone in their class."""
     prints = docs.select(*named(row_key()), "doc_id", spots.signature_set("text").alias("set"))
@@ -147,11 +274,9 @@ def _classes(docs: DataFrame, threshold: float, spots: SpotSigs) -> DataFrame:
     sets = prints.where(F.col("node") == F.col("serial"))
 
     index = materialize(_index(sets, threshold), "spot-index")
-    stars = _verified(_leader_pairs(index), sets, threshold)
-    classed = materialize(_rooted(index, stars), "spot-classes")
-    links = stars.union(_verified(_remaining_pairs(classed), sets, threshold))
+    roots = connected_components(_links(index, sets, threshold), "node", "other")
 
-    rooted = materialize(_rooted(prints.select(*ROW_KEY, "doc_id", "node"), links), "spot-roots")
+    rooted = materialize(_rooted(prints.select(*ROW_KEY, "doc_id", "node"), roots), "spot-roots")
     ids = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("rows"))
     shared = lookup_table(ids.where(F.col("rows") > 1), "spot-ids")
     return rooted.join(shared, "root").select(*ROW_KEY, "class_id").distinct()
@@ -162,7 +287,8 @@ def spot_groups(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = SpotS
 
     Equal fingerprints are one node, so null and wordless texts form a class. Each index list is
     first compared with one of its members, which joins up a crowd of near copies at linear cost.
-    Only those outside the list's largest class then meet its other classes.
+    Those of a long list that are still outside its largest class try one tile of that class, which
+    takes in the crowd's fringe. Only those who remain then meet all the list's other classes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
